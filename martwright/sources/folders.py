@@ -1,0 +1,14 @@
+"""Looking into folders on whatever file system the session can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a Hadoop glob, sorted; none if it does not exist."""
+    context = spark.sparkContext
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    glob = context._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+    matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
+    return sorted(match.getPath().toString() for match in matches or ())

@@ -1,0 +1,70 @@
+"""The tables that the streams keep. Each belongs to one stream, which is its only writer."""
+
+from dataclasses import replace
+
+from martwright.sources.schemas import ITEM_KEY
+from martwright.sources.tables import TableSpec
+from martwright.warehouse.schema import CURRENT_ORDERS, DIM_CUSTOMERS
+
+LIVE_FACTS = TableSpec(
+    "live_fact_orders",
+    """order_id string, order_item_id bigint, record_no bigint, customer_key bigint,
+    product_key bigint, seller_key bigint, date_key int, payment_type string,
+    payment_installments int, price decimal(12,2), freight_value decimal(12,2),
+    total_revenue decimal(13,2), payment_value decimal(12,2), review_score int, delivery_days int,
+    delivery_delay_days int, is_late boolean, purchase_timestamp timestamp_ntz,
+    delivered_timestamp timestamp_ntz, month_key int""",
+    key=ITEM_KEY,
+    partition_by=("month_key",),
+)
+
+COUNTED_LINES = TableSpec(
+    "live_monthly_revenue_lines",
+    """order_id string, order_item_id bigint, record_no bigint, total_revenue decimal(13,2),
+    month_key int""",
+    key=ITEM_KEY,
+    partition_by=("month_key",),
+)
+MONTHLY_SUMS = TableSpec(
+    "live_monthly_revenue",
+    """purchase_year int, purchase_month int, revenue decimal(18,2), orders bigint, items bigint,
+    stars bigint, late_items bigint""",
+    key=("purchase_year", "purchase_month"),
+)
+
+LIVE_CUSTOMERS = replace(DIM_CUSTOMERS, name="live_dim_customers")
+
+COUNTED_ORDERS = TableSpec(
+    "live_customer_rfm_orders",
+    """order_id string, record_no bigint, customer_id string, purchase_date date,
+    revenue decimal(18,2), counts boolean""",
+    key=("order_id",),
+)
+CUSTOMER_TOTALS = TableSpec(
+    "live_customer_rfm",
+    "customer_id string, last_order_date date, frequency bigint, monetary decimal(18,2)",
+    key=("customer_id",),
+)
+
+HOURLY_ORDERS = TableSpec(
+    "live_hourly_orders",
+    "hour_start timestamp_ntz, order_count bigint, delivered_count bigint, canceled_count bigint",
+    key=("hour_start",),
+)
+
+PAYMENT_MATCHES = TableSpec(
+    "live_payment_matches",
+    """order_id string, match_status string, order_status string, payment_type string,
+    payment_installments int, payment_value decimal(12,2), payment_count bigint""",
+    key=("order_id",),
+)
+
+ORDER_STATES = replace(CURRENT_ORDERS, name="live_order_states")
+OPEN_ORDERS = TableSpec(
+    "live_open_orders",
+    """order_id string, customer_id string, order_status string, estimated_date date,
+    days_overdue int, is_overdue boolean""",
+    key=("order_id",),
+    partition_by=("is_overdue",),
+)
+FEED_CLOCK = TableSpec("live_order_feed_clock", "today date", key=())
