@@ -53,7 +53,8 @@ class OrderModel:
         totals = summarize(seen, ["factor", "level"], total="sum(deviation)", seen="count(*)")
         effects = save(totals, f"{path}/effects")
         # A shipment's own outcome is left out of its effects, or the fit would overrate them.
-        orders = self._per_order(centred, effects, f"(total - deviation) / (seen - 1 + {SHRINKAGE})")
+        of_others = f"(total - deviation) / (seen - 1 + {SHRINKAGE})"
+        orders = self._per_order(centred, effects, of_others)
         features = [name for name in orders.columns if name not in ("order_id", self.outcome)]
         linear.fit(checkpoint(orders), features, self.outcome, self.family, f"{path}/coefficients")
 
@@ -82,7 +83,10 @@ _ROUTE_FACTORS = {
     "season": "month(purchase_timestamp)",
 }
 _PROMISED_DAYS = f"max({seconds_between('purchase_timestamp', 'estimated_timestamp')}) / 86400"
-_PROMISE = {"promised": clamp(_PROMISED_DAYS, 0, 90), "no_promise": f"int({_PROMISED_DAYS} IS NULL)"}
+_PROMISE = {
+    "promised": clamp(_PROMISED_DAYS, 0, 90),
+    "no_promise": f"int({_PROMISED_DAYS} IS NULL)",
+}
 
 LATE_DELIVERY = OrderModel("is_late", "binomial", _ROUTE_FACTORS, _PROMISE)
 DELIVERY_DAYS = OrderModel("delivery_days", "gaussian", _ROUTE_FACTORS, _PROMISE)

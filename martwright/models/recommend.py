@@ -47,7 +47,7 @@ def recommend_products(star: Star, cutoff: date, path: str, count: int = 10) ->
         lambda: count_hits(best_unowned(owned, most_bought(owned), count), later),
     )
     hits = count_hits(stored, later)
-    log.info("%d customers bought a recommendation, against %d for the baseline.", hits, baseline_hits)
+    log.info("%d customers bought a recommendation; the baseline has %d.", hits, baseline_hits)
     return stored
 
 
@@ -59,10 +59,9 @@ def learn_rules(history: DataFrame) -> DataFrame:
     linked = lookup(project(shared_pairs(contents), "baskets", both_ways), popularity, "item")
     all_orders = summarize(contents, orders="count(DISTINCT basket)").scalar()
     popular = popularity.withColumn("score", F.col("orders") / all_orders)
+    confidence = f"baskets / (orders + {SHRINKAGE})"
     return stack([
-        project(
-            linked, "product_id", trigger=_trigger("item"), score=f"baskets / (orders + {SHRINKAGE})"
-        ),
+        project(linked, "product_id", trigger=_trigger("item"), score=confidence),
         project(popular, "score", product_id="item", trigger=_ANYONE),
     ])
 

@@ -14,6 +14,9 @@ from martwright.operators.ranking import number_within
 
 BUCKETS = 4096
 
+# The logarithm of the smallest double is above -745, so this keeps the order of all values.
+_LOG_SCALE = f"if(value = 0, 0, floor(sign(value) * (ln(abs(value)) + 745) * {BUCKETS}))"
+
 type Medians = dict[str, float | None]
 
 
@@ -22,12 +25,11 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], weight: str = "1") ->
 
     Each pass counts the values in ordered buckets and keeps the bucket that holds the middle,
     until that is a single value. The first pass uses a log scale, which needs no range and already
-    settles small whole numbers. Other values take a second pass over ``rows``, rarely a third.
+    settles small whole numbers. Other values mostly take two passes over ``rows``, at most five.
     """
     values = _one_row_per_value(rows, columns, weight=weight).where("weight > 0")
     medians: Medians = dict.fromkeys(columns)
-    log_scale = f"floor(sign(value) * log1p(abs(value)) * {BUCKETS})"
-    unsettled = dict.fromkeys(range(len(columns)), log_scale)
+    unsettled = dict.fromkeys(range(len(columns)), _LOG_SCALE)
     while unsettled:
         middles = _middle_buckets(values, unsettled)
         unsettled = {}

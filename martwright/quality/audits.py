@@ -1,7 +1,5 @@
 """Where rows go on their way to the facts, and where the exports disagree with themselves."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 
 from martwright.functions.numbers import money, money_total
@@ -40,10 +38,14 @@ def stage_row_counts(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFram
         *(_count_records_and_ids(exports, entity) for entity in ENTITIES),
     ])
 
-    path = ["orders", "combined", "delivered", *["master"] * 4, "facts"]
-    steps = ["combine", "delivered_filter", "item_dedup", *(f"{e}_key" for e in ENTITIES), "date_key"]
-    stages = dict(zip(steps, pairwise(path), strict=True))
-    stages |= {f"{entity}_dedup": (f"{entity}_records", f"{entity}_ids") for entity in ENTITIES}
+    stages = {
+        "combine": ("orders", "combined"),
+        "delivered_filter": ("combined", "delivered"),
+        "item_dedup": ("delivered", "master"),
+        **{f"{entity}_key": ("master", "master") for entity in ENTITIES},
+        "date_key": ("master", "facts"),
+        **{f"{entity}_dedup": (f"{entity}_records", f"{entity}_ids") for entity in ENTITIES},
+    }
     rows = (
         f"""struct('{stage}' AS stage, bigint(coalesce(max({before}), 0)) AS rows_before,
             bigint(coalesce(max({after}), 0)) AS rows_after)"""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.operators.frames import derive, no_rows, observed, project, stack, summarize
+from martwright.operators.frames import no_rows, observed, project, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.picks import last_per_key
 from martwright.sources.folders import find

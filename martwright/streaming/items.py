@@ -59,7 +59,8 @@ def stream_monthly_revenue(
     """Keep the monthly gold figures current by adding what each batch changes to stored sums."""
     counted, months = warehouse.merged(COUNTED_LINES), warehouse.loaded(MONTHLY_SUMS)
     delivered = lines.delivered_orders(exports["orders"], lines.known_ids(exports, "customer"))
-    reviewed = lines.with_review(delivered.where(years.contain("purchase_date")), exports["reviews"])
+    in_calendar = delivered.where(years.contain("purchase_date"))
+    reviewed = lines.with_review(in_calendar, exports["reviews"])
     lookups = [
         project(
             lines.in_fact_terms(reviewed),

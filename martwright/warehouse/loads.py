@@ -26,6 +26,8 @@ from martwright.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+DIMENSION_SOURCES = ("customers", "products", "sellers", "category_translation")
+
 
 def load_calendar(warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
     """Add the days of the years to the date dimension, and count the new ones."""

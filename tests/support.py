@@ -48,6 +48,15 @@ def assert_keys(frame: DataFrame, column: str) -> None:
     assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
 
 
+def components_of(links: list[tuple]) -> dict[object, frozenset]:
+    """Each linked node's connected component, by merging sets one link at a time."""
+    groups: dict[object, frozenset] = {}
+    for link in links:
+        merged = frozenset(link).union(*(groups.get(node, ()) for node in link))
+        groups |= dict.fromkeys(merged, merged)
+    return groups
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
