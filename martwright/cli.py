@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,9 @@ from martwright.sources import queries as sources
 from martwright.sources.database import Database
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import WAREHOUSE_SOURCES
-from martwright.warehouse import build, loads, publish, refresh, reporting, verify
+from martwright.streaming import customers, items, orders
+from martwright.streaming.feeds import read_feed
+from martwright.warehouse import build, loads, publish, refresh, reporting, tracking, verify
 from martwright.warehouse.store import Warehouse
 
 QUERIES = {
@@ -31,12 +34,36 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+
+@dataclass(frozen=True)
+class Stream:
+    """How to start a stream: the feeds that it follows, and whether it needs the other exports."""
+
+    start: Callable
+    feeds: tuple[str, ...]
+    needs_exports: bool = False
+
+
+STREAMS = {
+    "facts": Stream(items.stream_facts, ("order_items",), needs_exports=True),
+    "monthly-revenue": Stream(items.stream_monthly_revenue, ("order_items",), needs_exports=True),
+    "customers": Stream(customers.stream_dimension, ("customers",)),
+    "rfm": Stream(customers.stream_rfm, ("orders",), needs_exports=True),
+    "hourly-orders": Stream(orders.stream_hourly_orders, ("orders",)),
+    "payment-matches": Stream(orders.stream_payment_matches, ("orders", "payments")),
+    "overdue-orders": Stream(orders.stream_overdue_orders, ("orders",)),
+}
+
 _ARGUMENTS = {
     "sources": {"help": "folder of raw exports"},
     "warehouse": {"help": "folder of the warehouse"},
     "output": {"help": "folder to save into"},
+    "inbox": {"help": "folder with one subfolder of arriving Parquet files per source"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
+    "--sources": {"help": "folder of the Parquet exports that the stream joins its feed with"},
+    "--every": {"help": "keep running at this interval, as in '5 minutes'; else catch up and stop"},
     "--parquet": {"action": "store_true", "help": "read raw_<source>.parquet instead of CSV"},
     "--single-line": {
         "nargs": "+",
@@ -56,101 +83,140 @@ _ARGUMENTS = {
     "--save": {"metavar": "PATH", "help": "write the whole result to a new Parquet folder"},
 }
 
-
-def run_build(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run everything, from the exports to the gold tables."""
-    return build.build(_exports(spark, args), Warehouse(spark, args.warehouse), Years(*args.years))
-
-
-def run_profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count the missing and distinct values of every source column."""
-    if args.parquet:
-        return profile.profile_columns(Exports.from_parquet(spark, args.sources))
-    return profile.profile_columns(Exports.from_csv(spark, args.sources, args.single_line))
-
-
-def run_clean(spark: SparkSession, args: Namespace) -> None:
-    """Save the master table as CSV."""
-    save_master(_exports(spark, args), args.output)
-
-
-def run_load_dimensions(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add unseen days, customers, products and sellers to the dimensions."""
-    warehouse = Warehouse(spark, args.warehouse)
-    exports = _exports(spark, args, loads.DIMENSION_SOURCES)
-    loads.load_dimensions(exports, warehouse, Years(*args.years))
-    return verify.verify_dimensions(warehouse)
-
-
-def run_load_facts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Extend the dimensions, insert the absent facts and check their keys."""
-    warehouse = Warehouse(spark, args.warehouse)
-    facts = loads.prepare_facts(_exports(spark, args), warehouse, Years(*args.years))
-    if args.portions > 1:
-        list(loads.insert_facts_in_portions(facts, warehouse, args.portions))
-    else:
-        loads.insert_facts(facts, warehouse)
-    return verify.verify_facts(warehouse.star())
-
-
-def run_analyse(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Save the business analyses."""
-    saved = reporting.run_business_analyses(Warehouse(spark, args.warehouse), args.output)
-    return verify.report_totals(saved)
-
-
-def run_window_reports(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Save the ranking, running-total and growth reports."""
-    saved = reporting.run_sql_analytics(Warehouse(spark, args.warehouse), args.output)
-    return verify.report_totals(saved)
-
-
-def run_refresh_gold(spark: SparkSession, args: Namespace) -> None:
-    """Replace the gold tables."""
-    job = refresh.refresh_stale_months if args.stale_months else refresh.refresh_gold
-    job(Warehouse(spark, args.warehouse))
-
-
-def run_publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the gold tables to the database in MARTWRIGHT_JDBC_URL and compare them."""
-    warehouse, database = Warehouse(spark, args.warehouse), Database.from_environment()
-    publish.publish_gold(warehouse, database)
-    return publish.verify_publication(warehouse, database)
-
-
-def run_tables(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the stored tables with their rows and revenue."""
-    if not (tables := Warehouse(spark, args.warehouse).tables()):
-        raise SystemExit(f"There are no tables in {args.warehouse}.")
-    return verify.table_totals(tables)
-
-
-def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Query the stored tables by name."""
-    return Warehouse(spark, args.warehouse).sql(args.statement)
-
-
-def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one report, audit, estimate or model straight on Parquet exports."""
-    return QUERIES[args.name](spark, args.sources)
-
-
-_READS_EXPORTS = ("sources", "--parquet", "--single-line")
-
-_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "build": (run_build, (*_READS_EXPORTS, "warehouse", "--years")),
-    "profile": (run_profile, (*_READS_EXPORTS, "--save")),
-    "clean": (run_clean, (*_READS_EXPORTS, "output")),
-    "load-dimensions": (run_load_dimensions, (*_READS_EXPORTS, "warehouse", "--years")),
-    "load-facts": (run_load_facts, (*_READS_EXPORTS, "warehouse", "--years", "--portions")),
-    "analyse": (run_analyse, ("warehouse", "output")),
-    "window-reports": (run_window_reports, ("warehouse", "output")),
-    "refresh-gold": (run_refresh_gold, ("warehouse", "--stale-months")),
-    "publish": (run_publish, ("warehouse",)),
-    "tables": (run_tables, ("warehouse",)),
-    "sql": (run_sql, ("warehouse", "statement", "--save")),
-    "query": (run_query, ("name", "sources", "--save")),
-}
+_EXPORTS = ("sources", "--parquet", "--single-line")
+
+
+def takes(*arguments: str) -> Callable:
+    """Mark a method as a command with these arguments."""
+
+    def mark(method: Callable) -> Callable:
+        method.arguments = arguments
+        return method
+
+    return mark
+
+
+@dataclass(frozen=True)
+class Commands:
+    """Each marked method is a command; its docstring is the help, and its result is shown."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    @takes(*_EXPORTS, "warehouse", "--years")
+    def build(self) -> DataFrame:
+        """Run everything, from the exports to the gold tables."""
+        with self._exports() as exports:
+            return build.build(exports, self._warehouse, self._years)
+
+    @takes(*_EXPORTS, "--save")
+    def profile(self) -> DataFrame:
+        """Count the missing and distinct values of every source column."""
+        if self.args.parquet:
+            return quality.profile_columns(self.spark, self.args.sources)
+        exports = Exports.from_csv(self.spark, self.args.sources, self.args.single_line)
+        return profile.profile_columns(exports)
+
+    @takes(*_EXPORTS, "output")
+    def clean(self) -> None:
+        """Save the master table as CSV."""
+        with self._exports() as exports:
+            save_master(exports, self.args.output)
+
+    @takes(*_EXPORTS, "warehouse", "--years")
+    def load_dimensions(self) -> DataFrame:
+        """Add unseen days, customers, products and sellers to the dimensions."""
+        with self._exports(loads.DIMENSION_SOURCES) as exports:
+            loads.load_dimensions(exports, self._warehouse, self._years)
+        return verify.verify_dimensions(self._warehouse)
+
+    @takes(*_EXPORTS, "warehouse", "--years", "--portions")
+    def load_facts(self) -> DataFrame:
+        """Extend the dimensions, insert the absent facts and check their keys."""
+        warehouse, portions = self._warehouse, self.args.portions
+        with self._exports() as exports:
+            if portions > 1:
+                list(loads.load_facts_in_portions(exports, warehouse, portions, self._years))
+            else:
+                loads.load_facts(exports, warehouse, self._years)
+        return verify.verify_facts(warehouse.star())
+
+    @takes(*_EXPORTS, "warehouse")
+    def upsert_orders(self) -> None:
+        """Merge an export's order records into the table of current order states."""
+        with self._exports(["orders"]) as exports:
+            tracking.upsert_orders(exports["orders"], self._warehouse)
+
+    @takes(*_EXPORTS, "warehouse")
+    def address_history(self) -> None:
+        """Rebuild the table of the customers' dated addresses."""
+        with self._exports(["customers"]) as exports:
+            tracking.refresh_address_history(exports["customers"], self._warehouse)
+
+    @takes("warehouse", "output")
+    def analyse(self) -> DataFrame:
+        """Save the business analyses."""
+        saved = reporting.run_business_analyses(self._warehouse, self.args.output)
+        return verify.report_totals(saved)
+
+    @takes("warehouse", "output")
+    def window_reports(self) -> DataFrame:
+        """Save the ranking, running-total and growth reports."""
+        return verify.report_totals(reporting.run_sql_analytics(self._warehouse, self.args.output))
+
+    @takes("warehouse", "--stale-months")
+    def refresh_gold(self) -> None:
+        """Replace the gold tables."""
+        job = refresh.refresh_stale_months if self.args.stale_months else refresh.refresh_gold
+        job(self._warehouse)
+
+    @takes("warehouse")
+    def publish(self) -> DataFrame:
+        """Copy the gold tables to the database in MARTWRIGHT_JDBC_URL and compare them."""
+        database = Database.from_environment()
+        publish.publish_gold(self._warehouse, database)
+        return publish.verify_publication(self._warehouse, database)
+
+    @takes("warehouse")
+    def tables(self) -> DataFrame:
+        """List the stored tables with their rows and revenue."""
+        if not (tables := self._warehouse.tables()):
+            raise SystemExit(f"There are no tables in {self.args.warehouse}.")
+        return verify.table_totals(tables)
+
+    @takes("warehouse", "statement", "--save")
+    def sql(self) -> DataFrame:
+        """Query the stored tables by name."""
+        return self._warehouse.sql(self.args.statement)
+
+    @takes("query", "sources", "--save")
+    def query(self) -> DataFrame:
+        """Run one report, audit, estimate or model straight on Parquet exports."""
+        return QUERIES[self.args.query](self.spark, self.args.sources)
+
+    @takes("stream", "inbox", "warehouse", "--sources", "--every")
+    def stream(self) -> None:
+        """Keep a live table current from arriving files."""
+        stream = STREAMS[self.args.stream]
+        inputs = [read_feed(self.spark, f"{self.args.inbox}/{feed}", feed) for feed in stream.feeds]
+        if stream.needs_exports:
+            if not self.args.sources:
+                raise SystemExit(f"The {self.args.stream} stream needs --sources.")
+            inputs.append(Exports.from_parquet(self.spark, self.args.sources))
+        stream.start(*inputs, self._warehouse, self.args.every).awaitTermination()
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse)
+
+    @property
+    def _years(self) -> Years:
+        return Years(*self.args.years)
+
+    def _exports(self, needed: Sequence[str] = WAREHOUSE_SOURCES) -> AbstractContextManager:
+        if self.args.parquet:
+            return nullcontext(Exports.from_parquet(self.spark, self.args.sources))
+        return build.staged_csv(self.spark, self.args.sources, self.args.single_line, needed)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -158,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    result = args.run(build_session(args.master), args)
+    result = args.command(Commands(build_session(args.master), args))
     if getattr(args, "save", None):
         result.write.parquet(args.save)
     elif result is not None:
@@ -170,17 +236,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+    for name, method in vars(Commands).items():
+        if hasattr(method, "arguments"):
+            summary = method.__doc__
+            command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+            command.set_defaults(command=method)
+            for argument in method.arguments:
+                command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
-
-
-def _exports(
-    spark: SparkSession, args: Namespace, needed: Sequence[str] = WAREHOUSE_SOURCES
-) -> Exports:
-    if args.parquet:
-        return Exports.from_parquet(spark, args.sources)
-    return build.stage_csv(spark, args.sources, args.single_line, needed)

@@ -28,15 +28,18 @@ def profile_columns(exports: Exports) -> DataFrame:
                 count({value}) AS filled, {_distinct_sketch(value)} AS sketch)"""
             for name, value in profiled_values(exports[source]).items()
         )
-        return summarize(exports[source], profiles=f"array({', '.join(columns)})")
+        profiles = f"array({', '.join(columns)})"
+        grouped = derive(exports[source], merge_group=_MERGE_GROUP)
+        # The profile of no rows keeps the columns of an empty source in the result.
+        blank = summarize(grouped.limit(0), profiles=profiles)
+        return stack([summarize(grouped, "merge_group", profiles=profiles), blank])
 
-    return project(
+    return summarize(
         stack(map(sketch_columns, exports.names)).selectExpr("inline(profiles)"),
-        "source_name",
-        "column_name",
-        row_count="cells",
-        null_count="cells - filled",
-        approx_distinct="least(hll_sketch_estimate(sketch), filled)",
+        ["source_name", "column_name"],
+        row_count="sum(cells)",
+        null_count="sum(cells - filled)",
+        approx_distinct="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(filled))",
     )
 
 

@@ -1,14 +1,14 @@
 """CSV records and their fields: splitting, null tokens and lenient typing."""
 
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 # What exporting systems write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 # Possessive quantifiers match a field of any length without backtracking or deep recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_WHOLE_NUMBER = r"r'\A *+([+-]?)0*([0-9]{1,19}) *+\z'"
-_AMOUNT = r"r'\A *+([+-]?)0*([0-9]{1,28})(?:(\.[0-9]{1,9}+)[0-9]*+)? *+\z'"
+_WHOLE_NUMBER = r"r'\A *+[+-]?[0-9]++ *+\z'"
+_AMOUNT = r"r'\A *+[+-]?[0-9]++(\.[0-9]++)? *+\z'"
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -38,16 +38,10 @@ def typed(text: str, data_type: DataType) -> str:
     Integers and amounts are plain ASCII digits, so 1e3 and 12,50 are null. Amounts round to the
     type's scale, halves away from zero. Text is never trimmed.
     """
-    target = data_type.simpleString()
     if isinstance(data_type, IntegralType):
-        return _number(text, _WHOLE_NUMBER, "$1$2", target)
-    if isinstance(data_type, DecimalType):
-        return _number(text, _AMOUNT, "$1$2$3", target)
-    value = f"if({text} IN {NULL_TOKENS}, NULL, {text})"
-    return value if isinstance(data_type, StringType) else f"try_cast({value} AS {target})"
-
-
-def _number(text: str, shape: str, digits: str, target: str) -> str:
-    """Cast only the digits that matter, as padding zeros could exceed what a cast accepts."""
-    shortened = f"regexp_replace({text}, {shape}, '{digits}')"
-    return f"if({text} RLIKE {shape}, try_cast({shortened} AS {target}), NULL)"
+        is_value = f"{text} RLIKE {_WHOLE_NUMBER}"
+    elif isinstance(data_type, DecimalType):
+        is_value = f"{text} RLIKE {_AMOUNT}"
+    else:
+        is_value = f"{text} NOT IN {NULL_TOKENS}"
+    return f"if({is_value}, try_cast({text} AS {data_type.simpleString()}), NULL)"

@@ -40,11 +40,12 @@ def recommend_products(star: Star, cutoff: date, path: str, count: int = 10) ->
     purchases = checkpoint(marked.distinct())
     history, later = purchases.where("known"), purchases.where("NOT known")
     owned = checkpoint(history.select(*_PURCHASE).distinct())
+    of_returning = lookup(owned, later.select("customer_id").distinct(), "customer_id")
 
     stored, baseline_hits = together(
         history.sparkSession,
         lambda: save(best_unowned(owned, learn_rules(history), count), path),
-        lambda: count_hits(best_unowned(owned, most_bought(owned), count), later),
+        lambda: count_hits(best_unowned(of_returning, most_bought(owned), count), later),
     )
     hits = count_hits(stored, later)
     log.info("%d customers bought a recommendation; the baseline has %d.", hits, baseline_hits)

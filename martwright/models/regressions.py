@@ -1,18 +1,15 @@
 """Least-squares fits that reduce to grouped sums, so that no group's rows meet in one task."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio
 from martwright.functions.times import month_number
 from martwright.operators.frames import derive, project, summarize
-from martwright.operators.joins import lookup
+from martwright.operators.joins import broadcast_if_small, lookup
 from martwright.plans.star import Star
 from martwright.reports.measures import REVENUE, shipments
 from martwright.session import checkpoint
 
-BROADCAST_STATES = 100_000
-
 
 def forecast_category_revenue(star: Star, months: int = 3) -> DataFrame:
     """Each category's straight-line revenue trend, carried on for the next months; never below 0.
@@ -82,7 +79,7 @@ def adjusted_seller_delivery(star: Star, passes: int = 10) -> DataFrame:
             days="sum(delivery_days)",
         )
     )
-    few_states = cells.select("customer_state").distinct().count() <= BROADCAST_STATES
+    state_count = cells.select("customer_state").distinct().count()
     by_seller = cells.repartition("seller_id").sortWithinPartitions("seller_id").persist()
 
     def seller_level(over: str = "") -> str:
@@ -95,8 +92,7 @@ def adjusted_seller_delivery(star: Star, passes: int = 10) -> DataFrame:
             states = summarize(
                 levels, "customer_state", state_effect="sum(days - parcels * level) / sum(parcels)"
             )
-            states = F.broadcast(states) if few_states else states
-            fitted = lookup(by_seller, states, "customer_state")
+            fitted = lookup(by_seller, broadcast_if_small(states, state_count), "customer_state")
         sellers = summarize(
             fitted,
             "seller_id",

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Every pass merges each node into its best neighbour under a fresh hash order, which removes a
-constant share of the nodes. The passes thus grow with the logarithm of a component's size, however
-long its chains are, and the edges never multiply.
+Every pass points each node at its best neighbour under a fresh hash order and merges it into where
+two such steps lead, which removes a constant share of the nodes. The passes thus grow with the
+logarithm of a component's size, however long its chains are, and the edges never multiply.
 """
 
 from itertools import count
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(links.toDF("a", "b"))
     merges = []
     for seed in count():
-        merges.append(checkpoint(_best_neighbours(edges, seed)))
+        step = _best_neighbours(edges, seed)
+        merges.append(checkpoint(_follow(step, step)))
         edges = checkpoint(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -28,11 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Later passes are smaller, so following the merges backwards joins each of them only once.
     labels = merges.pop()
     for merge in reversed(merges):
-        followed = lookup(merge, labels.toDF("component", "final"), "component", "left")
-        labels = project(followed, "node", component="coalesce(final, component)")
+        labels = _follow(merge, labels)
     return labels
 
 
+def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
+    followed = lookup(first, second.toDF("component", "onward"), "component", "left")
+    return project(followed, "node", component="coalesce(onward, component)")
+
+
 def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     better = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
     ends = project(edges, node="explode(array(a, b))", candidate=better)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-type Keys = str | Sequence[str]
+Keys = str | Sequence[str]
 
 
 def as_list(keys: Keys) -> list[str]:
@@ -45,6 +45,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def side_by_side(*totals: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row frames, which are all computed at once."""
+    stacked = stack(totals)
+    return summarize(stacked, **{name: f"max({name})" for name in stacked.columns})
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>))").where("false")

@@ -1,8 +1,13 @@
 """The many-to-one join that every job uses."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.operators.frames import Keys, as_list, derive
+from martwright.operators.frames import Keys, as_list
+
+BROADCAST_ROWS = 100_000
+
+_ALL_PARTITIONS = 2**31 - 1
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Keys, how: str = "inner") -> DataFrame:
@@ -10,10 +15,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Keys, how: str = "inner") ->
 
     Spark broadcasts the table if it measures small. Otherwise adaptive execution splits a hot
     key's rows over many tasks, but only if both sides come straight from a shuffle. A table that
-    was just grouped by the key would be joined in place and rule that out. ``greatest(k, k)``
-    equals the key yet hides that partitioning, at the cost of moving the smaller side once more.
+    was just grouped by the key would be joined in place and rule that out. A ``coalesce`` that
+    merges nothing makes Spark forget that grouping, at the cost of moving the smaller side again.
     """
     keys = as_list(key)
     if how == "inner" and len(table.columns) == len(keys):
         how = "left_semi"
-    return rows.join(derive(table, **{k: f"greatest(`{k}`, `{k}`)" for k in keys}), keys, how)
+    return rows.join(table.coalesce(_ALL_PARTITIONS), keys, how)
+
+
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table of counted rows for broadcast, unless they are too many."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table

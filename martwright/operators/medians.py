@@ -17,7 +17,7 @@ BUCKETS = 4096
 # The logarithm of the smallest double is above -745, so this keeps the order of all values.
 _LOG_SCALE = f"if(value = 0, 0, floor(sign(value) * (ln(abs(value)) + 745) * {BUCKETS}))"
 
-type Medians = dict[str, float | None]
+Medians = dict[str, float | None]
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> Medians:

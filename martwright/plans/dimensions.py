@@ -1,4 +1,4 @@
-"""The customer, product and seller dimensions: one cleaned row per id, from its first record."""
+"""Cleaning for the customer, product and seller dimensions, which hold each id's first record."""
 
 from pyspark.sql import DataFrame
 
@@ -6,8 +6,7 @@ from martwright.functions.numbers import nan_as_null, round_even
 from martwright.functions.text import UNKNOWN, category_label, clean_city, clean_state, strip_space
 from martwright.operators.frames import derive, project
 from martwright.operators.joins import lookup
-from martwright.operators.medians import exact_medians, fill_with
-from martwright.operators.picks import first_per_key
+from martwright.operators.medians import Medians, exact_medians
 from martwright.session import checkpoint
 
 ENTITIES = ("customer", "product", "seller")
@@ -15,6 +14,8 @@ ENTITIES = ("customer", "product", "seller")
 _SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 PRODUCT_MEASURES = ("product_weight_g", *_SIDES, "product_volume_cm3")
 
+_VOLUME = nan_as_null(" * ".join(_SIDES))
+
 
 def clean_address(party: str) -> dict[str, str]:
     """The cleaned city, state and zip of a 'customer' or 'seller' record, as expressions."""
@@ -25,12 +26,6 @@ def clean_address(party: str) -> dict[str, str]:
     }
 
 
-def clean_parties(records: DataFrame, party: str) -> DataFrame:
-    """Each 'customer' or 'seller' with the cleaned address of its first record."""
-    first = first_per_key(records, f"{party}_id")
-    return project(first, f"{party}_id", "record_no", **clean_address(party))
-
-
 def describe_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Add the volume and the category: its English name, else its own, else 'unknown'."""
     return derive(
@@ -38,27 +33,23 @@ def describe_products(products: DataFrame, translation: DataFrame) -> DataFrame:
         product_category=(
             f"coalesce(product_category_name_english, product_category_name, '{UNKNOWN}')"
         ),
-        product_volume_cm3=nan_as_null(" * ".join(_SIDES)),
+        product_volume_cm3=_VOLUME,
     )
 
 
 def label_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Each product's first record, with a readable category and a rounded volume."""
-    return project(
-        describe_products(first_per_key(products, "product_id"), translation),
-        "product_id",
-        "record_no",
-        "product_weight_g",
-        *_SIDES,
-        product_volume_cm3=round_even("product_volume_cm3"),
+    """Add the dimension's readable category and rounded volume."""
+    return derive(
+        describe_products(products, translation),
         product_category=category_label("product_category"),
+        product_volume_cm3=round_even("product_volume_cm3"),
     )
 
 
-def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """The labelled products, each missing measure filled with its median over them.
+def product_medians(products: DataFrame) -> Medians:
+    """What the dimension fills missing measures with.
 
     The volume has a median of its own; it is never worked out again from filled sides.
     """
-    labelled = checkpoint(label_products(products, translation))
-    return fill_with(labelled, exact_medians(labelled, PRODUCT_MEASURES))
+    sizes = project(products, "product_weight_g", *_SIDES, product_volume_cm3=round_even(_VOLUME))
+    return exact_medians(checkpoint(sizes), PRODUCT_MEASURES)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import derive
 from martwright.operators.medians import fill_with
+from martwright.operators.picks import first_per_key
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_fields
 from martwright.plans.combinations import delivery_median, weighted_orders
 from martwright.plans.dimensions import (
     PRODUCT_MEASURES,
-    clean_parties,
-    clean_products,
+    clean_address,
     label_products,
+    product_medians,
 )
 from martwright.plans.orders import PAYMENT_COLUMNS
 from martwright.session import together
@@ -70,14 +71,14 @@ class ExportStar:
 
     def select(self, *columns: str) -> DataFrame:
         """The given star view columns. Medians, where a column needs one, are computed now."""
-        wanted = set(columns)
+        exports, wanted = self.exports, set(columns)
         items, orders, median = together(
-            self.exports.spark,
+            exports.spark,
             lambda: self._items(wanted),
             lambda: self._orders(wanted),
-            lambda: "delivery_days" in wanted and delivery_median(weighted_orders(self.exports)),
+            lambda: delivery_median(weighted_orders(exports)) if "delivery_days" in wanted else {},
         )
-        rows = lines.order_lines(items, fill_with(orders, median) if median else orders)
+        rows = lines.order_lines(items, fill_with(orders, median))
         if "order_item_key" in wanted:
             rows = derive(rows, order_item_key="monotonically_increasing_id() + 1")
         return rows.selectExpr(*columns)
@@ -101,13 +102,14 @@ class ExportStar:
         attributes = [name for name in ATTRIBUTES[entity] if name in wanted]
         if not attributes:
             return lines.known_ids(self.exports, entity)
-        records = self.exports[f"{entity}s"]
-        if entity == "product":
-            clean = clean_products if wanted.intersection(PRODUCT_MEASURES) else label_products
-            cleaned = clean(records, self.exports["category_translation"])
+        first = first_per_key(self.exports[f"{entity}s"], f"{entity}_id")
+        if entity != "product":
+            cleaned = derive(first, **clean_address(entity))
         else:
-            cleaned = clean_parties(records, entity)
-        return cleaned.select(f"{entity}_id", *attributes)
+            cleaned = label_products(first, self.exports["category_translation"])
+            if wanted.intersection(PRODUCT_MEASURES):
+                cleaned = fill_with(cleaned, product_medians(first))
+        return cleaned.selectExpr(f"{entity}_id", *attributes)
 
 
 def star_of(spark: SparkSession, source_dir: str) -> ExportStar:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.numbers import money, money_total
 from martwright.functions.times import parse_time
-from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.frames import derive, project, side_by_side, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
@@ -27,7 +27,7 @@ def stage_row_counts(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFram
         lines.usable_items(exports["order_items"], products, sellers),
         lines.delivered_orders(exports["orders"], customers),
     )
-    tallies = stack([
+    tallies = side_by_side(
         summarize(exports["orders"], orders="count(*)"),
         summarize(
             weighted_orders(exports),
@@ -36,7 +36,7 @@ def stage_row_counts(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFram
         ),
         summarize(master, master="count(*)", facts=f"count_if({years.contain('purchase_date')})"),
         *(_count_records_and_ids(exports, entity) for entity in ENTITIES),
-    ])
+    )
 
     stages = {
         "combine": ("orders", "combined"),
@@ -47,11 +47,11 @@ def stage_row_counts(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFram
         **{f"{entity}_dedup": (f"{entity}_records", f"{entity}_ids") for entity in ENTITIES},
     }
     rows = (
-        f"""struct('{stage}' AS stage, bigint(coalesce(max({before}), 0)) AS rows_before,
-            bigint(coalesce(max({after}), 0)) AS rows_after)"""
+        f"""struct('{stage}' AS stage, bigint(coalesce({before}, 0)) AS rows_before,
+            bigint(coalesce({after}, 0)) AS rows_after)"""
         for stage, (before, after) in stages.items()
     )
-    return summarize(tallies, stages=f"array({', '.join(rows)})").selectExpr("inline(stages)")
+    return tallies.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def rejected_items(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFrame:
@@ -87,19 +87,24 @@ def rejected_items(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFrame:
 
 
 def duplicate_keys(exports: Exports) -> DataFrame:
-    """Per source: its repeated business keys, and how many of them hide conflicting values."""
+    """Per source: its repeated business keys, and how many of them hide conflicting values.
+
+    A key's records are compared by a 64-bit digest of their whole content, which keeps long
+    comments out of the shuffle.
+    """
 
     def audit(name: str) -> DataFrame:
         key = SOURCES[name].key
         content = [c for c in exports[name].columns if c not in (*key, *ARRIVAL_COLUMNS)]
-        records = summarize(exports[name], [*key, "record_no", *content], copies="count(*)")
-        values = f"struct({', '.join(content)})"
+        # The hash skips nulls, so it is also told where they are.
+        digest = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in content)})"
+        digested = project(exports[name], *key, "record_no", digest=digest)
         keys = summarize(
-            records,
+            summarize(digested, digested.columns, copies="count(*)"),
             key,
             copies="sum(copies)",
             records="count(*)",
-            conflicts=f"min({values}) != max({values})",
+            conflicts="min(digest) != max(digest)",
         )
         return summarize(
             keys,

@@ -3,13 +3,13 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import money, percent
+from martwright.functions.numbers import money, percent, ratio
 from martwright.operators.components import connected_components
 from martwright.operators.frames import derive, project, summarize
+from martwright.operators.itemsets import frequent_sets
 from martwright.operators.joins import lookup
 from martwright.operators.pairs import PAIR, shared_pairs
 from martwright.operators.ranking import running_total
@@ -76,18 +76,15 @@ def frequent_category_sets(
 ) -> DataFrame:
     """Every set of categories, of any size, that enough orders contain in full."""
     lines = star.select("order_id", "product_category")
-    per_order = summarize(lines, "order_id", items="collect_set(product_category)")
-    baskets = checkpoint(per_order.select("items"))
-    orders = baskets.count()
-    needed = max(least_orders, math.ceil(orders * least_share))
-    # FPGrowth rounds its support up to a count; half an order less keeps that off the edge.
-    support = min(1.0, (needed - 0.5) / max(orders, 1))
+    per_order = summarize(lines, "order_id", items="sort_array(collect_set(product_category))")
+    baskets = checkpoint(summarize(per_order, "items", baskets="count(*)"))
+    orders = summarize(baskets, orders="coalesce(sum(baskets), 0)").first().orders
     return project(
-        FPGrowth(minSupport=support).fit(baskets).freqItemsets.where(f"freq >= {needed}"),
-        categories="array_join(sort_array(items), '_')",
-        set_size="size(items)",
-        order_count="freq",
-        support=f"try_divide(freq, {orders})",
+        frequent_sets(baskets, max(least_orders, math.ceil(orders * least_share))),
+        categories="array_join(members, '_')",
+        set_size="size(members)",
+        order_count="baskets",
+        support=ratio("baskets", str(orders)),
     )
 
 

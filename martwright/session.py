@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a lookup whose partitions all measure small, instead of sorting the larger side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let the stages that the jobs have in common share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A few years of month folders are listed faster directly than by a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # No record is too late for the streams, so their state belongs on disk, not on the heap.
@@ -34,6 +37,9 @@ START_UP_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session for the jobs; without ``master``, spark-submit decides where it runs."""
@@ -89,7 +95,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run ``job`` on each input at once, so that one job's idle cores serve the others.
 
     The threads keep the caller's job group and scheduler pool. Results keep the inputs' order.

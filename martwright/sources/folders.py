@@ -1,14 +1,33 @@
-"""Looking into folders on whatever file system the session can reach."""
+"""Folders on whatever file system the session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from martwright.session import scratch_folder
+
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob, sorted; none if it does not exist."""
-    context = spark.sparkContext
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    glob = context._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(match.getPath().toString() for match in matches or ())
+    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
+    return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or ())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, uniquely named scratch folder, which is removed again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.operators.frames import no_rows, observed, project, stack, summarize
+from martwright.operators.frames import derive, no_rows, observed, project, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.picks import last_per_key
 from martwright.sources.folders import find
@@ -130,7 +130,7 @@ class LoadedTable(Table):
 
     def highest_key(self) -> int:
         """The highest surrogate key handed out; 0 if there is none."""
-        if not (loads := self.loads()):
+        if not (loads := self._loads_in_use()):
             return 0
         highest = summarize(self.read_loads(loads), key=f"max({self.spec.surrogate})")
         return highest.first().key or 0
@@ -142,6 +142,9 @@ class LoadedTable(Table):
         """
         return self._write_load(rows, load_no or self.next_load(), written="count(*)")["written"]
 
+    def _loads_in_use(self, before: int | None = None) -> list[int]:
+        return self.loads(before)
+
     def _write_load(self, rows: DataFrame, load_no: int, **counts: str) -> dict[str, int]:
         if load_no in self.loads():
             return dict.fromkeys(counts, 0)
@@ -193,11 +196,12 @@ class MergedTable(LoadedTable):
         is_new = "previous IS NULL" if "previous" in changes.columns else "true"
         rows = project(changes, *self.spec.columns, is_new=is_new)
         if load_no % self.full_load_every == 0:
-            rows = stack([rows, self.read(load_no).join(rows, list(self.spec.key), "left_anti")])
+            every_version = stack([derive(rows, load_no=str(load_no)), self.versions(load_no)])
+            rows = last_per_key(every_version, self.spec.key, "load_no")
         counts = {"inserted": "count_if(is_new)", "updated": "count_if(NOT is_new)"}
         return MergeCounts(**self._write_load(rows, load_no, **counts))
 
-    def _loads_in_use(self, before: int | None) -> list[int]:
+    def _loads_in_use(self, before: int | None = None) -> list[int]:
         loads = self.loads(before)
         start = max((load for load in loads if load % self.full_load_every == 0), default=0)
         return [load for load in loads if load >= start]

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.numbers import money_total
 from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.joins import lookup
+from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years
-from martwright.plans.dimensions import ENTITIES, clean_parties
+from martwright.plans.dimensions import ENTITIES, clean_address
 from martwright.reports.measures import REVENUE
 from martwright.reports.segments import RFM_MEASURES, with_recency
 from martwright.session import checkpoint, in_parallel
@@ -31,12 +32,12 @@ def stream_dimension(
 
     def load(batch: DataFrame, load_no: int) -> None:
         stored = table.read(before=load_no, keys=batch.select("customer_id").distinct())
-        cleaned = clean_parties(batch, "customer")
-        changes = table.changes(cleaned, stored, "record_no < previous.record_no")
+        first = first_per_key(batch, "customer_id")
+        changes = table.changes(first, stored, "record_no < previous.record_no")
         # New customers sort first, so their keys follow the highest stored one without gaps.
         numbered = number_rows(changes, "previous.customer_key", "customer_id").rows
         key = f"coalesce(previous.customer_key, position + {table.highest_key()})"
-        table.merge(derive(numbered, customer_key=key), load_no)
+        table.merge(derive(numbered, customer_key=key, **clean_address("customer")), load_no)
 
     return start(feed, warehouse, LIVE_CUSTOMERS.name, load, every)
 

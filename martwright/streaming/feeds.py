@@ -12,7 +12,7 @@ from martwright.warehouse.store import Warehouse
 
 BATCH_BYTES = 64 * 2**30
 
-type BatchJob = Callable[[DataFrame, int], object]
+BatchJob = Callable[[DataFrame, int], object]
 
 
 def read_feed(

@@ -8,17 +8,18 @@ therefore looked up only in the months that a batch touches.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.numbers import money
 from martwright.operators.frames import derive, project, stack, summarize
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years
-from martwright.reports.gold import present_months
+from martwright.reports.gold import with_monthly_rates
+from martwright.reports.measures import REVENUE
 from martwright.session import checkpoint, in_parallel, together
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergedTable
 from martwright.streaming.feeds import settled, start
-from martwright.streaming.schema import COUNTED_LINES, LIVE_FACTS, MONTHLY_SUMS
+from martwright.streaming.schema import COUNTED_LINES, LIVE_FACTS, LIVE_MONTHS
 from martwright.warehouse.loads import keyed_items, keyed_orders
+from martwright.warehouse.schema import DIMENSIONS
 from martwright.warehouse.store import StoredStar, Warehouse
 
 _EARLIER_RECORD = "record_no < previous.record_no"
@@ -31,6 +32,7 @@ def stream_facts(
 
     Unknown delivery days stay null, since a stream has no final median.
     """
+    warehouse.require(*DIMENSIONS.values())
     table = warehouse.merged(LIVE_FACTS)
     keyed = keyed_orders(exports, warehouse)
     orders = settled(keyed.selectExpr(*sorted(set(keyed.columns) & set(LIVE_FACTS.columns))))
@@ -45,8 +47,7 @@ def stream_facts(
 
 def live_star(warehouse: Warehouse) -> StoredStar:
     """The star view over the streamed facts, which any report can read."""
-    facts = warehouse.merged(LIVE_FACTS).read()
-    return StoredStar(facts, warehouse.star().dimensions)
+    return StoredStar(warehouse.merged(LIVE_FACTS).read(), warehouse.dimensions())
 
 
 def stream_monthly_revenue(
@@ -57,15 +58,12 @@ def stream_monthly_revenue(
     years: Years = DEFAULT_YEARS,
 ) -> StreamingQuery:
     """Keep the monthly gold figures current by adding what each batch changes to stored sums."""
-    counted, months = warehouse.merged(COUNTED_LINES), warehouse.loaded(MONTHLY_SUMS)
+    counted, months = warehouse.merged(COUNTED_LINES), warehouse.loaded(LIVE_MONTHS)
     delivered = lines.delivered_orders(exports["orders"], lines.known_ids(exports, "customer"))
     in_calendar = delivered.where(years.contain("purchase_date"))
     reviewed = lines.with_review(in_calendar, exports["reviews"])
     lookups = [
-        project(
-            lines.in_fact_terms(reviewed),
-            "order_id", "month_key", *MONTHLY_SUMS.key, "review_score", "is_late",
-        ),
+        lines.in_fact_terms(reviewed).select("order_id", "month_key", "review_score", "is_late"),
         lines.known_ids(exports, "product"),
         lines.known_ids(exports, "seller"),
     ]
@@ -83,12 +81,12 @@ def stream_monthly_revenue(
             lambda: months.commit(sums, load_no),
         )
 
-    return start(feed, warehouse, MONTHLY_SUMS.name, update, every)
+    return start(feed, warehouse, LIVE_MONTHS.name, update, every)
 
 
 def live_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     """The monthly gold table as of the last finished batch."""
-    return present_months(warehouse.loaded(MONTHLY_SUMS).newest())
+    return warehouse.loaded(LIVE_MONTHS).newest().drop("total_stars")
 
 
 def _stored_lines(table: MergedTable, arrived: DataFrame, load_no: int) -> DataFrame:
@@ -104,16 +102,22 @@ def _differences(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """What the changed lines add to their months' sums, per order."""
     per_order = summarize(
         derive(changes, is_new="previous IS NULL"),
-        [*MONTHLY_SUMS.key, "order_id"],
-        revenue="sum(coalesce(total_revenue, 0) - coalesce(previous.total_revenue, 0))",
-        items="count_if(is_new)",
-        stars="sum(if(is_new, review_score, 0))",
-        late_items="count_if(is_new AND is_late)",
+        ["month_key", "order_id"],
+        total_revenue="sum(coalesce(total_revenue, 0) - coalesce(previous.total_revenue, 0))",
+        total_items="count_if(is_new)",
+        total_stars="sum(if(is_new, review_score, 0))",
+        late_deliveries="count_if(is_new AND is_late)",
     )
     counted = project(stored.select("order_id").distinct(), "order_id", was_counted="true")
-    return derive(per_order.join(counted, "order_id", "left"), orders="if(was_counted, 0, 1)")
+    return derive(
+        per_order.join(counted, "order_id", "left"),
+        year="int(month_key DIV 100)",
+        month="month_key % 100",
+        total_orders="if(was_counted, 0, 1)",
+    )
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    counts = {name: f"sum({name})" for name in ("orders", "items", "stars", "late_items")}
-    return summarize(parts, MONTHLY_SUMS.key, revenue=money("sum(revenue)"), **counts)
+    counts = ("total_orders", "total_items", "total_stars", "late_deliveries")
+    sums = {name: f"sum({name})" for name in counts}
+    return with_monthly_rates(summarize(parts, LIVE_MONTHS.key, total_revenue=REVENUE, **sums))

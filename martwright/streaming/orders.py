@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.times import parse_time
 from martwright.operators.frames import derive, project, stack, summarize
 from martwright.plans.orders import PAYMENT_COLUMNS, PURCHASED, RANKED_PAYMENT
-from martwright.session import checkpoint, together
+from martwright.session import together
 from martwright.sources.tables import TableSpec
 from martwright.streaming.feeds import start
 from martwright.streaming.schema import (
@@ -130,7 +130,10 @@ def _store_updates(
     table = warehouse.merged(spec)
 
     def store(batch: DataFrame, load_no: int) -> None:
-        # The state advances only if the batch is computed, even when its load is already stored.
-        table.merge(checkpoint(batch), load_no)
+        if load_no in table.loads():
+            # The stream's state advances only if a replayed batch is computed all the same.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, load_no)
 
     return start(updates, warehouse, spec.name, store, every)

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from martwright.sources.schemas import ITEM_KEY
 from martwright.sources.tables import TableSpec
-from martwright.warehouse.schema import CURRENT_ORDERS, DIM_CUSTOMERS
+from martwright.warehouse.schema import CURRENT_ORDERS, DIM_CUSTOMERS, GOLD_MONTHLY_REVENUE
 
 LIVE_FACTS = TableSpec(
     "live_fact_orders",
@@ -25,11 +25,10 @@ COUNTED_LINES = TableSpec(
     key=ITEM_KEY,
     partition_by=("month_key",),
 )
-MONTHLY_SUMS = TableSpec(
-    "live_monthly_revenue",
-    """purchase_year int, purchase_month int, revenue decimal(18,2), orders bigint, items bigint,
-    stars bigint, late_items bigint""",
-    key=("purchase_year", "purchase_month"),
+LIVE_MONTHS = TableSpec(
+    "live_gold_monthly_revenue",
+    f"{GOLD_MONTHLY_REVENUE.schema}, total_stars bigint",
+    key=GOLD_MONTHLY_REVENUE.key,
 )
 
 LIVE_CUSTOMERS = replace(DIM_CUSTOMERS, name="live_dim_customers")

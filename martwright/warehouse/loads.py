@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import derive
 from martwright.operators.medians import fill_with
+from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_days
 from martwright.plans.combinations import delivery_median, weighted_orders
-from martwright.plans.dimensions import clean_parties, clean_products
-from martwright.session import in_parallel, scratch_folder, together
+from martwright.plans.dimensions import clean_address, label_products, product_medians
+from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
+from martwright.sources.folders import temporary_folder
 from martwright.sources.tables import LoadedTable
 from martwright.warehouse.schema import DIM_DATE, DIMENSIONS, ENTITY_DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import Warehouse
@@ -38,17 +40,16 @@ def load_calendar(warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
 def load_dimension(exports: Exports, warehouse: Warehouse, entity: str) -> int:
     """Add the unseen ids to the 'customer', 'product' or 'seller' dimension, and count them.
 
-    New rows are numbered in id order after the highest stored key, so the same deliveries give
-    the same keys on any cluster.
+    Only the new rows are cleaned, but their gaps take the medians of all products delivered.
     """
     table = warehouse.loaded(ENTITY_DIMENSIONS[entity])
-    if entity == "product":
-        cleaned = clean_products(exports["products"], exports["category_translation"])
-    else:
-        cleaned = clean_parties(exports[f"{entity}s"], entity)
-    new, count = number_rows(table.absent(cleaned), f"{entity}_id")
-    highest = table.highest_key() if count else 0
-    return _commit(table, derive(new, **{table.spec.surrogate: f"position + {highest}"}))
+    first = first_per_key(exports[f"{entity}s"], table.spec.key)
+    if entity != "product":
+        return _commit(table, derive(_new_with_keys(first, table), **clean_address(entity)))
+    new, medians = together(
+        warehouse.spark, lambda: _new_with_keys(first, table), lambda: product_medians(first)
+    )
+    return _commit(table, fill_with(label_products(new, exports["category_translation"]), medians))
 
 
 def load_dimensions(
@@ -64,6 +65,27 @@ def load_dimensions(
     return dict(in_parallel(warehouse.spark, load, DIMENSIONS))
 
 
+def load_facts(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
+    """Load the dimensions, then store the absent facts, all or none, and count them."""
+    return _commit(warehouse.loaded(FACT_ORDERS), _new_facts(exports, warehouse, years))
+
+
+def load_facts_in_portions(
+    exports: Exports, warehouse: Warehouse, portions: int, years: Years = DEFAULT_YEARS
+) -> Iterator[int]:
+    """Like ``load_facts``, but in several commits, yielding the size of each once it is visible.
+
+    For loads too long to risk as a whole: after a stop, the next run keeps the finished portions.
+    """
+    spark, table = warehouse.spark, warehouse.loaded(FACT_ORDERS)
+    new = derive(_new_facts(exports, warehouse, years), portion=f"order_item_key % {portions}")
+    with temporary_folder(spark, "facts") as staging:
+        new.write.partitionBy("portion").parquet(staging)
+        staged = spark.read.schema(new.schema).parquet(staging)
+        for portion in range(portions):
+            yield _commit(table, staged.where(f"portion = {portion}"))
+
+
 def stored_keys(warehouse: Warehouse, entity: str) -> DataFrame:
     """A dimension's business ids with their surrogate keys."""
     stored = warehouse.loaded(ENTITY_DIMENSIONS[entity]).read()
@@ -84,52 +106,33 @@ def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines.usable_items(items, products, sellers)
 
 
-def prepare_facts(
-    exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS
-) -> DataFrame:
-    """Load the dimensions, and return the delivery's facts with the keys stored for them."""
-    _, median = together(
-        warehouse.spark,
-        lambda: load_dimensions(exports, warehouse, years),
-        lambda: delivery_median(weighted_orders(exports)),
+def _new_with_keys(rows: DataFrame, table: LoadedTable) -> DataFrame:
+    """Number the absent rows in id order, so the same deliveries give the same keys anywhere."""
+    (new, _), highest = together(
+        table.spark, lambda: number_rows(table.absent(rows), *table.spec.key), table.highest_key
     )
-    orders = fill_with(keyed_orders(exports, warehouse), median)
-    facts = lines.order_lines(keyed_items(exports["order_items"], warehouse), orders)
-    return facts.selectExpr(*(name for name in FACT_ORDERS.columns if name != "order_item_key"))
-
+    return derive(new, **{table.spec.surrogate: f"position + {highest}"})
 
-def insert_facts(facts: DataFrame, warehouse: Warehouse) -> int:
-    """Store those prepared facts that are absent, all or none, and count them."""
-    table = warehouse.loaded(FACT_ORDERS)
-    return _commit(table, _new_facts(facts, table))
 
-
-def insert_facts_in_portions(
-    facts: DataFrame, warehouse: Warehouse, portions: int
-) -> Iterator[int]:
-    """Store the absent facts in several commits, yielding the size of each once it is visible.
-
-    For loads too long to risk as a whole: after a stop, the next run keeps the finished portions.
-    """
-    table = warehouse.loaded(FACT_ORDERS)
-    new = derive(_new_facts(facts, table), portion=f"order_item_key % {portions}")
-    staging = scratch_folder(warehouse.spark, "facts")
-    new.write.partitionBy("portion").parquet(staging)
-    staged = warehouse.spark.read.schema(new.schema).parquet(staging)
-    for portion in range(portions):
-        yield _commit(table, staged.where(f"portion = {portion}"))
-
-
-def load_facts(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
-    """Load the dimensions and then the facts of a delivery, and count the new facts."""
-    return insert_facts(prepare_facts(exports, warehouse, years), warehouse)
-
-
-def _new_facts(facts: DataFrame, table: LoadedTable) -> DataFrame:
+def _new_facts(exports: Exports, warehouse: Warehouse, years: Years) -> DataFrame:
+    spark, table = warehouse.spark, warehouse.loaded(FACT_ORDERS)
+    _, median, highest = together(
+        spark,
+        lambda: load_dimensions(exports, warehouse, years),
+        lambda: delivery_median(weighted_orders(exports)),
+        table.highest_key,
+    )
+    # Stored items are dropped before the joins, which on grown exports then move only new ones.
+    items, orders = together(
+        spark,
+        lambda: keyed_items(table.absent(exports["order_items"]), warehouse),
+        lambda: fill_with(keyed_orders(exports, warehouse), median),
+    )
     # Nothing refers to a fact's key, so it need not be dense, and the largest table is spared a
     # sort. Each task numbers its rows from a range of its own, and the write fixes the result.
-    key = f"monotonically_increasing_id() + {table.highest_key() + 1}"
-    return derive(table.absent(facts), order_item_key=key).selectExpr(*table.spec.columns)
+    key = f"monotonically_increasing_id() + {highest + 1}"
+    facts = derive(lines.order_lines(items, orders), order_item_key=key)
+    return facts.selectExpr(*table.spec.columns)
 
 
 def _commit(table: LoadedTable, rows: DataFrame) -> int:

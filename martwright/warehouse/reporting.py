@@ -15,7 +15,7 @@ from martwright.sources.tables import save
 from martwright.warehouse.schema import DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import StoredStar, Warehouse
 
-type Reports = Mapping[str, Callable[[Star], DataFrame]]
+Reports = Mapping[str, Callable[[Star], DataFrame]]
 
 BUSINESS_ANALYSES: Reports = {
     "monthly_revenue": sales.monthly_revenue,

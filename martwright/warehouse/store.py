@@ -73,11 +73,20 @@ class Warehouse:
         written = (spec for spec in STAR_TABLES + GOLD_TABLES if self._published(spec).exists())
         return {spec.name: self.read(spec) for spec in written}
 
+    def require(self, *specs: TableSpec) -> None:
+        """Fail if a table was never written, so that a wrong location is not read as no sales."""
+        if missing := [spec.name for spec in specs if not self._published(spec).exists()]:
+            raise LookupError(f"The warehouse at {self.location} has no {', '.join(missing)}.")
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The four dimensions as of now, by the stem of their key column."""
+        return {stem: self.loaded(spec).read() for stem, spec in DIMENSIONS.items()}
+
     def star(self) -> StoredStar:
         """The star view as of now. Loads that finish later do not show in it."""
+        self.require(FACT_ORDERS)
         # Loads extend the dimensions before the facts, so in this order no fact lacks its rows.
-        facts = self.loaded(FACT_ORDERS).read()
-        return StoredStar(facts, {stem: self.loaded(d).read() for stem, d in DIMENSIONS.items()})
+        return StoredStar(self.loaded(FACT_ORDERS).read(), self.dimensions())
 
     def register_views(self) -> None:
         """Offer each stored table to SQL as a temporary view of the same name."""

@@ -3,6 +3,7 @@
 import pytest
 
 from martwright.cli import main
+from martwright.streaming.customers import live_rfm
 
 
 @pytest.mark.usefixtures("spark")
@@ -27,3 +28,16 @@ def test_load_refresh_and_query(worked_dir, tmp_path, capsys):
 def test_a_named_query_can_be_saved(spark, worked_dir, tmp_path):
     main(["query", "review_headline", worked_dir, "--save", f"{tmp_path}/headline"])
     assert spark.read.parquet(f"{tmp_path}/headline").first().avg_score == 2.75
+
+
+def test_a_stream_catches_up_and_stops(worked, worked_dir, warehouse, tmp_path):
+    worked["orders"].write.parquet(f"{tmp_path}/inbox/orders")
+    main(["stream", "rfm", f"{tmp_path}/inbox", warehouse.location, "--sources", worked_dir])
+    spend = live_rfm(warehouse).select("customer_id", "monetary")
+    assert dict(spend.collect()) == {"c1": 363, "c2": 55, "c3": 44}
+
+
+def test_a_wrong_location_does_not_get_empty_gold_tables(warehouse):
+    with pytest.raises(LookupError, match="fact_orders"):
+        main(["refresh-gold", warehouse.location])
+    assert warehouse.tables() == {}

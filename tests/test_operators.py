@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import ranking
 from martwright.operators.components import connected_components
+from martwright.operators.itemsets import frequent_sets
 from martwright.operators.medians import exact_medians, fill_with, group_medians
 from martwright.operators.pairs import shared_pairs
 from martwright.operators.picks import first_per_key, last_per_key
@@ -131,3 +132,16 @@ def test_components_follow_long_chains_and_hubs(spark):
     for node, component in connected_components(spark.createDataFrame(links)).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(components_of(links).values())
+
+
+def test_frequent_sets_of_every_size_are_found(spark):
+    pick = random.Random(13)
+    baskets = [(sorted(pick.sample(range(9), pick.randrange(1, 6))), 1) for _ in range(120)]
+    baskets.append(([2, 3, 5, 7, 11, 13], 6))
+    counts = Counter()
+    for items, copies in baskets:
+        for size in range(1, len(items) + 1):
+            counts.update(dict.fromkeys(combinations(items, size), copies))
+    found = frequent_sets(spark.createDataFrame(baskets, "items array<int>, baskets int"), 6)
+    listed = sorted((tuple(members), count) for members, count in found.collect())
+    assert listed == sorted(entry for entry in counts.items() if entry[1] >= 6)

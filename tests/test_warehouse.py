@@ -52,12 +52,11 @@ def test_late_items_are_added_and_stored_facts_never_change(worked, make_exports
 
 
 def test_a_stopped_load_resumes_with_its_committed_rows(worked, warehouse):
-    facts = loads.prepare_facts(worked, warehouse)
-    committed = next(loads.insert_facts_in_portions(facts, warehouse, portions=3))
+    committed = next(loads.load_facts_in_portions(worked, warehouse, portions=3))
     kept = set(rows_of(warehouse.read(schema.FACT_ORDERS)))
     assert 0 < committed == len(kept) < 5
 
-    assert sum(loads.insert_facts_in_portions(facts, warehouse, portions=2)) == 5 - committed
+    assert sum(loads.load_facts_in_portions(worked, warehouse, portions=2)) == 5 - committed
     finished = warehouse.read(schema.FACT_ORDERS)
     assert kept < set(rows_of(finished)) and finished.count() == 5
     assert_keys(finished, "order_item_key")
