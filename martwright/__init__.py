@@ -1 +1,9 @@
 """An e-commerce warehouse on Spark: raw marketplace exports in, star schema and reports out."""
+
+from martwright.plans.calendar import Years
+from martwright.plans.star import ExportStar
+from martwright.session import build_session
+from martwright.sources.exports import Exports
+from martwright.warehouse.store import Warehouse
+
+__all__ = ["ExportStar", "Exports", "Warehouse", "Years", "build_session"]

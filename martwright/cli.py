@@ -65,12 +65,6 @@ _ARGUMENTS = {
     "--sources": {"help": "folder of the Parquet exports that the stream joins its feed with"},
     "--every": {"help": "keep running at this interval, as in '5 minutes'; else catch up and stop"},
     "--parquet": {"action": "store_true", "help": "read raw_<source>.parquet instead of CSV"},
-    "--single-line": {
-        "nargs": "+",
-        "default": (),
-        "metavar": "SOURCE",
-        "help": "CSV sources without quoted line breaks, whose files tasks can then share",
-    },
     "--years": {
         "nargs": 2,
         "type": int,
@@ -83,7 +77,7 @@ _ARGUMENTS = {
     "--save": {"metavar": "PATH", "help": "write the whole result to a new Parquet folder"},
 }
 
-_EXPORTS = ("sources", "--parquet", "--single-line")
+_EXPORTS = ("sources", "--parquet")
 
 
 def takes(*arguments: str) -> Callable:
@@ -112,10 +106,8 @@ class Commands:
     @takes(*_EXPORTS, "--save")
     def profile(self) -> DataFrame:
         """Count the missing and distinct values of every source column."""
-        if self.args.parquet:
-            return quality.profile_columns(self.spark, self.args.sources)
-        exports = Exports.from_csv(self.spark, self.args.sources, self.args.single_line)
-        return profile.profile_columns(exports)
+        read = Exports.from_parquet if self.args.parquet else Exports.from_csv
+        return profile.profile_columns(read(self.spark, self.args.sources))
 
     @takes(*_EXPORTS, "output")
     def clean(self) -> None:
@@ -216,7 +208,7 @@ class Commands:
     def _exports(self, needed: Sequence[str] = WAREHOUSE_SOURCES) -> AbstractContextManager:
         if self.args.parquet:
             return nullcontext(Exports.from_parquet(self.spark, self.args.sources))
-        return build.staged_csv(self.spark, self.args.sources, self.args.single_line, needed)
+        return build.staged_csv(self.spark, self.args.sources, needed)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -224,7 +216,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    result = args.command(Commands(build_session(args.master), args))
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.spark_log)
+    result = args.command(Commands(spark, args))
     if getattr(args, "save", None):
         result.write.parquet(args.save)
     elif result is not None:
@@ -234,6 +228,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("martwright", description="An e-commerce warehouse on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    parser.add_argument("--spark-log", default="ERROR", help="the level of Spark's own log")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, method in vars(Commands).items():

@@ -55,7 +55,9 @@ def predict_repeat_purchase(star: Star, cutoff: date, path: str, months: int = 6
 def cluster_customers(star: Star, path: str, clusters: int = 5) -> DataFrame:
     """Group customers by k-means on scaled recency, frequency and spend, and save the model."""
     points = derive(rfm_metrics(star), **_COORDINATES)
-    if points.isEmpty():
+    varies = " OR ".join(f"min({name}) < max({name})" for name in _COORDINATES)
+    # MLlib's k-means fails without two different points.
+    if not summarize(points, varies=varies).first().varies:
         return project(points, "customer_id", *RFM_MEASURES, cluster_id="1")
     stages = [
         VectorAssembler(inputCols=list(_COORDINATES), outputCol="point"),

@@ -2,33 +2,60 @@
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.frames import project
+from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.joins import broadcast_if_small
 from martwright.operators.ranking import number_rows, number_within, with_neighbour
 from martwright.plans.dimensions import clean_address
+from martwright.session import checkpoint
 
+# The most records of one account that a single task is given.
+WINDOW_ROWS = 10_000
 
-def address_history(customers: DataFrame) -> DataFrame:
-    """One row per customer and unbroken stay at a cleaned address, in order of arrival.
+_ADDRESS = clean_address("customer")
+_ARRIVAL = ("export_date", "record_no")
+_STAY = f"struct(customer_id, {', '.join(_ADDRESS)})"
+_HAS_MOVED = f"NOT neighbour <=> {_STAY}"
 
-    ``valid_to`` is exclusive, and null for the current version. Records are compared by their
-    position in one global order, so an account with very many records is not one task's work.
-    """
-    address = clean_address("customer")
-    arrival = ("export_date", "record_no")
-    records = project(customers, "customer_id", *arrival, **address).distinct()
-    numbered = number_rows(records, "customer_id", *arrival).rows
 
-    stay = f"struct(customer_id, {', '.join(address)})"
-    moves = with_neighbour(numbered, stay, -1).where(f"NOT neighbour <=> {stay}")
-    openings = project(moves, "customer_id", *address, "export_date", sequence="position")
+def address_history(customers: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """One row per customer and unbroken stay at a cleaned address, in order of arrival.
 
-    versions = number_within(openings, "customer_id", "sequence")
+    ``valid_to`` is exclusive, and null for the current version.
+    """
+    records = project(customers, "customer_id", *_ARRIVAL, **_ADDRESS)
+    sizes = summarize(customers, "customer_id", records="count(*)")
+    crowded = checkpoint(sizes.where(f"records > {window_rows}"))
+    if count := crowded.count():
+        crowded = broadcast_if_small(crowded, count)
+        versions = stack([
+            _versions_by_window(records.join(crowded, "customer_id", "left_anti")),
+            _versions_by_position(records.join(crowded, "customer_id", "left_semi")),
+        ])
+    else:
+        versions = _versions_by_window(records)
     return project(
-        with_neighbour(versions, "export_date", 1, within="customer_id"),
+        versions,
         "customer_id",
         "int(position) AS version_no",
-        *address,
+        *_ADDRESS,
         valid_from="export_date",
         valid_to="neighbour",
-        is_current="position = group_size",
+        is_current="neighbour IS NULL",
     )
+
+
+def _versions_by_window(records: DataFrame) -> DataFrame:
+    """The records that open a version, with its ``position`` and the next one's date."""
+    in_order = f"OVER (PARTITION BY customer_id ORDER BY {', '.join(_ARRIVAL)})"
+    openings = derive(records, neighbour=f"lag({_STAY}) {in_order}").where(_HAS_MOVED)
+    return derive(
+        openings, position=f"row_number() {in_order}", neighbour=f"lead(export_date) {in_order}"
+    )
+
+
+def _versions_by_position(records: DataFrame) -> DataFrame:
+    """The same from two range sorts, which spread one account's records over many tasks."""
+    numbered = number_rows(records.distinct(), "customer_id", *_ARRIVAL).rows
+    openings = with_neighbour(numbered, _STAY, -1).where(_HAS_MOVED).drop("neighbour", "position")
+    versions = number_within(openings, "customer_id", *_ARRIVAL).drop("group_size")
+    return with_neighbour(versions, "export_date", 1, within="customer_id")

@@ -19,6 +19,7 @@ from martwright.plans.dimensions import (
 from martwright.plans.orders import PAYMENT_COLUMNS
 from martwright.session import together
 from martwright.sources.exports import Exports
+from martwright.sources.schemas import ITEM_KEY
 
 STAR_COLUMNS = (
     "order_item_key", "order_id", "order_item_id", "order_status",
@@ -80,6 +81,8 @@ class ExportStar:
         )
         rows = lines.order_lines(items, fill_with(orders, median))
         if "order_item_key" in wanted:
+            # The local sort makes a task that runs twice number its rows the same way.
+            rows = rows.sortWithinPartitions(*ITEM_KEY)
             rows = derive(rows, order_item_key="monotonically_increasing_id() + 1")
         return rows.selectExpr(*columns)
 

@@ -32,8 +32,13 @@ WITH sources AS (
         CASE WHEN NOT regexp_matches(name, '_(g|cm|lat|lng)$') THEN value[1]
             WHEN value[1] = '-0.0' THEN '0.0'
             WHEN value[1] NOT IN ('nan', '-nan') THEN value[1] END AS cell
-    FROM sources WHERE name NOT IN ('record_no', 'export_date')
+    FROM sources
+), profiled AS (
+    SELECT table_name[5:] AS source_name, column_name FROM information_schema.columns
+    WHERE starts_with(table_name, 'raw_') AND table_name != 'raw_csv_records'
+        AND column_name NOT IN ('record_no', 'export_date')
 )
-SELECT source_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-    count(DISTINCT cell) AS distinct_count
-FROM cells GROUP BY ALL
+SELECT source_name, column_name, count(cells.column_name) AS row_count,
+    row_count - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count
+FROM profiled LEFT JOIN cells USING (source_name, column_name)
+GROUP BY source_name, column_name

@@ -1,6 +1,7 @@
 """CSV files with a header and RFC 4180 quoting."""
 
 import csv
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,6 +11,10 @@ from martwright.operators.frames import no_rows, observed, project
 from martwright.sources.folders import find
 from martwright.sources.schemas import ARRIVAL_COLUMNS, Source
 
+log = logging.getLogger(__name__)
+
+WHOLE_FILE_BYTES = 256 * 2**20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -28,14 +33,11 @@ def locate_source(spark: SparkSession, folder: str, source: Source) -> list[str]
     return by_name or find(spark, folder, f"{source.csv_pattern}{{,.*}}")
 
 
-def read_source(
-    spark: SparkSession, paths: list[str], source: Source, multiline: bool = True
-) -> DataFrame:
+def read_source(spark: SparkSession, paths: list[str], source: Source) -> DataFrame:
     """Read a source's CSV files into its declared columns, which are matched by header name.
 
-    All files must share one header and line ending. Without a ``record_no`` column, records are
-    numbered in file order. A file that may hold quoted line breaks cannot be split between tasks,
-    so deliver a large source in many files, or pass ``multiline=False`` if it holds none.
+    All files must share one header and line ending. Without a ``record_no`` column, each file's
+    records are numbered in their order.
     """
     first_line = spark.read.text(paths, lineSep="\n").where(r"value RLIKE r'\S'").head()
     if first_line is None:
@@ -46,6 +48,7 @@ def read_source(
     if absent:
         raise ValueError(f"The header of source '{source.name}' lacks {sorted(absent)}.")
 
+    multiline = not _can_split(spark.read.text(paths), source)
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     if multiline:
         # Left to detect the line ending itself, the reader rewrites CRLF inside quotes.
@@ -54,6 +57,16 @@ def read_source(
     return project(text, **{field.name: _declared_column(field, header) for field in declared})
 
 
+def _can_split(lines: DataFrame, source: Source) -> bool:
+    """Whether some files are too large for one task, and no record goes on past a line break."""
+    if lines.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").isEmpty():
+        return False
+    if lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty():
+        return True
+    log.warning("Source '%s' has quoted line breaks; smaller files would load faster.", source.name)
+    return False
+
+
 def _declared_column(field: StructField, header: list[str]) -> str:
     if field.name in header:
         return typed(field.name, field.dataType)

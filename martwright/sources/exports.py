@@ -39,15 +39,12 @@ class Exports:
         return cls(apply_defaults(spark), SOURCES, read)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, single_line: Collection[str] = ()) -> Self:
-        """The CSV sources in a folder. A missing one is reported and left out.
-
-        Sources named in ``single_line`` hold no quoted line breaks, so their files can be split.
-        """
+    def from_csv(cls, spark: SparkSession, folder: str) -> Self:
+        """The CSV sources in a folder. A missing one is reported and left out."""
 
         def read(name: str) -> DataFrame | None:
             if paths := locate_source(spark, folder, SOURCES[name]):
-                return read_source(spark, paths, SOURCES[name], name not in single_line)
+                return read_source(spark, paths, SOURCES[name])
             log.warning("Source '%s' is missing from %s.", name, folder)
             return None
 
@@ -68,9 +65,10 @@ class Exports:
         if missing := [name for name in names if name not in self.names]:
             raise MissingSourceError(f"Missing source: {', '.join(missing)}.")
 
-    def arrived(self, since: date = date.min, before: date = date.max) -> Self:
+    def arrived(self, since: date | None = None, before: date | None = None) -> Self:
         """The records that arrived in a period. Sources without arrival dates stay whole."""
-        period = f"export_date >= DATE'{since}' AND export_date < DATE'{before}'"
+        start = f"export_date >= DATE'{since}'" if since else "true"
+        period = f"{start} AND export_date < DATE'{before}'" if before else start
         return self._filtered(lambda name: period if SOURCES[name].has_arrival else "true")
 
     def identified(self) -> Self:

@@ -1,13 +1,15 @@
 """Parquet tables that can be written again after a failure.
 
-A table that is rebuilt on every run is simply overwritten. A table that accumulates rows gets a
-new ``load_no=<n>`` folder per write, and only folders with Spark's ``_SUCCESS`` marker are read:
-a load is visible whole or not at all, on object stores too, and stored files never change. Each
-table must have one writer at a time.
+A table that is rebuilt on every run is simply overwritten. A table that carries state gets a new
+``load_no=<n>`` folder per write, and only folders with Spark's ``_SUCCESS`` marker are read: a load
+is visible whole or not at all, on object stores too, and stored files never change. Each table must
+have one writer at a time.
 """
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -19,21 +21,24 @@ from martwright.sources.folders import find
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+Kind = TypeVar("Kind", bound="Table")
+
 
 @dataclass(frozen=True)
-class TableSpec:
-    """What a table is called and holds. ``surrogate`` names the key that loads hand out."""
+class TableSpec(Generic[Kind]):
+    """A table's name, how it is written and what it holds. Loads hand out the ``surrogate`` key."""
 
     name: str
+    kind: type[Kind]
     schema: str
     key: tuple[str, ...]
     surrogate: str | None = None
     partition_by: tuple[str, ...] = ()
 
-    @property
-    def columns(self) -> list[str]:
+    @cached_property
+    def columns(self) -> tuple[str, ...]:
         """The column names, in order."""
-        return StructType.fromDDL(self.schema).names
+        return tuple(StructType.fromDDL(self.schema).names)
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ class RebuiltTable(Table):
 
 
 class LoadedTable(Table):
-    """An insert-only table that grows by numbered loads."""
+    """What the tables that are written in numbered loads have in common."""
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the complete loads, or of those ``before`` a given one, ascending."""
@@ -105,16 +110,8 @@ class LoadedTable(Table):
         """The number of the next load."""
         return max(self.loads(), default=0) + 1
 
-    def read(self) -> DataFrame:
-        """The rows stored by now, with their ``load_no``. Later loads do not show in the frame."""
-        return self.read_loads(self.loads())
-
-    def newest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last load, or the last ``before`` one, where each load is a snapshot."""
-        return self.read_loads(self.loads(before)[-1:]).drop("load_no")
-
     def read_loads(self, loads: list[int]) -> DataFrame:
-        """The rows that the given loads wrote."""
+        """The rows that the given loads wrote, with their ``load_no``."""
         schema = f"{self.spec.schema}, load_no int"
         if not loads:
             return no_rows(self.spark, schema)
@@ -122,12 +119,6 @@ class LoadedTable(Table):
         rows = reader.parquet(*(f"{self.path}/load_no={load}" for load in loads))
         return rows.selectExpr(*self.spec.columns, "load_no")
 
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        if not (loads := self.loads()):
-            return rows
-        return rows.join(self.read_loads(loads), list(self.spec.key), "left_anti")
-
     def highest_key(self) -> int:
         """The highest surrogate key handed out; 0 if there is none."""
         if not (loads := self._loads_in_use()):
@@ -135,24 +126,57 @@ class LoadedTable(Table):
         highest = summarize(self.read_loads(loads), key=f"max({self.spec.surrogate})")
         return highest.first().key or 0
 
-    def commit(self, rows: DataFrame, load_no: int | None = None) -> int:
-        """Write ``rows`` as one load, over whatever a failed try left, and count them.
-
-        A load that is already complete stays as it is, and nothing is written.
-        """
-        return self._write_load(rows, load_no or self.next_load(), written="count(*)")["written"]
-
     def _loads_in_use(self, before: int | None = None) -> list[int]:
         return self.loads(before)
 
     def _write_load(self, rows: DataFrame, load_no: int, **counts: str) -> dict[str, int]:
+        """Write over whatever a failed try left of the load; a complete one stays as it is."""
         if load_no in self.loads():
             return dict.fromkeys(counts, 0)
-        watched, seen = observed(self._arranged(rows), **counts)
+        watched, seen = observed(rows, **counts)
         self._writer(watched).option(_MARK_SUCCESS, True).parquet(f"{self.path}/load_no={load_no}")
         return seen.get
 
 
+class InsertOnlyTable(LoadedTable):
+    """A table to which each load adds rows."""
+
+    def read(self) -> DataFrame:
+        """The rows stored by now, with their ``load_no``. Later loads do not show in the frame."""
+        return self.read_loads(self.loads())
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not stored."""
+        if not (loads := self.loads()):
+            return rows
+        return rows.join(self.read_loads(loads), list(self.spec.key), "left_anti")
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as the next load, and count them.
+
+        Rows that come without their surrogate key get one above all stored keys. Each writing task
+        numbers its rows from a range of its own, which leaves gaps but needs no sort. As no shuffle
+        follows, a task that runs twice cannot hand out a key twice.
+        """
+        rows, surrogate = self._arranged(rows), self.spec.surrogate
+        if surrogate and surrogate not in rows.columns:
+            key = f"monotonically_increasing_id() + {self.highest_key() + 1}"
+            rows = derive(rows, **{surrogate: key})
+        return self._write_load(rows, self.next_load(), written="count(*)")["written"]
+
+
+class SnapshotTable(LoadedTable):
+    """A small table of which each load holds all rows."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the last load, or of the last ``before`` a given one."""
+        return self.read_loads(self.loads(before)[-1:]).drop("load_no")
+
+    def replace(self, rows: DataFrame, load_no: int) -> int:
+        """Store all rows as the given load, and count them."""
+        return self._write_load(self._arranged(rows), load_no, written="count(*)")["written"]
+
+
 class MergedTable(LoadedTable):
     """A table whose rows can change: a key's row in a later load replaces its earlier ones.
 
@@ -199,7 +223,7 @@ class MergedTable(LoadedTable):
             every_version = stack([derive(rows, load_no=str(load_no)), self.versions(load_no)])
             rows = last_per_key(every_version, self.spec.key, "load_no")
         counts = {"inserted": "count_if(is_new)", "updated": "count_if(NOT is_new)"}
-        return MergeCounts(**self._write_load(rows, load_no, **counts))
+        return MergeCounts(**self._write_load(self._arranged(rows), load_no, **counts))
 
     def _loads_in_use(self, before: int | None = None) -> list[int]:
         loads = self.loads(before)

@@ -16,7 +16,7 @@ from martwright.reports.segments import RFM_MEASURES, with_recency
 from martwright.session import checkpoint, in_parallel
 from martwright.sources.exports import Exports
 from martwright.streaming.feeds import settled, start
-from martwright.streaming.schema import COUNTED_ORDERS, CUSTOMER_TOTALS, LIVE_CUSTOMERS
+from martwright.warehouse.live_schema import COUNTED_ORDERS, CUSTOMER_TOTALS, LIVE_CUSTOMERS
 from martwright.warehouse.store import Warehouse
 
 
@@ -28,7 +28,7 @@ def stream_dimension(
     A lower-numbered record that arrives late corrects the address. The key is given when the id
     is first seen and never changes.
     """
-    table = warehouse.merged(LIVE_CUSTOMERS)
+    table = warehouse.table(LIVE_CUSTOMERS)
 
     def load(batch: DataFrame, load_no: int) -> None:
         stored = table.read(before=load_no, keys=batch.select("customer_id").distinct())
@@ -55,7 +55,7 @@ def stream_rfm(
     undo. So the customers that a batch touches, on either side, are totalled again from their
     stored orders.
     """
-    orders, totals = warehouse.merged(COUNTED_ORDERS), warehouse.merged(CUSTOMER_TOTALS)
+    orders, totals = warehouse.table(COUNTED_ORDERS), warehouse.table(CUSTOMER_TOTALS)
     customers, products, sellers = (lines.known_ids(exports, entity) for entity in ENTITIES)
     items = lines.usable_items(exports["order_items"], products, sellers)
     lookups = [customers, summarize(items, "order_id", revenue=REVENUE)]
@@ -83,7 +83,7 @@ def stream_rfm(
 
 def live_rfm(warehouse: Warehouse) -> DataFrame:
     """The streamed customer totals with recency, which moves for all and so is not stored."""
-    totals = checkpoint(warehouse.merged(CUSTOMER_TOTALS).read().where("frequency > 0"))
+    totals = checkpoint(warehouse.table(CUSTOMER_TOTALS).read().where("frequency > 0"))
     return with_recency(totals).selectExpr("customer_id", "last_order_date", *RFM_MEASURES)
 
 

@@ -17,7 +17,7 @@ from martwright.session import checkpoint, in_parallel, together
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergedTable
 from martwright.streaming.feeds import settled, start
-from martwright.streaming.schema import COUNTED_LINES, LIVE_FACTS, LIVE_MONTHS
+from martwright.warehouse.live_schema import COUNTED_LINES, LIVE_FACTS, LIVE_MONTHS
 from martwright.warehouse.loads import keyed_items, keyed_orders
 from martwright.warehouse.schema import DIMENSIONS
 from martwright.warehouse.store import StoredStar, Warehouse
@@ -33,7 +33,7 @@ def stream_facts(
     Unknown delivery days stay null, since a stream has no final median.
     """
     warehouse.require(*DIMENSIONS.values())
-    table = warehouse.merged(LIVE_FACTS)
+    table = warehouse.table(LIVE_FACTS)
     keyed = keyed_orders(exports, warehouse)
     orders = settled(keyed.selectExpr(*sorted(set(keyed.columns) & set(LIVE_FACTS.columns))))
 
@@ -47,7 +47,7 @@ def stream_facts(
 
 def live_star(warehouse: Warehouse) -> StoredStar:
     """The star view over the streamed facts, which any report can read."""
-    return StoredStar(warehouse.merged(LIVE_FACTS).read(), warehouse.dimensions())
+    return StoredStar(warehouse.table(LIVE_FACTS).read(), warehouse.dimensions())
 
 
 def stream_monthly_revenue(
@@ -58,7 +58,7 @@ def stream_monthly_revenue(
     years: Years = DEFAULT_YEARS,
 ) -> StreamingQuery:
     """Keep the monthly gold figures current by adding what each batch changes to stored sums."""
-    counted, months = warehouse.merged(COUNTED_LINES), warehouse.loaded(LIVE_MONTHS)
+    counted, months = warehouse.table(COUNTED_LINES), warehouse.table(LIVE_MONTHS)
     delivered = lines.delivered_orders(exports["orders"], lines.known_ids(exports, "customer"))
     in_calendar = delivered.where(years.contain("purchase_date"))
     reviewed = lines.with_review(in_calendar, exports["reviews"])
@@ -74,11 +74,11 @@ def stream_monthly_revenue(
         arrived = checkpoint(lines.order_lines(items, orders).drop("product_id", "seller_id"))
         stored = _stored_lines(counted, arrived, load_no)
         changes = counted.changes(arrived, stored, _EARLIER_RECORD)
-        sums = _add_up(stack([months.newest(before=load_no), _differences(changes, stored)]))
+        sums = _add_up(stack([months.read(before=load_no), _differences(changes, stored)]))
         together(
             warehouse.spark,
             lambda: counted.merge(changes, load_no),
-            lambda: months.commit(sums, load_no),
+            lambda: months.replace(sums, load_no),
         )
 
     return start(feed, warehouse, LIVE_MONTHS.name, update, every)
@@ -86,7 +86,7 @@ def stream_monthly_revenue(
 
 def live_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     """The monthly gold table as of the last finished batch."""
-    return warehouse.loaded(LIVE_MONTHS).newest().drop("total_stars")
+    return warehouse.table(LIVE_MONTHS).read().drop("total_stars")
 
 
 def _stored_lines(table: MergedTable, arrived: DataFrame, load_no: int) -> DataFrame:

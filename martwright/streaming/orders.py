@@ -10,7 +10,7 @@ from martwright.plans.orders import PAYMENT_COLUMNS, PURCHASED, RANKED_PAYMENT
 from martwright.session import together
 from martwright.sources.tables import TableSpec
 from martwright.streaming.feeds import start
-from martwright.streaming.schema import (
+from martwright.warehouse.live_schema import (
     FEED_CLOCK,
     HOURLY_ORDERS,
     OPEN_ORDERS,
@@ -90,30 +90,30 @@ def stream_overdue_orders(
     Today is the latest arrival day seen. As it advances, orders fall due without a new record, so
     each batch dates all open orders anew. Those are few beside the orders ever placed.
     """
-    states = warehouse.merged(ORDER_STATES)
-    waiting, clock = warehouse.loaded(OPEN_ORDERS), warehouse.loaded(FEED_CLOCK)
+    states = warehouse.table(ORDER_STATES)
+    waiting, clock = warehouse.table(OPEN_ORDERS), warehouse.table(FEED_CLOCK)
 
     def update(batch: DataFrame, load_no: int) -> None:
-        days = stack([clock.newest(before=load_no), project(batch, today="export_date")])
+        days = stack([clock.read(before=load_no), project(batch, today="export_date")])
         together(
             warehouse.spark,
-            lambda: clock.commit(summarize(days, today="max(today)"), load_no),
+            lambda: clock.replace(summarize(days, today="max(today)"), load_no),
             lambda: states.merge(order_changes(batch, states, load_no), load_no),
         )
         changed = states.read_loads([load_no])
-        unchanged = waiting.newest(before=load_no).join(changed, "order_id", "left_anti")
+        unchanged = waiting.read(before=load_no).join(changed, "order_id", "left_anti")
         today = summarize(clock.read_loads([load_no]), today="max(today)").scalar()
         dated = stack([unchanged, _open_orders(changed)]).withColumn(
             "days_overdue", F.datediff(today, "estimated_date")
         )
-        waiting.commit(derive(dated, is_overdue="days_overdue > 0"), load_no)
+        waiting.replace(derive(dated, is_overdue="days_overdue > 0"), load_no)
 
     return start(feed, warehouse, OPEN_ORDERS.name, update, every)
 
 
 def overdue_orders(warehouse: Warehouse) -> DataFrame:
     """The overdue orders as of the last finished batch."""
-    return warehouse.loaded(OPEN_ORDERS).newest().where("is_overdue").drop("is_overdue")
+    return warehouse.table(OPEN_ORDERS).read().where("is_overdue").drop("is_overdue")
 
 
 def _open_orders(states: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _open_orders(states: DataFrame) -> DataFrame:
 def _store_updates(
     updates: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str | None
 ) -> StreamingQuery:
-    table = warehouse.merged(spec)
+    table = warehouse.table(spec)
 
     def store(batch: DataFrame, load_no: int) -> None:
         if load_no in table.loads():

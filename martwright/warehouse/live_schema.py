@@ -3,11 +3,12 @@
 from dataclasses import replace
 
 from martwright.sources.schemas import ITEM_KEY
-from martwright.sources.tables import TableSpec
+from martwright.sources.tables import MergedTable, SnapshotTable, TableSpec
 from martwright.warehouse.schema import CURRENT_ORDERS, DIM_CUSTOMERS, GOLD_MONTHLY_REVENUE
 
 LIVE_FACTS = TableSpec(
     "live_fact_orders",
+    MergedTable,
     """order_id string, order_item_id bigint, record_no bigint, customer_key bigint,
     product_key bigint, seller_key bigint, date_key int, payment_type string,
     payment_installments int, price decimal(12,2), freight_value decimal(12,2),
@@ -20,6 +21,7 @@ LIVE_FACTS = TableSpec(
 
 COUNTED_LINES = TableSpec(
     "live_monthly_revenue_lines",
+    MergedTable,
     """order_id string, order_item_id bigint, record_no bigint, total_revenue decimal(13,2),
     month_key int""",
     key=ITEM_KEY,
@@ -27,32 +29,37 @@ COUNTED_LINES = TableSpec(
 )
 LIVE_MONTHS = TableSpec(
     "live_gold_monthly_revenue",
+    SnapshotTable,
     f"{GOLD_MONTHLY_REVENUE.schema}, total_stars bigint",
     key=GOLD_MONTHLY_REVENUE.key,
 )
 
-LIVE_CUSTOMERS = replace(DIM_CUSTOMERS, name="live_dim_customers")
+LIVE_CUSTOMERS = replace(DIM_CUSTOMERS, name="live_dim_customers", kind=MergedTable)
 
 COUNTED_ORDERS = TableSpec(
     "live_customer_rfm_orders",
+    MergedTable,
     """order_id string, record_no bigint, customer_id string, purchase_date date,
     revenue decimal(18,2), counts boolean""",
     key=("order_id",),
 )
 CUSTOMER_TOTALS = TableSpec(
     "live_customer_rfm",
+    MergedTable,
     "customer_id string, last_order_date date, frequency bigint, monetary decimal(18,2)",
     key=("customer_id",),
 )
 
 HOURLY_ORDERS = TableSpec(
     "live_hourly_orders",
+    MergedTable,
     "hour_start timestamp_ntz, order_count bigint, delivered_count bigint, canceled_count bigint",
     key=("hour_start",),
 )
 
 PAYMENT_MATCHES = TableSpec(
     "live_payment_matches",
+    MergedTable,
     """order_id string, match_status string, order_status string, payment_type string,
     payment_installments int, payment_value decimal(12,2), payment_count bigint""",
     key=("order_id",),
@@ -61,9 +68,21 @@ PAYMENT_MATCHES = TableSpec(
 ORDER_STATES = replace(CURRENT_ORDERS, name="live_order_states")
 OPEN_ORDERS = TableSpec(
     "live_open_orders",
+    SnapshotTable,
     """order_id string, customer_id string, order_status string, estimated_date date,
     days_overdue int, is_overdue boolean""",
     key=("order_id",),
     partition_by=("is_overdue",),
 )
-FEED_CLOCK = TableSpec("live_order_feed_clock", "today date", key=())
+FEED_CLOCK = TableSpec("live_order_feed_clock", SnapshotTable, "today date", key=())
+
+# Those that are offered to SQL; the others only remember what a stream has counted.
+LIVE_TABLES = (
+    LIVE_FACTS,
+    LIVE_MONTHS,
+    LIVE_CUSTOMERS,
+    CUSTOMER_TOTALS,
+    HOURLY_ORDERS,
+    PAYMENT_MATCHES,
+    OPEN_ORDERS,
+)

@@ -22,7 +22,7 @@ from martwright.plans.dimensions import clean_address, label_products, product_m
 from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
 from martwright.sources.folders import temporary_folder
-from martwright.sources.tables import LoadedTable
+from martwright.sources.tables import InsertOnlyTable
 from martwright.warehouse.schema import DIM_DATE, DIMENSIONS, ENTITY_DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import Warehouse
 
@@ -33,8 +33,8 @@ DIMENSION_SOURCES = ("customers", "products", "sellers", "category_translation")
 
 def load_calendar(warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
     """Add the days of the years to the date dimension, and count the new ones."""
-    table = warehouse.loaded(DIM_DATE)
-    return _commit(table, table.absent(calendar_days(warehouse.spark, years)))
+    table = warehouse.table(DIM_DATE)
+    return _append(table, table.absent(calendar_days(warehouse.spark, years)))
 
 
 def load_dimension(exports: Exports, warehouse: Warehouse, entity: str) -> int:
@@ -42,14 +42,14 @@ def load_dimension(exports: Exports, warehouse: Warehouse, entity: str) -> int:
 
     Only the new rows are cleaned, but their gaps take the medians of all products delivered.
     """
-    table = warehouse.loaded(ENTITY_DIMENSIONS[entity])
+    table = warehouse.table(ENTITY_DIMENSIONS[entity])
     first = first_per_key(exports[f"{entity}s"], table.spec.key)
     if entity != "product":
-        return _commit(table, derive(_new_with_keys(first, table), **clean_address(entity)))
+        return _append(table, derive(_new_with_keys(first, table), **clean_address(entity)))
     new, medians = together(
         warehouse.spark, lambda: _new_with_keys(first, table), lambda: product_medians(first)
     )
-    return _commit(table, fill_with(label_products(new, exports["category_translation"]), medians))
+    return _append(table, fill_with(label_products(new, exports["category_translation"]), medians))
 
 
 def load_dimensions(
@@ -67,7 +67,7 @@ def load_dimensions(
 
 def load_facts(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
     """Load the dimensions, then store the absent facts, all or none, and count them."""
-    return _commit(warehouse.loaded(FACT_ORDERS), _new_facts(exports, warehouse, years))
+    return _append(warehouse.table(FACT_ORDERS), _new_facts(exports, warehouse, years))
 
 
 def load_facts_in_portions(
@@ -77,18 +77,19 @@ def load_facts_in_portions(
 
     For loads too long to risk as a whole: after a stop, the next run keeps the finished portions.
     """
-    spark, table = warehouse.spark, warehouse.loaded(FACT_ORDERS)
-    new = derive(_new_facts(exports, warehouse, years), portion=f"order_item_key % {portions}")
+    spark, table = warehouse.spark, warehouse.table(FACT_ORDERS)
+    in_turn = f"monotonically_increasing_id() % {portions}"
+    new = derive(_new_facts(exports, warehouse, years), portion=in_turn)
     with temporary_folder(spark, "facts") as staging:
         new.write.partitionBy("portion").parquet(staging)
         staged = spark.read.schema(new.schema).parquet(staging)
         for portion in range(portions):
-            yield _commit(table, staged.where(f"portion = {portion}"))
+            yield _append(table, staged.where(f"portion = {portion}"))
 
 
 def stored_keys(warehouse: Warehouse, entity: str) -> DataFrame:
     """A dimension's business ids with their surrogate keys."""
-    stored = warehouse.loaded(ENTITY_DIMENSIONS[entity]).read()
+    stored = warehouse.table(ENTITY_DIMENSIONS[entity]).read()
     return stored.selectExpr(f"{entity}_id", f"{entity}_key")
 
 
@@ -96,7 +97,7 @@ def keyed_orders(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """The order columns of the facts, for delivered orders bought on a stored calendar day."""
     orders = lines.delivered_orders(exports["orders"], stored_keys(warehouse, "customer"))
     orders = lines.with_payment(lines.with_review(orders, exports["reviews"]), exports["payments"])
-    calendar = F.broadcast(warehouse.loaded(DIM_DATE).read())
+    calendar = F.broadcast(warehouse.table(DIM_DATE).read())
     return lines.in_fact_terms(orders).join(calendar, "date_key", "left_semi")
 
 
@@ -106,7 +107,7 @@ def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines.usable_items(items, products, sellers)
 
 
-def _new_with_keys(rows: DataFrame, table: LoadedTable) -> DataFrame:
+def _new_with_keys(rows: DataFrame, table: InsertOnlyTable) -> DataFrame:
     """Number the absent rows in id order, so the same deliveries give the same keys anywhere."""
     (new, _), highest = together(
         table.spark, lambda: number_rows(table.absent(rows), *table.spec.key), table.highest_key
@@ -115,12 +116,11 @@ def _new_with_keys(rows: DataFrame, table: LoadedTable) -> DataFrame:
 
 
 def _new_facts(exports: Exports, warehouse: Warehouse, years: Years) -> DataFrame:
-    spark, table = warehouse.spark, warehouse.loaded(FACT_ORDERS)
-    _, median, highest = together(
+    spark, table = warehouse.spark, warehouse.table(FACT_ORDERS)
+    _, median = together(
         spark,
         lambda: load_dimensions(exports, warehouse, years),
         lambda: delivery_median(weighted_orders(exports)),
-        table.highest_key,
     )
     # Stored items are dropped before the joins, which on grown exports then move only new ones.
     items, orders = together(
@@ -128,14 +128,12 @@ def _new_facts(exports: Exports, warehouse: Warehouse, years: Years) -> DataFram
         lambda: keyed_items(table.absent(exports["order_items"]), warehouse),
         lambda: fill_with(keyed_orders(exports, warehouse), median),
     )
-    # Nothing refers to a fact's key, so it need not be dense, and the largest table is spared a
-    # sort. Each task numbers its rows from a range of its own, and the write fixes the result.
-    key = f"monotonically_increasing_id() + {highest + 1}"
-    facts = derive(lines.order_lines(items, orders), order_item_key=key)
-    return facts.selectExpr(*table.spec.columns)
+    # Nothing refers to a fact's own key, so the table may hand it out with gaps, without a sort.
+    columns = (name for name in table.spec.columns if name != table.spec.surrogate)
+    return lines.order_lines(items, orders).selectExpr(*columns)
 
 
-def _commit(table: LoadedTable, rows: DataFrame) -> int:
-    inserted = table.commit(rows)
+def _append(table: InsertOnlyTable, rows: DataFrame) -> int:
+    inserted = table.append(rows)
     log.info("Inserted %d rows into %s.", inserted, table.spec.name)
     return inserted

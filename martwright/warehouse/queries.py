@@ -113,7 +113,7 @@ def upsert_orders(spark: SparkSession, source_dir: str, location: str | None = N
     """Merge the order records, a year of arrivals at a time, and return each order's state."""
     warehouse = Warehouse(spark, location)
     tracking.backfill_orders(Exports.from_parquet(spark, source_dir)["orders"], warehouse)
-    return warehouse.merged(schema.CURRENT_ORDERS).read()
+    return warehouse.table(schema.CURRENT_ORDERS).read()
 
 
 def customer_address_history(

@@ -1,16 +1,18 @@
 """The tables of the warehouse. ``record_no`` traces a row back to the record it came from."""
 
 from martwright.sources.schemas import ITEM_KEY
-from martwright.sources.tables import TableSpec
+from martwright.sources.tables import InsertOnlyTable, MergedTable, RebuiltTable, TableSpec
 
 DIM_DATE = TableSpec(
     "dim_date",
+    InsertOnlyTable,
     """date_key int, full_date date, year int, month int, month_name string, quarter int,
     week_of_year int, day_of_month int, day_of_week int, weekday_name string, is_weekend boolean""",
     key=("date_key",),
 )
 DIM_CUSTOMERS = TableSpec(
     "dim_customers",
+    InsertOnlyTable,
     """customer_key bigint, customer_id string, customer_city string, customer_state string,
     customer_zip string, record_no bigint""",
     key=("customer_id",),
@@ -18,6 +20,7 @@ DIM_CUSTOMERS = TableSpec(
 )
 DIM_PRODUCTS = TableSpec(
     "dim_products",
+    InsertOnlyTable,
     """product_key bigint, product_id string, product_category string, product_weight_g double,
     product_length_cm double, product_height_cm double, product_width_cm double,
     product_volume_cm3 double, record_no bigint""",
@@ -26,6 +29,7 @@ DIM_PRODUCTS = TableSpec(
 )
 DIM_SELLERS = TableSpec(
     "dim_sellers",
+    InsertOnlyTable,
     """seller_key bigint, seller_id string, seller_city string, seller_state string,
     seller_zip string, record_no bigint""",
     key=("seller_id",),
@@ -33,6 +37,7 @@ DIM_SELLERS = TableSpec(
 )
 FACT_ORDERS = TableSpec(
     "fact_orders",
+    InsertOnlyTable,
     """order_item_key bigint, order_id string, order_item_id bigint, customer_key bigint,
     product_key bigint, seller_key bigint, date_key int, order_status string, payment_type string,
     payment_installments int, price decimal(12,2), freight_value decimal(12,2),
@@ -47,6 +52,7 @@ FACT_ORDERS = TableSpec(
 
 GOLD_MONTHLY_REVENUE = TableSpec(
     "gold_monthly_revenue",
+    RebuiltTable,
     """year int, month int, month_name string, total_revenue decimal(18,2), total_orders bigint,
     total_items bigint, avg_order_value double, avg_review_score double, late_deliveries bigint,
     on_time_rate double""",
@@ -55,6 +61,7 @@ GOLD_MONTHLY_REVENUE = TableSpec(
 )
 GOLD_CATEGORY_PERFORMANCE = TableSpec(
     "gold_category_performance",
+    RebuiltTable,
     """product_category string, total_revenue decimal(18,2), total_orders bigint,
     avg_order_value double, avg_review_score double, avg_delivery_days double, late_rate double,
     total_sellers bigint""",
@@ -62,6 +69,7 @@ GOLD_CATEGORY_PERFORMANCE = TableSpec(
 )
 GOLD_SELLER_PERFORMANCE = TableSpec(
     "gold_seller_performance",
+    RebuiltTable,
     """seller_id string, seller_state string, seller_city string, total_revenue decimal(18,2),
     total_orders bigint, avg_review_score double, avg_delivery_days double, late_rate double,
     top_category string""",
@@ -69,6 +77,7 @@ GOLD_SELLER_PERFORMANCE = TableSpec(
 )
 GOLD_CUSTOMER_SEGMENTS = TableSpec(
     "gold_customer_segments",
+    RebuiltTable,
     """customer_id string, customer_state string, customer_city string, recency_days int,
     frequency bigint, monetary decimal(18,2), recency_score int, frequency_score int,
     monetary_score int, rfm_score int, customer_segment string, last_order_date date""",
@@ -77,6 +86,7 @@ GOLD_CUSTOMER_SEGMENTS = TableSpec(
 
 CURRENT_ORDERS = TableSpec(
     "current_orders",
+    MergedTable,
     """order_id string, customer_id string, order_status string, purchase_timestamp timestamp_ntz,
     delivered_timestamp timestamp_ntz, estimated_timestamp timestamp_ntz, record_no bigint,
     export_date date""",
@@ -84,6 +94,7 @@ CURRENT_ORDERS = TableSpec(
 )
 ADDRESS_HISTORY = TableSpec(
     "customer_address_history",
+    RebuiltTable,
     """customer_id string, version_no int, customer_city string, customer_state string,
     customer_zip string, valid_from date, valid_to date, is_current boolean""",
     key=("customer_id", "version_no"),
@@ -101,6 +112,7 @@ GOLD_TABLES = (
     GOLD_SELLER_PERFORMANCE,
     GOLD_CUSTOMER_SEGMENTS,
 )
+TRACKING_TABLES = (CURRENT_ORDERS, ADDRESS_HISTORY)
 
 # Stored for the jobs' own use, and left out of the star schema that analysts see.
 WORKING_COLUMNS = ("record_no", "load_no", "month_key", "estimated_timestamp")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import project
 from martwright.plans.star import ATTRIBUTES, CALENDAR_COLUMNS
 from martwright.session import apply_defaults, scratch_folder
-from martwright.sources.tables import LoadedTable, MergedTable, RebuiltTable, TableSpec
+from martwright.sources.tables import Kind, TableSpec
+from martwright.warehouse.live_schema import LIVE_TABLES
 from martwright.warehouse.schema import (
     DIMENSIONS,
     FACT_ORDERS,
     GOLD_TABLES,
     STAR_TABLES,
+    TRACKING_TABLES,
     WORKING_COLUMNS,
 )
 
@@ -52,41 +54,34 @@ class Warehouse:
         self.location = location or scratch_folder(spark, "warehouse")
         self.reports_dir = f"{self.location}/reports"
 
-    def loaded(self, spec: TableSpec) -> LoadedTable:
-        """An insert-only table: a dimension or the facts."""
-        return LoadedTable(self.spark, self.location, spec)
-
-    def rebuilt(self, spec: TableSpec) -> RebuiltTable:
-        """A table that is replaced on refresh, such as a gold table."""
-        return RebuiltTable(self.spark, self.location, spec)
-
-    def merged(self, spec: TableSpec) -> MergedTable:
-        """A table whose rows are updated."""
-        return MergedTable(self.spark, self.location, spec)
+    def table(self, spec: TableSpec[Kind]) -> Kind:
+        """The table as the jobs write and read it."""
+        return spec.kind(self.spark, self.location, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table of the star schema or a gold table, as analysts see it."""
-        return self._published(spec).read().drop(*WORKING_COLUMNS)
+        """The table as analysts see it."""
+        rows = self.table(spec).read()
+        return rows.drop(*WORKING_COLUMNS) if spec in STAR_TABLES else rows
 
     def tables(self) -> dict[str, DataFrame]:
-        """Those star schema and gold tables that have been written, by name."""
-        written = (spec for spec in STAR_TABLES + GOLD_TABLES if self._published(spec).exists())
-        return {spec.name: self.read(spec) for spec in written}
+        """The tables that have been written, by name."""
+        specs = (*STAR_TABLES, *GOLD_TABLES, *TRACKING_TABLES, *LIVE_TABLES)
+        return {spec.name: self.read(spec) for spec in specs if self.table(spec).exists()}
 
     def require(self, *specs: TableSpec) -> None:
         """Fail if a table was never written, so that a wrong location is not read as no sales."""
-        if missing := [spec.name for spec in specs if not self._published(spec).exists()]:
+        if missing := [spec.name for spec in specs if not self.table(spec).exists()]:
             raise LookupError(f"The warehouse at {self.location} has no {', '.join(missing)}.")
 
     def dimensions(self) -> dict[str, DataFrame]:
         """The four dimensions as of now, by the stem of their key column."""
-        return {stem: self.loaded(spec).read() for stem, spec in DIMENSIONS.items()}
+        return {stem: self.table(spec).read() for stem, spec in DIMENSIONS.items()}
 
     def star(self) -> StoredStar:
         """The star view as of now. Loads that finish later do not show in it."""
         self.require(FACT_ORDERS)
         # Loads extend the dimensions before the facts, so in this order no fact lacks its rows.
-        return StoredStar(self.loaded(FACT_ORDERS).read(), self.dimensions())
+        return StoredStar(self.table(FACT_ORDERS).read(), self.dimensions())
 
     def register_views(self) -> None:
         """Offer each stored table to SQL as a temporary view of the same name."""
@@ -97,6 +92,3 @@ class Warehouse:
         """The result of a query over the tables as they are now, with ``:name`` parameters."""
         self.register_views()
         return self.spark.sql(query, parameters)
-
-    def _published(self, spec: TableSpec) -> LoadedTable | RebuiltTable:
-        return self.loaded(spec) if spec in STAR_TABLES else self.rebuilt(spec)

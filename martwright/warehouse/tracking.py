@@ -1,7 +1,6 @@
 """Tables that follow the changes which the insert-only star schema ignores."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +31,7 @@ def upsert_orders(records: DataFrame, warehouse: Warehouse) -> MergeCounts:
 
     The highest record number wins, so batches may be replayed or come in any order.
     """
-    table = warehouse.merged(CURRENT_ORDERS)
+    table = warehouse.table(CURRENT_ORDERS)
     load_no = table.next_load()
     counts = table.merge(order_changes(records, table, load_no), load_no)
     log.info("Inserted %d orders and updated %d.", counts.inserted, counts.updated)
@@ -44,13 +43,13 @@ def backfill_orders(records: DataFrame, warehouse: Warehouse) -> dict[int, Merge
     years = project(records, year="year(export_date)").distinct().collect()
     counts = {}
     for year in sorted(row.year for row in years):
-        period = f"export_date BETWEEN DATE'{date(year, 1, 1)}' AND DATE'{date(year, 12, 31)}'"
+        period = f"export_date BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)"
         counts[year] = upsert_orders(records.where(period), warehouse)
     return counts
 
 
 def refresh_address_history(customers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the stored address history from all customer records, and return it."""
-    table = warehouse.rebuilt(ADDRESS_HISTORY)
+    table = warehouse.table(ADDRESS_HISTORY)
     table.replace(address_history(customers))
     return table.read()

@@ -8,7 +8,7 @@ import pytest
 
 from martwright.definitions import definition
 from martwright.quality.profile import describe_sources
-from martwright.sources import queries
+from martwright.sources import csv_files, queries
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.csv_records import RECORD_SCHEMA
 from martwright.sources.exports import Exports, MissingSourceError, parquet_path
@@ -35,14 +35,29 @@ def test_a_source_is_read_by_header_name_with_its_text_intact(spark, tmp_path, l
     ]
 
 
-def test_export_names_compression_and_splittable_reads_work(spark, tmp_path):
+def test_a_compressed_file_is_found_under_its_export_name(spark, tmp_path):
     packed = gzip.compress(f"{SELLER_HEADER}\ns1,1,x,y\n".encode())
     (tmp_path / "shop_sellers_dataset.csv.gz").write_bytes(packed)
-    exports = Exports.from_csv(spark, str(tmp_path), single_line=["sellers"])
+    exports = Exports.from_csv(spark, str(tmp_path))
     exports.register_views()
     assert rows_of(spark.sql("SELECT seller_id, seller_state FROM raw_sellers")) == [("s1", "y")]
 
 
+@pytest.mark.parametrize(("city", "is_split"), [('a, "b"', True), ("a\nb", False)])
+def test_a_large_file_is_shared_between_tasks_unless_records_span_lines(
+    spark, tmp_path, configure, monkeypatch, city, is_split
+):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    quoted = city.replace('"', '""')
+    records = "".join(f's{n},1,"{quoted}",x\n' for n in range(300))
+    (tmp_path / "sellers.csv").write_text(f"{SELLER_HEADER}\n{records}")
+    sellers = Exports.from_csv(spark, str(tmp_path))["sellers"]
+    assert (sellers.rdd.getNumPartitions() > 1) == is_split
+    in_order = sellers.orderBy("record_no").select("seller_id", "seller_city")
+    assert rows_of(in_order) == [(f"s{n}", city) for n in range(300)]
+
+
 def test_a_missing_source_is_reported_and_fails_only_when_needed(spark, tmp_path, caplog):
     (tmp_path / "sellers.csv").write_text(f"{SELLER_HEADER}\ns1,,é😀,NaN\n", encoding="utf-8")
     (tmp_path / "orders.csv").write_text("")

@@ -11,7 +11,7 @@ from martwright.definitions import definition, self_contained
 from martwright.models import customers, linear, orders, queries, recommend
 from martwright.models.queries import CUTOFF
 from martwright.operators.frames import derive
-from martwright.plans.star import STAR_COLUMNS, star_of
+from martwright.plans.star import STAR_COLUMNS, ExportStar, star_of
 from martwright.reports.queries import copurchase_groups
 from martwright.session import checkpoint
 from tests.support import assert_same_rows, components_of, duck, query, rows_of
@@ -111,6 +111,13 @@ def test_clusters_are_tight_and_converged(star, path):
     assert ((points - means[labels]) ** 2).sum() < 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("buyers", [1, 2, 3])
+def test_fewer_customers_than_clusters_get_one_each(worked, path, buyers):
+    lines = ExportStar(worked).select("customer_id", "order_id", "purchase_date", "total_revenue")
+    found = customers.cluster_customers(lines.where(f"customer_id <= 'c{buyers}'"), path).collect()
+    assert sorted(row.cluster_id for row in found) == list(range(1, buyers + 1))
+
+
 def test_recommendations_are_new_and_beat_the_most_bought_products(star, lines, path):
     found = recommend.recommend_products(star, CUTOFF, path).toPandas().sort_values("position")
     history = lines[~lines.held_out]

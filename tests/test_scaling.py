@@ -5,15 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from martwright.definitions import definition
 from martwright.operators.joins import lookup
 from martwright.operators.picks import first_per_key
+from martwright.plans.history import address_history
 from martwright.plans.star import ExportStar
 from martwright.reports import gold
 from martwright.reports import queries as reports
 from martwright.session import apply_defaults, in_parallel, scratch_folder, shared_folder
+from martwright.sources.exports import Exports
 from martwright.warehouse.loads import load_facts
 from tests.samples import order
-from tests.support import rows_of
+from tests.support import assert_matches, rows_of
 
 
 @pytest.fixture
@@ -74,6 +77,12 @@ def test_repeated_records_are_weighed_without_being_multiplied(spark, make_expor
     assert sorted(rows_of(lines)) == [("o1", 7), ("o2", 7)]
 
 
+def test_accounts_too_large_for_a_window_get_the_same_history(spark, awkward_dir, many_partitions):
+    customers = Exports.from_parquet(spark, awkward_dir)["customers"]
+    history = address_history(customers, window_rows=2)
+    assert_matches(history, definition("customer_address_history"), awkward_dir)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(shared_folder(spark))
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")

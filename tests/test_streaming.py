@@ -11,8 +11,9 @@ from martwright.definitions import definition
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import ITEM_KEY, SOURCES
 from martwright.sources.tables import LoadedTable
-from martwright.streaming import customers, items, orders, schema
+from martwright.streaming import customers, items, orders
 from martwright.streaming.feeds import read_feed
+from martwright.warehouse import live_schema
 from martwright.warehouse.loads import load_dimensions
 from tests.samples import awkward_sources, write_table
 from tests.support import assert_keys, assert_matches
@@ -78,7 +79,7 @@ def test_monthly_revenue(run_roughly, exports, warehouse, awkward_dir):
 
 def test_customer_dimension_corrects_addresses_but_never_keys(run_roughly, warehouse, awkward_dir):
     run_roughly(lambda feed: customers.stream_dimension(feed, warehouse), "customers")
-    table = warehouse.merged(schema.LIVE_CUSTOMERS)
+    table = warehouse.table(live_schema.LIVE_CUSTOMERS)
     assert_matches(table.read().drop("customer_key"), definition("live_customers"), awkward_dir)
     assert_keys(table.read(), "customer_key")
     keys_ever_given = table.versions().select("customer_id", "customer_key")
@@ -92,7 +93,7 @@ def test_rfm(run_roughly, exports, warehouse, awkward_dir):
 
 def test_hourly_orders(run_roughly, warehouse, awkward_dir):
     run_roughly(lambda feed: orders.stream_hourly_orders(feed, warehouse), "orders")
-    hours = warehouse.merged(schema.HOURLY_ORDERS).read()
+    hours = warehouse.table(live_schema.HOURLY_ORDERS).read()
     assert_matches(hours, definition("hourly_orders"), awkward_dir)
 
 
@@ -100,7 +101,7 @@ def test_payment_matches(run_roughly, warehouse, awkward_dir):
     run_roughly(
         lambda *feeds: orders.stream_payment_matches(*feeds, warehouse), "orders", "payments"
     )
-    matches = warehouse.merged(schema.PAYMENT_MATCHES).read()
+    matches = warehouse.table(live_schema.PAYMENT_MATCHES).read()
     assert_matches(matches, definition("payment_matches"), awkward_dir)
 
 

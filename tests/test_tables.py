@@ -5,46 +5,55 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from martwright.sources.tables import LoadedTable, MergeCounts, MergedTable, RebuiltTable, TableSpec
+from martwright.sources.tables import (
+    InsertOnlyTable,
+    MergeCounts,
+    MergedTable,
+    RebuiltTable,
+    TableSpec,
+)
 from tests.support import rows_of
 
-SPEC = TableSpec("things", "id bigint, version int, shelf int", ("id",), partition_by=("shelf",))
+
+def spec(kind):
+    schema = "id bigint, version int, shelf int"
+    return TableSpec("things", kind, schema, key=("id",), partition_by=("shelf",))
 
 
 def things(spark, ids, version=1):
     return spark.range(*ids).selectExpr("id", f"{version} AS version", "int(id % 2) AS shelf")
 
 
-def test_a_load_without_its_marker_is_invisible_and_gets_replaced(spark, tmp_path):
-    table = LoadedTable(spark, str(tmp_path), SPEC)
-    assert table.commit(things(spark, (0, 2))) == 2
+def test_a_load_without_its_marker_is_invisible_and_gets_replaced(spark, warehouse):
+    table = warehouse.table(spec(InsertOnlyTable))
+    assert table.append(things(spark, (0, 2))) == 2
     half_written = things(spark, (50, 60)).write.partitionBy("shelf")
     unmarked = half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{table.path}/load_no=2")
     assert table.read().count() == 2
 
-    assert table.commit(table.absent(things(spark, (0, 3)))) == 1
+    assert table.append(table.absent(things(spark, (0, 3)))) == 1
     assert sorted(rows_of(table.read().select("id", "load_no"))) == [(0, 1), (1, 1), (2, 2)]
 
 
-def test_a_failed_load_leaves_no_rows(spark, tmp_path):
-    table = LoadedTable(spark, str(tmp_path), SPEC)
+def test_a_failed_load_leaves_no_rows(spark, warehouse):
+    table = warehouse.table(spec(InsertOnlyTable))
     failing = things(spark, (0, 100), version="if(id = 99, raise_error('lost'), 1)")
     with pytest.raises(PySparkException, match="lost"):
-        table.commit(failing)
+        table.append(failing)
     assert not table.exists() and table.read().count() == 0
 
 
-def test_a_frame_keeps_showing_the_loads_it_was_opened_on(spark, tmp_path):
-    table = LoadedTable(spark, str(tmp_path), SPEC)
-    table.commit(things(spark, (0, 2)))
+def test_a_frame_keeps_showing_the_loads_it_was_opened_on(spark, warehouse):
+    table = warehouse.table(spec(InsertOnlyTable))
+    table.append(things(spark, (0, 2)))
     opened = table.read()
-    table.commit(things(spark, (2, 5)))
+    table.append(things(spark, (2, 5)))
     assert (opened.count(), table.read().count()) == (2, 5)
 
 
-def test_merges_replace_rows_ignore_replays_and_survive_a_full_load(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), SPEC)
+def test_merges_replace_rows_ignore_replays_and_survive_a_full_load(spark, warehouse):
+    table = warehouse.table(spec(MergedTable))
     table.full_load_every = 3
 
     def merge(load_no, ids, version):
@@ -61,9 +70,9 @@ def test_merges_replace_rows_ignore_replays_and_survive_a_full_load(spark, tmp_p
     assert folders_read == {"load_no=3", "load_no=4"}
 
 
-def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, tmp_path, configure):
+def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, warehouse, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    table = RebuiltTable(spark, str(tmp_path), SPEC)
+    table = warehouse.table(spec(RebuiltTable))
     table.replace(things(spark, (0, 2)))
     table.replace_partitions(things(spark, (3, 4)))
     assert sorted(row.id for row in table.read().collect()) == [0, 3]

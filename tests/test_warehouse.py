@@ -5,14 +5,16 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from martwright.definitions import definition
 from martwright.plans.calendar import Years
 from martwright.sources.database import URL_VARIABLE, Database
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergeCounts
 from martwright.warehouse import loads, publish, refresh, schema, tracking, verify
 from tests.samples import WORKED, order
-from tests.support import assert_keys, rows_of
+from tests.support import assert_keys, assert_matches, rows_of
 
 
 def test_a_dimension_keeps_its_rows_and_keys_and_adds_unseen_ids(make_exports, warehouse):
@@ -84,7 +86,7 @@ def test_only_a_later_record_replaces_an_order(make_exports, warehouse):
     assert merge(("a", "first", 5), ("b", "first", 6)) == MergeCounts(2, 0)
     batch = [("a", "stale", 1), ("b", None, 9), ("c", "first", 2)]
     assert [merge(*batch), merge(*batch)] == [MergeCounts(1, 1), MergeCounts(0, 0)]
-    current = warehouse.merged(schema.CURRENT_ORDERS).read().select("order_id", "customer_id")
+    current = warehouse.table(schema.CURRENT_ORDERS).read().select("order_id", "customer_id")
     assert dict(current.collect()) == {"a": "first", "b": None, "c": "first"}
 
 
@@ -100,6 +102,7 @@ def test_publishing_replaces_rows_and_keeps_every_value(spark, awkward_dir, ware
     earlier = refresh.refresh_gold(warehouse, warehouse.star().where("month_key < 201701"))
     publish.publish_gold(warehouse, database)
     current = refresh.refresh_gold(warehouse)
+    assert_matches(verify.verify_gold(warehouse), definition("gold_table_totals"), awkward_dir)
     outdated = publish.verify_publication(warehouse, database).collect()
     assert {row.table_name: row.row_count for row in outdated} == earlier != current
     assert all(row.differing_rows > 0 for row in outdated)
@@ -114,6 +117,19 @@ def test_publishing_replaces_rows_and_keeps_every_value(spark, awkward_dir, ware
     assert set(rows_of(database.query(spark, definitions))) == table_ids
 
 
+def test_rows_that_a_retried_task_repeats_do_not_stay(spark, database, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, ["append"]
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if repeats:
+            write(writer, url, table, repeats.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database.replace("numbers", spark.range(5))
+    assert not repeats and database.read(spark, "numbers", "id", [1, 3]).count() == 5
+
+
 def test_connection_settings_come_from_the_environment_and_stay_out_of_logs(monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     with pytest.raises(LookupError, match=URL_VARIABLE):
