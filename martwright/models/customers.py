@@ -55,14 +55,13 @@ def predict_repeat_purchase(star: Star, cutoff: date, path: str, months: int = 6
 def cluster_customers(star: Star, path: str, clusters: int = 5) -> DataFrame:
     """Group customers by k-means on scaled recency, frequency and spend, and save the model."""
     points = derive(rfm_metrics(star), **_COORDINATES)
-    varies = " OR ".join(f"min({name}) < max({name})" for name in _COORDINATES)
-    # MLlib's k-means fails without two different points.
-    if not summarize(points, varies=varies).first().varies:
+    if points.isEmpty():
         return project(points, "customer_id", *RFM_MEASURES, cluster_id="1")
     stages = [
         VectorAssembler(inputCols=list(_COORDINATES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=1, maxIter=100, tol=0.01),
+        # The default block solver fails on a partition with only one or two points.
+        KMeans(k=clusters, seed=1, maxIter=100, tol=0.01, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
     model.write().overwrite().save(path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import Keys, as_list
 
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 1_000_000
 
 _ALL_PARTITIONS = 2**31 - 1
 

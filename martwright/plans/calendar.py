@@ -1,5 +1,6 @@
 """The date dimension. Purchases outside its years never become facts."""
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -23,6 +24,11 @@ class Years(NamedTuple):
 DEFAULT_YEARS = Years(2016, 2018)
 
 
+def in_months(months: Iterable[int]) -> str:
+    """The condition that a row lies in one of these yyyyMM partitions; the others are not read."""
+    return f"month_key IN ({', '.join(map(str, months)) or 'NULL'})"
+
+
 def calendar_fields(day: str) -> dict[str, str]:
     """The columns of the date dimension, as expressions of a date."""
     return {

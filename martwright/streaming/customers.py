@@ -13,9 +13,9 @@ from martwright.plans.calendar import DEFAULT_YEARS, Years
 from martwright.plans.dimensions import ENTITIES, clean_address
 from martwright.reports.measures import REVENUE
 from martwright.reports.segments import RFM_MEASURES, with_recency
-from martwright.session import checkpoint, in_parallel
+from martwright.session import checkpoint
 from martwright.sources.exports import Exports
-from martwright.streaming.feeds import settled, start
+from martwright.streaming.feeds import settle, start
 from martwright.warehouse.live_schema import COUNTED_ORDERS, CUSTOMER_TOTALS, LIVE_CUSTOMERS
 from martwright.warehouse.store import Warehouse
 
@@ -58,13 +58,13 @@ def stream_rfm(
     orders, totals = warehouse.table(COUNTED_ORDERS), warehouse.table(CUSTOMER_TOTALS)
     customers, products, sellers = (lines.known_ids(exports, entity) for entity in ENTITIES)
     items = lines.usable_items(exports["order_items"], products, sellers)
-    lookups = [customers, summarize(items, "order_id", revenue=REVENUE)]
-    customers, revenue = in_parallel(warehouse.spark, settled, lookups)
+    billed = summarize(items, "order_id", revenue=REVENUE)
+    customers, billed = settle(warehouse, CUSTOMER_TOTALS.name, customers=customers, billed=billed)
 
     def update(batch: DataFrame, load_no: int) -> None:
         # An order that does not count is stored too, so that a later record cannot revive it.
         arrived = derive(
-            lines.delivered_orders(batch, customers).join(revenue, "order_id"),
+            lines.delivered_orders(batch, customers).join(billed, "order_id"),
             counts=years.contain("purchase_date"),
         ).selectExpr(*COUNTED_ORDERS.columns)
         stored = orders.read(before=load_no, keys=batch.select("order_id").distinct())

@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import scratch_folder
+from martwright.operators.frames import derive
+from martwright.session import in_parallel
 from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import save
 from martwright.warehouse.store import Warehouse
 
 BATCH_BYTES = 64 * 2**30
+SALTS = 256
 
 BatchJob = Callable[[DataFrame, int], object]
 
@@ -24,9 +26,20 @@ def read_feed(
     return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """A static side of a stream, worked out once into shared scratch space for all batches."""
-    return save(rows, scratch_folder(rows.sparkSession, "static"))
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    A stream's ``dropDuplicates`` does not combine rows before its shuffle, so a much-repeated row
+    would be one task's work. A salted first step leaves at most ``SALTS`` copies of it.
+    """
+    salted = derive(stream, salt=f"spark_partition_id() % {SALTS}")
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+
+def settle(warehouse: Warehouse, name: str, **sides: DataFrame) -> list[DataFrame]:
+    """Work out a stream's static sides once for all its batches, replacing the last start's."""
+    folder = f"{_stream_folder(warehouse, name)}/static"
+    return in_parallel(warehouse.spark, lambda side: save(sides[side], f"{folder}/{side}"), sides)
 
 
 def start(
@@ -40,8 +53,12 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.location}/streams/{name}")
+        .option("checkpointLocation", f"{_stream_folder(warehouse, name)}/progress")
         .foreachBatch(lambda batch, batch_id: job(batch, batch_id + 1))
         .trigger(**trigger)
         .start()
     )
+
+
+def _stream_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.location}/streams/{name}"

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.joins import broadcast_if_small
 from martwright.plans import lines
-from martwright.plans.calendar import DEFAULT_YEARS, Years
+from martwright.plans.calendar import DEFAULT_YEARS, Years, in_months
 from martwright.reports.gold import with_monthly_rates
 from martwright.reports.measures import REVENUE
-from martwright.session import checkpoint, in_parallel, together
+from martwright.session import checkpoint, together
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergedTable
-from martwright.streaming.feeds import settled, start
+from martwright.streaming.feeds import settle, start
 from martwright.warehouse.live_schema import COUNTED_LINES, LIVE_FACTS, LIVE_MONTHS
 from martwright.warehouse.loads import keyed_items, keyed_orders
 from martwright.warehouse.schema import DIMENSIONS
@@ -35,7 +36,8 @@ def stream_facts(
     warehouse.require(*DIMENSIONS.values())
     table = warehouse.table(LIVE_FACTS)
     keyed = keyed_orders(exports, warehouse)
-    orders = settled(keyed.selectExpr(*sorted(set(keyed.columns) & set(LIVE_FACTS.columns))))
+    stored_columns = (name for name in keyed.columns if name in LIVE_FACTS.columns)
+    (orders,) = settle(warehouse, LIVE_FACTS.name, orders=keyed.selectExpr(*stored_columns))
 
     def load(batch: DataFrame, load_no: int) -> None:
         arrived = checkpoint(lines.order_lines(keyed_items(batch, warehouse), orders))
@@ -61,17 +63,18 @@ def stream_monthly_revenue(
     counted, months = warehouse.table(COUNTED_LINES), warehouse.table(LIVE_MONTHS)
     delivered = lines.delivered_orders(exports["orders"], lines.known_ids(exports, "customer"))
     in_calendar = delivered.where(years.contain("purchase_date"))
-    reviewed = lines.with_review(in_calendar, exports["reviews"])
-    lookups = [
-        lines.in_fact_terms(reviewed).select("order_id", "month_key", "review_score", "is_late"),
-        lines.known_ids(exports, "product"),
-        lines.known_ids(exports, "seller"),
-    ]
-    orders, products, sellers = in_parallel(warehouse.spark, settled, lookups)
+    reviewed = lines.in_fact_terms(lines.with_review(in_calendar, exports["reviews"]))
+    orders, products, sellers = settle(
+        warehouse,
+        LIVE_MONTHS.name,
+        orders=reviewed.select("order_id", "month_key", "review_score", "is_late"),
+        products=lines.known_ids(exports, "product"),
+        sellers=lines.known_ids(exports, "seller"),
+    )
 
     def update(batch: DataFrame, load_no: int) -> None:
-        items = lines.usable_items(batch, products, sellers)
-        arrived = checkpoint(lines.order_lines(items, orders).drop("product_id", "seller_id"))
+        every_column = lines.order_lines(lines.usable_items(batch, products, sellers), orders)
+        arrived = checkpoint(every_column.select(*COUNTED_LINES.columns, "review_score", "is_late"))
         stored = _stored_lines(counted, arrived, load_no)
         changes = counted.changes(arrived, stored, _EARLIER_RECORD)
         sums = _add_up(stack([months.read(before=load_no), _differences(changes, stored)]))
@@ -93,9 +96,9 @@ def _stored_lines(table: MergedTable, arrived: DataFrame, load_no: int) -> DataF
     """The lines stored earlier for the orders that the arrived lines belong to."""
     if load_no == 1:
         return table.read(before=load_no)
-    months = [str(row.month_key) for row in arrived.select("month_key").distinct().collect()]
-    in_months = f"month_key IN ({', '.join(months) or 'NULL'})"
-    return table.read(load_no, in_months, keys=arrived.select("order_id").distinct())
+    months = dict(summarize(arrived, "month_key", size="count(*)").collect())
+    orders = broadcast_if_small(arrived.select("order_id").distinct(), sum(months.values()))
+    return checkpoint(table.read(load_no, in_months(months), keys=orders))
 
 
 def _differences(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from martwright.operators.frames import derive, project, stack, summarize
 from martwright.plans.orders import PAYMENT_COLUMNS, PURCHASED, RANKED_PAYMENT
 from martwright.session import together
 from martwright.sources.tables import TableSpec
-from martwright.streaming.feeds import start
+from martwright.streaming.feeds import start, without_repeats
 from martwright.warehouse.live_schema import (
     FEED_CLOCK,
     HOURLY_ORDERS,
@@ -41,7 +41,7 @@ def stream_hourly_orders(
         tally=f"explode(array_compact(array('placed', {outcome})))",
     )
     counts = summarize(
-        marks.dropDuplicates(),
+        without_repeats(marks),
         "hour_start",
         order_count="count_if(tally = 'placed')",
         delivered_count="count_if(tally = 'delivered')",
@@ -61,7 +61,7 @@ def stream_payment_matches(
     events = stack([
         project(orders, "order_id", state="struct(record_no, order_status)"),
         project(payments, "order_id", payment=RANKED_PAYMENT),
-        payments.select("order_id", "payment_sequential").dropDuplicates(),
+        without_repeats(payments.select("order_id", "payment_sequential")),
     ])
     known = summarize(
         events,

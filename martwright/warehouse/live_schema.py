@@ -14,7 +14,7 @@ LIVE_FACTS = TableSpec(
     payment_installments int, price decimal(12,2), freight_value decimal(12,2),
     total_revenue decimal(13,2), payment_value decimal(12,2), review_score int, delivery_days int,
     delivery_delay_days int, is_late boolean, purchase_timestamp timestamp_ntz,
-    delivered_timestamp timestamp_ntz, month_key int""",
+    delivered_timestamp timestamp_ntz, estimated_timestamp timestamp_ntz, month_key int""",
     key=ITEM_KEY,
     partition_by=("month_key",),
 )
