@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.estimates import counts, quantiles
 from martwright.plans.star import star_of
-from martwright.session import output_path
 from martwright.sources.exports import Exports
-from martwright.sources.tables import save
+from martwright.storage import output_path, save
 
 
 def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:

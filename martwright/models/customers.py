@@ -13,7 +13,7 @@ from martwright.models.linear import log_size
 from martwright.operators.frames import derive, project, summarize
 from martwright.plans.star import Star
 from martwright.reports.segments import RFM_MEASURES, rfm_metrics
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 log = logging.getLogger(__name__)
 

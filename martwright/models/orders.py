@@ -20,8 +20,8 @@ from martwright.operators.joins import lookup
 from martwright.operators.medians import double_literal, exact_medians
 from martwright.plans.star import Star
 from martwright.reports.measures import VALID_SCORE
-from martwright.session import checkpoint, together
-from martwright.sources.tables import save
+from martwright.session import together
+from martwright.storage import checkpoint, save
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.models import customers, orders, recommend, regressions
 from martwright.plans.calendar import DEFAULT_YEARS
 from martwright.plans.star import star_of
-from martwright.session import output_path
+from martwright.storage import output_path
 
 CUTOFF = date(DEFAULT_YEARS.last, 7, 1)
 

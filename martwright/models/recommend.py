@@ -15,8 +15,8 @@ from martwright.operators.joins import lookup
 from martwright.operators.pairs import shared_pairs
 from martwright.operators.ranking import number_within
 from martwright.plans.star import Star
-from martwright.session import checkpoint, together
-from martwright.sources.tables import save
+from martwright.session import together
+from martwright.storage import checkpoint, save
 
 log = logging.getLogger(__name__)
 

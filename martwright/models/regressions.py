@@ -8,7 +8,7 @@ from martwright.operators.frames import derive, project, summarize
 from martwright.operators.joins import broadcast_if_small, lookup
 from martwright.plans.star import Star
 from martwright.reports.measures import REVENUE, shipments
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 
 def forecast_category_revenue(star: Star, months: int = 3) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Connected components by randomised contraction.
+"""Connected components by local contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Every pass points each node at its best neighbour under a fresh hash order and merges it into where
-two such steps lead, which removes a constant share of the nodes. The passes thus grow with the
-logarithm of a component's size, however long its chains are, and the edges never multiply.
+The method is that of Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+contractions" (2018). Every pass merges each node into the first node within two steps of it, under
+a fresh hash order. That removes a constant share of the nodes and a hub's spokes at once, so the
+passes grow at most with the logarithm of a component's size, and the edges never multiply.
 """
 
 from itertools import count
@@ -12,36 +12,27 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.frames import project, summarize
 from martwright.operators.joins import lookup
-from martwright.session import checkpoint
+from martwright.storage import checkpoint, save, temporary_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected (a, b) links to (node, component); a component is named by some member."""
-    edges = checkpoint(links.toDF("a", "b"))
-    merges = []
-    for seed in count():
-        step = _best_neighbours(edges, seed)
-        merges.append(checkpoint(_follow(step, step)))
-        edges = checkpoint(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-
-    # Later passes are smaller, so following the merges backwards joins each of them only once.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _follow(merge, labels)
-    return labels
-
-
-def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
-    followed = lookup(first, second.toDF("component", "onward"), "component", "left")
-    return project(followed, "node", component="coalesce(onward, component)")
+    # Each pass is written as a table. A checkpoint would keep Spark's size estimate, which the
+    # joins multiply from pass to pass until planning takes longer than the work.
+    with temporary_folder(links.sparkSession, "components") as folder:
+        edges, merges = save(links.toDF("a", "b"), f"{folder}/links"), []
+        for seed in count():
+            merges.append(save(_first_within_two_steps(edges, seed), f"{folder}/merges-{seed}"))
+            edges = save(_contract(edges, merges[-1]), f"{folder}/edges-{seed}")
+            if edges.isEmpty():
+                return checkpoint(_follow(merges))
 
 
-def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    better = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    ends = project(edges, node="explode(array(a, b))", candidate=better)
-    return summarize(ends, "node", component=f"min_by(candidate, xxhash64({seed}, candidate))")
+def _first_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+    steps = project(edges, "stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
+    in_one = summarize(steps, "node", best=f"min_by(near, xxhash64({seed}, near))")
+    in_two = lookup(steps, in_one.toDF("near", "best"), "near")
+    return summarize(in_two, "node", component=f"min_by(best, xxhash64({seed}, best))")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -50,3 +41,12 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     between = edges.where("merged_a != merged_b")
     ends = "merged_a, merged_b"
     return project(between, a=f"least({ends})", b=f"greatest({ends})").distinct()
+
+
+def _follow(merges: list[DataFrame]) -> DataFrame:
+    """Where each node ends up. Going backwards joins the large early passes only once each."""
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        followed = lookup(merge, labels.toDF("component", "final"), "component", "left")
+        labels = project(followed, "node", component="coalesce(final, component)")
+    return labels

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.frames import project, stack, summarize
 from martwright.operators.joins import broadcast_if_small, lookup
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 
 def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:

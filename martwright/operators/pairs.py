@@ -9,22 +9,26 @@ pairs, so no basket and no pair is left out.
 from pyspark.sql import DataFrame
 
 from martwright.operators.frames import derive, project, stack, summarize
-from martwright.operators.joins import lookup
-from martwright.session import checkpoint
+from martwright.operators.joins import broadcast_if_small, lookup
+from martwright.storage import checkpoint
 
 SMALL_BASKET = 256
 PAIR = ["item_a", "item_b"]
 
 
 def shared_pairs(contents: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
-    """From distinct (basket, item) rows to (item_a, item_b, baskets), with item_a < item_b."""
-    contents = _shareable(contents)
-    small = contents.where(f"size <= {small_basket}")
-    large = contents.where(f"size > {small_basket}")
-    in_small = _pairs_in_row(summarize(small, "basket", items="sort_array(collect_list(item))"))
-    if large.isEmpty():
-        return summarize(in_small, PAIR, baskets="count(*)").where("baskets >= 2")
+    """From distinct (basket, item) rows to (item_a, item_b, baskets), with item_a < item_b.
 
+    ``contents`` is read more than once, so it should be stored.
+    """
+    sizes = summarize(contents, "basket", size="count(*)")
+    oversized = checkpoint(sizes.where(f"size > {small_basket}").select("basket"))
+    if not (count := oversized.count()):
+        return summarize(_pairs_in_row(contents), PAIR, baskets="count(*)").where("baskets >= 2")
+
+    oversized = broadcast_if_small(oversized, count)
+    in_small = _pairs_in_row(lookup(contents, oversized, "basket", "left_anti"))
+    large = checkpoint(lookup(contents, oversized, "basket"))
     # Small baskets both nominate and count their pairs; large ones only nominate here.
     nominated = stack([derive(in_small, seen="1"), *_nominate(large, small_basket)])
     candidates = checkpoint(summarize(nominated, PAIR, baskets="count(seen)"))
@@ -41,7 +45,8 @@ def _shareable(contents: DataFrame) -> DataFrame:
     return checkpoint(lookup(kept, sizes, "basket"))
 
 
-def _pairs_in_row(baskets: DataFrame) -> DataFrame:
+def _pairs_in_row(contents: DataFrame) -> DataFrame:
+    baskets = summarize(contents, "basket", items="sort_array(collect_list(item))")
     firsts = project(baskets, "items", "posexplode(items) AS (place, item_a)")
     return project(firsts, "item_a", item_b="explode(slice(items, place + 2, size(items)))")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from martwright.operators.frames import Keys, as_list, derive, project, summarize
 from martwright.operators.joins import lookup
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _PLACE_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"

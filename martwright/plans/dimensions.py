@@ -7,7 +7,7 @@ from martwright.functions.text import UNKNOWN, category_label, clean_city, clean
 from martwright.operators.frames import derive, project
 from martwright.operators.joins import lookup
 from martwright.operators.medians import Medians, exact_medians
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 ENTITIES = ("customer", "product", "seller")
 

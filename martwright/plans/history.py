@@ -6,7 +6,7 @@ from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.joins import broadcast_if_small
 from martwright.operators.ranking import number_rows, number_within, with_neighbour
 from martwright.plans.dimensions import clean_address
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 # The most records of one account that a single task is given.
 WINDOW_ROWS = 10_000

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.plans import orders
 from martwright.plans.master import save_master
 from martwright.plans.star import STAR_COLUMNS, star_of
-from martwright.session import scratch_folder
 from martwright.sources.exports import Exports
+from martwright.storage import scratch_folder
 
 
 def order_delivery_measures(spark: SparkSession, source_dir: str) -> DataFrame:

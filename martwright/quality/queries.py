@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.frames import derive
 from martwright.plans.master import Cleaning
 from martwright.quality import audits, profile
-from martwright.session import output_path
 from martwright.sources.exports import Exports
-from martwright.sources.tables import save
+from martwright.storage import output_path, save
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:

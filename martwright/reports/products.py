@@ -15,7 +15,7 @@ from martwright.operators.pairs import PAIR, shared_pairs
 from martwright.operators.ranking import running_total
 from martwright.plans.star import Star
 from martwright.reports.measures import REVENUE
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 
 # The percentage of revenue that the products of a class and of those above it make up.
 ABC_LIMITS = {"A": 80, "B": 95}

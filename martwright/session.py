@@ -1,14 +1,12 @@
-"""Session settings, scratch space on shared storage, and concurrent Spark jobs."""
+"""Session settings and concurrent Spark jobs."""
 
 import re
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when that costs the next aggregate a shuffle.
@@ -65,36 +63,6 @@ def runs_locally(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if not runs_locally(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="martwright-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no home."""
-    return f"{shared_folder(spark).rstrip('/')}/martwright-{purpose}-{uuid.uuid4().hex}"
-
-
-def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where a named result goes: into ``output_dir``, or without one into scratch space."""
-    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def in_parallel(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run ``job`` on each input at once, so that one job's idle cores serve the others.
 

@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.functions.fields import typed
 from martwright.operators.frames import no_rows, observed, project
-from martwright.sources.folders import find
 from martwright.sources.schemas import ARRIVAL_COLUMNS, Source
+from martwright.storage import find
 
 log = logging.getLogger(__name__)
 

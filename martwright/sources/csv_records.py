@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.fields import split_record, typed, unquote, without_byte_order_mark
 from martwright.operators.frames import derive, project
-from martwright.session import checkpoint, together
+from martwright.session import together
 from martwright.sources.exports import parquet_path
 from martwright.sources.schemas import ITEM_KEY
-from martwright.sources.tables import save
+from martwright.storage import checkpoint, save
 
 RECORD_SCHEMA = "record_no bigint, source_name string, record_text string"
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import scratch_folder
 from martwright.sources.csv_records import (
     ITEM_RECORDS,
     REVIEW_RECORDS,
     ingest_records,
     read_records,
 )
+from martwright.storage import scratch_folder
 
 
 def parse_item_csv(

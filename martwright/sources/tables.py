@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.frames import derive, no_rows, observed, project, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.picks import last_per_key
-from martwright.sources.folders import find
+from martwright.storage import find
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -49,12 +49,6 @@ class MergeCounts:
     updated: int
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Table:
     """A folder of Parquet files with a declared schema, named after the table."""
 

@@ -13,8 +13,8 @@ from martwright.plans.calendar import DEFAULT_YEARS, Years
 from martwright.plans.dimensions import ENTITIES, clean_address
 from martwright.reports.measures import REVENUE
 from martwright.reports.segments import RFM_MEASURES, with_recency
-from martwright.session import checkpoint
 from martwright.sources.exports import Exports
+from martwright.storage import checkpoint
 from martwright.streaming.feeds import settle, start
 from martwright.warehouse.live_schema import COUNTED_ORDERS, CUSTOMER_TOTALS, LIVE_CUSTOMERS
 from martwright.warehouse.store import Warehouse

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.frames import derive
 from martwright.session import in_parallel
 from martwright.sources.schemas import SOURCES
-from martwright.sources.tables import save
+from martwright.storage import save
 from martwright.warehouse.store import Warehouse
 
 BATCH_BYTES = 64 * 2**30

@@ -14,9 +14,10 @@ from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, in_months
 from martwright.reports.gold import with_monthly_rates
 from martwright.reports.measures import REVENUE
-from martwright.session import checkpoint, together
+from martwright.session import together
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergedTable
+from martwright.storage import checkpoint
 from martwright.streaming.feeds import settle, start
 from martwright.warehouse.live_schema import COUNTED_LINES, LIVE_FACTS, LIVE_MONTHS
 from martwright.warehouse.loads import keyed_items, keyed_orders

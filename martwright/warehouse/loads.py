@@ -21,8 +21,8 @@ from martwright.plans.combinations import delivery_median, weighted_orders
 from martwright.plans.dimensions import clean_address, label_products, product_medians
 from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
-from martwright.sources.folders import temporary_folder
 from martwright.sources.tables import InsertOnlyTable
+from martwright.storage import temporary_folder
 from martwright.warehouse.schema import DIM_DATE, DIMENSIONS, ENTITY_DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import Warehouse
 

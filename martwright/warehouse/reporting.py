@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from martwright.plans.star import Star
 from martwright.reports import customers, delivery, reviews, sales, sellers, trends
-from martwright.session import checkpoint, in_parallel, together
-from martwright.sources.tables import save
+from martwright.session import in_parallel, together
+from martwright.storage import checkpoint, save
 from martwright.warehouse.schema import DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import StoredStar, Warehouse
 

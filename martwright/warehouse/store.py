@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import project
 from martwright.plans.star import ATTRIBUTES, CALENDAR_COLUMNS
-from martwright.session import apply_defaults, scratch_folder
+from martwright.session import apply_defaults
 from martwright.sources.tables import Kind, TableSpec
+from martwright.storage import scratch_folder
 from martwright.warehouse.live_schema import LIVE_TABLES
 from martwright.warehouse.schema import (
     DIMENSIONS,

@@ -13,7 +13,7 @@ from martwright.models.queries import CUTOFF
 from martwright.operators.frames import derive
 from martwright.plans.star import STAR_COLUMNS, ExportStar, star_of
 from martwright.reports.queries import copurchase_groups
-from martwright.session import checkpoint
+from martwright.storage import checkpoint
 from tests.support import assert_same_rows, components_of, duck, query, rows_of
 
 

@@ -124,7 +124,7 @@ def test_a_giant_basket_is_counted_without_being_paired_out(spark):
 
 def test_components_follow_long_chains_and_hubs(spark):
     pick = random.Random(11)
-    chain = list(pairwise(pick.sample(range(400), 400)))
+    chain = list(pairwise(pick.sample(range(1000), 1000)))
     hub = [(1000, spoke) for spoke in range(1001, 1200)]
     loose = [tuple(pick.sample(range(2000, 2200), 2)) for _ in range(80)]
     links = chain + hub + loose

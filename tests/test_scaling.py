@@ -12,8 +12,9 @@ from martwright.plans.history import address_history
 from martwright.plans.star import ExportStar
 from martwright.reports import gold
 from martwright.reports import queries as reports
-from martwright.session import apply_defaults, in_parallel, scratch_folder, shared_folder
+from martwright.session import apply_defaults, in_parallel
 from martwright.sources.exports import Exports
+from martwright.storage import scratch_folder, shared_folder
 from martwright.warehouse.loads import load_facts
 from tests.samples import order
 from tests.support import assert_matches, rows_of
