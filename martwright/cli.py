@@ -54,14 +54,23 @@ STREAMS = {
     "overdue-orders": Stream(orders.stream_overdue_orders, ("orders",)),
 }
 
+
+def _menu(jobs: dict[str, Callable]) -> str:
+    return "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+
+
 _ARGUMENTS = {
     "sources": {"help": "folder of raw exports"},
     "warehouse": {"help": "folder of the warehouse"},
     "output": {"help": "folder to save into"},
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per source"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
-    "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": _menu(QUERIES)},
+    "stream": {
+        "choices": STREAMS,
+        "metavar": "stream",
+        "help": _menu({name: stream.start for name, stream in STREAMS.items()}),
+    },
     "--sources": {"help": "folder of the Parquet exports that the stream joins its feed with"},
     "--every": {"help": "keep running at this interval, as in '5 minutes'; else catch up and stop"},
     "--parquet": {"action": "store_true", "help": "read raw_<source>.parquet instead of CSV"},
@@ -233,8 +242,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, method in vars(Commands).items():
         if hasattr(method, "arguments"):
-            summary = method.__doc__
-            command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+            command = commands.add_parser(
+                name.replace("_", "-"),
+                help=method.__doc__,
+                description=method.__doc__,
+                formatter_class=argparse.RawTextHelpFormatter,
+            )
             command.set_defaults(command=method)
             for argument in method.arguments:
                 command.add_argument(argument, **_ARGUMENTS[argument])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.estimates import counts, quantiles
 from martwright.plans.star import star_of
 from martwright.sources.exports import Exports
-from martwright.storage import output_path, save
+from martwright.storage import save, scratch_folder
 
 
 def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,9 +17,9 @@ def approx_distinct_customers(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a buyer sketch per category and month, and answer all wider periods from those."""
-    path = output_path(spark, output_dir, "monthly_buyer_sketches")
-    stored = save(counts.monthly_buyer_sketches(star_of(spark, source_dir)), path)
-    return counts.distinct_buyers(stored)
+    sketches = counts.monthly_buyer_sketches(star_of(spark, source_dir))
+    folder = output_dir or scratch_folder(spark, "sketches")
+    return counts.distinct_buyers(save(sketches, folder, "monthly_buyer_sketches"))
 
 
 def approx_best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ _COORDINATES = {
 }
 
 
-def predict_repeat_purchase(star: Star, cutoff: date, path: str, months: int = 6) -> DataFrame:
+def predict_repeat_purchase(star: Star, cutoff: date, folder: str, months: int = 6) -> DataFrame:
     """How likely each customer known at ``cutoff`` is to order again, beside whether it did.
 
     The model learns from a rehearsal within the history: the customers as they stood ``months``
@@ -42,9 +42,9 @@ def predict_repeat_purchase(star: Star, cutoff: date, path: str, months: int = 6
     today = f"DATE'{cutoff}'"
     history = orders.where(f"purchase_date < {today}")
     rehearsal = checkpoint(_habits(history, f"add_months({today}, -{months})", months))
-    linear.fit(rehearsal, list(_HABITS), "bought_again", "binomial", path)
+    linear.fit(rehearsal, list(_HABITS), "bought_again", "binomial", folder)
 
-    predicted = linear.predict(_habits(orders, today, months), path)
+    predicted = linear.predict(_habits(orders, today, months), "bought_again", folder)
     shown = ("customer_id", "recency_days", "frequency", "bought_again")
     scored = checkpoint(project(predicted, *shown, repeat_probability="prediction"))
     area = linear.area_under_roc(scored, "bought_again", "repeat_probability")
@@ -52,7 +52,7 @@ def predict_repeat_purchase(star: Star, cutoff: date, path: str, months: int = 6
     return scored
 
 
-def cluster_customers(star: Star, path: str, clusters: int = 5) -> DataFrame:
+def cluster_customers(star: Star, folder: str, clusters: int = 5) -> DataFrame:
     """Group customers by k-means on scaled recency, frequency and spend, and save the model."""
     points = derive(rfm_metrics(star), **_COORDINATES)
     if points.isEmpty():
@@ -64,7 +64,7 @@ def cluster_customers(star: Star, path: str, clusters: int = 5) -> DataFrame:
         KMeans(k=clusters, seed=1, maxIter=100, tol=0.01, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(f"{folder}/customer_cluster_model")
     assigned = model.transform(points)
     return project(assigned, "customer_id", *RFM_MEASURES, cluster_id="prediction + 1")
 

@@ -24,8 +24,8 @@ def log_size(value: str) -> str:
     return f"log1p({clamp(value, 0, 10**12)})"
 
 
-def fit(rows: DataFrame, features: Sequence[str], label: str, family: str, path: str) -> None:
-    """Fit a 'binomial' or 'gaussian' model and save it. Each pass reduces to a small matrix."""
+def fit(rows: DataFrame, features: Sequence[str], label: str, family: str, folder: str) -> None:
+    """Fit a 'binomial' or 'gaussian' model and save it in the folder under the label's name."""
     observed = project(rows, *features, label=f"double({label})", weight="1D")
     # Two nearly weightless rows keep the fit defined with one outcome only, or with no history.
     prior = project(
@@ -38,12 +38,13 @@ def fit(rows: DataFrame, features: Sequence[str], label: str, family: str, path:
         VectorAssembler(inputCols=list(features), outputCol="features"),
         GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3),
     ]
-    Pipeline(stages=stages).fit(stack([observed, prior])).write().overwrite().save(path)
+    model = Pipeline(stages=stages).fit(stack([observed, prior]))
+    model.write().overwrite().save(f"{folder}/{label}_model")
 
 
-def predict(rows: DataFrame, path: str) -> DataFrame:
+def predict(rows: DataFrame, label: str, folder: str) -> DataFrame:
     """Add the saved model's ``prediction``, which for a binomial model is a probability."""
-    return PipelineModel.load(path).transform(rows).drop("features")
+    return PipelineModel.load(f"{folder}/{label}_model").transform(rows).drop("features")
 
 
 def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float | None:

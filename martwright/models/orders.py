@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # An effect is pulled towards 0 as if this many average shipments had been seen as well.
 SHRINKAGE = 8
 
+_EFFECTS_SCHEMA = "factor string, level string, total double, seen bigint"
+
 _ORDER_SIZE = {
     "sellers": log_size("count(*)"),
     "items": log_size("sum(items)"),
@@ -44,28 +46,32 @@ class OrderModel:
     factors: Mapping[str, str]
     figures: Mapping[str, str]
 
-    def fit(self, shipments: DataFrame, path: str) -> None:
-        """Learn the effects and the coefficients, and save both under ``path``."""
+    def fit(self, shipments: DataFrame, folder: str) -> None:
+        """Learn the effects and the coefficients, and save both in ``folder``."""
         mean = summarize(shipments, mean=f"avg(double({self.outcome}))").first().mean
         centred = derive(shipments, deviation=f"double({self.outcome}) - {double_literal(mean)}")
         levels = ", ".join(f"'{name}', string({level})" for name, level in self.factors.items())
         seen = project(centred, "deviation", f"explode(map({levels})) AS (factor, level)")
         totals = summarize(seen, ["factor", "level"], total="sum(deviation)", seen="count(*)")
-        effects = save(totals, f"{path}/effects")
+        effects = save(totals, folder, self._effects_table)
         # A shipment's own outcome is left out of its effects, or the fit would overrate them.
         of_others = f"(total - deviation) / (seen - 1 + {SHRINKAGE})"
         orders = self._per_order(centred, effects, of_others)
         features = [name for name in orders.columns if name not in ("order_id", self.outcome)]
-        linear.fit(checkpoint(orders), features, self.outcome, self.family, f"{path}/coefficients")
+        linear.fit(checkpoint(orders), features, self.outcome, self.family, folder)
 
-    def score(self, shipments: DataFrame, path: str) -> DataFrame:
+    def score(self, shipments: DataFrame, folder: str) -> DataFrame:
         """Each order with its true outcome and the saved model's ``prediction``."""
-        schema = "factor string, level string, total double, seen bigint"
-        effects = shipments.sparkSession.read.schema(schema).parquet(f"{path}/effects")
+        reader = shipments.sparkSession.read.schema(_EFFECTS_SCHEMA)
+        effects = reader.parquet(f"{folder}/{self._effects_table}")
         orders = self._per_order(shipments, effects, f"total / (seen + {SHRINKAGE})")
-        scored = linear.predict(orders, f"{path}/coefficients")
+        scored = linear.predict(orders, self.outcome, folder)
         return checkpoint(scored.select("order_id", self.outcome, "prediction"))
 
+    @property
+    def _effects_table(self) -> str:
+        return f"{self.outcome}_effects"
+
     def _per_order(self, shipments: DataFrame, effects: DataFrame, effect: str) -> DataFrame:
         features = _ORDER_SIZE | self.figures
         for name, level in self.factors.items():
@@ -103,34 +109,34 @@ LOW_REVIEW = OrderModel(
 )
 
 
-def predict_late_delivery(star: Star, cutoff: date, path: str) -> DataFrame:
+def predict_late_delivery(star: Star, cutoff: date, folder: str) -> DataFrame:
     """Learn lateness from the orders bought before ``cutoff``, and score the later ones."""
     earlier, later = _split(_timed_shipments(star), cutoff)
-    LATE_DELIVERY.fit(earlier, path)
-    return _judged(LATE_DELIVERY.score(later, path), "is_late", "late_probability")
+    LATE_DELIVERY.fit(earlier, folder)
+    return _judged(LATE_DELIVERY.score(later, folder), "is_late", "late_probability")
 
 
-def predict_low_review(star: Star, cutoff: date, path: str) -> DataFrame:
+def predict_low_review(star: Star, cutoff: date, folder: str) -> DataFrame:
     """Learn one- and two-star reviews from the orders before ``cutoff``, and score the others."""
     shipments = _shipments(star, "review_score", "is_late", "delivery_delay_days")
     reviewed = derive(shipments, is_low=f"{VALID_SCORE} <= 2").where("is_low IS NOT NULL")
     earlier, later = _split(reviewed, cutoff)
-    LOW_REVIEW.fit(earlier, path)
-    return _judged(LOW_REVIEW.score(later, path), "is_low", "low_probability")
+    LOW_REVIEW.fit(earlier, folder)
+    return _judged(LOW_REVIEW.score(later, folder), "is_low", "low_probability")
 
 
-def predict_delivery_days(star: Star, cutoff: date, path: str) -> DataFrame:
+def predict_delivery_days(star: Star, cutoff: date, folder: str) -> DataFrame:
     """Predict the delivery days of the orders from ``cutoff`` on, beside the earlier median."""
     earlier, later = _split(_timed_shipments(star), cutoff)
     _, median = together(
         earlier.sparkSession,
-        lambda: DELIVERY_DAYS.fit(earlier, path),
+        lambda: DELIVERY_DAYS.fit(earlier, folder),
         lambda: exact_medians(
             earlier.select("order_id", "delivery_days").distinct(), ["delivery_days"]
         ),
     )
     scored = project(
-        DELIVERY_DAYS.score(later, path),
+        DELIVERY_DAYS.score(later, folder),
         "order_id",
         "delivery_days",
         baseline_days=double_literal(median["delivery_days"]),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.models import customers, orders, recommend, regressions
 from martwright.plans.calendar import DEFAULT_YEARS
 from martwright.plans.star import star_of
-from martwright.storage import output_path
+from martwright.storage import scratch_folder
 
 CUTOFF = date(DEFAULT_YEARS.last, 7, 1)
 
@@ -20,48 +20,48 @@ def predict_late_delivery(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How likely each recent order was, at purchase, to arrive late."""
-    path = output_path(spark, output_dir, "late_delivery_model")
-    return orders.predict_late_delivery(star_of(spark, source_dir), CUTOFF, path)
+    folder = output_dir or scratch_folder(spark, "models")
+    return orders.predict_late_delivery(star_of(spark, source_dir), CUTOFF, folder)
 
 
 def predict_delivery_days(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each recent order's delivery days as predicted at purchase, beside the earlier median."""
-    path = output_path(spark, output_dir, "delivery_days_model")
-    return orders.predict_delivery_days(star_of(spark, source_dir), CUTOFF, path)
+    folder = output_dir or scratch_folder(spark, "models")
+    return orders.predict_delivery_days(star_of(spark, source_dir), CUTOFF, folder)
 
 
 def predict_low_review(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How likely each recent order was, on delivery, to get one or two stars."""
-    path = output_path(spark, output_dir, "low_review_model")
-    return orders.predict_low_review(star_of(spark, source_dir), CUTOFF, path)
+    folder = output_dir or scratch_folder(spark, "models")
+    return orders.predict_low_review(star_of(spark, source_dir), CUTOFF, folder)
 
 
 def predict_repeat_purchase(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How likely each earlier customer was to order again within six months."""
-    path = output_path(spark, output_dir, "repeat_purchase_model")
-    return customers.predict_repeat_purchase(star_of(spark, source_dir), CUTOFF, path)
+    folder = output_dir or scratch_folder(spark, "models")
+    return customers.predict_repeat_purchase(star_of(spark, source_dir), CUTOFF, folder)
 
 
 def cluster_customers(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Five customer groups learned from recency, frequency and spend."""
-    path = output_path(spark, output_dir, "customer_cluster_model")
-    return customers.cluster_customers(star_of(spark, source_dir), path)
+    folder = output_dir or scratch_folder(spark, "models")
+    return customers.cluster_customers(star_of(spark, source_dir), folder)
 
 
 def recommend_products(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ten new products for each earlier customer."""
-    path = output_path(spark, output_dir, "recommendations")
-    return recommend.recommend_products(star_of(spark, source_dir), CUTOFF, path)
+    folder = output_dir or scratch_folder(spark, "models")
+    return recommend.recommend_products(star_of(spark, source_dir), CUTOFF, folder)
 
 
 def forecast_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ _PURCHASE = ["customer_id", "product_id"]
 _ANYONE = "'anyone'"
 
 
-def recommend_products(star: Star, cutoff: date, path: str, count: int = 10) -> DataFrame:
+def recommend_products(star: Star, cutoff: date, folder: str, count: int = 10) -> DataFrame:
     """Store and return new products for each customer known at ``cutoff``, best first.
 
     Purchases from the cutoff on serve only to report the hits, beside those of recommending the
@@ -44,7 +44,7 @@ def recommend_products(star: Star, cutoff: date, path: str, count: int = 10) ->
 
     stored, baseline_hits = together(
         history.sparkSession,
-        lambda: save(best_unowned(owned, learn_rules(history), count), path),
+        lambda: save(best_unowned(owned, learn_rules(history), count), folder, "recommendations"),
         lambda: count_hits(best_unowned(of_returning, most_bought(owned), count), later),
     )
     hits = count_hits(stored, later)

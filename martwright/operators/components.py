@@ -20,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Each pass is written as a table. A checkpoint would keep Spark's size estimate, which the
     # joins multiply from pass to pass until planning takes longer than the work.
     with temporary_folder(links.sparkSession, "components") as folder:
-        edges, merges = save(links.toDF("a", "b"), f"{folder}/links"), []
+        edges, merges = save(links.toDF("a", "b"), folder, "links"), []
         for seed in count():
-            merges.append(save(_first_within_two_steps(edges, seed), f"{folder}/merges-{seed}"))
-            edges = save(_contract(edges, merges[-1]), f"{folder}/edges-{seed}")
+            merges.append(save(_first_within_two_steps(edges, seed), folder, f"merges-{seed}"))
+            edges = save(_contract(edges, merges[-1]), folder, f"edges-{seed}")
             if edges.isEmpty():
                 return checkpoint(_follow(merges))
 

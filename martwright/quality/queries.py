@@ -6,7 +6,7 @@ from martwright.operators.frames import derive
 from martwright.plans.master import Cleaning
 from martwright.quality import audits, profile
 from martwright.sources.exports import Exports
-from martwright.storage import output_path, save
+from martwright.storage import save, scratch_folder
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def rejected_order_items(
 ) -> DataFrame:
     """Store and return the order items that never reach the fact table, with their reasons."""
     rejected = audits.rejected_items(Exports.from_parquet(spark, source_dir))
-    return save(rejected, output_path(spark, output_dir, "rejected_order_items"))
+    return save(rejected, output_dir or scratch_folder(spark, "audit"), "rejected_order_items")
 
 
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,14 +75,17 @@ def _declared_column(field: StructField, header: list[str]) -> str:
     return f"CAST(NULL AS {field.dataType.simpleString()})"
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace ``path`` by CSV files and count their rows. Null is an empty field, '' is quoted."""
+def write_csv(rows: DataFrame, folder: str, name: str) -> int:
+    """Write or replace the named CSV table in a folder, and count its rows.
+
+    Null is an empty field, and empty text a quoted one.
+    """
     watched, seen = observed(rows, written="count(*)")
-    watched.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    watched.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(f"{folder}/{name}")
     return seen.get["written"]
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote, with every value unchanged."""
     reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST")
-    return reader.csv(path, schema, nullValue=_UNUSED_NULL_TOKEN)
+    return reader.csv(f"{folder}/{name}", schema, nullValue=_UNUSED_NULL_TOKEN)

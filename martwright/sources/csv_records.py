@@ -77,7 +77,7 @@ def ingest_records(records: DataFrame, layout: Layout, output_dir: str) -> DataF
     quarantine = rejected.select("record_no", "status", "record_text")
     together(
         records.sparkSession,
-        lambda: save(usable, f"{output_dir}/{layout.source_name}"),
-        lambda: save(quarantine, f"{output_dir}/{layout.source_name}_quarantine"),
+        lambda: save(usable, output_dir, layout.source_name),
+        lambda: save(quarantine, output_dir, f"{layout.source_name}_quarantine"),
     )
     return parsed.drop("record_text")

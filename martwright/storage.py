@@ -30,21 +30,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/martwright-{purpose}-{uuid.uuid4().hex}"
 
 
-def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where a named result goes: into ``output_dir``, or without one into scratch space."""
-    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write or replace the named Parquet table in a folder, and return it as stored."""
+    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 @contextmanager

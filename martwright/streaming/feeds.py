@@ -39,7 +39,7 @@ def without_repeats(stream: DataFrame) -> DataFrame:
 def settle(warehouse: Warehouse, name: str, **sides: DataFrame) -> list[DataFrame]:
     """Work out a stream's static sides once for all its batches, replacing the last start's."""
     folder = f"{_stream_folder(warehouse, name)}/static"
-    return in_parallel(warehouse.spark, lambda side: save(sides[side], f"{folder}/{side}"), sides)
+    return in_parallel(warehouse.spark, lambda side: save(sides[side], folder, side), sides)
 
 
 def start(

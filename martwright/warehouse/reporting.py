@@ -54,7 +54,7 @@ def run_business_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Da
         "customer_repeat_rate": customers.repeat_rate(order_counts),
         "top_repeat_customers": customers.top_repeat_customers(order_counts),
     }
-    copies = in_parallel(spark, lambda name: save(drawn[name], f"{output_dir}/{name}"), drawn)
+    copies = in_parallel(spark, lambda name: save(drawn[name], output_dir, name), drawn)
     return saved | dict(zip(drawn, copies))
 
 
@@ -69,6 +69,6 @@ def run_sql_analytics(warehouse: Warehouse, output_dir: str) -> dict[str, DataFr
 
 def _save_reports(star: StoredStar, reports: Reports, output_dir: str) -> dict[str, DataFrame]:
     def run(name: str) -> tuple[str, DataFrame]:
-        return name, save(reports[name](star), f"{output_dir}/{name}")
+        return name, save(reports[name](star), output_dir, name)
 
     return dict(in_parallel(star.facts.sparkSession, run, reports))

@@ -85,10 +85,10 @@ def test_written_values_read_back_unchanged(spark, tmp_path):
         for text in texts
         for x in (0.1 + 0.2, -INF, None)
     ]
-    path = str(tmp_path / "table")
-    write_csv(spark.createDataFrame([("old",)], "a string"), path)
-    assert write_csv(spark.createDataFrame(rows, schema), path) == len(rows)
-    assert sorted(map(repr, rows_of(read_csv(spark, path, schema)))) == sorted(map(repr, rows))
+    table = (str(tmp_path), "values")
+    write_csv(spark.createDataFrame([("old",)], "a string"), *table)
+    assert write_csv(spark.createDataFrame(rows, schema), *table) == len(rows)
+    assert sorted(map(repr, rows_of(read_csv(spark, *table, schema)))) == sorted(map(repr, rows))
 
 
 NOTHING = (None,) * 6

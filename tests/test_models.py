@@ -29,8 +29,8 @@ def lines(large_sample_dir):
 
 
 @pytest.fixture
-def path(tmp_path):
-    return str(tmp_path / "model")
+def folder(tmp_path):
+    return str(tmp_path)
 
 
 def area_under_roc(outcome, score):
@@ -42,8 +42,8 @@ def by_order(frame, column):
     return dict(zip(frame.order_id, frame[column]))
 
 
-def test_late_delivery(star, lines, path):
-    predicted = orders.predict_late_delivery(star, CUTOFF, path)
+def test_late_delivery(star, lines, folder):
+    predicted = orders.predict_late_delivery(star, CUTOFF, folder)
     scored, truth = predicted.toPandas(), lines[lines.held_out & lines.delivered_timestamp.notna()]
     assert scored.order_id.is_unique and by_order(scored, "is_late") == by_order(truth, "is_late")
     area = area_under_roc(scored.is_late, scored.late_probability)
@@ -52,8 +52,8 @@ def test_late_delivery(star, lines, path):
     assert reported == pytest.approx(area, abs=0.001)
 
 
-def test_delivery_days(star, lines, path):
-    scored = orders.predict_delivery_days(star, CUTOFF, path).toPandas()
+def test_delivery_days(star, lines, folder):
+    scored = orders.predict_delivery_days(star, CUTOFF, folder).toPandas()
     timed = lines[lines.delivered_timestamp.notna()].drop_duplicates("order_id")
     assert by_order(scored, "delivery_days") == by_order(timed[timed.held_out], "delivery_days")
     assert set(scored.baseline_days) == {timed[~timed.held_out].delivery_days.median()}
@@ -61,15 +61,15 @@ def test_delivery_days(star, lines, path):
     assert errors.predicted_days.mean() < 0.75 * errors.baseline_days.mean()
 
 
-def test_low_review(star, lines, path):
-    scored = orders.predict_low_review(star, CUTOFF, path).toPandas()
+def test_low_review(star, lines, folder):
+    scored = orders.predict_low_review(star, CUTOFF, folder).toPandas()
     truth = lines[lines.held_out & lines.review_score.between(1, 5)].eval("low = review_score <= 2")
     assert by_order(scored, "is_low") == by_order(truth, "low")
     assert area_under_roc(scored.is_low, scored.low_probability) > 0.68
 
 
-def test_repeat_purchase(star, lines, path):
-    scored = customers.predict_repeat_purchase(star, CUTOFF, path).toPandas()
+def test_repeat_purchase(star, lines, folder):
+    scored = customers.predict_repeat_purchase(star, CUTOFF, folder).toPandas()
     returned = set(lines[lines.held_out].customer_id)
     history = lines[~lines.held_out].groupby("customer_id")
     last_days = pd.to_datetime(history.purchase_date.max())
@@ -98,8 +98,8 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, sample_dir, tmp_p
     assert_same_rows(rows_of(first), rows_of(second))
 
 
-def test_clusters_are_tight_and_converged(star, path):
-    found = customers.cluster_customers(star, path).toPandas()
+def test_clusters_are_tight_and_converged(star, folder):
+    found = customers.cluster_customers(star, folder).toPandas()
     spend = found.monetary.astype(float).clip(lower=0)
     points = np.c_[found.recency_days, np.log(found.frequency), np.log1p(spend)]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -112,14 +112,14 @@ def test_clusters_are_tight_and_converged(star, path):
 
 
 @pytest.mark.parametrize("buyers", [1, 2, 3])
-def test_fewer_customers_than_clusters_get_one_each(worked, path, buyers):
+def test_fewer_customers_than_clusters_get_one_each(worked, folder, buyers):
     lines = ExportStar(worked).select("customer_id", "order_id", "purchase_date", "total_revenue")
-    found = customers.cluster_customers(lines.where(f"customer_id <= 'c{buyers}'"), path).collect()
-    assert sorted(row.cluster_id for row in found) == list(range(1, buyers + 1))
+    found = customers.cluster_customers(lines.where(f"customer_id <= 'c{buyers}'"), folder)
+    assert sorted(row.cluster_id for row in found.collect()) == list(range(1, buyers + 1))
 
 
-def test_recommendations_are_new_and_beat_the_most_bought_products(star, lines, path):
-    found = recommend.recommend_products(star, CUTOFF, path).toPandas().sort_values("position")
+def test_recommendations_are_new_and_beat_the_most_bought_products(star, lines, folder):
+    found = recommend.recommend_products(star, CUTOFF, folder).toPandas().sort_values("position")
     history = lines[~lines.held_out]
     owned = history.groupby("customer_id").product_id.agg(set)
     bought_later = lines[lines.held_out].groupby("customer_id").product_id.agg(set).to_dict()
@@ -159,8 +159,8 @@ def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
         (customers.predict_repeat_purchase, date(2016, 3, 1)),
     ],
 )
-def test_odd_values_or_no_history_still_give_finite_scores(spark, awkward_dir, path, model, cutoff):
-    scored = model(star_of(spark, awkward_dir), cutoff, path)
+def test_odd_values_or_no_history_give_finite_scores(spark, awkward_dir, folder, model, cutoff):
+    scored = model(star_of(spark, awkward_dir), cutoff, folder)
     scores = np.array([row[-1] for row in scored.collect()])
     assert len(scores) and np.isfinite(scores).all() and (scores >= 0).all()
 
