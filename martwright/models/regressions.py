@@ -79,13 +79,14 @@ def adjusted_seller_delivery(star: Star, passes: int = 10) -> DataFrame:
             days="sum(delivery_days)",
         )
     )
-    state_count = cells.select("customer_state").distinct().count()
     by_seller = cells.repartition("seller_id").sortWithinPartitions("seller_id").persist()
 
     def seller_level(over: str = "") -> str:
         return f"sum(days - parcels * state_effect) {over} / sum(parcels) {over}"
 
     try:
+        # Counting also fills the cache, which the passes would otherwise all try to do at once.
+        state_count = by_seller.select("customer_state").distinct().count()
         fitted = derive(by_seller, state_effect="0D")
         for _ in range(passes - 1):
             levels = derive(fitted, level=seller_level("OVER (PARTITION BY seller_id)"))

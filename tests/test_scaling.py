@@ -84,6 +84,13 @@ def test_accounts_too_large_for_a_window_get_the_same_history(spark, awkward_dir
     assert_matches(history, definition("customer_address_history"), awkward_dir)
 
 
+def test_ranks_stay_the_same_when_all_shuffle_output_is_lost(spark, awkward_dir, many_partitions):
+    quartiles = reports.customer_quartiles(spark, awkward_dir)
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches(quartiles, definition("customer_quartiles"), awkward_dir)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(shared_folder(spark))
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
