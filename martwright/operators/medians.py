@@ -5,8 +5,10 @@ do, so they also hold for continuous measures and for a group with a third of al
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.numbers import nan_as_null
 from martwright.operators.frames import Keys, as_list, derive, project, summarize
@@ -21,19 +23,19 @@ Medians = dict[str, float | None]
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> Medians:
-    """The median of each column, a row counting ``weight`` times; null and NaN are skipped.
+    """The median of each column, with a positive ``weight`` per row; null and NaN are skipped.
 
     Each pass counts the values in ordered buckets and keeps the bucket that holds the middle,
     until that is a single value. The first pass uses a log scale, which needs no range and already
     settles small whole numbers. Other values mostly take two passes over ``rows``, at most five.
     """
-    values = _one_row_per_value(rows, columns, weight=weight).where("weight > 0")
+    values = _one_row_per_value(rows, columns, weight=weight)
     medians: Medians = dict.fromkeys(columns)
     unsettled = dict.fromkeys(range(len(columns)), _LOG_SCALE)
     while unsettled:
-        middles = _middle_buckets(values, unsettled)
+        middles = sorted(_middle_buckets(values, unsettled).collect())
         unsettled = {}
-        for measure, (lower, *upper) in middles.items():
+        for measure, (lower, *upper) in groupby(middles, lambda bucket: bucket.measure):
             if upper:
                 medians[columns[measure]] = lower.high / 2 + upper[0].low / 2
             elif lower.low == lower.high:
@@ -52,6 +54,22 @@ def fill_with(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame
     return derive(rows, **filled)
 
 
+def discrete_median(rows: DataFrame, column: str, weight: str = "1") -> DataFrame:
+    """One lazy row with the ``median`` of a column of few distinct values, and if it ``exists``."""
+    middle = _middle_buckets(_one_row_per_value(rows, [column], weight=weight), {0: "value"})
+    return summarize(middle, median="avg(low)", exists="count(*) > 0")
+
+
+def fill_from(rows: DataFrame, column: str, median: DataFrame) -> DataFrame:
+    """Fill a column's nulls from a ``discrete_median``.
+
+    The rows with a gap look the median up in a join. Unlike a scalar subquery, that lets Spark
+    compute it at the same time as ``rows``.
+    """
+    joined = rows.join(F.broadcast(median), F.expr(f"isnull({column}) = `exists`"), "left")
+    return derive(joined, **{column: f"coalesce({column}, median)"}).drop(*median.columns)
+
+
 def group_medians(rows: DataFrame, group: Keys, columns: Sequence[str]) -> DataFrame:
     """One row per non-null group that has values, with the exact median of each column."""
     keys = as_list(group)
@@ -85,7 +103,7 @@ def _even_scale(low: float, high: float) -> str:
     )
 
 
-def _middle_buckets(values: DataFrame, scales: Mapping[int, str]) -> dict[int, list[Row]]:
+def _middle_buckets(values: DataFrame, scales: Mapping[int, str]) -> DataFrame:
     """Per measure, the value range of the one or two buckets that hold its middle ranks."""
     cases = " ".join(f"WHEN {measure} THEN {scale}" for measure, scale in scales.items())
     bucketed = derive(values, bucket=f"CASE measure {cases} END").where(
@@ -99,7 +117,4 @@ def _middle_buckets(values: DataFrame, scales: Mapping[int, str]) -> dict[int, l
         through="sum(weight) OVER (PARTITION BY measure ORDER BY bucket)",
         total="sum(weight) OVER (PARTITION BY measure)",
     ).where("total BETWEEN 2 * (through - weight) AND 2 * through")
-    found: dict[int, list[Row]] = {}
-    for row in sorted(middle.collect(), key=lambda row: row.bucket):
-        found.setdefault(row.measure, []).append(row)
-    return found
+    return middle.select("measure", "bucket", "low", "high")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.frames import derive, summarize
 from martwright.operators.joins import lookup
-from martwright.operators.medians import Medians, exact_medians
+from martwright.operators.medians import discrete_median
 from martwright.plans.dimensions import describe_products
 from martwright.plans.orders import IS_DELIVERED, parse_order_times, with_delivery_measures
 from martwright.sources.exports import Exports
@@ -40,9 +40,9 @@ def weighted_products(exports: Exports) -> DataFrame:
     return describe_products(sold, exports["category_translation"])
 
 
-def delivery_median(orders: DataFrame) -> Medians:
+def delivery_median(orders: DataFrame) -> DataFrame:
     """The median ``delivery_days`` over the delivered combinations of the weighted orders."""
-    return exact_medians(orders.where("is_delivered"), ["delivery_days"], "weight")
+    return discrete_median(orders.where("is_delivered"), "delivery_days", "weight")
 
 
 def _with_repeats(exports: Exports, rows: DataFrame, *entities: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.numbers import nan_as_null, round_even
 from martwright.functions.text import UNKNOWN, category_label, clean_city, clean_state, strip_space
-from martwright.operators.frames import derive, project
+from martwright.operators.frames import derive, project, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.medians import Medians, exact_medians
 from martwright.storage import checkpoint
@@ -28,8 +28,11 @@ def clean_address(party: str) -> dict[str, str]:
 
 def describe_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Add the volume and the category: its English name, else its own, else 'unknown'."""
+    # Grouping makes a repeated translation harmless, and shows Spark that the join adds no rows.
+    english = "product_category_name_english"
+    names = summarize(translation, "product_category_name", **{english: f"min({english})"})
     return derive(
-        lookup(products, translation, "product_category_name", "left"),
+        lookup(products, names, "product_category_name", "left"),
         product_category=(
             f"coalesce(product_category_name_english, product_category_name, '{UNKNOWN}')"
         ),

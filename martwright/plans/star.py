@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import derive
-from martwright.operators.medians import fill_with
+from martwright.operators.medians import fill_from, fill_with
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_fields
@@ -17,7 +17,6 @@ from martwright.plans.dimensions import (
     product_medians,
 )
 from martwright.plans.orders import PAYMENT_COLUMNS
-from martwright.session import together
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import ITEM_KEY
 
@@ -71,15 +70,11 @@ class ExportStar:
         self.years = years
 
     def select(self, *columns: str) -> DataFrame:
-        """The given star view columns. Medians, where a column needs one, are computed now."""
-        exports, wanted = self.exports, set(columns)
-        items, orders, median = together(
-            exports.spark,
-            lambda: self._items(wanted),
-            lambda: self._orders(wanted),
-            lambda: delivery_median(weighted_orders(exports)) if "delivery_days" in wanted else {},
-        )
-        rows = lines.order_lines(items, fill_with(orders, median))
+        """The given star view columns. Only product measures start a job now, for their medians."""
+        wanted = set(columns)
+        rows = lines.order_lines(self._items(wanted), self._orders(wanted))
+        if "delivery_days" in wanted:
+            rows = fill_from(rows, "delivery_days", delivery_median(weighted_orders(self.exports)))
         if "order_item_key" in wanted:
             # The local sort makes a task that runs twice number its rows the same way.
             rows = rows.sortWithinPartitions(*ITEM_KEY)

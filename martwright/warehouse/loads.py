@@ -120,13 +120,13 @@ def _new_facts(exports: Exports, warehouse: Warehouse, years: Years) -> DataFram
     _, median = together(
         spark,
         lambda: load_dimensions(exports, warehouse, years),
-        lambda: delivery_median(weighted_orders(exports)),
+        lambda: delivery_median(weighted_orders(exports)).first().median,
     )
     # Stored items are dropped before the joins, which on grown exports then move only new ones.
     items, orders = together(
         spark,
         lambda: keyed_items(table.absent(exports["order_items"]), warehouse),
-        lambda: fill_with(keyed_orders(exports, warehouse), median),
+        lambda: fill_with(keyed_orders(exports, warehouse), {"delivery_days": median}),
     )
     # Nothing refers to a fact's own key, so the table may hand it out with gaps, without a sort.
     columns = (name for name in table.spec.columns if name != table.spec.surrogate)

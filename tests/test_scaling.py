@@ -56,6 +56,11 @@ def test_a_report_reads_only_what_it_needs(spark, sample_dir, plan_of):
     }
 
 
+@pytest.mark.parametrize("job", [reports.top_categories, reports.shipping_distance])
+def test_joins_have_keys_and_nothing_runs_in_python(spark, sample_dir, plan_of, job):
+    assert not re.search("NestedLoop|Cartesian|Python", plan_of(job(spark, sample_dir)))
+
+
 def test_a_month_is_read_from_its_own_folders(worked, warehouse, plan_of):
     load_facts(worked, warehouse)
     plan = plan_of(gold.monthly_revenue(warehouse.star().where("month_key = 201704")))

@@ -26,6 +26,12 @@ def test_a_dimension_keeps_its_rows_and_keys_and_adds_unseen_ids(make_exports, w
     assert sorted(rows_of(stored)) == [(1, "b", "Old"), (2, "c", "Old"), (3, "a", "New")]
 
 
+def test_a_repeated_translation_does_not_repeat_products(make_exports, warehouse):
+    twice = WORKED["category_translation"] * 2
+    exports = make_exports(products=WORKED["products"], category_translation=twice)
+    assert loads.load_dimension(exports, warehouse, "product") == 3
+
+
 def test_the_calendar_can_be_extended(warehouse):
     assert loads.load_calendar(warehouse, Years(2016, 2016)) == 366
     assert loads.load_calendar(warehouse, Years(2016, 2017)) == 365
