@@ -73,7 +73,7 @@ def fill_from(rows: DataFrame, column: str, median: DataFrame) -> DataFrame:
 def group_medians(rows: DataFrame, group: Keys, columns: Sequence[str]) -> DataFrame:
     """One row per non-null group that has values, with the exact median of each column."""
     keys = as_list(group)
-    # The tie-break spreads equal values over tasks; which of them is in the middle is all one.
+    # The tie-break spreads equal values over tasks; their order cannot change the median.
     values = _one_row_per_value(rows, columns, *keys, tie_break="xxhash64(*)")
     middle = number_within(values, [*keys, "measure"], "value", "tie_break").where(
         "position IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)"

@@ -12,7 +12,7 @@ from martwright.plans.star import Star
 from martwright.reports import customers, delivery, reviews, sales, sellers, trends
 from martwright.session import in_parallel, together
 from martwright.storage import checkpoint, save
-from martwright.warehouse.schema import DIMENSIONS, FACT_ORDERS
+from martwright.warehouse.schema import DIMENSIONS, FACT_ORDERS, STAR_TABLES
 from martwright.warehouse.store import StoredStar, Warehouse
 
 Reports = Mapping[str, Callable[[Star], DataFrame]]
@@ -61,6 +61,7 @@ def run_business_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Da
 def run_sql_analytics(warehouse: Warehouse, output_dir: str) -> dict[str, DataFrame]:
     """Open the tables to SQL by name, save the seven window reports over them, and return these."""
     spark = warehouse.spark
+    warehouse.require(*STAR_TABLES)
     warehouse.register_views()
     dimensions = {stem: spark.table(spec.name) for stem, spec in DIMENSIONS.items()}
     star = StoredStar(spark.table(FACT_ORDERS.name), dimensions)

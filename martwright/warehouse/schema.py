@@ -105,7 +105,8 @@ ENTITY_DIMENSIONS = {"customer": DIM_CUSTOMERS, "product": DIM_PRODUCTS, "seller
 # Each dimension by the stem of its key column in the fact table.
 DIMENSIONS = ENTITY_DIMENSIONS | {"date": DIM_DATE}
 
-STAR_TABLES = (*DIMENSIONS.values(), FACT_ORDERS)
+# Opened in this order, the dimensions are at least as new as the facts, even during a load.
+STAR_TABLES = (FACT_ORDERS, *DIMENSIONS.values())
 GOLD_TABLES = (
     GOLD_MONTHLY_REVENUE,
     GOLD_CATEGORY_PERFORMANCE,
