@@ -34,12 +34,18 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Segm
     """Cut texts wherever the anchor changes. No segment reaches twice ``min_length``."""
     anchor_length = min(max(min_length // 3, 8), _LONGEST_ANCHOR)
     choices = min_length - anchor_length + 1
-    anchors = _widen(_substring_hashes(data, anchor_length), 1, choices, np.minimum)
+    hashes = _substring_hashes(data, anchor_length)
+    anchors = _widen(hashes, 1, choices, np.minimum)
     past_windows = np.maximum(offsets[1:] - min_length + 1, offsets[:-1])
 
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1 : len(anchors)] = anchors[1:] != anchors[:-1]
     cuts[offsets] = cuts[past_windows] = True
+    # A run is also cut where its anchor first slides out. If the run goes on, the anchor recurs in
+    # it and so may a window. This way the anchor of every repeated window has two segments.
+    leading = np.flatnonzero(hashes[: len(anchors)] == anchors)
+    first_in_run = runs(np.searchsorted(np.flatnonzero(cuts), leading, "right"))[0]
+    cuts[leading[first_in_run] + 1] = True
     bounds = np.flatnonzero(cuts)
     text = np.searchsorted(offsets, bounds[:-1], "right") - 1
     # In periodic text the anchor never changes, so a long run is cut into several segments.
