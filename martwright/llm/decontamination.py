@@ -1,8 +1,8 @@
 """Finding benchmark text in a corpus, by a prefix-filtered set-containment join.
 
 Each window of a benchmark item is a set of word shingles at fixed offsets. If a stretch of a
-document must hold all but k of them, it holds one of any k + 1, so only the k + 1 that are rarest in
-the corpus are indexed: the window's *prefix*. A document shingle that joins with the index fixes
+document must hold all but k of them, it holds one of any k + 1, so only the k + 1 that are rarest
+in the corpus are indexed: the window's *prefix*. A document shingle that joins with the index fixes
 where the window would lie. Length and position must allow that, and then the words themselves are
 compared. See Xiao and others, "Efficient similarity joins for near duplicate detection" (2008).
 
@@ -36,7 +36,7 @@ def find_contamination(
     containment: float = 1.0,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text), with what it holds of ``benchmark`` (item_id, text).
+    """What each row of ``docs`` (doc_id, text) holds of ``benchmark`` (item_id, text).
 
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter item. It
     occurs where a document has the share ``containment`` of its shingles in their places; at 1.0
@@ -52,11 +52,15 @@ def find_contamination(
         raise ValueError("a shingle must fit a window, and containment be in (0, 1]")
     texts = docs.select("doc_id", "text")
     blocks = _blocks(benchmark, block_bytes)
-    scans = (_scan(texts, _Windows(block, window_words, shingle_words, containment)) for block in blocks)
+    scans = (
+        _scan(texts, _Windows(block, window_words, shingle_words, containment)) for block in blocks
+    )
     found = next(scans)
     if further := [stored(scan.where("size(hit_words) > 0"), "benchmark-hits") for scan in scans]:
         union = "array_distinct(flatten(collect_set({})))".format
-        more = summarize(stack(further), "digest", words=union("hit_words"), items=union("item_ids"))
+        more = summarize(
+            stack(further), "digest", words=union("hit_words"), items=union("item_ids")
+        )
         found = derive(
             lookup(found, more, "digest", "left"),
             hit_words="sort_array(array_union(hit_words, coalesce(words, array())))",
@@ -145,11 +149,15 @@ class _Windows:
         """(text, first word, window) for the prefix matches that leave the window room."""
         for width in self._widths:
             places, numbers = prefixes.shingles.find(words.shingles(width))
-            first, sizes = prefixes.first[numbers], prefixes.first[numbers + 1] - prefixes.first[numbers]
+            first, sizes = prefixes.first[numbers], prefixes.first[numbers + 1] - prefixes.first[
+                numbers
+            ]
             for part in portions(sizes, _CANDIDATES_AT_ONCE):
                 match, entry = ranges(first[part], sizes[part])
                 place, window = places[part][match], prefixes.window[entry]
-                text, start, size = words.text_of(place), place - prefixes.offset[entry], self._size[window]
+                text, start, size = words.text_of(
+                    place
+                ), place - prefixes.offset[entry], self._size[window]
                 long_enough = words.counts[text] >= size
                 in_bounds = (start >= words.first[text]) & (start + size <= words.first[text + 1])
                 if (possible := long_enough & in_bounds).any():
@@ -164,7 +172,9 @@ class _Windows:
         mismatches = np.append(0, np.cumsum(~equal.to_numpy(zero_copy_only=False)))
         shingle = np.flatnonzero(offset < self._n_shingles[window_of])
         intact = mismatches[shingle + self._width[window_of[shingle]]] == mismatches[shingle]
-        return np.bincount(candidate[shingle[intact]], minlength=len(window)) >= self._needed[window]
+        return np.bincount(
+            candidate[shingle[intact]], minlength=len(window)
+        ) >= self._needed[window]
 
 
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple]]:

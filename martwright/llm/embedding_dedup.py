@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found through a small-world graph per shard.
 
 Identical vectors are folded into one node. Each label's nodes are dealt into shards of bounded
-size, and each shard gets a graph. Every shard is then queried with its own vectors and with those of
-each later shard of the label, so every pair of vectors has its chance in exactly one task. That task
-first audits the graph against brute force and widens its beam until the audit passes. What the
+size, and each shard gets a graph. Every shard is then queried with its own vectors and with those
+of each later shard of the label, so every pair of vectors has its chance in exactly one task. That
+task first audits the graph against brute force and widens its beam until the audit passes. What the
 search returns is verified in double precision, and the links are united into components.
 """
 
@@ -35,13 +35,13 @@ def link_similar_vectors(
     """One row per row of ``vectors`` (vec_id, embedding, label), with its duplicate component.
 
     Two vectors link if they have the same label and length and a cosine of ``threshold`` or more.
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links
-    reach, and ``kept`` marks the rows with that id. Each search is audited to find the share
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that
+    links reach, and ``kept`` marks the rows with that id. Each search is audited to find the share
     ``recall`` of the links. A label with k shards of about ``shard_rows`` takes k(k+1)/2 tasks.
 
-    A row links with nothing if its label is null or its vector is null, empty or zero, or has a null
-    or non-finite component. A null id comes after all others. Repeated rows link to each other and
-    get equal results. Other columns are ignored.
+    A row links with nothing if its label is null or its vector is null, empty or zero, or has a
+    null or non-finite component. A null id comes after all others. Repeated rows link to each other
+    and get equal results. Other columns are ignored.
     """
     if not (0 < threshold < 1 and 0 < recall <= 1):
         raise ValueError("threshold must be in (0, 1), and recall in (0, 1]")
@@ -49,7 +49,9 @@ def link_similar_vectors(
     comparable = rows.where(_COMPARABLE)
     with workspace(vectors.sparkSession, "vector-dedup") as store:
         nodes = store(fold_copies(comparable, [*_SPACE, "vector"], "vec_id"))
-        counted = lookup(nodes, summarize(nodes, _SPACE, blocks=f"ceil(count(*) / {shard_rows})"), _SPACE)
+        counted = lookup(
+            nodes, summarize(nodes, _SPACE, blocks=f"ceil(count(*) / {shard_rows})"), _SPACE
+        )
         shards = derive(counted, draw="xxhash64(vector)", block="pmod(xxhash64(vector), blocks)")
         indexed = derive(shards, neighbours="array(0)").schema.toNullable()
         graphs = store(shards.groupBy(*_SPACE, "block").applyInArrow(_index, indexed))

@@ -13,7 +13,8 @@ LONGEST_CODE = 24
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """The lengths of an optimal prefix code with none over ``max_bits``, by package-merge.
 
-    After Larmore and Hirschberg, "A fast algorithm for optimal length-limited Huffman codes" (1990).
+    After Larmore and Hirschberg, "A fast algorithm for optimal length-limited Huffman codes"
+    (1990).
     """
     size = len(counts)
     if not 0 < max_bits <= LONGEST_CODE or size > 1 << max_bits:
@@ -41,7 +42,9 @@ class HuffmanCode:
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
         order = np.lexsort((symbols, lengths))
-        self._symbols, self._lengths = symbols[order].astype(np.int64), lengths[order].astype(np.int64)
+        self._symbols, self._lengths = symbols[order].astype(np.int64), lengths[order].astype(
+            np.int64
+        )
         self._width = int(lengths.max(initial=1))
 
     @cached_property
@@ -56,7 +59,7 @@ class HuffmanCode:
 
     @cached_property
     def _decoding(self) -> np.ndarray:
-        """By the next bits of a stream: the symbol that they start with, times 32, plus its length."""
+        """By the next bits of a stream: their first symbol times 32, plus its length."""
         entries = (self._symbols << 5 | self._lengths).astype(np.uint32)
         return np.repeat(entries, 1 << (self._width - self._lengths))
 

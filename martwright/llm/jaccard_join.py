@@ -50,8 +50,8 @@ def link_similar_texts(
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text), with its duplicate class.
 
-    ``n_links`` counts the other rows with a similarity of ``threshold`` or more, ``class_id`` is the
-    smallest id that links reach, ``kept`` marks the row with that id, and ``digest`` identifies
+    ``n_links`` counts the other rows with a similarity of ``threshold`` or more, ``class_id`` is
+    the smallest id that links reach, ``kept`` marks the row with that id, and ``digest`` identifies
     the text. A task gets about ``bucket_rows`` sketches or ``block_bytes`` of text twice at most.
 
     A text shorter than a shingle is one shingle. A text without words links only to identical
@@ -98,7 +98,9 @@ def keep_one_per_class(docs: DataFrame, linked: DataFrame) -> DataFrame:
     leading = in_groups.where("kept").select(_row_key(F.col("digest"), "doc_id"))
     leaders = matching(docs, _row_key(text_digest(), "doc_id"), leading, "left_semi")
     digest = spare_name(docs)
-    return alone.union(leaders.withColumn(digest, text_digest()).dropDuplicates([digest]).drop(digest))
+    return alone.union(
+        leaders.withColumn(digest, text_digest()).dropDuplicates([digest]).drop(digest)
+    )
 
 
 def _row_key(digest: Column, row_id: str) -> Column:
@@ -133,9 +135,13 @@ def _candidate_links(nodes: DataFrame, search: ChosenPaths, limit: int, store: S
         large = lookup(shared.where(f"size > {limit}"), sketches, "node")
         members = large.mapInArrow(lambda batches: map(deeper, batches), "node long, path long")
 
-    buckets = derive(lookup(stack([*settled, shared]), sketches, "node"), blocks=f"ceil(size / {limit})")
+    buckets = derive(
+        lookup(stack([*settled, shared]), sketches, "node"), blocks=f"ceil(size / {limit})"
+    )
     tiled = tiles(derive(buckets, block="pmod(xxhash64(node), blocks)"), "path")
-    return map_groups(tiled.select("tile", "depth", "node", "sketch"), "tile", connect, "a long, b long").distinct()
+    return map_groups(
+        tiled.select("tile", "depth", "node", "sketch"), "tile", connect, "a long, b long"
+    ).distinct()
 
 
 def _sketches(batch: pa.RecordBatch) -> np.ndarray:

@@ -24,10 +24,10 @@ _CREATIVE_COMMONS = {
 }
 
 _BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: 1. Redistributions of source code must retain "
-    "the above copyright notice, this list of conditions and the following disclaimer. 2. "
-    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
@@ -50,13 +50,13 @@ TEMPLATES: dict[str, list[str]] = {
     "BSD-3-Clause": [
         "under the BSD 3-Clause License",
         f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its "
-        "contributors may be used to endorse or promote products derived from this software without "
-        "specific prior written permission.",
+        "contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this permission "
-        "notice appear in all copies."
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies."
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
@@ -69,7 +69,9 @@ TEMPLATES: dict[str, list[str]] = {
     "CC0-1.0": ["CC0 1.0 Universal"],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
     **{
-        name: [f"licensed under the GNU {title}, version {version}", _GNU_GRANT.format(title, version)]
+        name: [
+            f"licensed under the GNU {title}, version {version}", _GNU_GRANT.format(title, version)
+        ]
         for name, (title, version) in _GNU_LICENSES.items()
     },
     **{

@@ -2,10 +2,11 @@
 
 Templates are grouped by length. For each group, a text is read in windows twice as long as the
 group's templates and half overlapping, so that every notice lies whole in some window. A window's
-MinHash bands retrieve templates, and the exact share of a template's shingles in the window decides.
+MinHash bands retrieve templates, and the exact share of a template's shingles in the window
+decides.
 
-A window that holds enough of a template has a known least Jaccard similarity with it. The number
-of bands is derived from that, so such a window collides with the template with a stated probability.
+A window that holds enough of a template has a known least Jaccard similarity with it. The number of
+bands is derived from that, so such a window collides with the template with a stated probability.
 """
 
 import math
@@ -28,7 +29,14 @@ MAX_TEMPLATE_BYTES = 16 << 20
 
 _MATCHES_TYPE = "array<struct<license string, start long, end long, containment double>>"
 _MATCHES = pa.list_(
-    pa.struct({"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
+    pa.struct(
+        {
+            "license": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "containment": pa.float64(),
+        }
+    )
 )
 
 
@@ -85,7 +93,9 @@ class _Bands:
         self.least_needed = min(template.needed for template in templates)
         self.shingles = HashIndex(np.concatenate([template.hashes for template in templates]))
         similarity = min(t.needed / (2 * stride + len(t.shingles) - t.needed) for t in templates)
-        self._multipliers = mix(np.arange(ROWS_PER_BAND * bands_needed(similarity, probability))) | 1
+        self._multipliers = mix(
+            np.arange(ROWS_PER_BAND * bands_needed(similarity, probability))
+        ) | 1
         keys = np.array([self._band_keys(template.hashes) for template in templates])
         order = np.argsort(keys, axis=None)
         self._keys, self._owners = keys.ravel()[order], order // keys.shape[1]
@@ -105,7 +115,9 @@ class LicenseIndex:
     """License wordings, indexed for scanning."""
 
     def __init__(
-        self, templates: Mapping[str, Sequence[str]], containment: float, width: int, probability: float
+        self, templates: Mapping[
+            str, Sequence[str]
+        ], containment: float, width: int, probability: float
     ):
         if not (0 < containment <= 1 and 0 < probability < 1):
             raise ValueError("containment must be in (0, 1], and the probability in (0, 1)")
@@ -119,7 +131,9 @@ class LicenseIndex:
                 raise ValueError(f"a template of {name} has fewer than {width} words")
             hashes = words.shingles_by_text(width)[1]
             shingles = frozenset(self._spelled(words, 0, len(hashes)))
-            template = _Template(name, hashes, shingles, math.ceil(containment * len(shingles) - 1e-9))
+            template = _Template(
+                name, hashes, shingles, math.ceil(containment * len(shingles) - 1e-9)
+            )
             by_stride[1 << (len(hashes) - 1).bit_length()].append(template)
             every.append(hashes)
         self._groups = [_Bands(group, stride, probability) for stride, group in by_stride.items()]
@@ -140,7 +154,8 @@ class LicenseIndex:
     def _windows(self, words: Words, places: np.ndarray, group: _Bands) -> Iterator[tuple]:
         """(text, start, end) of a group's windows, except those that cannot pass verification.
 
-        Those have fewer shingles of the whole group than any one template needs, and are not hashed.
+        Those have fewer shingles of the whole group than any one template needs, and are not
+        hashed.
         """
         first = words.first[words.text_of(places)]
         later = places - (places - first) % group.stride
@@ -162,7 +177,9 @@ class LicenseIndex:
         for template in templates:
             common, size = len(template.shingles.intersection(shingles)), len(template.shingles)
             if common >= template.needed:
-                places = [at for at, shingle in enumerate(shingles, start) if shingle in template.shingles]
+                places = [
+                    at for at, shingle in enumerate(shingles, start) if shingle in template.shingles
+                ]
                 first, last = words.starts[places[0]], words.ends[places[-1] + self._width - 1]
                 span = int(first - origin), int(last - origin)
                 yield _Match(size - 2 * common, *span, template.license, common / size)

@@ -31,7 +31,9 @@ def tiles(members: DataFrame, group: str) -> DataFrame:
     a tile holds two blocks at most; a row's ``partner`` names the other one.
     """
     paired = derive(members, partner="explode(sequence(0L, blocks - 1))")
-    return derive(paired, tile=f"xxhash64({group}, least(block, partner), greatest(block, partner))")
+    return derive(
+        paired, tile=f"xxhash64({group}, least(block, partner), greatest(block, partner))"
+    )
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,7 +47,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Tally:
-    """Counts the links found among rows with a ``node``, ``first_id``, ``copies`` and ``blocks``."""
+    """Counts the links among rows with a ``node``, ``first_id``, ``copies`` and ``blocks``."""
 
     def __init__(self, members: pa.RecordBatch | pa.Table):
         names = "node", "first_id", "copies", "blocks"
@@ -81,7 +83,9 @@ def classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     linked = tallies.where("blocks = 1").drop("blocks")
     partial = tallies.where("blocks > 1")
     if not partial.isEmpty():
-        own = summarize(partial, "node", n_links="sum(n_links)", own="min(struct(class_id, leader))")
+        own = summarize(
+            partial, "node", n_links="sum(n_links)", own="min(struct(class_id, leader))"
+        )
         members = lookup(own, connected_components(partial.select("node", "leader")), "node")
         led = lookup(members, summarize(members, "component", best="min(own)"), "component")
         linked = linked.unionByName(led.select("node", "n_links", "best.*"))

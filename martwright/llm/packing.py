@@ -46,9 +46,8 @@ def pack_sequences(items: DataFrame, capacity: int = 2048, batch_rows: int = 409
         raise ValueError("capacity and batch_rows must be positive")
     sized = items.select("doc_id", "n_tokens", "source", "cluster").where("n_tokens > 0")
     cut = derive(sized, start=f"explode(sequence(0L, n_tokens - 1L, {capacity}L))")
-    pieces = project(
-        cut, "doc_id", "start", f"least(n_tokens - start, {capacity}) AS n_tokens", "source", "cluster"
-    )
+    length = f"least(n_tokens - start, {capacity}) AS n_tokens"
+    pieces = project(cut, "doc_id", "start", length, "source", "cluster")
     with workspace(items.sparkSession, "pieces") as store:
         drawn = store(derive(pieces, draw="xxhash64(*)", repeat="monotonically_increasing_id()"))
         numbered = number_rows(drawn, "draw", "repeat").rows.drop("draw", "repeat")

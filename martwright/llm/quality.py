@@ -3,7 +3,8 @@
 One Zstandard dictionary is trained on good text and one on bad. A text is compressed with each, and
 the difference in size per byte of text says which kind it resembles. A logistic curve, fitted on
 texts that the dictionaries have not seen, turns that margin into a probability. The curve also sees
-how well the text compresses at all, because both dictionaries do equally well on endless repetition.
+how well the text compresses at all, because both dictionaries do equally well on endless
+repetition.
 """
 
 from dataclasses import dataclass
@@ -67,9 +68,9 @@ def fit_quality_model(
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
     The fit uses a sample, drawn by a hash of the id, of at most ``sample_rows`` whole texts and
-    ``sample_bytes`` bytes. Null, other and contradictory labels are ignored, and repeats count once.
-    With fewer than two kinds of label, every text gets the smoothed share of good ones, which is
-    0.5 without any.
+    ``sample_bytes`` bytes. Null, other and contradictory labels are ignored, and repeats count
+    once. With fewer than two kinds of label, every text gets the smoothed share of good ones, which
+    is 0.5 without any.
     """
     texts, good = _sample(docs, labels, sample_rows, sample_bytes)
     if good.all() or not good.any():
@@ -96,7 +97,9 @@ def _sample(
     with workspace(docs.sparkSession, "quality-sample") as store:
         joined = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         # Copies share a key, or else a dictionary would be calibrated on text that it has seen.
-        keyed = project(joined, "good", text="binary(coalesce(text, ''))", key="xxhash64(text, good)")
+        keyed = project(
+            joined, "good", text="binary(coalesce(text, ''))", key="xxhash64(text, good)"
+        )
         sample = store(keyed.dropDuplicates(["key"]))
         fitting = []
         for key, size in project(sample, "key", "length(text)").orderBy("key").take(row_limit):

@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's credentials: counts by kind, a digest of the pattern matches, and all spans."""
+    """Each document's credentials: counts by kind, a digest of pattern matches, and all spans."""
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     counted = "bigint(size(filter(secrets, s -> s.kind = '{}')))".format
     by_pattern = "filter(secrets, s -> s.kind != 'entropy')"
@@ -108,7 +108,7 @@ def token_stream(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten words of a benchmark item, and of which items."""
+    """How many of each document's words lie in ten words of a benchmark item, and of which."""
     docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
     return project(
         find_contamination(docs, benchmark),
@@ -138,4 +138,6 @@ def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
         text_crc32="crc32(binary(coalesce(text, '')))",
     )
     assigned = assign_shards(described, "doc_id", SHARDS, tie_break=["size", "text_crc32"])
-    return project(assigned, *described.columns, "'rows' AS law", "shard", "slot", grown_shard="int(NULL)")
+    return project(
+        assigned, *described.columns, "'rows' AS law", "shard", "slot", grown_shard="int(NULL)"
+    )

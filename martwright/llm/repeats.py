@@ -33,7 +33,15 @@ from martwright.llm.arrays import (
     portions,
     runs,
 )
-from martwright.llm.frames import NO_ID, Store, map_groups, spare_name, stored, with_fields, workspace
+from martwright.llm.frames import (
+    NO_ID,
+    Store,
+    map_groups,
+    spare_name,
+    stored,
+    with_fields,
+    workspace,
+)
 from martwright.llm.suffix_arrays import Segments, cut_segments, maximal_repeats
 from martwright.operators.frames import derive, project, summarize
 from martwright.operators.joins import broadcast_if_small, lookup
@@ -58,9 +66,9 @@ class _Found(NamedTuple):
 def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30_000) -> DataFrame:
     """Add ``removed``, the maximal byte runs (start, end) that go, and ``kept``, the other bytes.
 
-    A byte goes if it lies in ``min_length`` bytes that also start earlier in ``docs`` (doc_id, text).
-    A cut may fall inside a character, so ``kept`` is binary. All rows stay, and columns of the two
-    names are replaced. One task sorts at most ``anchor_rows`` segments of an anchor.
+    A byte goes if it lies in ``min_length`` bytes that also start earlier in ``docs`` (doc_id,
+    text). A cut may fall inside a character, so ``kept`` is binary. All rows stay, and columns of
+    the two names are replaced. One task sorts at most ``anchor_rows`` segments of an anchor.
     """
     with workspace(docs.sparkSession, "repeats") as store:
         found = _find(docs, min_length, anchor_rows, store)
@@ -81,7 +89,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30
 def repeat_groups(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30_000) -> DataFrame:
     """All occurrences of all maximal repeats: (repeat_id, length, doc_id, start), in bytes.
 
-    ``remove_repeats`` removes exactly the bytes of the occurrences that are not their group's first.
+    ``remove_repeats`` removes exactly the bytes of the occurrences that are not their group's
+    first.
     """
     with workspace(docs.sparkSession, "repeats") as store:
         found = _find(docs, min_length, anchor_rows, store)
@@ -91,7 +100,9 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30_
             found.distinct.where("copied"), "bytes", "xxhash64(bytes)", "length(bytes)", "0"
         )
         by_segment = inner.select("bytes", "repeat_id", "length", "shift").union(whole)
-        repeats = summarize(by_segment, "bytes", repeats="collect_set(struct(repeat_id, length, shift))")
+        repeats = summarize(
+            by_segment, "bytes", repeats="collect_set(struct(repeat_id, length, shift))"
+        )
         everywhere = lookup(found.segments.dropDuplicates(place), repeats, "bytes")
         listed = project(everywhere, "inline(repeats)", "doc_id", "start")
         result = derive(listed, doc_id=f"nullif(doc_id, {NO_ID})", start="start + shift")
@@ -131,7 +142,9 @@ def _recurring_segments(docs: DataFrame, min_length: int, store: Store) -> DataF
 
     anchors = store(texts.mapInArrow(list_anchors, "anchor long, document long, start int"))
     recurring = store(summarize(anchors, "anchor", size="count(*)").where("size > 1").drop("size"))
-    chosen = store(summarize(lookup(anchors, recurring, "anchor"), "document", starts="collect_set(start)"))
+    chosen = store(
+        summarize(lookup(anchors, recurring, "anchor"), "document", starts="collect_set(start)")
+    )
     schema = "anchor long, doc_id long, document long, start int, length int, bytes binary"
     return lookup(texts, chosen, "document").mapInArrow(copy_out, schema)
 
@@ -146,7 +159,9 @@ def _earliest(rows: DataFrame, content: list[str]) -> DataFrame:
 def _window_by_window(distinct: DataFrame, min_length: int) -> DataFrame:
     """The repeats under anchors too common for one task: each window is grouped on its own."""
     shifted = derive(distinct, shift=f"explode(sequence(0, length(bytes) - {min_length}))")
-    windows = derive(shifted, bytes=f"substring(bytes, shift + 1, {min_length})", start="start + shift")
+    windows = derive(
+        shifted, bytes=f"substring(bytes, shift + 1, {min_length})", start="start + shift"
+    )
     firsts = _earliest(windows, ["bytes"]).where("copied")
     return project(
         lookup(windows, project(firsts, "bytes", first="struct(document, start)"), "bytes"),
@@ -210,7 +225,9 @@ def _scan(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
         "document": batch["document"].take(segment),
         "start": batch["start"].take(segment),
         "shift": (places - offsets[segment]).astype(np.int32),
-        "is_first": places == np.repeat(np.minimum.reduceat(places, offsets_of(counts)[:-1]), counts),
+        "is_first": places == np.repeat(
+            np.minimum.reduceat(places, offsets_of(counts)[:-1]), counts
+        ),
     })
 
 

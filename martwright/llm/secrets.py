@@ -25,7 +25,9 @@ class CharacterClass(NamedTuple):
 
 
 # The shapes of a credential: an assignment to a telling name, an access key id, a long hex string.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
 MIN_ASSIGNED_LENGTH = 6
@@ -107,12 +109,16 @@ def peak_entropy(characters: Column, window: int) -> Column:
             ).alias("counts"),
             (state["total"] + term[before + change] - term[before]).alias("total"),
             # A character leaves only when the window is full, which is when its sum counts.
-            (F.least(state["least"], state["total"]) if change < 0 else state["least"]).alias("least"),
+            (
+                F.least(state["least"], state["total"]) if change < 0 else state["least"]
+            ).alias("least"),
         )
 
     def slide(codes: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
-            shortened = F.when(at >= window, counted(state, codes[at - window], -1)).otherwise(state)
+            shortened = F.when(
+                at >= window, counted(state, codes[at - window], -1)
+            ).otherwise(state)
             return _let(shortened, lambda rest: counted(rest, codes[at], 1))
 
         empty = F.struct(

@@ -3,7 +3,8 @@
 After Mirrokni, Thorup and Zadimoghaddam, "Consistent hashing with bounded loads" (2018). Each shard
 owns many points on a ring. A row goes to the first point clockwise from its key's hash whose shard
 still has room. Rows take their turns in ring order, so their fate follows from how many lie on each
-arc between two points. Only those counts are collected, and they do not grow in number with the data.
+arc between two points. Only those counts are collected, and they do not grow in number with the
+data.
 """
 
 import json
@@ -71,7 +72,7 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def ring_points(spark: SparkSession, shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
-    """The (place, shard) of every virtual node, clockwise. A shard's places are its own for good."""
+    """The (place, shard) of every virtual node, clockwise. A shard's places never change."""
     nodes = project(
         spark.range(shards * virtual_nodes, numPartitions=1),
         shard=f"int(id DIV {virtual_nodes})",

@@ -2,8 +2,9 @@
 
 A *window* is ``min_length`` consecutive bytes, and its *anchor* is the least hash among its short
 substrings. Equal windows have equal anchors, so suffixes with different anchors never share
-``min_length`` bytes, and each anchor's suffixes can be sorted and scanned on their own. Neighbouring
-windows mostly share their anchor; a run of them is a *segment*, which carries all their bytes once.
+``min_length`` bytes, and each anchor's suffixes can be sorted and scanned on their own.
+Neighbouring windows mostly share their anchor; a run of them is a *segment*, which carries all
+their bytes once.
 
 The scan is that of Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix
 arrays" (2004).
@@ -17,7 +18,7 @@ import numpy as np
 from martwright.llm.arrays import GOLDEN, ranges, runs
 
 _LONGEST_ANCHOR = 32
-# In place of the byte before a suffix: there is none, or an interval's suffixes have different ones.
+# In place of the byte before a suffix: there is none, or an interval's suffixes differ in it.
 _DIVERSE = -1
 
 
@@ -76,7 +77,9 @@ def maximal_repeats(
     suffix_array = starts[chosen[order]].tolist()
     common = _common_prefixes([suffixes[at] for at in order])
     common[common < min_length] = 0
-    for length, first, last in left_diverse_intervals(common.tolist(), before[chosen[order]].tolist()):
+    for length, first, last in left_diverse_intervals(
+        common.tolist(), before[chosen[order]].tolist()
+    ):
         yield suffixes[order[first]][:length], suffix_array[first : last + 1]
 
 
@@ -103,7 +106,7 @@ def left_diverse_intervals(common: list[int], before: list[int]) -> Iterator[tup
 
 
 def _worth_sorting(windows: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The suffixes whose first window recurs after another byte; no other starts a maximal repeat."""
+    """The suffixes whose first window recurs after another byte; only they start a repeat."""
     order = np.argsort(windows)
     starts, sizes = runs(windows[order])
     lowest, highest = (pick.reduceat(before[order], starts) for pick in (np.minimum, np.maximum))

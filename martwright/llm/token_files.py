@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_bytes, binary_column, flat_bytes, offsets_of, portions, text_portions
+from martwright.llm.arrays import (
+    as_bytes,
+    binary_column,
+    flat_bytes,
+    offsets_of,
+    portions,
+    text_portions,
+)
 from martwright.llm.frames import broadcast, workspace
 from martwright.llm.huffman import HuffmanCode, code_lengths
 from martwright.llm.tokens import Encoder
@@ -59,7 +66,9 @@ def write_token_files(
     with workspace(spark, "token-ids") as store:
         ids = encoder.ids(spark, end_id).alias("ids")
         tokenized = docs.select(F.col("doc_id").cast("long"), ids)
-        tokenized = store(derive(tokenized, content="xxhash64(ids)", repeat="monotonically_increasing_id()"))
+        tokenized = store(
+            derive(tokenized, content="xxhash64(ids)", repeat="monotonically_increasing_id()")
+        )
         counts = _count_ids(tokenized, id_type, encoder.vocabulary_size)
         table = counts.append_column("bits", [code_lengths(counts["count"].to_numpy(), max_bits)])
         spark.createDataFrame(table, _CODE).coalesce(1).write.parquet(f"{folder}/code")
@@ -69,17 +78,21 @@ def write_token_files(
             return _encode_part(batches, code.value, id_type, block_tokens, interval)
 
         ordered = tokenized.orderBy(F.asc_nulls_last("doc_id"), "content", "repeat")
-        blocks = project(ordered, "doc_id", "ids", part="spark_partition_id()").mapInArrow(encode, _BLOCKS)
+        blocks = project(
+            ordered, "doc_id", "ids", part="spark_partition_id()"
+        ).mapInArrow(encode, _BLOCKS)
         blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
 
     sizes = summarize(_read(spark, folder, "blocks", _BLOCKS), "part", size="sum(n_tokens)")
     sizes = sizes.toArrow().sort_by("part")
-    starts = pa.table({"part": sizes["part"], "part_start": offsets_of(sizes["size"].to_numpy())[:-1]})
+    starts = pa.table(
+        {"part": sizes["part"], "part_start": offsets_of(sizes["size"].to_numpy())[:-1]}
+    )
     spark.createDataFrame(starts, _PARTS).coalesce(1).write.parquet(f"{folder}/parts")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a token folder: ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
+    """Each stored document: ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
     The ids are packed as little-endian unsigned 32-bit integers.
     """
@@ -108,7 +121,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            first, end = max(start - block["start"], 0), min(stop - block["start"], block["n_tokens"])
+            first, end = max(start - block["start"], 0), min(
+                stop - block["start"], block["n_tokens"]
+            )
             ids = _decode(block, code.value, first, end).tobytes()
             yield pa.record_batch({"start": [block["start"] + first], "ids": [ids]})
 
@@ -135,7 +150,9 @@ def _as_code(table: pa.Table) -> HuffmanCode:
 
 
 def _encode_part(
-    batches: Iterable[pa.RecordBatch], code: HuffmanCode, id_type: np.dtype, size: int, interval: int
+    batches: Iterable[
+        pa.RecordBatch
+    ], code: HuffmanCode, id_type: np.dtype, size: int, interval: int
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
     for batch in batches:
@@ -163,7 +180,9 @@ def _read(spark: SparkSession, folder: str, table: str, schema: str) -> DataFram
 
 def _placed_blocks(spark: SparkSession, folder: str) -> DataFrame:
     parts = _read(spark, folder, "parts", _PARTS)
-    blocks = _read(spark, folder, "blocks", _BLOCKS).join(broadcast_if_small(parts, parts.count()), "part")
+    blocks = _read(spark, folder, "blocks", _BLOCKS).join(
+        broadcast_if_small(parts, parts.count()), "part"
+    )
     return derive(blocks, start="part_start + offset")
 
 

@@ -41,7 +41,9 @@ class Encoder:
         if not 0 <= end_id < self.vocabulary_size:
             raise ValueError(f"end_id {end_id} is not in the vocabulary")
         shared, end = broadcast(spark, self), np.array(end_id, self.id_type).tobytes()
-        return per_text(lambda texts: pa.array([i + end for i in shared.value.encode(texts)]), "binary")
+        return per_text(
+            lambda texts: pa.array([i + end for i in shared.value.encode(texts)]), "binary"
+        )
 
     def lengths(self, spark: SparkSession) -> Column:
         """The number of ids of ``text``, with null as empty."""
@@ -73,10 +75,14 @@ class Encoder:
         added = [token["content"] for token in settings["added_tokens"]]
         probe = pa.array([" ".join([_PROBE, *added]).encode()], pa.large_binary())
         apart = self._encode_whole(pa.array(_split_words(probe)[0], pa.large_binary()))
-        if not suffix or settings["model"].get("dropout") or [b"".join(apart)] != self._encode_whole(probe):
+        if not suffix or settings["model"].get("dropout") or [
+            b"".join(apart)
+        ] != self._encode_whole(probe):
             return None
         ends = np.zeros(self.vocabulary_size, bool)
-        ends[[at for token, at in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        ends[
+            [at for token, at in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
+        ] = True
         return ends
 
     def _ids_of(self, text: str) -> np.ndarray:

@@ -9,14 +9,25 @@ from tests.support import assert_same_rows, rows_of
 BENCHMARK = "item_id long, text string"
 ITEMS = [
     (2, prose(2, 30)), (10, prose(2, 12)), (3, prose(3, 10)), (4, "Rare Pair"), (5, "lonely"),
-    (6, None), (7, "?!"), (None, prose(8, 11)), (9, "ha " * 12), (3, prose(3, 10)), (11, prose(11, 7)),
+    (6, None), (7, "?!"), (None, prose(8, 11)), (9, "ha " * 12), (3, prose(3, 10)), (
+        11, prose(11, 7)
+    ),
 ]
 
 
 def documents():
     item = prose(2, 30)
-    texts = [None, "", item, item.replace(" ", ",\n"), " ".join(item.split()[:9]), " ".join(item.split()[9:18])]
-    texts += ["a RARE pair, lonely", "rare", "pair", "ha " * 25, prose(8, 11), prose(11, 6), prose(11, 8)]
+    texts = [
+        None,
+        "",
+        item,
+        item.replace(" ", ",\n"),
+        " ".join(item.split()[:9]),
+        " ".join(item.split()[9:18]),
+    ]
+    texts += [
+        "a RARE pair, lonely", "rare", "pair", "ha " * 25, prose(8, 11), prose(11, 6), prose(11, 8)
+    ]
     texts += [f"{prose(20 + at, at)} {edited(item, at, at % 5)} {prose(3, 10)}" for at in range(15)]
     return [*enumerate(texts), (2, item), (None, item), (99, f"{prose(1, 5000)} {item}")]
 
@@ -28,24 +39,37 @@ def brute_force(doc_id, text, containment):
         offsets = range(size - width + 1)
         for window in (item[at : at + size] for at in range(len(item) - size + 1) if item):
             for start in range(len(words) - size + 1):
-                intact = sum(words[start + at : start + at + width] == window[at : at + width] for at in offsets)
+                intact = sum(
+                    words[start + at : start + at + width] == window[at : at + width]
+                    for at in offsets
+                )
                 if intact >= containment * len(offsets):
                     hit.update(range(start, start + size))
                     found.add(item_id)
     return doc_id, len(words), sorted(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 1 << 20), (1.0, 250), (0.5, 1 << 20)])
+@pytest.mark.parametrize(
+    ("containment", "block_bytes"), [(1.0, 1 << 20), (1.0, 250), (0.5, 1 << 20)]
+)
 def test_hits_match_brute_force(spark, containment, block_bytes):
     docs = with_clashes(frame(spark, documents()), "hits", "digest", "n_words")
-    found = find_contamination(docs, frame(spark, ITEMS, BENCHMARK), containment=containment, block_bytes=block_bytes)
-    assert_same_rows(rows_of(found.drop("digest")), [brute_force(*row, containment) for row in documents()])
+    found = find_contamination(
+        docs, frame(spark, ITEMS, BENCHMARK), containment=containment, block_bytes=block_bytes
+    )
+    assert_same_rows(
+        rows_of(found.drop("digest")), [brute_force(*row, containment) for row in documents()]
+    )
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    docs = with_clashes(frame(spark, [(1, "lonely"), (1, "clean"), (None, None), (None, None)]), "digest")
+    docs = with_clashes(
+        frame(spark, [(1, "lonely"), (1, "clean"), (None, None), (None, None)]), "digest"
+    )
     kept = drop_contaminated(docs, find_contamination(docs, frame(spark, ITEMS, BENCHMARK)))
-    assert_same_rows(rows_of(kept), [(1, "clean", "extra"), (None, None, "extra"), (None, None, "extra")])
+    assert_same_rows(
+        rows_of(kept), [(1, "clean", "extra"), (None, None, "extra"), (None, None, "extra")]
+    )
 
 
 def test_empty_tables(spark):

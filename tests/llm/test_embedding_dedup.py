@@ -20,16 +20,23 @@ def brute_force(vectors, labels):
     directions = unit(vectors.astype(np.float64))
     linked = (directions @ directions.T >= 0.93) & (labels[:, None] == labels)
     groups = components_of(np.argwhere(np.triu(linked)).tolist())
-    return [(at, int(row.sum()) - 1, min(groups[at]), at == min(groups[at])) for at, row in enumerate(linked)]
+    return [
+        (at, int(row.sum()) - 1, min(groups[at]), at == min(groups[at]))
+        for at, row in enumerate(linked)
+    ]
 
 
 @pytest.mark.parametrize("shard_rows", [8192, 150])
 def test_links_and_components_match_brute_force(spark, shard_rows):
     random = np.random.default_rng(1)
     originals = unit(random.standard_normal((500, 32)))
-    around_threshold = originals[:200] + random.uniform(0.02, 0.09, (200, 1)) * random.standard_normal((200, 32))
+    around_threshold = originals[:200] + random.uniform(
+        0.02, 0.09, (200, 1)
+    ) * random.standard_normal((200, 32))
     crowd = originals[0] + 0.04 * random.standard_normal((120, 32))
-    vectors = np.vstack([originals, around_threshold, crowd, originals[:10], originals[:10]]).astype("f4")
+    vectors = np.vstack(
+        [originals, around_threshold, crowd, originals[:10], originals[:10]]
+    ).astype("f4")
     labels = (np.arange(len(vectors)) % 10 == 3).astype(int)
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     result = link_similar_vectors(frame(spark, rows, EMBEDDINGS), shard_rows=shard_rows)
@@ -39,11 +46,22 @@ def test_links_and_components_match_brute_force(spark, shard_rows):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 1.0]]
     alone = [(at, vector, 1) for at, vector in enumerate(unusable * 2, 100)]
-    alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [-1.0, 0.0], 1)]
+    alone += [
+        (20, [1.0, 0.0], None),
+        (21, [1.0, 0.0], None),
+        (22, [1.0, 0.0, 0.0], 1),
+        (23, [-1.0, 0.0], 1),
+    ]
     linked = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (None, [3e38, 1e37], 1), (7, [1e-44, 0.0], 1)]
     vectors = frame(spark, [*alone, *linked, (None, [1.0], 2)], EMBEDDINGS)
     result = link_similar_vectors(with_clashes(vectors, "vector", "node", "kept", "n_links"))
-    expected = [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (7, 3, 5, False), (None, 0, None, True)]
+    expected = [
+        (5, 3, 5, True),
+        (5, 3, 5, True),
+        (None, 3, 5, False),
+        (7, 3, 5, False),
+        (None, 0, None, True),
+    ]
     assert_same_rows(rows_of(result), expected + [(at, 0, at, True) for at, _, _ in alone])
 
 

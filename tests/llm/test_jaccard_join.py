@@ -15,7 +15,10 @@ def brute_force(texts):
     sets = [shingles_of(text, 5) for text in texts]
     similar = [[at for at, b in enumerate(sets) if 5 * len(a & b) >= 4 * len(a | b)] for a in sets]
     groups = components_of([(a, b) for a, others in enumerate(similar) for b in others])
-    return [(at, min(groups[at]), len(others) - 1, at == min(groups[at])) for at, others in enumerate(similar)]
+    return [
+        (at, min(groups[at]), len(others) - 1, at == min(groups[at]))
+        for at, others in enumerate(similar)
+    ]
 
 
 def corpus():
@@ -25,10 +28,13 @@ def corpus():
     sharing_a_passage = [f"{prose(500, 90)} {prose(600 + at, 30)}" for at in range(60)]
     chain = [" ".join(prose(700, 400).split()[at : at + 100]) for at in range(0, 300, 8)]
     exactly_at_threshold = [prose(800, 44), prose(800, 54)]
-    return originals + around_threshold + crowd + sharing_a_passage + chain + exactly_at_threshold + originals[:5] * 3
+    distinct = originals + around_threshold + crowd + sharing_a_passage + chain
+    return distinct + exactly_at_threshold + originals[:5] * 3
 
 
-@pytest.mark.parametrize("limits", [{}, {"bucket_rows": 30, "block_bytes": 80_000}], ids=["whole", "split"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"bucket_rows": 30, "block_bytes": 80_000}], ids=["whole", "split"]
+)
 def test_links_and_classes_match_brute_force(spark, limits):
     texts = corpus()
     linked = link_similar_texts(frame(spark, list(enumerate(texts))), **limits)
@@ -50,7 +56,10 @@ def test_odd_rows_and_one_survivor_per_class(spark):
     assert_same_rows(classes, [(row[0], *expected[row]) for row in rows])
     kept = keep_one_per_class(docs, linked)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(rows_of(kept.select("doc_id", "kept")), [(at, "extra") for at in (1, 3, 4, 6, 8, None, 9, 9)])
+    assert_same_rows(
+        rows_of(kept.select("doc_id", "kept")),
+        [(at, "extra") for at in (1, 3, 4, 6, 8, None, 9, 9)],
+    )
 
 
 def test_empty_table(spark):
@@ -72,7 +81,11 @@ def test_the_recursion_finds_close_pairs_in_large_buckets_of_loosely_similar_set
     search, random = ChosenPaths(0.8, 0.999), np.random.default_rng(0)
 
     def varied(sketches, share):
-        return np.where(random.random(sketches.shape) < share, random.integers(256, size=sketches.shape), sketches)
+        return np.where(
+            random.random(sketches.shape) < share,
+            random.integers(256, size=sketches.shape),
+            sketches,
+        )
 
     loose = varied(np.zeros((400, TOKENS)), 0.4)
     sketches = np.vstack([loose, varied(loose, 0.2)]).astype(np.uint8)

@@ -16,7 +16,9 @@ def scan(texts, templates=TEMPLATES):
 def test_each_wording_is_found_at_any_offset_and_beats_its_relatives(name):
     for wording in TEMPLATES[name]:
         leads = [prose(words, words) + " " for words in (0, 1, 7, 31, 127, 200)]
-        for lead, matches in zip(leads, scan([f"{lead}{wording.upper()} {prose(1, 9)}" for lead in leads])):
+        for lead, matches in zip(
+            leads, scan([f"{lead}{wording.upper()} {prose(1, 9)}" for lead in leads])
+        ):
             start = len(lead.encode())
             end = start + len(wording.rstrip("."))
             assert matches == [{"license": name, "start": start, "end": end, "containment": 1.0}]
@@ -25,9 +27,14 @@ def test_each_wording_is_found_at_any_offset_and_beats_its_relatives(name):
 def test_altered_notices_match_exactly_when_brute_force_says_so():
     template = prose(5, 60)
     wanted = shingles_of(template, 3)
-    texts = [f"{prose(at + 9, at)} {edited(template, at, at % 9)} {prose(at + 900, 50)}" for at in range(300)]
+    texts = [
+        f"{prose(at + 9, at)} {edited(template, at, at % 9)} {prose(at + 900, 50)}"
+        for at in range(300)
+    ]
     shares = [len(wanted & shingles_of(text, 3)) / len(wanted) for text in texts]
-    found = [[match["containment"] for match in matches] for matches in scan(texts, {"X": [template]})]
+    found = [
+        [match["containment"] for match in matches] for matches in scan(texts, {"X": [template]})
+    ]
     assert found == [[share] if share >= 0.8 else [] for share in shares]
     assert 100 < sum(map(len, found)) < 250
 
@@ -42,7 +49,9 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "All rights"), (4, "reserved"), (None, long), (None, long)]
     scanned = scan_licenses(with_clashes(frame(spark, rows), "licenses", "license_matches", "note"))
     both = ["LicenseRef-All-Rights-Reserved", "MIT"]
-    assert [(row.licenses, row.note) for row in scanned.collect()] == [([], "extra")] * 4 + [(both, "extra")] * 2
+    assert [
+        (row.licenses, row.note) for row in scanned.collect()
+    ] == [([], "extra")] * 4 + [(both, "extra")] * 2
     assert scan_licenses(frame(spark, [])).isEmpty()
 
 

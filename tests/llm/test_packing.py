@@ -20,7 +20,9 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
     bins, expected = [], []
     for size, source, cluster in pieces:
         marks = {("source", source), ("cluster", cluster)} - {("source", None), ("cluster", None)}
-        fitting = [at for at, (used, has) in enumerate(bins) if used + size <= 20 and not has & marks]
+        fitting = [
+            at for at, (used, has) in enumerate(bins) if used + size <= 20 and not has & marks
+        ]
         if not fitting:
             bins.append((0, set()))
         best = max(fitting, key=lambda at: bins[at][0], default=len(bins) - 1)
@@ -31,18 +33,29 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
 
 def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partitions):
     draw = random.Random(0)
-    rows = [(at, draw.randint(1, 180), draw.choice(["hot"] * 5 + list("abcdefghij")), at // 3) for at in range(1500)]
-    rows += [(None, 5, None, None)] * 4 + [(-1, 2550, "a", -1), (-2, 0, "a", 1), (-3, None, "a", 1), rows[0]]
+    rows = [
+        (at, draw.randint(1, 180), draw.choice(["hot"] * 5 + list("abcdefghij")), at // 3)
+        for at in range(1500)
+    ]
+    rows += [(None, 5, None, None)] * 4 + [
+        (-1, 2550, "a", -1), (-2, 0, "a", 1), (-3, None, "a", 1), rows[0]
+    ]
     items = with_clashes(frame(spark, rows, ITEMS), "start", "position", "bin_id")
     pieces = pack_sequences(items, capacity=100, batch_rows=800).collect()
 
     bins = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == sum(other.n_tokens for other in bins[piece.bin_id]) <= 100 - piece.n_tokens
+        assert piece.offset == sum(
+            other.n_tokens for other in bins[piece.bin_id]
+        ) <= 100 - piece.n_tokens
         for name in ("source", "cluster"):
-            assert piece[name] is None or piece[name] not in [other[name] for other in bins[piece.bin_id]]
+            assert piece[name] is None or piece[name] not in [
+                other[name] for other in bins[piece.bin_id]
+            ]
         bins[piece.bin_id].append(piece)
-    cuts = [(row[0], at, min(100, row[1] - at)) for row in rows for at in range(0, row[1] or 0, 100)]
+    cuts = [
+        (row[0], at, min(100, row[1] - at)) for row in rows for at in range(0, row[1] or 0, 100)
+    ]
     assert Counter(piece[:3] for piece in pieces) == Counter(cuts)
     assert sum(piece.n_tokens for piece in pieces) > 0.95 * 100 * len(bins)
     again = pack_sequences(items.repartition(5), capacity=100, batch_rows=800)
@@ -52,7 +65,9 @@ def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partiti
 def test_documents_are_measured_in_tokens_and_copies_kept_apart(spark, encoder, tokenizer):
     texts = {1: None, 2: "", 3: "A copy.", 4: "A copy.", 5: prose(1, 3000)}
     rows = [(doc_id, text, f"source {doc_id}") for doc_id, text in texts.items()]
-    pieces = pack_documents(frame(spark, rows, "doc_id long, text string, source string"), encoder).collect()
+    pieces = pack_documents(
+        frame(spark, rows, "doc_id long, text string, source string"), encoder
+    ).collect()
     for doc_id, text in texts.items():
         expected = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
         assert sum(piece.n_tokens for piece in pieces if piece.doc_id == doc_id) == expected

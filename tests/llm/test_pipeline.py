@@ -10,7 +10,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, texts, labels, items):
-    rows = [(doc_id, text, None, f"source {at % 7}", text and len(text) or 0) for at, (doc_id, text) in enumerate(texts)]
+    rows = [
+        (doc_id, text, None, f"source {at % 7}", text and len(text) or 0)
+        for at, (doc_id, text) in enumerate(texts)
+    ]
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "score", "digest", "secrets", "cluster")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
@@ -25,11 +28,19 @@ def outputs(spark, tmp_path_factory):
     junk = [(at, prose(at, 150).replace(" ", "### ")) for at in range(200, 240)]
     planted = [
         (300, clean[0][1]), (301, edited(clean[1][1], 0, 1)), clean[2], (None, prose(302, 150)),
-        (303, f"{prose(303, 150)} {prose(999, 12)}"), (304, f"{prose(304, 150)} password=hunter2hunter2"),
+        (303, f"{prose(303, 150)} {prose(999, 12)}"), (
+            304, f"{prose(304, 150)} password=hunter2hunter2"
+        ),
         (305, prose(305, 30_000)),
     ]
     labels = [(at, 1) for at in range(100)] + [(at, 0) for at in range(200, 230)]
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), clean + junk + planted, labels, [(1, prose(999, 20))])
+    folder = write_corpus(
+        spark,
+        tmp_path_factory.mktemp("corpus"),
+        clean + junk + planted,
+        labels,
+        [(1, prose(999, 20))],
+    )
     results = [spark.read.parquet(f"{folder}/documents.parquet")]
     for name, stage in corpus_pipeline.STAGES:
         results.append(stored(stage(spark, results[-1], folder), name))
@@ -38,7 +49,10 @@ def outputs(spark, tmp_path_factory):
 
 def test_each_filter_drops_what_it_is_for_and_nothing_else(outputs):
     dropped = [
-        sorted(row.doc_id for row in before.select("doc_id").exceptAll(after.select("doc_id")).collect())
+        sorted(
+            row.doc_id
+            for row in before.select("doc_id").exceptAll(after.select("doc_id")).collect()
+        )
         for before, after in zip(outputs, outputs[1:-1])
     ]
     assert dropped == [list(range(200, 240)), [2, 300, 301], [303], []]
@@ -48,10 +62,14 @@ def test_each_filter_drops_what_it_is_for_and_nothing_else(outputs):
 def test_secrets_are_masked_and_every_survivor_is_packed(outputs):
     [changed] = outputs[4].exceptAll(outputs[3]).collect()
     assert changed.text == f"{prose(304, 150)} [REDACTED]" and changed.n_chars == len(changed.text)
-    assert {row.doc_id for row in outputs[5].collect()} == {row.doc_id for row in outputs[4].collect()}
+    assert {row.doc_id for row in outputs[5].collect()} == {
+        row.doc_id for row in outputs[4].collect()
+    }
 
 
-@pytest.mark.parametrize(("texts", "packed"), [([], []), ([(1, None), (2, ""), (None, None)], [(1, 1)])])
+@pytest.mark.parametrize(
+    ("texts", "packed"), [([], []), ([(1, None), (2, ""), (None, None)], [(1, 1)])]
+)
 def test_no_documents_or_only_empty_ones(spark, tmp_path, texts, packed):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [], []))
     assert [(row.doc_id, row.n_tokens) for row in result.collect()] == packed

@@ -22,12 +22,16 @@ def model(spark):
     labels = [(at, int(at % 4 > 0)) for at in range(400)]
     odd_labels = [(1, 0), (2, 1), (3, None), (5, 7), (None, 0), (999, 0)]
     docs = frame(spark, [*texts, texts[0], (None, "no id"), (999, None)])
-    return fit_quality_model(with_clashes(docs, "good", "key"), frame(spark, labels + odd_labels, LABELS))
+    return fit_quality_model(
+        with_clashes(docs, "good", "key"), frame(spark, labels + odd_labels, LABELS)
+    )
 
 
 def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     sizes = {1000: 60, 1001: 150, 1002: 150, 1003: 2000, 1004: 60_000}
-    rows = [(1, prose(*size)) for size in sizes.items()] + [(0, junk(*size)) for size in sizes.items()]
+    rows = [(1, prose(*size)) for size in sizes.items()] + [
+        (0, junk(*size)) for size in sizes.items()
+    ]
     assert all(row.predicted == row.doc_id for row in model.score(frame(spark, rows)).collect())
 
 
@@ -59,7 +63,9 @@ def test_two_tiny_examples_and_an_empty_table(spark):
 
 
 def test_held_out_documents_are_classified_and_calibrated(spark, sample_dir):
-    labelled = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labelled = quality_scores(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     measures = "count(*)", "avg(int(predicted = quality))", "avg(pow(score - quality, 2))"
     [(count, accuracy, brier)] = rows_of(labelled.where("held_out").selectExpr(*measures))
     assert count > 100 and accuracy >= 0.97 and brier < 0.03

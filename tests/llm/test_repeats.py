@@ -18,7 +18,9 @@ STRINGS = st.lists(st.lists(PARTS, max_size=10).map(b"".join), max_size=4)
 
 
 def flat(strings):
-    return np.frombuffer(b"".join(strings), np.uint8), offsets_of(np.array(list(map(len, strings)), int))
+    return np.frombuffer(b"".join(strings), np.uint8), offsets_of(
+        np.array(list(map(len, strings)), int)
+    )
 
 
 def brute_force(rows, length=100):
@@ -37,7 +39,19 @@ def brute_force(rows, length=100):
 
 def corpus():
     passage, base = prose(1, 40), prose(2, 300)
-    texts = [None, "", "short", "short", base, base, "ab" * 400, "é" * 51, "x" * 100, "x" * 100, "\0" * 150]
+    texts = [
+        None,
+        "",
+        "short",
+        "short",
+        base,
+        base,
+        "ab" * 400,
+        "é" * 51,
+        "x" * 100,
+        "x" * 100,
+        "\0" * 150,
+    ]
     texts += [f"{prose(10 + at, at)} {passage} {prose(50 + at, 20 - at)}" for at in range(20)]
     texts += [edited(base, at, 1 + at) for at in range(12)]
     texts += [base.encode()[:size].decode(errors="ignore") for size in (99, 100, 101)]
@@ -53,14 +67,18 @@ def test_the_interval_scan_yields_exactly_the_maximal_repeats(strings):
     for number, text in enumerate(strings):
         for start in range(len(text)):
             for end in range(start + 8, len(text) + 1):
-                before, after = text[start - 1 : start] if start else number, text[end : end + 1] or number
+                before, after = text[
+                    start - 1 : start
+                ] if start else number, text[end : end + 1] or number
                 places[text[start:end]].append((offsets[number] + start, before, after))
     expected = [
         (repeat, [place for place, _, _ in found])
         for repeat, found in places.items()
         if all(len({each[side] for each in found}) > 1 for side in (1, 2))
     ]
-    assert sorted((repeat, sorted(at)) for repeat, at in maximal_repeats(data, offsets, 8)) == sorted(expected)
+    assert sorted(
+        (repeat, sorted(at)) for repeat, at in maximal_repeats(data, offsets, 8)
+    ) == sorted(expected)
 
 
 @settings(deadline=None, database=None)
@@ -71,7 +89,9 @@ def test_segments_hold_every_window_once_under_an_anchor_of_its_own(strings):
         for at in range(start, start + length - 11):
             windows.append((text, at))
             assert anchors.setdefault(strings[text][at : at + 12], anchor) == anchor
-    assert windows == [(number, at) for number, text in enumerate(strings) for at in range(len(text) - 11)]
+    assert windows == [
+        (number, at) for number, text in enumerate(strings) for at in range(len(text) - 11)
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -98,7 +118,9 @@ def test_removal_matches_brute_force(spark, anchor_rows):
 def test_groups_hold_equal_bytes_and_their_later_members_are_what_is_removed(spark, anchor_rows):
     rows = corpus()
     texts, groups = {doc_id: (text or "").encode() for doc_id, text in rows}, defaultdict(list)
-    for repeat_id, length, doc_id, start in repeat_groups(frame(spark, rows), anchor_rows=anchor_rows).collect():
+    for repeat_id, length, doc_id, start in repeat_groups(
+        frame(spark, rows), anchor_rows=anchor_rows
+    ).collect():
         groups[repeat_id].append((nulls_last(doc_id), start, start + length, doc_id))
     gone = defaultdict(set)
     for members in groups.values():

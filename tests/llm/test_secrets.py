@@ -64,7 +64,9 @@ def brute_force(text):
 def test_findings_match_brute_force(spark):
     rows = [*enumerate(TEXTS), (None, TEXTS[2]), (2, TEXTS[2])]
     found = find_secrets(with_clashes(frame(spark, rows), "secrets", "start", "kind")).collect()
-    assert [list(map(tuple, row.secrets)) for row in found] == [brute_force(text) for _, text in rows]
+    assert [list(map(tuple, row.secrets)) for row in found] == [
+        brute_force(text) for _, text in rows
+    ]
     assert [span.kind for span in found[5].secrets] == ["entropy"] * 3
     assert found[6].secrets == found[7].secrets == []
 
@@ -72,9 +74,13 @@ def test_findings_match_brute_force(spark):
 def test_the_sliding_entropy_equals_a_recomputed_one(spark):
     draw = random.Random(0)
     alphabets = ["a", "ab", string.hexdigits, string.ascii_letters + "+/"]
-    texts = ["".join(draw.choices(letters, k=size)) for letters in alphabets for size in (20, 21, 300)]
+    texts = [
+        "".join(draw.choices(letters, k=size)) for letters in alphabets for size in (20, 21, 300)
+    ]
     peaks = frame(spark, list(enumerate(texts))).select(peak_entropy(F.col("text"), 20))
-    assert [value for (value,) in rows_of(peaks)] == pytest.approx([peak(t, 20) for t in texts], abs=1e-9)
+    assert [value for (value,) in rows_of(peaks)] == pytest.approx(
+        [peak(t, 20) for t in texts], abs=1e-9
+    )
 
 
 def test_the_allow_list_never_hides_a_pattern_match(spark):

@@ -23,7 +23,9 @@ def test_rows_walk_clockwise_to_the_first_shard_with_room(spark, many_partitions
 
 
 def test_few_rows_move_when_a_shard_is_added(spark):
-    before, after = (dict(rows_of(assign_shards(spark.range(20_000), "id", n).drop("slot"))) for n in (40, 41))
+    before, after = (
+        dict(rows_of(assign_shards(spark.range(20_000), "id", n).drop("slot"))) for n in (40, 41)
+    )
     assert sum(before[key] != after[key] for key in before) < 0.1 * len(before)
 
 
@@ -31,14 +33,20 @@ def test_hot_null_and_repeated_keys_stay_balanced(spark, tmp_path):
     rows = [(7, "same")] * 50 + [(None, None)] * 20 + [(1, ""), (2, prose(0, 50_000))]
     docs = with_clashes(frame(spark, rows), "shard", "row", "place", "position", "a.b")
     assigned = assign_shards(docs, "doc_id", 5)
-    assert assigned.columns == ["doc_id", "text", "row", "place", "position", "a.b", "shard", "slot"]
+    assert assigned.columns == [
+        "doc_id", "text", "row", "place", "position", "a.b", "shard", "slot"
+    ]
     write_shards(assigned, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(rows_of(written.select("doc_id", "text")), rows)
-    slots = [(shard, slot) for shard, size in enumerate([15, 15, 14, 14, 14]) for slot in range(size)]
+    slots = [
+        (shard, slot) for shard, size in enumerate([15, 15, 14, 14, 14]) for slot in range(size)
+    ]
     assert sorted(rows_of(written.select("shard", "slot"))) == slots
 
 
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, count):
-    assert [row.slot for row in assign_shards(spark.range(count), "id", 40).collect()] == [0] * count
+    assert [
+        row.slot for row in assign_shards(spark.range(count), "id", 40).collect()
+    ] == [0] * count

@@ -16,13 +16,19 @@ from martwright.llm.token_files import read_token_files, read_token_range, write
 from martwright.llm.tokens import Encoder
 from tests.llm.support import frame, nulls_last, prose, with_clashes
 
-ODD_PARTS = [*"aZ.,!' \n\t\0\x1c7é😀İΣ漢ß", "́", "\xa0", " ", "'s", "<|endoftext|>", "the", "\r\n"]
+ODD_PARTS = [
+    *"aZ.,!' \n\t\0\x1c7é😀İΣ漢ß", "\u0301", "\xa0", "\u2028", "'s", "<|endoftext|>", "the", "\r\n"
+]
 
 
 @settings(deadline=None, database=None, max_examples=40)
 @given(st.lists(st.integers(1, 1000), min_size=2, max_size=6), st.integers(3, 4))
 def test_code_lengths_are_the_best_within_the_limit(counts, limit):
-    feasible = (ls for ls in product(range(1, limit + 1), repeat=len(counts)) if sum(2.0**-n for n in ls) <= 1)
+    feasible = (
+        ls
+        for ls in product(range(1, limit + 1), repeat=len(counts))
+        if sum(2.0**-n for n in ls) <= 1
+    )
     lengths = code_lengths(np.array(counts), limit)
     assert lengths.max() <= limit and (2.0**-lengths).sum() == 1
     assert lengths @ counts == min(np.dot(each, counts) for each in feasible)
@@ -35,7 +41,11 @@ def test_codes_are_canonical():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 40), st.sampled_from([6, 11, 18]))
+@given(
+    st.lists(st.integers(0, 39), min_size=1, max_size=300),
+    st.integers(1, 40),
+    st.sampled_from([6, 11, 18]),
+)
 def test_decoding_starts_at_any_checkpoint(symbols, interval, limit):
     present = np.unique(symbols)
     code = HuffmanCode(present, code_lengths(2**present, limit))
@@ -48,10 +58,16 @@ def test_decoding_starts_at_any_checkpoint(symbols, interval, limit):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_library(tokenizer_dir, name, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
-    encoder, plain = Encoder(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(f"{tokenizer_dir}/{name}")
+    encoder, plain = Encoder(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(
+        f"{tokenizer_dir}/{name}"
+    )
 
     @settings(deadline=None, database=None, max_examples=300)
-    @given(st.lists(st.lists(st.sampled_from(ODD_PARTS), max_size=30).map("".join), min_size=1, max_size=4))
+    @given(
+        st.lists(
+            st.lists(st.sampled_from(ODD_PARTS), max_size=30).map("".join), min_size=1, max_size=4
+        )
+    )
     def agrees(texts):
         packed = encoder.encode(pa.array([text.encode() for text in texts], pa.large_binary()))
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
@@ -71,9 +87,13 @@ def test_a_corpus_comes_back_in_id_order(spark, many_partitions, encoder, tokeni
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, len(stream), len(ids), np.array(ids, "<u4").tobytes()))
         stream += ids
-    assert list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())) == expected
+    assert list(
+        map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())
+    ) == expected
     pieces = sorted(read_token_range(spark, str(tmp_path), 1234, 7777).collect())
-    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == stream[1234:7777]
+    assert np.frombuffer(
+        b"".join(piece.ids for piece in pieces), "<u4"
+    ).tolist() == stream[1234:7777]
 
     blocks = spark.read.parquet(f"{tmp_path}/blocks")
     size, parts = blocks.selectExpr("sum(length(payload))", "count(DISTINCT part)").first()
@@ -85,4 +105,6 @@ def test_a_corpus_comes_back_in_id_order(spark, many_partitions, encoder, tokeni
 @pytest.mark.parametrize("rows", [[], [(4, "")]])
 def test_a_corpus_of_no_token_or_one(spark, encoder, tmp_path, rows):
     write_token_files(frame(spark, rows), str(tmp_path), encoder, end_id=1)
-    assert list(map(tuple, read_token_files(spark, str(tmp_path)).collect())) == [(4, 0, 1, b"\1\0\0\0")] * len(rows)
+    assert list(
+        map(tuple, read_token_files(spark, str(tmp_path)).collect())
+    ) == [(4, 0, 1, b"\1\0\0\0")] * len(rows)

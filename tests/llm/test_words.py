@@ -31,7 +31,9 @@ def test_texts_share_a_hash_for_every_shingle_that_they_share(texts):
     owner, hashes = Words(pa.array(texts, pa.string())).shingles_by_text(3)
     hashed = [set(hashes[owner == at]) for at in range(len(texts))]
     plain = [shingles_of(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @settings(deadline=None, database=None)
