@@ -39,10 +39,13 @@ def round_quotient(dividend: str, divisor: str, places: int) -> str:
     """An exact quotient of decimals or integers as a rounded decimal; null for a divisor of 0.
 
     Decimal division rounds once by itself, and a second rounding could turn a near-half upwards.
-    Cutting the quotient off one place further down keeps all that the rounding needs.
+    Cutting the quotient off one place further down keeps all that the rounding needs. ``DIV``
+    would do that in 64 bits and wrap, so the remainder is taken off before an exact division.
     """
-    cut = f"(CAST({dividend} AS decimal(28, 2)) * {10 ** (places + 1)}) DIV nullif({divisor}, 0)"
-    return f"round(({cut}) * 1E-{places + 1}BD, {places})"
+    scaled = f"(CAST({dividend} AS decimal(28, 2)) * {10 ** (places + 1)})"
+    divisor = f"nullif({divisor}, 0)"
+    cut = f"CAST(({scaled} - {scaled} % {divisor}) / {divisor} AS decimal(32, 0))"
+    return f"round({cut} * 1E-{places + 1}BD, {places})"
 
 
 def growth_pct(current: str, previous: str) -> str:
