@@ -16,14 +16,27 @@ def without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, '\ufeff'), substr({text}, 2), {text})"
 
 
-def split_record(record: str, field_count: int) -> str:
-    """The still quoted fields of one RFC 4180 record; null unless it has exactly that many.
+def split_fields(record: str) -> str:
+    """The still quoted fields of one RFC 4180 record; null if it is not one.
 
     ``from_csv`` repairs broken quoting and pads short records, so it cannot tell what to reject.
     """
-    shape = rf"r'\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z'"
+    is_plain = " AND ".join(f"NOT contains({record}, '{mark}')" for mark in ('"', r"\r", r"\n"))
+    shape = rf"r'\A{_FIELD}(?:,{_FIELD})*+\z'"
     fields = rf"regexp_extract_all({record} || ',', r'\G({_FIELD}),', 1)"
-    return f"if({record} RLIKE {shape}, {fields}, NULL)"
+    return f"""CASE WHEN {is_plain} THEN split({record}, ',')
+        WHEN {record} RLIKE {shape} THEN {fields} END"""
+
+
+def split_record(record: str, field_count: int) -> str:
+    """The result of ``split_fields``; null unless it has exactly that many fields."""
+    fields = split_fields(record)
+    return f"if(size({fields}) = {field_count}, {fields}, NULL)"
+
+
+def without_zero_fraction(text: str) -> str:
+    """'5.0' as '5'. Tools without nullable integers write whole numbers that way."""
+    return rf"regexp_replace({text}, r'\.0++(?= *+\z)', '')"
 
 
 def unquote(field: str) -> str:

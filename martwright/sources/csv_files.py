@@ -1,19 +1,28 @@
-"""CSV files with a header and RFC 4180 quoting."""
+"""CSV files with a header and RFC 4180 quoting.
 
-import csv
-import logging
+Spark's own reader either cuts records at quoted line breaks or gives a whole file to one task, and
+it repairs damaged records in silence. So sources are read as lines, which any number of tasks can
+share. A line continues a record if an odd number of quotes precede it in its file, and that takes
+only a count per split to know.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from martwright.functions.fields import typed
-from martwright.operators.frames import no_rows, observed, project
+from pyspark.sql.types import IntegralType, StructField, StructType
+
+from martwright.functions.fields import (
+    split_fields,
+    typed,
+    unquote,
+    without_byte_order_mark,
+    without_zero_fraction,
+)
+from martwright.operators.frames import derive, observed, project, stack, summarize
+from martwright.operators.joins import lookup
 from martwright.sources.schemas import ARRIVAL_COLUMNS, Source
-from martwright.storage import find
-
-log = logging.getLogger(__name__)
+from martwright.storage import checkpoint, find
 
-WHOLE_FILE_BYTES = 256 * 2**20
+# A longer record is taken for what it almost surely is: the text between two stray quotes.
+MAX_RECORD_BYTES = 64 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -26,53 +35,122 @@ _DIALECT = {
 # Spark reads "" as null unless null is named something else. No text holds these noncharacters.
 _UNUSED_NULL_TOKEN = "\ufdd0null\ufdd1"
 
+_POSITION_BITS = 40
+
 
 def locate_source(spark: SparkSession, folder: str, source: Source) -> list[str]:
     """A source's files or folders: those under its own name, else those under its export name."""
-    by_name = find(spark, folder, f"{source.name}{{,.csv,.csv.*}}")
+    by_name = find(spark, folder, f"{source.name}{{,.csv,.csv.*,_[0-9]*.csv,_[0-9]*.csv.*}}")
     return by_name or find(spark, folder, f"{source.csv_pattern}{{,.*}}")
 
 
 def read_source(spark: SparkSession, paths: list[str], source: Source) -> DataFrame:
-    """Read a source's CSV files into its declared columns, which are matched by header name.
+    """A source's declared columns from ``read_records``. A malformed record fails, by file name."""
+    problem = "'Record ' || position || ' of ' || file || ' is malformed: ' || left(record, 200)"
+    records = read_records(spark, paths, source)
+    checked = records.where(f"if(is_well_formed, true, raise_error({problem}))")
+    return checked.select(*source.schema.names)
+
+
+def read_records(spark: SparkSession, paths: list[str], source: Source) -> DataFrame:
+    """Each record's ``file``, ``position`` from 1, text, ``is_well_formed`` and typed columns.
 
-    All files must share one header and line ending. Without a ``record_no`` column, each file's
-    records are numbered in their order.
+    Columns go by each file's own header. Records may end in LF or CRLF, and blank lines are none.
+    A record with stray quotes or the wrong number of fields has null columns. Without a
+    ``record_no`` column, records are numbered by file path and position. A header that lacks a
+    needed column fails, and so does a quote that is never closed, each by file name.
     """
-    first_line = spark.read.text(paths, lineSep="\n").where(r"value RLIKE r'\S'").head()
-    if first_line is None:
-        return no_rows(spark, source.ddl)
-    header = next(csv.reader([first_line.value.removeprefix("\ufeff")]))
-    declared = source.schema
-    absent = set(declared.names).difference(header, source.optional, ARRIVAL_COLUMNS)
-    if absent:
-        raise ValueError(f"The header of source '{source.name}' lacks {sorted(absent)}.")
-
-    multiline = not _can_split(spark.read.text(paths), source)
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    if multiline:
-        # Left to detect the line ending itself, the reader rewrites CRLF inside quotes.
-        reader = reader.option("lineSep", "\r\n" if first_line.value.endswith("\r") else "\n")
-    text = reader.csv(paths, StructType([StructField(name, StringType()) for name in header]))
-    return project(text, **{field.name: _declared_column(field, header) for field in declared})
-
-
-def _can_split(lines: DataFrame, source: Source) -> bool:
-    """Whether some files are too large for one task, and no record goes on past a line break."""
-    if lines.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").isEmpty():
-        return False
-    if lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty():
-        return True
-    log.warning("Source '%s' has quoted line breaks; smaller files would load faster.", source.name)
-    return False
-
-
-def _declared_column(field: StructField, header: list[str]) -> str:
-    if field.name in header:
-        return typed(field.name, field.dataType)
-    if field.name == "record_no":
-        return "monotonically_increasing_id()"
-    return f"CAST(NULL AS {field.dataType.simpleString()})"
+    records = _join_lines(_numbered_lines(spark, paths))
+    headers = _headers(records.where("position = 0"), source)
+    split = derive(records.where("position > 0"), fields=split_fields("record"))
+    judged = derive(lookup(split, headers, "file"), is_well_formed="size(fields) <=> width")
+    texts = {
+        name: unquote(f"if(is_well_formed, get(fields, {name}), NULL)")
+        for name in source.schema.names
+    }
+    values = {field.name: _value(field) for field in source.schema}
+    return project(
+        derive(judged, **texts), "file", "position", "record", "is_well_formed", **values
+    )
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of records, each with the ``position`` of its record; the header's is 0."""
+    lines = project(
+        spark.read.text(paths, lineSep="\n"),
+        "value",
+        file="url_decode(replace(_metadata.file_path, '+', '%2B'))",
+        split="_metadata.file_block_start",
+        line="monotonically_increasing_id()",
+        quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
+        is_blank=r"value IN ('', '\r')",
+    )
+    # A split does not know yet if it starts inside quotes, so it counts its records both ways.
+    so_far = "OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
+    lines = derive(lines, parity=f"(sum(quotes) {so_far} - quotes) % 2")
+    counts = {f"starts_{n}": f"count_if(parity = {n} AND NOT is_blank) {so_far}" for n in (0, 1)}
+    lines = checkpoint(derive(lines, **counts))
+
+    totals = {name: f"max({name})" for name in counts}
+    splits = summarize(lines, ["file", "split"], quotes="sum(quotes)", **totals)
+    in_file, starts = "OVER (PARTITION BY file ORDER BY split)", "if(carry = 0, starts_0, starts_1)"
+    splits = derive(splits, carry=f"(sum(quotes) {in_file} - quotes) % 2")
+    splits = project(
+        splits, "file", "split", "carry", earlier=f"sum({starts}) {in_file} - {starts}"
+    )
+    placed = derive(
+        lookup(lines, splits, ["file", "split"]),
+        position=f"earlier + {starts} - 1",
+        is_whole="parity = carry AND quotes % 2 = 0",
+    )
+    return placed.where("NOT (is_whole AND is_blank)")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The ``record`` at each position of each file, without its line ending."""
+    record = ["file", "position"]
+    partial = checkpoint(
+        lines.where("NOT is_whole").select(*record, "split", "line", "value", "quotes")
+    )
+    sizes = summarize(partial, record, quotes="sum(quotes)", size="sum(octet_length(value) + 1)")
+    if unclosed := sizes.where(f"quotes % 2 = 1 OR size > {MAX_RECORD_BYTES}").head():
+        raise ValueError(f"Record {unclosed.position} of {unclosed.file} has an unclosed quote.")
+    joined = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
+    whole = lines.where("is_whole").select(*record, "value")
+    return project(
+        stack([whole, summarize(partial, record, value=joined)]),
+        *record,
+        record=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
+    )
+
+
+def _headers(first_records: DataFrame, source: Source) -> DataFrame:
+    """Per file: its ``file_no``, its ``width``, and each column's place, under its name."""
+    names = f"transform({split_fields(without_byte_order_mark('record'))}, x -> {unquote('x')})"
+    columns = source.schema.names
+    headers = checkpoint(
+        project(
+            derive(first_records, names=f"coalesce({names}, array())"),
+            "file",
+            file_no="row_number() OVER (ORDER BY file)",
+            width="size(names)",
+            is_numbered="array_contains(names, 'record_no')",
+            **{name: f"int(array_position(names, '{name}')) - 1" for name in columns},
+        )
+    )
+    needed = [name for name in columns if name not in (*source.optional, *ARRIVAL_COLUMNS)]
+    if header := headers.where(" OR ".join(f"{name} < 0" for name in needed)).head():
+        absent = [name for name in needed if header[name] < 0]
+        raise ValueError(f"The header of {header.file} lacks {absent} of source '{source.name}'.")
+    return headers
+
+
+def _value(field: StructField) -> str:
+    is_integer = isinstance(field.dataType, IntegralType)
+    value = typed(without_zero_fraction(field.name) if is_integer else field.name, field.dataType)
+    if field.name != "record_no":
+        return value
+    return f"if(is_numbered, {value}, shiftleft(file_no - 1L, {_POSITION_BITS}) + position)"
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> int:

@@ -5,13 +5,15 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from martwright.definitions import definition
 from martwright.quality.profile import describe_sources
-from martwright.sources import csv_files, queries
+from martwright.sources import queries
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.csv_records import RECORD_SCHEMA
 from martwright.sources.exports import Exports, MissingSourceError, parquet_path
+from martwright.sources.landing import ingest_files
 from tests.samples import INF, write_table
 from tests.support import assert_matches, rows_of
 
@@ -43,19 +45,70 @@ def test_a_compressed_file_is_found_under_its_export_name(spark, tmp_path):
     assert rows_of(spark.sql("SELECT seller_id, seller_state FROM raw_sellers")) == [("s1", "y")]
 
 
-@pytest.mark.parametrize(("city", "is_split"), [('a, "b"', True), ("a\nb", False)])
-def test_a_large_file_is_shared_between_tasks_unless_records_span_lines(
-    spark, tmp_path, configure, monkeypatch, city, is_split
-):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    quoted = city.replace('"', '""')
-    records = "".join(f's{n},1,"{quoted}",x\n' for n in range(300))
-    (tmp_path / "sellers.csv").write_text(f"{SELLER_HEADER}\n{records}")
-    sellers = Exports.from_csv(spark, str(tmp_path))["sellers"]
-    assert (sellers.rdd.getNumPartitions() > 1) == is_split
-    in_order = sellers.orderBy("record_no").select("seller_id", "seller_city")
-    assert rows_of(in_order) == [(f"s{n}", city) for n in range(300)]
+def read_in_order(spark, folder, *columns, source="sellers"):
+    return rows_of(
+        Exports.from_csv(spark, str(folder))[source].orderBy("record_no").select(*columns)
+    )
+
+
+@pytest.mark.parametrize("split_bytes", [190, 2**27])
+def test_no_split_size_or_line_ending_changes_the_records(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    kinds = ["plain", 'a, "b"', "a\nb", '\r\n\n"\n', "s9,1,x,y\r\n"]
+    cities = [kinds[n % 5] for n in range(99)] + ["long\n" * 150]
+    quoted = (city.replace('"', '""') for city in cities)
+    records = [f's{n},1,"{city}",x,{n}' for n, city in enumerate(quoted)]
+    text = "\r\n".join(records[:50]) + "\r\n\r\n" + "\n".join(records[50:])
+    (tmp_path / "sellers.csv").write_bytes(f"\n{SELLER_HEADER},record_no\n{text}".encode())
+    assert (
+        spark.read.text(f"{tmp_path}/sellers.csv").rdd.getNumPartitions() > 10
+    ) == (split_bytes == 190)
+    assert read_in_order(spark, tmp_path, "record_no", "seller_city") == list(enumerate(cities))
+
+
+def test_records_go_by_file_name_whatever_the_sizes_and_headers(spark, tmp_path):
+    (tmp_path / "sellers").mkdir()
+    (tmp_path / "sellers/part-0.csv").write_text(f"{SELLER_HEADER}\ns,1,first,x\n")
+    other_header = "seller_city,seller_state,seller_id,seller_zip_code_prefix\n"
+    (tmp_path / "sellers/part-1.csv").write_text(other_header + "later,x,s,1\n" * 500)
+    assert read_in_order(spark, tmp_path, "seller_city") == [("first",)] + [("later",)] * 500
+
+
+@pytest.mark.parametrize(
+    "record", ['s11,1,"open,x', "s11,1,rio, centro,rj", "s11,1", 's11,1,a"b"c,x']
+)
+def test_a_damaged_record_fails_with_its_file_and_position(spark, tmp_path, record):
+    records = [record if n == 11 else f"s{n},1,town,x" for n in range(1, 101)]
+    (tmp_path / "sellers.csv").write_text("\n".join([SELLER_HEADER, *records]))
+    with pytest.raises((ValueError, PySparkException), match=r"Record 11 of \S+/sellers.csv"):
+        Exports.from_csv(spark, str(tmp_path))["sellers"].count()
+
+
+def test_whole_numbers_may_have_a_zero_fraction(spark, tmp_path):
+    scores = {"5.0": 5, "4": 4, " -3.00 ": -3, "10.0": 10, "5.5": None, "5.": None, ".0": None}
+    records = "".join(f"r,o,{score},\n" for score in scores)
+    header = "review_id,order_id,review_score,review_creation_date"
+    (tmp_path / "reviews.csv").write_text(f"{header}\n{records}")
+    loaded = read_in_order(spark, tmp_path, "review_score", source="reviews")
+    assert [score for (score,) in loaded] == list(scores.values())
+
+
+def test_landing_stores_sound_records_and_quarantines_the_others(spark, tmp_path, caplog):
+    (tmp_path / "b+ c.csv").write_text(
+        f'{SELLER_HEADER}\ns1,1,again,x\ns2,"2\n",a,b,c\n,3,no id,x\n'
+    )
+    (tmp_path / "a.csv").write_text(f"{SELLER_HEADER}\ns1,1,first,x\nNA,3,no id,x\n")
+    output = f"{tmp_path}/landed"
+    records = ingest_files(spark, "sellers", str(tmp_path), output)
+    assert sorted(row[:3] for row in records.collect()) == [
+        ("a.csv", 1, "first"), ("a.csv", 2, "first"), ("b+ c.csv", 1, "duplicate"),
+        ("b+ c.csv", 2, "malformed"), ("b+ c.csv", 3, "duplicate"),
+    ]
+    assert Exports.from_parquet(spark, output)["sellers"].count() == 4
+    assert rows_of(spark.read.parquet(f"{output}/sellers_quarantine")) == [
+        ("b+ c.csv", 2, 's2,"2\n",a,b,c')
+    ]
+    assert "b+ c.csv: read 3 records, stored 2 and quarantined 1" in caplog.text
 
 
 def test_a_missing_source_is_reported_and_fails_only_when_needed(spark, tmp_path, caplog):
