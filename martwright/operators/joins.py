@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import Keys, as_list
 
 BROADCAST_ROWS = 1_000_000
+FILTER_KEYS = 10_000
 
 _ALL_PARTITIONS = 2**31 - 1
 
@@ -24,6 +25,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Keys, how: str = "inner") ->
     return rows.join(table.coalesce(_ALL_PARTITIONS), keys, how)
 
 
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose text key is in the one column of ``keys``.
+
+    Few keys become a filter, with which a scan of sorted Parquet files skips the pages of all other
+    keys. More than ``FILTER_KEYS`` would touch most pages anyway, and are joined.
+    """
+    (column,) = keys.columns
+    keys = keys.dropna().distinct()
+    listed = keys.limit(FILTER_KEYS + 1).selectExpr(f"hex({column})").collect()
+    if len(listed) > FILTER_KEYS:
+        return lookup(rows, keys, column)
+    literals = ", ".join(f"string(X'{key}')" for (key,) in listed)
+    return rows.where(f"{column} IN ({literals or 'NULL'})")
+
+
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table of counted rows for broadcast, unless they are too many."""
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table

@@ -1,23 +1,30 @@
 """Parquet tables that can be written again after a failure.
 
-A table that is rebuilt on every run is simply overwritten. A table that carries state gets a new
-``load_no=<n>`` folder per write, and only folders with Spark's ``_SUCCESS`` marker are read: a load
-is visible whole or not at all, on object stores too, and stored files never change. Each table must
-have one writer at a time.
+Every write is a *load* with a ``load_no=<n>`` folder of its own, and stored files never change. A
+load's ``_SUCCESS`` marker is written last and lists the folders that make up the table from then
+on, so a load is visible whole or not at all, on object stores too, and a reader keeps the state
+that it opened. Each table must have one writer at a time.
 """
 
+import json
 import re
-from dataclasses import dataclass
+import time
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import cached_property
-from typing import Generic, TypeVar
+from itertools import groupby
+from typing import Generic, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.frames import derive, no_rows, observed, project, stack, summarize
-from martwright.operators.joins import lookup
+from martwright import storage
+from martwright.operators.frames import derive, no_rows, observed, project, stack
+from martwright.operators.joins import restrict
 from martwright.operators.picks import last_per_key
-from martwright.storage import find
+
+# How long a replaced folder is left to the readers that opened the table before.
+RETENTION = timedelta(days=1)
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -38,7 +45,7 @@ class TableSpec(Generic[Kind]):
     @cached_property
     def columns(self) -> tuple[str, ...]:
         """The column names, in order."""
-        return tuple(StructType.fromDDL(self.schema).names)
+        return tuple(re.findall(r"(?:^|,\s)\s*(\w+) ", self.schema))
 
 
 @dataclass(frozen=True)
@@ -49,157 +56,277 @@ class MergeCounts:
     updated: int
 
 
-class Table:
-    """A folder of Parquet files with a declared schema, named after the table."""
-
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.path = f"{location}/{spec.name}"
+class Part(NamedTuple):
+    """What one load wrote for one partition, such as ``month_key=201701``, and its bytes."""
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into well-sized files; a large partition gets several."""
-        return rows.hint("rebalance", *self.spec.partition_by) if self.spec.partition_by else rows
+    partition: str
+    load_no: int
+    size: int
 
-    def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
-        writer = rows.selectExpr(*self.spec.columns).write.partitionBy(*self.spec.partition_by)
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
 
+@dataclass(frozen=True)
+class State:
+    """A table after a load: its parts, and ``notes`` that each load hands on to the next."""
 
-class RebuiltTable(Table):
-    """A derived table whose contents are replaced."""
+    load_no: int = 0
+    written_at: float = 0
+    parts: tuple[Part, ...] = ()
+    notes: dict = field(default_factory=dict)
 
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return bool(find(self.spark, self.path, "*"))
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        rows = self.spark.read.schema(self.spec.schema).parquet(self.path)
-        return rows.selectExpr(*self.spec.columns)
+class OutOfStepError(RuntimeError):
+    """A stream's progress does not belong to the table that it is about to write."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self._writer(self._arranged(rows)).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
-        self._writer(self._arranged(rows), overwrite="dynamic").parquet(self.path)
+class Table:
+    """A folder of numbered loads with a declared schema, named after the table."""
 
+    retention = RETENTION
 
-class LoadedTable(Table):
-    """What the tables that are written in numbered loads have in common."""
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+        self.spark = spark
+        self.spec = spec
+        self.path = f"{location}/{spec.name}"
+        self._stream: str | None = None
+        self._own_loads: set[int] = set()
+        self._own_replaced: dict[Part, float] = {}
 
-    def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete loads, or of those ``before`` a given one, ascending."""
-        markers = find(self.spark, self.path, "load_no=*/_SUCCESS")
-        loads = sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [load for load in loads if before is None or load < before]
+    def state(self, before: int | None = None) -> State:
+        """The table after its last complete load, or after the last ``before`` a given one."""
+        if before is None:
+            folders = storage.find(self.spark, self.path, "load_no=*")
+            before = max((int(folder.rpartition("=")[2]) for folder in folders), default=0) + 1
+        return next(filter(None, map(self._state_after, range(before - 1, 0, -1))), State())
 
     def exists(self) -> bool:
         """Whether any load is complete."""
-        return bool(self.loads())
+        return self.state().load_no > 0
 
     def next_load(self) -> int:
         """The number of the next load."""
-        return max(self.loads(), default=0) + 1
+        return self.state().load_no + 1
+
+    def has_load(self, load_no: int) -> bool:
+        """Whether this load is complete."""
+        return self._state_after(load_no) is not None
+
+    def highest_key(self, before: int | None = None) -> int:
+        """The highest surrogate key ever handed out; 0 if there is none."""
+        return self.state(before).notes.get("highest_key", 0)
+
+    def claim(self, stream: str, load_no: int) -> None:
+        """Let a stream write from ``load_no`` on, if the table is just where that stream left it.
 
-    def read_loads(self, loads: list[int]) -> DataFrame:
-        """The rows that the given loads wrote, with their ``load_no``."""
+        Otherwise the stream would take another's loads for its own, or leave a gap, and lose rows.
+        """
+        if self._stream == stream:
+            return
+        state = self.state()
+        if state.load_no not in (load_no - 1, load_no) or (
+            state.load_no and state.notes.get("stream") != stream
+        ):
+            raise OutOfStepError(
+                f"{self.path} is at load {state.load_no} of stream {state.notes.get('stream')}, but"
+                f" stream {stream} is at load {load_no}. Restore the stream's tables together with"
+                " its folder under streams/, or start afresh without any of them."
+            )
+        self._stream = stream
+
+    def expired_folders(self) -> list[str]:
+        """The folders that were replaced longer ago than the retention, and can be removed.
+
+        A job that runs that long removes its own. Those of earlier runs are left to their owner.
+        """
+        state, deadline = self.state(), time.time() - self.retention.total_seconds()
+        while state.written_at > deadline:
+            state = self.state(before=state.load_no)
+        written = {part for load_no in range(1, state.load_no) for part in self._parts_of(load_no)}
+        return sorted(map(self._folder, written.difference(state.parts)))
+
+    @property
+    def _partition_by(self) -> tuple[str, ...]:
+        return self.spec.partition_by or ("bucket",)
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/load_no={part.load_no}/{part.partition}"
+
+    def _parts_of(self, load_no: int) -> list[Part]:
+        pattern = "/".join(f"{column}=*" for column in self._partition_by)
+        folders = storage.find(self.spark, f"{self.path}/load_no={load_no}", pattern)
+        return [
+            Part(folder.rpartition(f"/load_no={load_no}/")[2], load_no, size)
+            for folder, size in zip(folders, storage.sizes(self.spark, folders))
+        ]
+
+    def _state_after(self, load_no: int) -> State | None:
+        marker = f"{self.path}/load_no={load_no}/_SUCCESS"
+        if (text := storage.read_note(self.spark, marker)) is None:
+            return None
+        if not text:
+            raise ValueError(f"{marker} lists no folders; build the warehouse in a new location.")
+        stored = json.loads(text)
+        return State(**stored | {"parts": tuple(Part(*part) for part in stored["parts"])})
+
+    def _read(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of some parts, with their ``load_no``."""
         schema = f"{self.spec.schema}, load_no int"
-        if not loads:
+        if not parts:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/load_no={load}" for load in loads))
-        return rows.selectExpr(*self.spec.columns, "load_no")
+        return reader.parquet(*map(self._folder, parts)).selectExpr(*self.spec.columns, "load_no")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into well-sized files; a large partition gets several."""
+        if self.spec.partition_by:
+            return rows.hint("rebalance", *self.spec.partition_by)
+        return derive(rows, bucket="0")
+
+    def _write(self, rows: DataFrame, load_no: int, **counts: str) -> tuple[list[Part], dict]:
+        """Write arranged rows over whatever a failed try left of the load. Nothing shows yet."""
+        key = self.spec.surrogate or "0"
+        watched, seen = observed(rows, written="count(*)", highest_key=f"max({key})", **counts)
+        columns = dict.fromkeys([*self.spec.columns, *self._partition_by])
+        writer = watched.selectExpr(*columns).write.partitionBy(*self._partition_by)
+        writer = writer.options(**{_MARK_SUCCESS: False, "partitionOverwriteMode": "static"})
+        writer.parquet(f"{self.path}/load_no={load_no}", mode="overwrite")
+        return self._parts_of(load_no), seen.get
+
+    def _commit(self, previous: State, parts: Collection[Part], seen: dict, **notes) -> None:
+        """Complete the load that follows ``previous``, after which the table is these parts."""
+        load_no, now = previous.load_no + 1, time.time()
+        highest = max(previous.notes.get("highest_key", 0), seen["highest_key"] or 0)
+        notes = previous.notes | notes | {"highest_key": highest, "stream": self._stream}
+        text = json.dumps(asdict(State(load_no, now, tuple(sorted(parts)), notes)))
+        storage.write_note(self.spark, f"{self.path}/load_no={load_no}/_SUCCESS", text)
+
+        self._own_loads.add(load_no)
+        replaced = set(previous.parts).difference(parts)
+        self._own_replaced |= {part: now for part in replaced if part.load_no in self._own_loads}
+        for part, since in list(self._own_replaced.items()):
+            if now - since > self.retention.total_seconds():
+                storage.remove_own(self.spark, self._folder(part))
+                del self._own_replaced[part]
+
 
-    def highest_key(self) -> int:
-        """The highest surrogate key handed out; 0 if there is none."""
-        if not (loads := self._loads_in_use()):
-            return 0
-        highest = summarize(self.read_loads(loads), key=f"max({self.spec.surrogate})")
-        return highest.first().key or 0
+class RebuiltTable(Table):
+    """A derived table whose contents are replaced. A failed write leaves the old rows in place."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The stored rows, or those stored ``before`` a given load."""
+        return self._read(self.state(before).parts).drop("load_no")
 
-    def _loads_in_use(self, before: int | None = None) -> list[int]:
-        return self.loads(before)
+    def replace(self, rows: DataFrame, load_no: int | None = None, **notes) -> None:
+        """Replace all rows, as the next load or as the given one, unless that is complete."""
+        if load_no is None or not self.has_load(load_no):
+            state = self.state(load_no)
+            self._commit(state, *self._write(self._arranged(rows), state.load_no + 1), **notes)
 
-    def _write_load(self, rows: DataFrame, load_no: int, **counts: str) -> dict[str, int]:
-        """Write over whatever a failed try left of the load; a complete one stays as it is."""
-        if load_no in self.loads():
-            return dict.fromkeys(counts, 0)
-        watched, seen = observed(rows, **counts)
-        self._writer(watched).option(_MARK_SUCCESS, True).parquet(f"{self.path}/load_no={load_no}")
-        return seen.get
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
+        state = self.state()
+        written, seen = self._write(self._arranged(rows), state.load_no + 1)
+        newest = {part.partition: part for part in (*state.parts, *written)}
+        self._commit(state, newest.values(), seen)
 
 
-class InsertOnlyTable(LoadedTable):
-    """A table to which each load adds rows."""
+class InsertOnlyTable(Table):
+    """A table to which each load adds rows. Only an explicit, logged correction changes any."""
 
     def read(self) -> DataFrame:
         """The rows stored by now, with their ``load_no``. Later loads do not show in the frame."""
-        return self.read_loads(self.loads())
+        return self._read(self.state().parts)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        if not (loads := self.loads()):
+        if not (parts := self.state().parts):
             return rows
-        return rows.join(self.read_loads(loads), list(self.spec.key), "left_anti")
+        return rows.join(self._read(parts), list(self.spec.key), "left_anti")
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows as the next load, and count them.
+        """Add rows as the next load, and count them."""
+        state = self.state()
+        written, seen = self._write(self._keyed(rows, state), state.load_no + 1)
+        self._commit(state, [*state.parts, *written], seen)
+        return seen["written"]
+
+    def correct(self, changes: DataFrame) -> None:
+        """Apply stored changes, each a struct ``before`` and ``after``, of which one may be null.
 
-        Rows that come without their surrogate key get one above all stored keys. Each writing task
-        numbers its rows from a range of its own, which leaves gaps but needs no sort. As no shuffle
-        follows, a task that runs twice cannot hand out a key twice.
+        The partitions that they touch are written anew as one load, with the changes as its log.
+        """
+        (column,) = self.spec.partition_by
+        named = f"explode(array('{column}=' || before.{column}, '{column}=' || after.{column}))"
+        touched = {row[0] for row in changes.selectExpr(named).distinct().collect()}
+        if not touched:
+            return
+        state = self.state()
+        load_no = state.load_no + 1
+        replaced = {part for part in state.parts if part.partition in touched}
+        kept = self._read(replaced).join(changes.select("before.*"), list(self.spec.key), "anti")
+        rows = stack([kept, changes.where("after IS NOT NULL").select("after.*")])
+        written, seen = self._write(self._keyed(rows, state), load_no)
+        changes.write.parquet(f"{self.path}/load_no={load_no}/changes")
+        parts = {*state.parts, *written} - replaced
+        self._commit(state, parts, seen, corrections=[*self.corrections(), load_no])
+
+    def corrections(self) -> list[int]:
+        """The loads that changed stored rows."""
+        return self.state().notes.get("corrections", [])
+
+    def change_log(self, load_no: int) -> DataFrame:
+        """The changes that one of the ``corrections`` applied."""
+        return self.spark.read.parquet(f"{self.path}/load_no={load_no}/changes")
+
+    def _keyed(self, rows: DataFrame, state: State) -> DataFrame:
+        """Arrange the rows, and give those without their surrogate key one above all earlier keys.
+
+        Each writing task numbers its rows from a range of its own, which leaves gaps but needs no
+        sort. As no shuffle follows, a task that runs twice cannot hand out a key twice.
         """
         rows, surrogate = self._arranged(rows), self.spec.surrogate
-        if surrogate and surrogate not in rows.columns:
-            key = f"monotonically_increasing_id() + {self.highest_key() + 1}"
-            rows = derive(rows, **{surrogate: key})
-        return self._write_load(rows, self.next_load(), written="count(*)")["written"]
-
-
-class SnapshotTable(LoadedTable):
-    """A small table of which each load holds all rows."""
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the last load, or of the last ``before`` a given one."""
-        return self.read_loads(self.loads(before)[-1:]).drop("load_no")
-
-    def replace(self, rows: DataFrame, load_no: int) -> int:
-        """Store all rows as the given load, and count them."""
-        return self._write_load(self._arranged(rows), load_no, written="count(*)")["written"]
+        if not surrogate:
+            return rows
+        given = surrogate if surrogate in rows.columns else "NULL"
+        new = f"monotonically_increasing_id() + {state.notes.get('highest_key', 0) + 1}"
+        return derive(rows, **{surrogate: f"coalesce({given}, {new})"})
 
 
-class MergedTable(LoadedTable):
+class MergedTable(Table):
     """A table whose rows can change: a key's row in a later load replaces its earlier ones.
 
-    A load holds only what changed, so a small batch never rewrites a large table. Every
-    ``full_load_every``-th load holds all rows, and the folders before it are not read again.
+    Without partitions of its own, the table is dealt into buckets by a hash of its first key
+    column, and into more of them as it grows. Files are sorted by key. A small batch therefore
+    reads only its own partitions, and in those only the pages that can hold its keys.
+
+    A load holds what changed. Once a partition has ``max_parts`` parts, the next load also folds in
+    its newest ones, and the large old ones only when the changes have grown large beside them.
     """
 
-    full_load_every = 32
+    max_parts = 8
+    least_buckets = 8
+    bucket_bytes = 1 << 30
 
     def read(
         self, before: int | None = None, where: str = "true", keys: DataFrame | None = None
     ) -> DataFrame:
         """Each key's newest row, or its newest from the loads ``before`` a given one.
 
-        ``where`` and the distinct ``keys`` narrow the scan before versions are compared, so they
-        may only use columns that never change for a key.
+        ``where`` narrows the scan before versions are compared, so it may only use columns that
+        never change for a key. ``keys`` are the wanted values of the first key column.
         """
-        loads = self._loads_in_use(before)
-        rows = self.read_loads(loads).where(where)
-        if keys is not None:
-            rows = lookup(rows, keys, keys.columns)
-        if len(loads) > 1:
+        state = self.state(before)
+        parts = state.parts
+        if keys is not None and parts and not self.spec.partition_by:
+            buckets = project(keys, self._bucket(state.notes["buckets"])).distinct().collect()
+            wanted = {f"bucket={bucket}" for (bucket,) in buckets}
+            parts = [part for part in parts if part.partition in wanted]
+        rows = self._read(parts).where(where)
+        if keys is not None and parts:
+            rows = restrict(rows, keys)
+        if len({part.partition for part in parts}) < len(parts):
             rows = last_per_key(rows, self.spec.key, "load_no")
         return rows.selectExpr(*self.spec.columns)
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The rows that ``read`` chooses from, replaced ones included."""
-        return self.read_loads(self._loads_in_use(before))
-
     def changes(self, batch: DataFrame, stored: DataFrame, replaces: str) -> DataFrame:
         """The batch rows, one per key, that are new or meet the ``replaces`` condition.
 
@@ -210,16 +337,43 @@ class MergedTable(LoadedTable):
         return compared.where(f"previous IS NULL OR {replaces}")
 
     def merge(self, changes: DataFrame, load_no: int) -> MergeCounts:
-        """Store new and changed rows as a load. Those without a ``previous`` count as inserted."""
+        """Store new and changed rows as a load, unless that is complete.
+
+        Rows without a ``previous`` count as inserted.
+        """
+        if self.has_load(load_no):
+            return MergeCounts(0, 0)
+        state = self.state(load_no)
+        buckets, folded = self._upkeep(state)
         is_new = "previous IS NULL" if "previous" in changes.columns else "true"
         rows = project(changes, *self.spec.columns, is_new=is_new)
-        if load_no % self.full_load_every == 0:
-            every_version = stack([derive(rows, load_no=str(load_no)), self.versions(load_no)])
+        if folded:
+            every_version = stack([derive(rows, load_no=str(load_no)), self._read(folded)])
             rows = last_per_key(every_version, self.spec.key, "load_no")
-        counts = {"inserted": "count_if(is_new)", "updated": "count_if(NOT is_new)"}
-        return MergeCounts(**self._write_load(self._arranged(rows), load_no, **counts))
-
-    def _loads_in_use(self, before: int | None = None) -> list[int]:
-        loads = self.loads(before)
-        start = max((load for load in loads if load % self.full_load_every == 0), default=0)
-        return [load for load in loads if load >= start]
+        gathered = derive(rows, bucket=self._bucket(buckets)).hint("rebalance", *self._partition_by)
+        written, seen = self._write(
+            gathered.sortWithinPartitions(*self._partition_by, *self.spec.key),
+            state.load_no + 1,
+            inserted="count_if(is_new)",
+            updated="count_if(NOT is_new)",
+        )
+        self._commit(state, {*state.parts, *written}.difference(folded), seen, buckets=buckets)
+        return MergeCounts(seen["inserted"], seen["updated"])
+
+    def _bucket(self, buckets: int) -> str:
+        return f"int(pmod(xxhash64({self.spec.key[0]}), {buckets}))"
+
+    def _upkeep(self, state: State) -> tuple[int, list[Part]]:
+        """The number of buckets from the next load on, and the parts that it should fold in."""
+        buckets = state.notes.get("buckets", self.least_buckets)
+        needed = sum(part.size for part in state.parts) // self.bucket_bytes
+        if needed > buckets and not self.spec.partition_by:
+            return 4 * needed, list(state.parts)
+        folded = []
+        for _, group in groupby(state.parts, lambda part: part.partition):
+            parts, size = list(group), 0
+            if len(parts) >= self.max_parts:
+                while parts and (not size or parts[-1].size <= 2 * size):
+                    folded.append(parts.pop())
+                    size += folded[-1].size
+        return buckets, folded

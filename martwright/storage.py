@@ -3,8 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,13 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _resolve(spark, folder)
-        file_system.delete(path, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -60,7 +65,37 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(glob) or ())
 
 
+def sizes(spark: SparkSession, folders: list[str]) -> list[int]:
+    """The bytes stored in each of some folders of one file system."""
+    if not folders:
+        return []
+    file_system, as_path = _resolve(spark, folders[0])[0], _path_class(spark)
+    return [file_system.getContentSummary(as_path(folder)).getLength() for folder in folders]
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new, small text file so that it appears whole or not at all."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, path):
+        raise OSError(f"Could not write {location}.")
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def _path_class(spark: SparkSession) -> Callable:
+    return getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    path = _path_class(spark)(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.numbers import money_total
-from martwright.operators.frames import derive, project, stack, summarize
-from martwright.operators.joins import lookup
+from martwright.operators.frames import derive, stack, summarize
+from martwright.operators.joins import restrict
 from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
 from martwright.plans import lines
@@ -13,10 +13,16 @@ from martwright.plans.calendar import DEFAULT_YEARS, Years
 from martwright.plans.dimensions import ENTITIES, clean_address
 from martwright.reports.measures import REVENUE
 from martwright.reports.segments import RFM_MEASURES, with_recency
+from martwright.session import together
 from martwright.sources.exports import Exports
 from martwright.storage import checkpoint
 from martwright.streaming.feeds import settle, start
-from martwright.warehouse.live_schema import COUNTED_ORDERS, CUSTOMER_TOTALS, LIVE_CUSTOMERS
+from martwright.warehouse.live_schema import (
+    COUNTED_ORDERS,
+    CUSTOMER_ORDERS,
+    CUSTOMER_TOTALS,
+    LIVE_CUSTOMERS,
+)
 from martwright.warehouse.store import Warehouse
 
 
@@ -31,15 +37,15 @@ def stream_dimension(
     table = warehouse.table(LIVE_CUSTOMERS)
 
     def load(batch: DataFrame, load_no: int) -> None:
-        stored = table.read(before=load_no, keys=batch.select("customer_id").distinct())
+        stored = table.read(before=load_no, keys=batch.select("customer_id"))
         first = first_per_key(batch, "customer_id")
         changes = table.changes(first, stored, "record_no < previous.record_no")
         # New customers sort first, so their keys follow the highest stored one without gaps.
         numbered = number_rows(changes, "previous.customer_key", "customer_id").rows
-        key = f"coalesce(previous.customer_key, position + {table.highest_key()})"
+        key = f"coalesce(previous.customer_key, position + {table.highest_key(load_no)})"
         table.merge(derive(numbered, customer_key=key, **clean_address("customer")), load_no)
 
-    return start(feed, warehouse, LIVE_CUSTOMERS.name, load, every)
+    return start(feed, warehouse, [table], load, every)
 
 
 def stream_rfm(
@@ -55,30 +61,35 @@ def stream_rfm(
     undo. So the customers that a batch touches, on either side, are totalled again from their
     stored orders.
     """
-    orders, totals = warehouse.table(COUNTED_ORDERS), warehouse.table(CUSTOMER_TOTALS)
+    orders, by_customer = warehouse.table(COUNTED_ORDERS), warehouse.table(CUSTOMER_ORDERS)
+    totals = warehouse.table(CUSTOMER_TOTALS)
     customers, products, sellers = (lines.known_ids(exports, entity) for entity in ENTITIES)
     items = lines.usable_items(exports["order_items"], products, sellers)
     billed = summarize(items, "order_id", revenue=REVENUE)
     customers, billed = settle(warehouse, CUSTOMER_TOTALS.name, customers=customers, billed=billed)
 
     def update(batch: DataFrame, load_no: int) -> None:
+        order_ids = batch.select("order_id")
+        delivered = lines.delivered_orders(batch, restrict(customers, batch.select("customer_id")))
         # An order that does not count is stored too, so that a later record cannot revive it.
         arrived = derive(
-            lines.delivered_orders(batch, customers).join(billed, "order_id"),
+            delivered.join(restrict(billed, order_ids), "order_id"),
             counts=years.contain("purchase_date"),
         ).selectExpr(*COUNTED_ORDERS.columns)
-        stored = orders.read(before=load_no, keys=batch.select("order_id").distinct())
+        stored = orders.read(before=load_no, keys=order_ids)
         changes = checkpoint(orders.changes(arrived, stored, "record_no < previous.record_no"))
-        orders.merge(changes, load_no)
-
-        both_sides = "explode(array_compact(array(customer_id, previous.customer_id)))"
-        touched = project(changes, customer_id=both_sides).distinct()
-        ever_theirs = lookup(orders.versions(before=load_no + 1), touched, "customer_id")
-        current = orders.read(before=load_no + 1, keys=ever_theirs.select("order_id").distinct())
-        theirs = lookup(current.where("counts"), touched, "customer_id")
+        moved_away = changes.where("previous.customer_id != customer_id").select("previous.*")
+        on_both_sides = stack([changes.drop("previous"), derive(moved_away, counts="false")])
+        together(
+            warehouse.spark,
+            lambda: orders.merge(changes, load_no),
+            lambda: by_customer.merge(on_both_sides, load_no),
+        )
+        touched = on_both_sides.select("customer_id")
+        theirs = by_customer.read(before=load_no + 1, keys=touched).where("counts")
         totals.merge(_total(stack([theirs, touched])), load_no)
 
-    return start(feed, warehouse, CUSTOMER_TOTALS.name, update, every)
+    return start(feed, warehouse, [totals, orders, by_customer], update, every)
 
 
 def live_rfm(warehouse: Warehouse) -> DataFrame:

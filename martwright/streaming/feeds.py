@@ -1,6 +1,7 @@
 """Reading arriving export files, and running a job on each micro-batch."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.frames import derive
 from martwright.session import in_parallel
 from martwright.sources.schemas import SOURCES
-from martwright.storage import save
+from martwright.sources.tables import Table
+from martwright.storage import read_note, save
 from martwright.warehouse.store import Warehouse
 
 BATCH_BYTES = 64 * 2**30
@@ -37,27 +39,40 @@ def without_repeats(stream: DataFrame) -> DataFrame:
 
 
 def settle(warehouse: Warehouse, name: str, **sides: DataFrame) -> list[DataFrame]:
-    """Work out a stream's static sides once for all its batches, replacing the last start's."""
-    folder = f"{_stream_folder(warehouse, name)}/static"
-    return in_parallel(warehouse.spark, lambda side: save(sides[side], folder, side), sides)
+    """Work out a stream's static sides once for all its batches, replacing the last start's.
+
+    Each is sorted by its first column, so that a small batch can pick its rows out by that.
+    """
+
+    def store(side: str) -> DataFrame:
+        rows = sides[side].sortWithinPartitions(sides[side].columns[0])
+        return save(rows, f"{_stream_folder(warehouse, name)}/static", side)
+
+    return in_parallel(warehouse.spark, store, sides)
 
 
 def start(
-    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None
+    stream: DataFrame, warehouse: Warehouse, tables: Sequence[
+        Table
+    ], job: BatchJob, every: str | None
 ) -> StreamingQuery:
-    """Run ``job`` with each micro-batch and its load number.
+    """Run ``job`` with each micro-batch and its load number, to write the given tables.
 
     With an interval such as '5 minutes' the stream runs until stopped; without one it ends when
-    it has caught up. Its progress is kept in the warehouse, beside the loads that it numbers.
+    it has caught up. Its progress is kept in the warehouse, under the first table's name. If that
+    progress and the tables do not belong together, the stream fails before it writes anything.
     """
+    progress = f"{_stream_folder(warehouse, tables[0].spec.name)}/progress"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(read_note(warehouse.spark, f"{progress}/metadata"))["id"]
+        for table in tables:
+            table.claim(stream_id, batch_id + 1)
+        job(batch, batch_id + 1)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{_stream_folder(warehouse, name)}/progress")
-        .foreachBatch(lambda batch, batch_id: job(batch, batch_id + 1))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+    return writer.foreachBatch(run).trigger(**trigger).start()
 
 
 def _stream_folder(warehouse: Warehouse, name: str) -> str:

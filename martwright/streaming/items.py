@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.frames import derive, project, stack, summarize
-from martwright.operators.joins import broadcast_if_small
+from martwright.operators.joins import restrict
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, in_months
 from martwright.reports.gold import with_monthly_rates
@@ -37,15 +37,16 @@ def stream_facts(
     warehouse.require(*DIMENSIONS.values())
     table = warehouse.table(LIVE_FACTS)
     keyed = keyed_orders(exports, warehouse)
-    stored_columns = (name for name in keyed.columns if name in LIVE_FACTS.columns)
+    stored_columns = (name for name in LIVE_FACTS.columns if name in keyed.columns)
     (orders,) = settle(warehouse, LIVE_FACTS.name, orders=keyed.selectExpr(*stored_columns))
 
     def load(batch: DataFrame, load_no: int) -> None:
-        arrived = checkpoint(lines.order_lines(keyed_items(batch, warehouse), orders))
+        its_orders = restrict(orders, batch.select("order_id"))
+        arrived = checkpoint(lines.order_lines(keyed_items(batch, warehouse), its_orders))
         stored = _stored_lines(table, arrived, load_no)
         table.merge(table.changes(arrived, stored, _EARLIER_RECORD), load_no)
 
-    return start(feed, warehouse, LIVE_FACTS.name, load, every)
+    return start(feed, warehouse, [table], load, every)
 
 
 def live_star(warehouse: Warehouse) -> StoredStar:
@@ -74,7 +75,8 @@ def stream_monthly_revenue(
     )
 
     def update(batch: DataFrame, load_no: int) -> None:
-        every_column = lines.order_lines(lines.usable_items(batch, products, sellers), orders)
+        its_orders = restrict(orders, batch.select("order_id"))
+        every_column = lines.order_lines(lines.usable_items(batch, products, sellers), its_orders)
         arrived = checkpoint(every_column.select(*COUNTED_LINES.columns, "review_score", "is_late"))
         stored = _stored_lines(counted, arrived, load_no)
         changes = counted.changes(arrived, stored, _EARLIER_RECORD)
@@ -85,7 +87,7 @@ def stream_monthly_revenue(
             lambda: months.replace(sums, load_no),
         )
 
-    return start(feed, warehouse, LIVE_MONTHS.name, update, every)
+    return start(feed, warehouse, [months, counted], update, every)
 
 
 def live_monthly_revenue(warehouse: Warehouse) -> DataFrame:
@@ -97,9 +99,8 @@ def _stored_lines(table: MergedTable, arrived: DataFrame, load_no: int) -> DataF
     """The lines stored earlier for the orders that the arrived lines belong to."""
     if load_no == 1:
         return table.read(before=load_no)
-    months = dict(summarize(arrived, "month_key", size="count(*)").collect())
-    orders = broadcast_if_small(arrived.select("order_id").distinct(), sum(months.values()))
-    return checkpoint(table.read(load_no, in_months(months), keys=orders))
+    months = (month for (month,) in arrived.select("month_key").distinct().collect())
+    return checkpoint(table.read(load_no, in_months(months), keys=arrived.select("order_id")))
 
 
 def _differences(changes: DataFrame, stored: DataFrame) -> DataFrame:

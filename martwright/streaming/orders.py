@@ -9,6 +9,7 @@ from martwright.operators.frames import derive, project, stack, summarize
 from martwright.plans.orders import PAYMENT_COLUMNS, PURCHASED, RANKED_PAYMENT
 from martwright.session import together
 from martwright.sources.tables import TableSpec
+from martwright.storage import checkpoint
 from martwright.streaming.feeds import start, without_repeats
 from martwright.warehouse.live_schema import (
     FEED_CLOCK,
@@ -95,20 +96,20 @@ def stream_overdue_orders(
 
     def update(batch: DataFrame, load_no: int) -> None:
         days = stack([clock.read(before=load_no), project(batch, today="export_date")])
+        changed = checkpoint(order_changes(batch, states, load_no).select(*ORDER_STATES.columns))
         together(
             warehouse.spark,
             lambda: clock.replace(summarize(days, today="max(today)"), load_no),
-            lambda: states.merge(order_changes(batch, states, load_no), load_no),
+            lambda: states.merge(changed, load_no),
         )
-        changed = states.read_loads([load_no])
         unchanged = waiting.read(before=load_no).join(changed, "order_id", "left_anti")
-        today = summarize(clock.read_loads([load_no]), today="max(today)").scalar()
+        today = summarize(clock.read(before=load_no + 1), today="max(today)").scalar()
         dated = stack([unchanged, _open_orders(changed)]).withColumn(
             "days_overdue", F.datediff(today, "estimated_date")
         )
         waiting.replace(derive(dated, is_overdue="days_overdue > 0"), load_no)
 
-    return start(feed, warehouse, OPEN_ORDERS.name, update, every)
+    return start(feed, warehouse, [waiting, states, clock], update, every)
 
 
 def overdue_orders(warehouse: Warehouse) -> DataFrame:
@@ -130,10 +131,10 @@ def _store_updates(
     table = warehouse.table(spec)
 
     def store(batch: DataFrame, load_no: int) -> None:
-        if load_no in table.loads():
+        if table.has_load(load_no):
             # The stream's state advances only if a replayed batch is computed all the same.
             batch.write.format("noop").mode("append").save()
         else:
             table.merge(batch, load_no)
 
-    return start(updates, warehouse, spec.name, store, every)
+    return start(updates, warehouse, [table], store, every)

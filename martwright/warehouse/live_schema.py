@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from martwright.sources.schemas import ITEM_KEY
-from martwright.sources.tables import MergedTable, SnapshotTable, TableSpec
+from martwright.sources.tables import MergedTable, RebuiltTable, TableSpec
 from martwright.warehouse.schema import CURRENT_ORDERS, DIM_CUSTOMERS, GOLD_MONTHLY_REVENUE
 
 LIVE_FACTS = TableSpec(
@@ -29,7 +29,7 @@ COUNTED_LINES = TableSpec(
 )
 LIVE_MONTHS = TableSpec(
     "live_gold_monthly_revenue",
-    SnapshotTable,
+    RebuiltTable,
     f"{GOLD_MONTHLY_REVENUE.schema}, total_stars bigint",
     key=GOLD_MONTHLY_REVENUE.key,
 )
@@ -43,6 +43,10 @@ COUNTED_ORDERS = TableSpec(
     revenue decimal(18,2), counts boolean""",
     key=("order_id",),
 )
+# The same orders once more, where they can be found by customer.
+CUSTOMER_ORDERS = replace(
+    COUNTED_ORDERS, name="live_customer_rfm_orders_by_customer", key=("customer_id", "order_id")
+)
 CUSTOMER_TOTALS = TableSpec(
     "live_customer_rfm",
     MergedTable,
@@ -68,15 +72,16 @@ PAYMENT_MATCHES = TableSpec(
 ORDER_STATES = replace(CURRENT_ORDERS, name="live_order_states")
 OPEN_ORDERS = TableSpec(
     "live_open_orders",
-    SnapshotTable,
+    RebuiltTable,
     """order_id string, customer_id string, order_status string, estimated_date date,
     days_overdue int, is_overdue boolean""",
     key=("order_id",),
     partition_by=("is_overdue",),
 )
-FEED_CLOCK = TableSpec("live_order_feed_clock", SnapshotTable, "today date", key=())
+FEED_CLOCK = TableSpec("live_order_feed_clock", RebuiltTable, "today date", key=())
 
-# Those that are offered to SQL; the others only remember what a stream has counted.
+# These only remember what a stream has counted; the ``LIVE_TABLES`` are offered to SQL.
+STREAM_MEMORY = (COUNTED_LINES, COUNTED_ORDERS, CUSTOMER_ORDERS, ORDER_STATES, FEED_CLOCK)
 LIVE_TABLES = (
     LIVE_FACTS,
     LIVE_MONTHS,

@@ -12,7 +12,7 @@ from martwright.plans.star import ATTRIBUTES, CALENDAR_COLUMNS
 from martwright.session import apply_defaults
 from martwright.sources.tables import Kind, TableSpec
 from martwright.storage import scratch_folder
-from martwright.warehouse.live_schema import LIVE_TABLES
+from martwright.warehouse.live_schema import LIVE_TABLES, STREAM_MEMORY
 from martwright.warehouse.schema import (
     DIMENSIONS,
     FACT_ORDERS,
@@ -22,6 +22,8 @@ from martwright.warehouse.schema import (
     WORKING_COLUMNS,
 )
 
+_OFFERED_TABLES = (*STAR_TABLES, *GOLD_TABLES, *TRACKING_TABLES, *LIVE_TABLES)
+
 
 @dataclass(frozen=True)
 class StoredStar:
@@ -59,15 +61,24 @@ class Warehouse:
         """The table as the jobs write and read it."""
         return spec.kind(self.spark, self.location, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The table as analysts see it."""
+    def read(self, spec: TableSpec, *also: str) -> DataFrame:
+        """A table that has been written, as analysts see it, and ``also`` these working columns."""
+        self.require(spec)
         rows = self.table(spec).read()
-        return rows.drop(*WORKING_COLUMNS) if spec in STAR_TABLES else rows
+        return rows.drop(*set(WORKING_COLUMNS).difference(also)) if spec in STAR_TABLES else rows
 
     def tables(self) -> dict[str, DataFrame]:
-        """The tables that have been written, by name."""
-        specs = (*STAR_TABLES, *GOLD_TABLES, *TRACKING_TABLES, *LIVE_TABLES)
-        return {spec.name: self.read(spec) for spec in specs if self.table(spec).exists()}
+        """The tables that have been written, by name.
+
+        Here the facts also show ``month_key`` (yyyyMM); a filter on it skips other months' files.
+        """
+        written = (spec for spec in _OFFERED_TABLES if self.table(spec).exists())
+        return {spec.name: self.read(spec, "month_key") for spec in written}
+
+    def expired_folders(self) -> list[str]:
+        """The folders of all tables that were replaced so long ago that no reader needs them."""
+        tables = map(self.table, (*_OFFERED_TABLES, *STREAM_MEMORY))
+        return [folder for table in tables for folder in table.expired_folders()]
 
     def require(self, *specs: TableSpec) -> None:
         """Fail if a table was never written, so that a wrong location is not read as no sales."""

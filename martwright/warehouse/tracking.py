@@ -22,7 +22,7 @@ def order_changes(records: DataFrame, table: MergedTable, load_no: int) -> DataF
         delivered_timestamp=DELIVERED,
         estimated_timestamp=PROMISED,
     )
-    stored = table.read(before=load_no, keys=records.select("order_id").distinct())
+    stored = table.read(before=load_no, keys=records.select("order_id"))
     return table.changes(latest, stored, "record_no > previous.record_no")
 
 

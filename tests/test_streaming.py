@@ -1,6 +1,8 @@
 """Each stream ends at its batch definition, however its feed is cut, repeated and interrupted."""
 
 import random
+import shutil
+from datetime import date
 from itertools import count
 from pathlib import Path
 
@@ -8,13 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.definitions import definition
+from martwright.operators.frames import stack
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import ITEM_KEY, SOURCES
-from martwright.sources.tables import LoadedTable
+from martwright.sources.tables import MergedTable, Table
 from martwright.streaming import customers, items, orders
 from martwright.streaming.feeds import read_feed
 from martwright.warehouse import live_schema
 from martwright.warehouse.loads import load_dimensions
+from martwright.warehouse.store import Warehouse
 from tests.samples import awkward_sources, write_table
 from tests.support import assert_keys, assert_matches
 
@@ -28,16 +32,16 @@ def exports(spark, awkward_dir):
 def run_roughly(spark, tmp_path, monkeypatch):
     """Deliver sources in three shuffled, overlapping files, with a crash in the second batch.
 
-    The crash comes right after that batch has stored its first table, so the restarted stream
-    replays a batch that is partly or wholly stored.
+    Every batch compacts its tables. The crash comes right after the second has stored its first
+    table, so the restarted stream replays a batch that is partly or wholly stored.
     """
-    write_load, second_loads = LoadedTable._write_load, count()
+    commit, second_loads = Table._commit, count()
+    monkeypatch.setattr(MergedTable, "max_parts", 1)
 
-    def crash_once(table, rows, load_no, **counts):
-        written = write_load(table, rows, load_no, **counts)
-        if load_no == 2 and next(second_loads) == 0:
+    def crash_once(table, previous, *arguments, **notes):
+        commit(table, previous, *arguments, **notes)
+        if previous.load_no == 1 and next(second_loads) == 0:
             raise ConnectionError("made-up crash")
-        return written
 
     def run(start, *sources):
         for source in sources:
@@ -51,7 +55,7 @@ def run_roughly(spark, tmp_path, monkeypatch):
         def feeds():
             return [read_feed(spark, f"{tmp_path}/{name}", name, batch_bytes=1) for name in sources]
 
-        monkeypatch.setattr(LoadedTable, "_write_load", crash_once)
+        monkeypatch.setattr(Table, "_commit", crash_once)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             start(*feeds()).awaitTermination()
         restarted = start(*feeds())
@@ -82,10 +86,31 @@ def test_customer_dimension_corrects_addresses_but_never_keys(run_roughly, wareh
     table = warehouse.table(live_schema.LIVE_CUSTOMERS)
     assert_matches(table.read().drop("customer_key"), definition("live_customers"), awkward_dir)
     assert_keys(table.read(), "customer_key")
-    keys_ever_given = table.versions().select("customer_id", "customer_key")
+    keys_ever_given = stack(table.read(before) for before in (2, 3, 4)).select(
+        "customer_id", "customer_key"
+    )
     assert keys_ever_given.count() > keys_ever_given.distinct().count() == table.read().count()
 
 
+@pytest.mark.parametrize("left_behind", ["streams", "load_no=1"])
+def test_a_stream_refuses_a_table_that_is_not_where_it_left_it(
+    spark, warehouse, tmp_path, left_behind
+):
+    def deliver(name, destination):
+        record = name, None, None, None, None, 1, date(2017, 1, 1)
+        write_table(tmp_path / "inbox" / f"{name}.parquet", SOURCES["customers"].ddl, [record])
+        feed = read_feed(spark, f"{tmp_path}/inbox", "customers")
+        customers.stream_dimension(feed, destination).awaitTermination()
+
+    (tmp_path / "inbox").mkdir()
+    deliver("old", warehouse)
+    shutil.copytree(
+        warehouse.location, tmp_path / "copy", ignore=shutil.ignore_patterns(left_behind)
+    )
+    with pytest.raises(StreamingQueryException, match="Restore the stream's tables"):
+        deliver("new", Warehouse(spark, f"{tmp_path}/copy"))
+
+
 def test_rfm(run_roughly, exports, warehouse, awkward_dir):
     run_roughly(lambda feed: customers.stream_rfm(feed, exports, warehouse), "orders")
     assert_matches(customers.live_rfm(warehouse), definition("rfm_metrics"), awkward_dir)

@@ -1,10 +1,13 @@
-"""What a reader sees of a table after complete, repeated and failed writes."""
+"""What a reader sees of a table after complete, repeated and failed writes, and what they cost."""
 
+import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from martwright.operators import joins
 from martwright.sources.tables import (
     InsertOnlyTable,
     MergeCounts,
@@ -14,14 +17,27 @@ from martwright.sources.tables import (
 )
 from tests.support import rows_of
 
+SCHEMA = "id string, version int, shelf int"
+
 
 def spec(kind):
-    schema = "id bigint, version int, shelf int"
-    return TableSpec("things", kind, schema, key=("id",), partition_by=("shelf",))
+    return TableSpec("things", kind, SCHEMA, key=("id",), partition_by=("shelf",))
 
 
 def things(spark, ids, version=1):
-    return spark.range(*ids).selectExpr("id", f"{version} AS version", "int(id % 2) AS shelf")
+    columns = "string(id) AS id", f"{version} AS version", "int(id % 2) AS shelf"
+    return spark.range(*ids).selectExpr(*columns)
+
+
+def folders_of(frame):
+    return {Path(file).parts[-3:-1] for file in frame.inputFiles()}
+
+
+@pytest.fixture
+def bucketed(warehouse):
+    table = warehouse.table(TableSpec("things", MergedTable, SCHEMA, key=("id",)))
+    table.max_parts = 3
+    return table
 
 
 def test_a_load_without_its_marker_is_invisible_and_gets_replaced(spark, warehouse):
@@ -33,7 +49,7 @@ def test_a_load_without_its_marker_is_invisible_and_gets_replaced(spark, warehou
     assert table.read().count() == 2
 
     assert table.append(table.absent(things(spark, (0, 3)))) == 1
-    assert sorted(rows_of(table.read().select("id", "load_no"))) == [(0, 1), (1, 1), (2, 2)]
+    assert sorted(rows_of(table.read().select("id", "load_no"))) == [("0", 1), ("1", 1), ("2", 2)]
 
 
 def test_a_failed_load_leaves_no_rows(spark, warehouse):
@@ -44,17 +60,34 @@ def test_a_failed_load_leaves_no_rows(spark, warehouse):
     assert not table.exists() and table.read().count() == 0
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
+    table = warehouse.table(TableSpec("things", RebuiltTable, SCHEMA, key=("id",)))
+    table.replace(things(spark, (0, 28)))
+    with pytest.raises(PySparkException, match="lost"):
+        table.replace(things(spark, (0, 100), version="if(id = 99, raise_error('lost'), 1)"))
+    assert table.read().count() == 28
+
+
+def test_a_folder_that_others_wrote_is_never_taken_for_an_empty_table(spark, warehouse):
+    table = warehouse.table(spec(InsertOnlyTable))
+    things(spark, (0, 2)).write.parquet(f"{table.path}/load_no=1")
+    with pytest.raises(ValueError, match="lists no folders"):
+        table.append(things(spark, (2, 3)))
+
+
 def test_a_frame_keeps_showing_the_loads_it_was_opened_on(spark, warehouse):
     table = warehouse.table(spec(InsertOnlyTable))
     table.append(things(spark, (0, 2)))
     opened = table.read()
     table.append(things(spark, (2, 5)))
     assert (opened.count(), table.read().count()) == (2, 5)
+    shutil.rmtree(f"{table.path}/load_no=2")
+    assert table.read().count() == 2
 
 
-def test_merges_replace_rows_ignore_replays_and_survive_a_full_load(spark, warehouse):
+def test_merges_replace_rows_ignore_replays_and_survive_a_compaction(spark, warehouse):
     table = warehouse.table(spec(MergedTable))
-    table.full_load_every = 3
+    table.max_parts = 2
 
     def merge(load_no, ids, version):
         batch, stored = things(spark, ids, version), table.read(before=load_no)
@@ -65,9 +98,50 @@ def test_merges_replace_rows_ignore_replays_and_survive_a_full_load(spark, wareh
     assert merge(2, (2, 4), version=5) == MergeCounts(inserted=0, updated=0)
     assert merge(3, (1, 3), version=2) == MergeCounts(inserted=0, updated=1)
     assert merge(4, (4, 5), version=1) == MergeCounts(inserted=1, updated=0)
-    assert dict(table.read().select("id", "version").collect()) == {0: 1, 1: 2, 2: 5, 3: 5, 4: 1}
-    folders_read = {Path(file).parts[-3] for file in table.read().inputFiles()}
-    assert folders_read == {"load_no=3", "load_no=4"}
+    assert [row.version for row in sorted(table.read().collect())] == [1, 2, 5, 5, 1]
+    assert {load for load, _ in folders_of(table.read())} == {"load_no=3", "load_no=4"}
+
+
+def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, bucketed, monkeypatch, capsys):
+    bucketed.merge(things(spark, (0, 50_000)), 1)
+    for load_no in range(2, 7):
+        bucketed.merge(things(spark, (7, 8), load_no), load_no)
+    later_loads = spark.read.option("basePath", bucketed.path)
+    assert later_loads.parquet(f"{bucketed.path}/load_no=[2-6]").count() == 5
+    assert len(folders_of(bucketed.read())) == bucketed.least_buckets + 1
+
+    key = things(spark, (7, 8)).select("id")
+    looked_up = bucketed.read(keys=key)
+    looked_up.explain()
+    assert len({bucket for _, bucket in folders_of(looked_up)}) == 1
+    assert "EqualTo(id,7)" in capsys.readouterr().out
+    monkeypatch.setattr(joins, "FILTER_KEYS", 0)
+    assert rows_of(looked_up) == rows_of(bucketed.read(keys=key)) == [("7", 6, 1)]
+
+
+def test_a_growing_table_gets_more_buckets(spark, bucketed):
+    bucketed.merge(things(spark, (0, 1000)), 1)
+    bucketed.bucket_bytes = sum(part.size for part in bucketed.state().parts) // 9
+    bucketed.merge(things(spark, (990, 1010), version=2), 2)
+    assert len(folders_of(bucketed.read())) == 36 and bucketed.read().count() == 1010
+    found = bucketed.read(keys=things(spark, (989, 991)).select("id"))
+    assert sorted(rows_of(found)) == [("989", 1, 1), ("990", 2, 0)]
+
+
+def test_replaced_folders_expire_but_a_run_removes_only_its_own(spark, warehouse):
+    warehouse.table(spec(RebuiltTable)).replace(things(spark, (0, 1)))
+    table = warehouse.table(spec(RebuiltTable))
+    table.replace(things(spark, (2, 3)))
+    opened = table.read()
+    table.replace(things(spark, (4, 5)))
+    assert table.expired_folders() == [] and opened.first().id == "2"
+
+    table.retention = timedelta(0)
+    table.replace(things(spark, (6, 7)))
+    assert [
+        Path(folder).parent.name for folder in table.expired_folders()
+    ] == ["load_no=1", "load_no=3"]
+    assert table.read().first().id == "6"
 
 
 def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, warehouse, configure):
@@ -75,6 +149,6 @@ def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, ware
     table = warehouse.table(spec(RebuiltTable))
     table.replace(things(spark, (0, 2)))
     table.replace_partitions(things(spark, (3, 4)))
-    assert sorted(row.id for row in table.read().collect()) == [0, 3]
+    assert sorted(row.id for row in table.read().collect()) == ["0", "3"]
     table.replace(things(spark, (5, 6)))
-    assert [row.id for row in table.read().collect()] == [5]
+    assert [row.id for row in table.read().collect()] == ["5"]
