@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.estimates import queries as estimates
 from martwright.models import queries as models
 from martwright.plans import queries as plans
-from martwright.plans.calendar import DEFAULT_YEARS, Years
+from martwright.plans.calendar import DEFAULT_YEARS, YEARS_SETTING, Years
 from martwright.plans.master import save_master
 from martwright.quality import profile
 from martwright.quality import queries as quality
@@ -21,10 +21,20 @@ from martwright.session import build_session
 from martwright.sources import queries as sources
 from martwright.sources.database import Database
 from martwright.sources.exports import Exports
-from martwright.sources.schemas import WAREHOUSE_SOURCES
+from martwright.sources.landing import ingest_files
+from martwright.sources.schemas import SOURCES, WAREHOUSE_SOURCES
 from martwright.streaming import customers, items, orders
 from martwright.streaming.feeds import read_feed
-from martwright.warehouse import build, loads, publish, refresh, reporting, tracking, verify
+from martwright.warehouse import (
+    build,
+    corrections,
+    loads,
+    publish,
+    refresh,
+    reporting,
+    tracking,
+    verify,
+)
 from martwright.warehouse.store import Warehouse
 
 QUERIES = {
@@ -37,18 +47,21 @@ QUERIES = {
 
 @dataclass(frozen=True)
 class Stream:
-    """How to start a stream: the feeds that it follows, and whether it needs the other exports."""
+    """How to start a stream: the feeds that it follows, and what else it takes."""
 
     start: Callable
     feeds: tuple[str, ...]
     needs_exports: bool = False
+    takes_years: bool = False
 
 
 STREAMS = {
     "facts": Stream(items.stream_facts, ("order_items",), needs_exports=True),
-    "monthly-revenue": Stream(items.stream_monthly_revenue, ("order_items",), needs_exports=True),
+    "monthly-revenue": Stream(
+        items.stream_monthly_revenue, ("order_items",), needs_exports=True, takes_years=True
+    ),
     "customers": Stream(customers.stream_dimension, ("customers",)),
-    "rfm": Stream(customers.stream_rfm, ("orders",), needs_exports=True),
+    "rfm": Stream(customers.stream_rfm, ("orders",), needs_exports=True, takes_years=True),
     "hourly-orders": Stream(orders.stream_hourly_orders, ("orders",)),
     "payment-matches": Stream(orders.stream_payment_matches, ("orders", "payments")),
     "overdue-orders": Stream(orders.stream_overdue_orders, ("orders",)),
@@ -61,6 +74,7 @@ def _menu(jobs: dict[str, Callable]) -> str:
 
 _ARGUMENTS = {
     "sources": {"help": "folder of raw exports"},
+    "source": {"choices": SOURCES, "metavar": "source", "help": ", ".join(SOURCES)},
     "warehouse": {"help": "folder of the warehouse"},
     "output": {"help": "folder to save into"},
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per source"},
@@ -112,6 +126,12 @@ class Commands:
         with self._exports() as exports:
             return build.build(exports, self._warehouse, self._years)
 
+    @takes("source", "sources", "output")
+    def ingest(self) -> DataFrame:
+        """Store a source's CSV files as Parquet, and quarantine their damaged records."""
+        records = ingest_files(self.spark, self.args.source, self.args.sources, self.args.output)
+        return records.groupBy("status").count()
+
     @takes(*_EXPORTS, "--save")
     def profile(self) -> DataFrame:
         """Count the missing and distinct values of every source column."""
@@ -142,6 +162,27 @@ class Commands:
                 loads.load_facts(exports, warehouse, self._years)
         return verify.verify_facts(warehouse.star())
 
+    @takes(*_EXPORTS, "warehouse", "--years")
+    def backfill(self) -> DataFrame:
+        """Widen the calendar, add the sales that it left out and replace the gold tables."""
+        with self._exports() as exports:
+            load = corrections.backfill_years(exports, self._warehouse, self._years)
+        return corrections.loads_by_year(self._warehouse, backfill=load).orderBy("purchase_year")
+
+    @takes(*_EXPORTS, "warehouse")
+    def recover(self) -> DataFrame:
+        """Reconnect the facts to dimensions that were restored from an older copy."""
+        with self._exports() as exports:
+            repaired = corrections.recover_dimensions(exports, self._warehouse)
+        return repaired.groupBy("repaired_keys").count()
+
+    @takes(*_EXPORTS, "warehouse", "--years")
+    def restate(self) -> DataFrame:
+        """Insert, update and delete facts to match the latest records of complete exports."""
+        with self._exports() as exports:
+            changes = corrections.restate_facts(exports, self._warehouse, self._years)
+        return changes.groupBy("change_type").count()
+
     @takes(*_EXPORTS, "warehouse")
     def upsert_orders(self) -> None:
         """Merge an export's order records into the table of current order states."""
@@ -185,26 +226,42 @@ class Commands:
             raise SystemExit(f"There are no tables in {self.args.warehouse}.")
         return verify.table_totals(tables)
 
+    @takes("warehouse", "--save")
+    def verify(self) -> DataFrame:
+        """Show which tables are missing, empty, short of keys or stale, changing nothing."""
+        return verify.verify_warehouse(self._warehouse).orderBy("table_name")
+
+    @takes("warehouse")
+    def expired(self) -> None:
+        """List the folders that were replaced over a day ago and can be removed."""
+        for folder in self._warehouse.expired_folders():
+            print(folder)
+
     @takes("warehouse", "statement", "--save")
     def sql(self) -> DataFrame:
         """Query the stored tables by name."""
         return self._warehouse.sql(self.args.statement)
 
-    @takes("query", "sources", "--save")
+    @takes("query", "sources", "--years", "--save")
     def query(self) -> DataFrame:
         """Run one report, audit, estimate or model straight on Parquet exports."""
-        return QUERIES[self.args.query](self.spark, self.args.sources)
+        self.spark.conf.set(YEARS_SETTING, "{}-{}".format(*self._years))
+        try:
+            return QUERIES[self.args.query](self.spark, self.args.sources)
+        finally:
+            self.spark.conf.unset(YEARS_SETTING)
 
-    @takes("stream", "inbox", "warehouse", "--sources", "--every")
+    @takes("stream", "inbox", "warehouse", "--sources", "--years", "--every")
     def stream(self) -> None:
-        """Keep a live table current from arriving files."""
+        """Keep a live table current from arriving files; facts follow the stored calendar."""
         stream = STREAMS[self.args.stream]
         inputs = [read_feed(self.spark, f"{self.args.inbox}/{feed}", feed) for feed in stream.feeds]
         if stream.needs_exports:
             if not self.args.sources:
                 raise SystemExit(f"The {self.args.stream} stream needs --sources.")
             inputs.append(Exports.from_parquet(self.spark, self.args.sources))
-        stream.start(*inputs, self._warehouse, self.args.every).awaitTermination()
+        calendar = {"years": self._years} if stream.takes_years else {}
+        stream.start(*inputs, self._warehouse, self.args.every, **calendar).awaitTermination()
 
     @property
     def _warehouse(self) -> Warehouse:

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import Keys, as_list, summarize
 
 
-def first_per_key(rows: DataFrame, key: Keys, sequence: str = "record_no") -> DataFrame:
-    """Each key's row with the lowest ``sequence``; rows that share it must be copies."""
-    return _pick(rows, key, "min_by", sequence)
+def first_per_key(
+    rows: DataFrame, key: Keys, sequence: str = "record_no", **measures: str
+) -> DataFrame:
+    """Each key's row with the lowest ``sequence``, and any ``measures`` over all the key's rows.
+
+    Rows that share the sequence must be copies.
+    """
+    return _pick(rows, key, "min_by", sequence, **measures)
 
 
 def last_per_key(rows: DataFrame, key: Keys, sequence: str = "record_no") -> DataFrame:
@@ -20,10 +25,11 @@ def last_per_key(rows: DataFrame, key: Keys, sequence: str = "record_no") -> Dat
     return _pick(rows, key, "max_by", sequence)
 
 
-def _pick(rows: DataFrame, key: Keys, aggregate: str, sequence: str) -> DataFrame:
+def _pick(rows: DataFrame, key: Keys, aggregate: str, sequence: str, **measures: str) -> DataFrame:
     # One aggregate per column, not one over a struct, lets unused columns be pruned at the scan.
     others = [name for name in rows.columns if name not in as_list(key)]
-    return summarize(rows, key, **{name: f"{aggregate}(`{name}`, {sequence})" for name in others})
+    picked = {name: f"{aggregate}(`{name}`, {sequence})" for name in others}
+    return summarize(rows, key, **picked | measures)
 
 
 def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

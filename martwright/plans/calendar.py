@@ -16,12 +16,24 @@ class Years(NamedTuple):
     first: int
     last: int
 
+    @property
+    def last_half_year(self) -> date:
+        """The day on which the span's last six months begin."""
+        return date(self.last, 7, 1)
+
     def contain(self, day: str) -> str:
         """The condition that a date or time falls in the span."""
         return f"year({day}) BETWEEN {self.first} AND {self.last}"
 
 
 DEFAULT_YEARS = Years(2016, 2018)
+YEARS_SETTING = "spark.martwright.years"
+
+
+def session_years(spark: SparkSession) -> Years:
+    """The calendar of the queries that take only a folder: ``YEARS_SETTING``, as in '2016-2018'."""
+    span = spark.conf.get(YEARS_SETTING, None)
+    return Years(*map(int, span.split("-"))) if span else DEFAULT_YEARS
 
 
 def in_months(months: Iterable[int]) -> str:

@@ -12,16 +12,28 @@ from martwright.operators.frames import derive, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.medians import discrete_median
 from martwright.plans.dimensions import describe_products
+from martwright.plans.lines import counted_ids
 from martwright.plans.orders import IS_DELIVERED, parse_order_times, with_delivery_measures
 from martwright.sources.exports import Exports
 
 
-def weighted_orders(exports: Exports) -> DataFrame:
-    """The order records of any status that are in a combination, with measures and ``weight``."""
-    items = _with_repeats(exports, exports["order_items"], "product", "seller")
-    per_order = summarize(
-        items, "order_id", item_weight=f"sum({_times('product_records', 'seller_records')})"
-    )
+def item_weight() -> dict[str, str]:
+    """The measure that counts the combinations of item, product and seller records."""
+    return {"item_weight": f"sum({_times('product_records', 'seller_records')})"}
+
+
+def weighted_orders(exports: Exports, weighed_lines: DataFrame | None = None) -> DataFrame:
+    """The order records of any status that are in a combination, with measures and ``weight``.
+
+    Order lines that carry their ``item_weight`` spare a second pass over the items. They give the
+    same delivered records.
+    """
+    if weighed_lines is None:
+        items = _with_repeats(exports, exports["order_items"], "product", "seller")
+        per_order = summarize(items, "order_id", **item_weight())
+    else:
+        items = weighed_lines.where("item_weight > 0")
+        per_order = summarize(items, "order_id", item_weight="sum(item_weight)")
     orders = lookup(_with_repeats(exports, exports["orders"], "customer"), per_order, "order_id")
     measured = with_delivery_measures(parse_order_times(orders))
     weight = _times("customer_records", "item_weight")
@@ -48,9 +60,7 @@ def delivery_median(orders: DataFrame) -> DataFrame:
 def _with_repeats(exports: Exports, rows: DataFrame, *entities: str) -> DataFrame:
     """Keep the rows whose ids are known, and add how many records each of those ids has."""
     for entity in entities:
-        key = f"{entity}_id"
-        repeats = summarize(exports[f"{entity}s"], key, **{f"{entity}_records": "count(*)"})
-        rows = lookup(rows, repeats, key)
+        rows = lookup(rows, counted_ids(exports, entity), f"{entity}_id")
     return rows
 
 

@@ -7,10 +7,11 @@ key is thus a single join.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.text import UNKNOWN
 from martwright.functions.times import date_key
-from martwright.operators.frames import derive
+from martwright.operators.frames import derive, project, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.picks import first_per_key
 from martwright.plans.orders import (
@@ -26,12 +27,25 @@ from martwright.plans.orders import (
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import ITEM_KEY
 
+# The dimensions in which a line must find its row to become a fact, in the order of the audits.
+KEY_LOOKUPS = ("customer", "product", "seller", "date")
+
 
 def known_ids(exports: Exports, entity: str) -> DataFrame:
     """The lookup for a 'customer', 'product' or 'seller' of which only the id matters."""
     return exports[f"{entity}s"].select(f"{entity}_id").distinct()
 
 
+def record_count(entity: str) -> dict[str, str]:
+    """The measure by which a lookup tells how many records each of its ids has."""
+    return {f"{entity}_records": "count(*)"}
+
+
+def counted_ids(exports: Exports, entity: str) -> DataFrame:
+    """The lookup of ``known_ids``, with the ``record_count``."""
+    return summarize(exports[f"{entity}s"], f"{entity}_id", **record_count(entity))
+
+
 def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order's first delivered record with a known customer; an unknown delay counts as 0."""
     records = parse_order_times(orders.where(IS_DELIVERED)).drop("order_status", "export_date")
@@ -70,13 +84,37 @@ def in_fact_terms(orders: DataFrame) -> DataFrame:
     return derive(orders, **columns)
 
 
-def usable_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each item's first record with a known product and seller, and its ``total_revenue``."""
+def usable_items(
+    items: DataFrame, products: DataFrame, sellers: DataFrame, **measures: str
+) -> DataFrame:
+    """Each item's first record with a known product and seller, and its ``total_revenue``.
+
+    Any ``measures`` are taken over all such records of the item.
+    """
     known = lookup(lookup(items, products, "product_id"), sellers, "seller_id")
     priced = derive(known, total_revenue="price + freight_value")
-    return first_per_key(priced.drop("shipping_limit_date", "export_date"), ITEM_KEY)
+    return first_per_key(priced.drop("export_date"), ITEM_KEY, **measures)
 
 
 def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The usable items under their delivered orders; ``record_no`` is the item's."""
     return lookup(items, orders.drop("record_no"), "order_id")
+
+
+def with_calendar_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Look each line's ``date_key`` up in the date dimension; it is null for any other day."""
+    days = F.broadcast(project(calendar, "date_key", purchase_date="full_date"))
+    return rows.drop("date_key").join(days, "purchase_date", "left")
+
+
+def has_keys(count: int = len(KEY_LOOKUPS)) -> str:
+    """The condition that a line has found its row in the first ``count`` dimensions."""
+    return " AND ".join(f"{stem}_key IS NOT NULL" for stem in KEY_LOOKUPS[:count])
+
+
+def lookup_counts() -> dict[str, str]:
+    """Measures of the ``cleaned`` lines, and of those left ``with_`` each key in turn."""
+    stages = enumerate(KEY_LOOKUPS, 1)
+    return {"cleaned": "count(*)"} | {
+        f"with_{stem}": f"count_if({has_keys(n)})" for n, stem in stages
+    }

@@ -8,8 +8,8 @@ from martwright.operators.frames import derive
 from martwright.operators.medians import fill_from, fill_with
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
-from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_fields
-from martwright.plans.combinations import delivery_median, weighted_orders
+from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_fields, session_years
+from martwright.plans.combinations import delivery_median, item_weight, weighted_orders
 from martwright.plans.dimensions import (
     PRODUCT_MEASURES,
     clean_address,
@@ -19,6 +19,7 @@ from martwright.plans.dimensions import (
 from martwright.plans.orders import PAYMENT_COLUMNS
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import ITEM_KEY
+from martwright.storage import checkpoint
 
 STAR_COLUMNS = (
     "order_item_key", "order_id", "order_item_id", "order_status",
@@ -70,11 +71,16 @@ class ExportStar:
         self.years = years
 
     def select(self, *columns: str) -> DataFrame:
-        """The given star view columns. Only product measures start a job now, for their medians."""
-        wanted = set(columns)
+        """The given star view columns. Only those that medians fill start a job now."""
+        wanted, in_calendar = set(columns), self.years.contain("purchase_date")
         rows = lines.order_lines(self._items(wanted), self._orders(wanted))
         if "delivery_days" in wanted:
-            rows = fill_from(rows, "delivery_days", delivery_median(weighted_orders(self.exports)))
+            # The median spans all years. It and the result share one pass over the items.
+            needed = {*wanted, "order_id", "order_item_id", "purchase_date", "item_weight"}
+            rows = checkpoint(rows.select(*(name for name in rows.columns if name in needed)))
+            median = delivery_median(weighted_orders(self.exports, rows))
+            rows = fill_from(rows, "delivery_days", median)
+        rows = rows.where(in_calendar)
         if "order_item_key" in wanted:
             # The local sort makes a task that runs twice number its rows the same way.
             rows = rows.sortWithinPartitions(*ITEM_KEY)
@@ -83,11 +89,11 @@ class ExportStar:
 
     def _items(self, wanted: set[str]) -> DataFrame:
         products, sellers = self._lookup("product", wanted), self._lookup("seller", wanted)
-        return lines.usable_items(self.exports["order_items"], products, sellers)
+        weight = item_weight() if "delivery_days" in wanted else {}
+        return lines.usable_items(self.exports["order_items"], products, sellers, **weight)
 
     def _orders(self, wanted: set[str]) -> DataFrame:
         orders = lines.delivered_orders(self.exports["orders"], self._lookup("customer", wanted))
-        orders = orders.where(self.years.contain("purchase_date"))
         if "review_score" in wanted:
             orders = lines.with_review(orders, self.exports["reviews"])
         if wanted.intersection(PAYMENT_COLUMNS):
@@ -98,18 +104,20 @@ class ExportStar:
 
     def _lookup(self, entity: str, wanted: set[str]) -> DataFrame:
         attributes = [name for name in ATTRIBUTES[entity] if name in wanted]
+        is_weighed = "delivery_days" in wanted and entity != "customer"
+        count = lines.record_count(entity) if is_weighed else {}
         if not attributes:
-            return lines.known_ids(self.exports, entity)
-        first = first_per_key(self.exports[f"{entity}s"], f"{entity}_id")
+            return (lines.counted_ids if is_weighed else lines.known_ids)(self.exports, entity)
+        first = first_per_key(self.exports[f"{entity}s"], f"{entity}_id", **count)
         if entity != "product":
             cleaned = derive(first, **clean_address(entity))
         else:
             cleaned = label_products(first, self.exports["category_translation"])
             if wanted.intersection(PRODUCT_MEASURES):
                 cleaned = fill_with(cleaned, product_medians(first))
-        return cleaned.selectExpr(f"{entity}_id", *attributes)
+        return cleaned.selectExpr(f"{entity}_id", *attributes, *count)
 
 
 def star_of(spark: SparkSession, source_dir: str) -> ExportStar:
-    """The star view of the Parquet exports in a folder."""
-    return ExportStar(Exports.from_parquet(spark, source_dir))
+    """The star view of the Parquet exports in a folder, over the session's calendar years."""
+    return ExportStar(Exports.from_parquet(spark, source_dir), session_years(spark))

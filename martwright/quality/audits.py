@@ -1,5 +1,8 @@
 """Where rows go on their way to the facts, and where the exports disagree with themselves."""
 
+from collections.abc import Mapping
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from martwright.functions.numbers import money, money_total
@@ -8,7 +11,7 @@ from martwright.operators.frames import derive, project, side_by_side, stack, su
 from martwright.operators.joins import lookup
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
-from martwright.plans.calendar import DEFAULT_YEARS, Years
+from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_days
 from martwright.plans.combinations import weighted_orders
 from martwright.plans.dimensions import ENTITIES
 from martwright.plans.orders import IS_DELIVERED, PURCHASED
@@ -16,17 +19,25 @@ from martwright.sources.exports import Exports
 from martwright.sources.schemas import ARRIVAL_COLUMNS, ITEM_KEY, SOURCES
 
 
-def stage_row_counts(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFrame:
-    """The rows before and after each cleaning and loading stage of a full load.
+def stage_row_counts(
+    exports: Exports, years: Years = DEFAULT_YEARS, dimensions: Mapping[
+        str, DataFrame
+    ] | None = None
+) -> DataFrame:
+    """The rows before and after each cleaning stage and each of the four key lookups.
 
-    Such a load puts every known id into its dimension first, so of the four key lookups only the
-    calendar can lose rows.
+    Keys are looked up in ``dimensions``, as ``Warehouse.dimensions`` gives them, or else in those
+    that a full load of the exports would store.
     """
-    customers, products, sellers = (lines.known_ids(exports, entity) for entity in ENTITIES)
+    known = {entity: lines.known_ids(exports, entity) for entity in ENTITIES}
     master = lines.order_lines(
-        lines.usable_items(exports["order_items"], products, sellers),
-        lines.delivered_orders(exports["orders"], customers),
+        lines.usable_items(exports["order_items"], known["product"], known["seller"]),
+        lines.delivered_orders(exports["orders"], known["customer"]),
     )
+    dimensions = dimensions or known | {"date": calendar_days(exports.spark, years)}
+    for entity in ENTITIES:
+        found = project(dimensions[entity], f"{entity}_id", f"true AS {entity}_key")
+        master = lookup(master, found, f"{entity}_id", "left")
     tallies = side_by_side(
         summarize(exports["orders"], orders="count(*)"),
         summarize(
@@ -34,16 +45,15 @@ def stage_row_counts(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFram
             combined="sum(weight)",
             delivered="sum(weight) FILTER (WHERE is_delivered)",
         ),
-        summarize(master, master="count(*)", facts=f"count_if({years.contain('purchase_date')})"),
+        summarize(lines.with_calendar_day(master, dimensions["date"]), **lines.lookup_counts()),
         *(_count_records_and_ids(exports, entity) for entity in ENTITIES),
     )
 
     stages = {
         "combine": ("orders", "combined"),
         "delivered_filter": ("combined", "delivered"),
-        "item_dedup": ("delivered", "master"),
-        **{f"{entity}_key": ("master", "master") for entity in ENTITIES},
-        "date_key": ("master", "facts"),
+        "item_dedup": ("delivered", "cleaned"),
+        **dict(zip((f"{stem}_key" for stem in lines.KEY_LOOKUPS), pairwise(lines.lookup_counts()))),
         **{f"{entity}_dedup": (f"{entity}_records", f"{entity}_ids") for entity in ENTITIES},
     }
     rows = (
@@ -89,31 +99,24 @@ def rejected_items(exports: Exports, years: Years = DEFAULT_YEARS) -> DataFrame:
 def duplicate_keys(exports: Exports) -> DataFrame:
     """Per source: its repeated business keys, and how many of them hide conflicting values.
 
-    A key's records are compared by a 64-bit digest of their whole content, which keeps long
-    comments out of the shuffle.
+    Only the keys with several records have their values compared, which keeps nearly all long
+    comments out of that step.
     """
 
     def audit(name: str) -> DataFrame:
-        key = SOURCES[name].key
-        content = [c for c in exports[name].columns if c not in (*key, *ARRIVAL_COLUMNS)]
-        # The hash skips nulls, so it is also told where they are.
-        digest = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in content)})"
-        digested = project(exports[name], *key, "record_no", digest=digest)
-        keys = summarize(
-            summarize(digested, digested.columns, copies="count(*)"),
-            key,
-            copies="sum(copies)",
-            records="count(*)",
-            conflicts="min(digest) != max(digest)",
-        )
+        rows, key = exports[name], SOURCES[name].key
+        records = summarize(rows, [*key, "record_no"], copies="count(*)")
+        keys = summarize(records, key, copies="sum(copies)", records="count(*)")
+        resent = lookup(rows, keys.where("records > 1").select(*key), key)
+        variants = summarize(resent.drop(*ARRIVAL_COLUMNS).distinct(), key, variants="count(*)")
         return summarize(
-            keys,
+            stack([keys, variants]),
             source_name=f"'{name}'",
             row_count="coalesce(sum(copies), 0)",
-            key_count="count(*)",
+            key_count="count(copies)",
             exact_repeats="coalesce(sum(copies - records), 0)",
             repeated_keys="count_if(copies > 1)",
-            conflicting_keys="count_if(conflicts)",
+            conflicting_keys="count_if(variants > 1)",
             max_rows_per_key="coalesce(max(copies), 0)",
         )
 

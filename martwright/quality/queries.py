@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import derive
+from martwright.plans.calendar import session_years
 from martwright.plans.master import Cleaning
 from martwright.quality import audits, profile
 from martwright.sources.exports import Exports
@@ -16,7 +17,7 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many rows enter and leave each cleaning and loading stage."""
-    return audits.stage_row_counts(Exports.from_parquet(spark, source_dir))
+    return audits.stage_row_counts(Exports.from_parquet(spark, source_dir), session_years(spark))
 
 
 def null_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def rejected_order_items(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the order items that never reach the fact table, with their reasons."""
-    rejected = audits.rejected_items(Exports.from_parquet(spark, source_dir))
+    rejected = audits.rejected_items(Exports.from_parquet(spark, source_dir), session_years(spark))
     return save(rejected, output_dir or scratch_folder(spark, "audit"), "rejected_order_items")
 
 

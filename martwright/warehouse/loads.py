@@ -7,22 +7,27 @@ key.
 
 import logging
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import derive
+from martwright.functions.numbers import money_total
+from martwright.operators.frames import derive, summarize
 from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_days
-from martwright.plans.combinations import delivery_median, weighted_orders
+from martwright.plans.combinations import delivery_median, item_weight, weighted_orders
 from martwright.plans.dimensions import clean_address, label_products, product_medians
 from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
 from martwright.sources.tables import InsertOnlyTable
-from martwright.storage import temporary_folder
+from martwright.storage import checkpoint, save, temporary_folder
+from martwright.warehouse.live_schema import LIVE_FACTS
 from martwright.warehouse.schema import DIM_DATE, DIMENSIONS, ENTITY_DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import Warehouse
 
@@ -30,6 +35,17 @@ log = logging.getLogger(__name__)
 
 DIMENSION_SOURCES = ("customers", "products", "sellers", "category_translation")
 
+# Nothing refers to a fact's own key, so the table may hand it out with gaps, without a sort.
+_GIVEN_COLUMNS = tuple(name for name in FACT_ORDERS.columns if name != FACT_ORDERS.surrogate)
+
+
+class FactLoad(NamedTuple):
+    """A finished load. ``by_year`` has the ``lines.lookup_counts`` and the ``left_out_revenue``."""
+
+    load_no: int
+    inserted: int
+    by_year: DataFrame
+
 
 def load_calendar(warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
     """Add the days of the years to the date dimension, and count the new ones."""
@@ -45,9 +61,12 @@ def load_dimension(exports: Exports, warehouse: Warehouse, entity: str) -> int:
     table = warehouse.table(ENTITY_DIMENSIONS[entity])
     first = first_per_key(exports[f"{entity}s"], table.spec.key)
     if entity != "product":
-        return _append(table, derive(_new_with_keys(first, table), **clean_address(entity)))
+        new = _new_with_keys(first, table, warehouse)
+        return _append(table, derive(new, **clean_address(entity)))
     new, medians = together(
-        warehouse.spark, lambda: _new_with_keys(first, table), lambda: product_medians(first)
+        warehouse.spark,
+        lambda: _new_with_keys(first, table, warehouse),
+        lambda: product_medians(first),
     )
     return _append(table, fill_with(label_products(new, exports["category_translation"]), medians))
 
@@ -67,7 +86,13 @@ def load_dimensions(
 
 def load_facts(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> int:
     """Load the dimensions, then store the absent facts, all or none, and count them."""
-    return _append(warehouse.table(FACT_ORDERS), _new_facts(exports, warehouse, years))
+    return run_fact_load(exports, warehouse, years).inserted
+
+
+def run_fact_load(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> FactLoad:
+    """Do ``load_facts``, and also tell what it left out."""
+    with cleaned_lines(exports, warehouse, years) as cleaned:
+        return insert_facts(cleaned, warehouse)
 
 
 def load_facts_in_portions(
@@ -78,15 +103,62 @@ def load_facts_in_portions(
     For loads too long to risk as a whole: after a stop, the next run keeps the finished portions.
     """
     spark, table = warehouse.spark, warehouse.table(FACT_ORDERS)
-    in_turn = f"monotonically_increasing_id() % {portions}"
-    new = derive(_new_facts(exports, warehouse, years), portion=in_turn)
     with temporary_folder(spark, "facts") as staging:
-        new.write.partitionBy("portion").parquet(staging)
+        with cleaned_lines(exports, warehouse, years) as cleaned:
+            _count_lookups(cleaned)
+            in_turn = f"monotonically_increasing_id() % {portions}"
+            new = derive(table.absent(as_facts(cleaned)), portion=in_turn)
+            new.write.partitionBy("portion").parquet(staging)
         staged = spark.read.schema(new.schema).parquet(staging)
         for portion in range(portions):
             yield _append(table, staged.where(f"portion = {portion}"))
 
 
+@contextmanager
+def cleaned_lines(exports: Exports, warehouse: Warehouse, years: Years) -> Iterator[DataFrame]:
+    """Load the dimensions, then clean the order lines of all years and look up their four keys.
+
+    The items are read and joined once. The lines are kept until the block ends, and the delivery
+    median, the counts and the facts are all drawn from them.
+    """
+    load_dimensions(exports, warehouse, years)
+    products, sellers = (
+        stored_keys(warehouse, entity).join(
+            lines.counted_ids(exports, entity), f"{entity}_id", "full"
+        )
+        for entity in ("product", "seller")
+    )
+    listed = lines.known_ids(exports, "customer")
+    orders = _orders(
+        exports, stored_keys(warehouse, "customer").join(listed, "customer_id", "full")
+    )
+    joined = lines.order_lines(
+        lines.usable_items(exports["order_items"], products, sellers, **item_weight()),
+        lines.with_calendar_day(orders, warehouse.read(DIM_DATE)),
+    )
+    with temporary_folder(warehouse.spark, "lines") as folder:
+        kept = save(joined.select(*_GIVEN_COLUMNS, "purchase_year", "item_weight"), folder, "lines")
+        median = delivery_median(weighted_orders(exports, kept)).first().median
+        yield fill_with(kept, {"delivery_days": median})
+
+
+def as_facts(cleaned: DataFrame) -> DataFrame:
+    """The fact columns of the cleaned lines that have all their keys."""
+    return cleaned.where(lines.has_keys()).select(*_GIVEN_COLUMNS)
+
+
+def insert_facts(cleaned: DataFrame, warehouse: Warehouse) -> FactLoad:
+    """Store the absent facts among cleaned lines, and warn of the lines that lack a key."""
+    table = warehouse.table(FACT_ORDERS)
+    load_no = table.next_load()
+    inserted, by_year = together(
+        warehouse.spark,
+        lambda: _append(table, table.absent(as_facts(cleaned))),
+        lambda: _count_lookups(cleaned),
+    )
+    return FactLoad(load_no, inserted, by_year)
+
+
 def stored_keys(warehouse: Warehouse, entity: str) -> DataFrame:
     """A dimension's business ids with their surrogate keys."""
     stored = warehouse.table(ENTITY_DIMENSIONS[entity]).read()
@@ -95,10 +167,8 @@ def stored_keys(warehouse: Warehouse, entity: str) -> DataFrame:
 
 def keyed_orders(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """The order columns of the facts, for delivered orders bought on a stored calendar day."""
-    orders = lines.delivered_orders(exports["orders"], stored_keys(warehouse, "customer"))
-    orders = lines.with_payment(lines.with_review(orders, exports["reviews"]), exports["payments"])
     calendar = F.broadcast(warehouse.table(DIM_DATE).read())
-    return lines.in_fact_terms(orders).join(calendar, "date_key", "left_semi")
+    return _orders(exports, stored_keys(warehouse, "customer")).join(calendar, "date_key", "semi")
 
 
 def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -107,30 +177,54 @@ def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines.usable_items(items, products, sellers)
 
 
-def _new_with_keys(rows: DataFrame, table: InsertOnlyTable) -> DataFrame:
-    """Number the absent rows in id order, so the same deliveries give the same keys anywhere."""
-    (new, _), highest = together(
-        table.spark, lambda: number_rows(table.absent(rows), *table.spec.key), table.highest_key
-    )
-    return derive(new, **{table.spec.surrogate: f"position + {highest}"})
+def _orders(exports: Exports, customers: DataFrame) -> DataFrame:
+    orders = lines.delivered_orders(exports["orders"], customers)
+    orders = lines.with_payment(lines.with_review(orders, exports["reviews"]), exports["payments"])
+    return lines.in_fact_terms(orders)
 
 
-def _new_facts(exports: Exports, warehouse: Warehouse, years: Years) -> DataFrame:
-    spark, table = warehouse.spark, warehouse.table(FACT_ORDERS)
-    _, median = together(
-        spark,
-        lambda: load_dimensions(exports, warehouse, years),
-        lambda: delivery_median(weighted_orders(exports)).first().median,
+def _new_with_keys(rows: DataFrame, table: InsertOnlyTable, warehouse: Warehouse) -> DataFrame:
+    """Number the absent rows in id order, so the same deliveries give the same keys anywhere.
+
+    A dimension that was restored from an older copy has forgotten keys that facts still use, so
+    the new keys start above those too.
+    """
+    key = table.spec.surrogate
+
+    def highest_in_use() -> int:
+        facts = (warehouse.table(spec) for spec in (FACT_ORDERS, LIVE_FACTS))
+        used = (
+            summarize(each.read(), key=f"max({key})").first().key for each in facts if each.exists()
+        )
+        return max([table.highest_key(), *filter(None, used)])
+
+    (new, _), highest = together(
+        table.spark, lambda: number_rows(table.absent(rows), *table.spec.key), highest_in_use
     )
-    # Stored items are dropped before the joins, which on grown exports then move only new ones.
-    items, orders = together(
-        spark,
-        lambda: keyed_items(table.absent(exports["order_items"]), warehouse),
-        lambda: fill_with(keyed_orders(exports, warehouse), {"delivery_days": median}),
+    return derive(new, **{key: f"position + {highest}"})
+
+
+def _count_lookups(cleaned: DataFrame) -> DataFrame:
+    counts = lines.lookup_counts()
+    by_year = checkpoint(
+        summarize(
+            derive(cleaned, purchase_year="coalesce(purchase_year, 0)"),
+            "purchase_year",
+            **counts,
+            left_out_revenue=money_total(f"if({lines.has_keys()}, NULL, total_revenue)"),
+        )
     )
-    # Nothing refers to a fact's own key, so the table may hand it out with gaps, without a sort.
-    columns = (name for name in table.spec.columns if name != table.spec.surrogate)
-    return lines.order_lines(items, orders).selectExpr(*columns)
+    years = by_year.collect()
+    totals = [sum(year[name] for year in years) for name in counts]
+    for stem, (before, after) in zip(lines.KEY_LOOKUPS, pairwise(totals)):
+        log.info("The %s_key lookup keeps %d of %d rows.", stem, after, before)
+    for year in sorted(years):
+        if left_out := year.cleaned - year.with_date:
+            log.warning(
+                "Left out %d items of purchase year %s, worth %s, as a dimension lacks their row.",
+                left_out, year.purchase_year or "unknown", year.left_out_revenue,
+            )
+    return by_year
 
 
 def _append(table: InsertOnlyTable, rows: DataFrame) -> int:

@@ -21,6 +21,9 @@ def test_load_refresh_and_query(worked_dir, tmp_path, capsys):
     assert "|5|4|462.00|" in loaded
     run("refresh-gold", warehouse, "--stale-months")
     assert "|gold_monthly_revenue|2|462.00|" in run("tables", warehouse)
+    health = run("verify", warehouse)
+    assert "|fact_orders|ok|5|" in health and "|gold_customer_segments|missing|" in health
+    assert run("expired", warehouse) == ""
     best_month = "SELECT max(total_revenue) FROM gold_monthly_revenue"
     assert "|297.00|" in run("sql", warehouse, best_month)
 
@@ -30,9 +33,16 @@ def test_a_named_query_can_be_saved(spark, worked_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/headline").first().avg_score == 2.75
 
 
+@pytest.mark.parametrize(("years", "months"), [(["2017", "2017"], 2), (["2019", "2020"], 0)])
+def test_a_query_follows_the_given_years(spark, worked_dir, tmp_path, years, months):
+    main(["query", "running_totals", worked_dir, "--years", *years, "--save", f"{tmp_path}/totals"])
+    assert spark.read.parquet(f"{tmp_path}/totals").count() == months
+
+
 def test_a_stream_catches_up_and_stops(worked, worked_dir, warehouse, tmp_path):
     worked["orders"].write.parquet(f"{tmp_path}/inbox/orders")
-    main(["stream", "rfm", f"{tmp_path}/inbox", warehouse.location, "--sources", worked_dir])
+    options = "--sources", worked_dir, "--years", "2017", "2017"
+    main(["stream", "rfm", f"{tmp_path}/inbox", warehouse.location, *options])
     spend = live_rfm(warehouse).select("customer_id", "monetary")
     assert dict(spend.collect()) == {"c1": 363, "c2": 55, "c3": 44}
 

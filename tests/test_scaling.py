@@ -1,6 +1,7 @@
 """The properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +11,13 @@ from martwright.operators.joins import lookup
 from martwright.operators.picks import first_per_key
 from martwright.plans.history import address_history
 from martwright.plans.star import ExportStar
-from martwright.reports import gold
+from martwright.reports import gold, sales
 from martwright.reports import queries as reports
 from martwright.session import apply_defaults, in_parallel
 from martwright.sources.exports import Exports
 from martwright.storage import scratch_folder, shared_folder
 from martwright.warehouse.loads import load_facts
-from tests.samples import order
+from tests.samples import order, write_exports
 from tests.support import assert_matches, rows_of
 
 
@@ -47,6 +48,43 @@ def test_a_hot_key_is_split_although_the_lookup_was_just_grouped(spark, configur
     assert "skew=true" not in plan_of(rows.join(first_per_key(records, "key"), "key"))
 
 
+def test_a_hot_seller_is_split_in_a_report(spark, tmp_path, configure, plan_of):
+    configure({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "24",
+    })
+    source_dir = write_exports(
+        tmp_path,
+        orders=[order(f"o{n}", "c", "2017-01-01 00:00:00") for n in range(1000)],
+        order_items=[
+            (f"o{n % 1000}", n, f"p{n % 997}", f"s{n % 3 and n % 499}", None, 1, 0)
+            for n in range(90_000)
+        ],
+        customers=[("c", None, None, None, None)],
+        products=[(f"p{n}", None, 1, 1, 1, 1) for n in range(997)],
+        sellers=[(f"s{n}", None, None, None) for n in range(499)],
+    )
+    totals = reports.running_totals(spark, source_dir)
+    assert re.search(r"Join\(skew=true\) \[seller_id", plan_of(totals))
+    assert totals.collect()[0].monthly_revenue == 90_000
+
+
+def test_the_median_and_the_lines_share_one_scan_of_the_items(worked, warehouse, monkeypatch):
+    opened, open_source = Counter(), Exports.__getitem__
+    monkeypatch.setattr(
+        Exports,
+        "__getitem__",
+        lambda exports, name: opened.update([name]) or open_source(exports, name),
+    )
+    summary = sales.category_summary(ExportStar(worked))
+    assert opened.pop("order_items") == 1 and "order_items" not in str(summary.inputFiles())
+    load_facts(worked, warehouse)
+    assert opened["order_items"] == 1
+
+
 def test_a_report_reads_only_what_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(reports.running_totals(spark, sample_dir))
     assert "EqualTo(order_status,delivered)" in plan
@@ -66,6 +104,8 @@ def test_a_month_is_read_from_its_own_folders(worked, warehouse, plan_of):
     plan = plan_of(gold.monthly_revenue(warehouse.star().where("month_key = 201704")))
     assert re.search(r"PartitionFilters: \[[^\]]*month_key#\d+ = 201704", plan)
     assert "dim_customers" not in plan
+    by_sql = plan_of(warehouse.sql("SELECT sum(price) FROM fact_orders WHERE month_key = 201704"))
+    assert re.search(r"PartitionFilters: \[[^\]]*month_key#\d+ = 201704", by_sql)
 
 
 def test_repeated_records_are_weighed_without_being_multiplied(spark, make_exports):
