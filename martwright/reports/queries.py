@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.plans.history import address_history
 from martwright.plans.star import star_of
 from martwright.reports import (
+    addresses,
     customers,
     delivery,
     products,
@@ -153,6 +155,12 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.cohort_retention(star, star.exports["customers"])
 
 
+def customer_address_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the address that its customer had when buying."""
+    star = star_of(spark, source_dir)
+    return addresses.address_at_purchase(star, address_history(star.exports["customers"]))
+
+
 def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend, for scoring by rules of one's own."""
     return segments.rfm_metrics(star_of(spark, source_dir))
@@ -180,6 +188,11 @@ def seller_trailing_scorecard(spark: SparkSession, source_dir: str) -> DataFrame
     return sellers.trailing_scorecard(star_of(spark, source_dir))
 
 
+def seller_dispatch_deadlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each seller misses its dispatch deadline, and where its late deliveries began."""
+    return sellers.dispatch_deadlines(star_of(spark, source_dir))
+
+
 def product_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """All products by revenue, classed by their cumulative share."""
     return products.revenue_concentration(star_of(spark, source_dir))

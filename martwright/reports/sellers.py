@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import money, ratio
+from martwright.functions.numbers import money, percent, ratio
+from martwright.functions.times import parse_time, seconds_between
 from martwright.operators.frames import derive, project, summarize
 from martwright.operators.ranking import number_within
+from martwright.plans.orders import SHIPPED
 from martwright.plans.star import Star
 from martwright.reports.measures import ORDERS, REVENUE, REVENUE_OR_NULL, VALID_SCORE, exact_mean
 
@@ -57,3 +59,28 @@ def trailing_scorecard(star: Star, days: int = 90) -> DataFrame:
         "avg_review": ratio(trailing("stars"), trailing("reviews")),
     }
     return project(daily, *day, **{f"{name}_{days}d": value for name, value in measures.items()})
+
+
+def dispatch_deadlines(star: Star) -> DataFrame:
+    """Per seller: how often it hands over after its deadline, and where its late deliveries began.
+
+    A shipment is an order's items from one seller, due at their earliest deadline. The stored facts
+    lack deadlines and handover times, so ``star`` must come from the exports.
+    """
+    shipment = ["seller_id", "order_id", "is_late", SHIPPED]
+    deadline = f"min({parse_time('shipping_limit_date')})"
+    shipments = summarize(
+        star.select(*shipment, "shipping_limit_date"), shipment, deadline=deadline
+    )
+    return summarize(
+        derive(shipments, excess=seconds_between("deadline", SHIPPED)),
+        "seller_id",
+        shipments="count(*)",
+        measured_shipments="count(excess)",
+        missed_shipments="count_if(excess > 0)",
+        missed_pct=percent("count_if(excess > 0)", "count(excess)"),
+        avg_hours_over="avg(excess) FILTER (WHERE excess > 0) / 3600",
+        late_after_missed="count_if(is_late AND excess > 0)",
+        late_after_met="count_if(is_late AND excess <= 0)",
+        late_unmeasured="count_if(is_late AND excess IS NULL)",
+    )

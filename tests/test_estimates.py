@@ -66,7 +66,8 @@ def test_customer_segments(spark, source_dir):
         for values, value, place in zip(ordered, row[1:4], bins):
             assert bisect_left(values, value) <= (place / 5 + 0.01) * size + 1
             assert bisect_right(values, value) >= ((place - 1) / 5 - 0.01) * size - 1
-        assert row.rfm_score == sum(row[4:7]) >= SEGMENT_THRESHOLDS[row.customer_segment]
+        reached = [name for name, least in SEGMENT_THRESHOLDS.items() if row.rfm_score >= least]
+        assert (row.rfm_score, row.customer_segment) == (sum(row[4:7]), reached[0])
 
 
 def test_best_sellers_among_far_more_ids_than_the_sketch_tracks(spark):
