@@ -19,7 +19,9 @@ from martwright.operators.frames import derive, project
 from martwright.operators.ranking import number_rows
 
 
-def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: Encoder, capacity: int = 2048, per_source: int = 1
+) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source), taking identical texts as a duplicate cluster.
 
     A document takes its tokens and one end token, so a null or empty text takes one. The result is
@@ -28,22 +30,25 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> D
     tokens = encoder.lengths(docs.sparkSession) + 1
     cluster = F.xxhash64(F.coalesce("text", F.lit("")))
     items = docs.select("doc_id", "source", tokens.alias("n_tokens"), cluster.alias("cluster"))
-    return pack_sequences(items, capacity)
+    return pack_sequences(items, capacity, per_source)
 
 
-def pack_sequences(items: DataFrame, capacity: int = 2048, batch_rows: int = 4096) -> DataFrame:
+def pack_sequences(
+    items: DataFrame, capacity: int = 2048, per_source: int = 1, batch_rows: int = 4096
+) -> DataFrame:
     """Place ``items`` (doc_id, n_tokens, source, cluster) in bins of ``capacity`` tokens.
 
-    No bin holds two pieces of one source or of one duplicate cluster. The result has a row per
-    piece: ``doc_id``, its ``start`` in the document, ``n_tokens``, ``source``, ``cluster``, the
-    ``bin_id``, which is unique but has gaps, and the piece's ``offset`` in that bin.
+    No bin holds two pieces of one duplicate cluster, or more than ``per_source`` of one source,
+    which should be raised if short texts of a few sources leave bins half empty. The result has a
+    row per piece: ``doc_id``, its ``start`` in the document, ``n_tokens``, ``source``, ``cluster``,
+    the ``bin_id``, which is unique but has gaps, and the piece's ``offset`` in that bin.
 
     A null source or cluster conflicts with nothing. An item with no positive length has no piece.
     Null ids and repeated rows are packed like any others. Ties go by a hash of the row, so the
     result does not depend on how the input is partitioned. Other columns are ignored.
     """
-    if capacity < 1 or batch_rows < 1:
-        raise ValueError("capacity and batch_rows must be positive")
+    if min(capacity, per_source, batch_rows) < 1:
+        raise ValueError("capacity, per_source and batch_rows must be positive")
     sized = items.select("doc_id", "n_tokens", "source", "cluster").where("n_tokens > 0")
     cut = derive(sized, start=f"explode(sequence(0L, n_tokens - 1L, {capacity}L))")
     length = f"least(n_tokens - start, {capacity}) AS n_tokens"
@@ -55,7 +60,7 @@ def pack_sequences(items: DataFrame, capacity: int = 2048, batch_rows: int = 409
     def pack(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([("n_tokens", "descending"), ("position", "ascending")])
         columns = (batch[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-        bins, offsets = np.array(best_fit(*columns, capacity)).T
+        bins, offsets = np.array(best_fit(*columns, capacity, per_source)).T
         bins += batch["batch"][0].as_py() * batch_rows
         placed = batch.drop_columns(["position", "batch"])
         return placed.append_column("bin_id", [bins]).append_column("offset", [offsets])
@@ -66,19 +71,24 @@ def pack_sequences(items: DataFrame, capacity: int = 2048, batch_rows: int = 409
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
+    sizes: Sequence[int],
+    sources: Sequence[Hashable],
+    clusters: Sequence[Hashable],
+    capacity: int,
+    per_source: int = 1,
 ) -> list[tuple[int, int]]:
     """Put each piece in turn into the tightest compatible bin; return their (bin, offset).
 
     Open bins are ordered by the room left in them, and carry a bitmap of their sources and one of
-    their clusters. The search starts at the first bin with enough room and moves on past conflicts.
+    their clusters. A cluster has one bit and a source ``per_source``; a piece needs a free bit of
+    each. The search starts at the first bin with enough room and moves on past conflicts.
     """
     open_bins: list[tuple[int, int, int, int]] = []
     places, opened = [], 0
-    for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters)):
+    for size, source, cluster in zip(sizes, _bits(sources, per_source), _bits(clusters, 1)):
         for at in range(bisect_left(open_bins, (size,)), len(open_bins)):
             room, number, has_sources, has_clusters = open_bins[at]
-            if not (has_sources & source or has_clusters & cluster):
+            if source & ~has_sources and not cluster & has_clusters:
                 del open_bins[at]
                 break
         else:
@@ -86,11 +96,14 @@ def best_fit(
             opened += 1
         places.append((number, capacity - room))
         if room > size:
-            insort(open_bins, (room - size, number, has_sources | source, has_clusters | cluster))
+            free = source & ~has_sources
+            has_sources |= free & -free
+            insort(open_bins, (room - size, number, has_sources, has_clusters | cluster))
     return places
 
 
-def _bits(values: Sequence[Hashable]) -> list[int]:
-    """A bit of its own for each distinct value, and none for null."""
-    bits = {None: 0}
-    return [bits.setdefault(value, 1 << len(bits)) for value in values]
+def _bits(values: Sequence[Hashable], width: int) -> list[int]:
+    """``width`` bits of its own for each distinct value. Every null is distinct."""
+    numbers, ones = {}, (1 << width) - 1
+    keys = (object() if value is None else value for value in values)
+    return [ones << width * numbers.setdefault(key, len(numbers)) for key in keys]

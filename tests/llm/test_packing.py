@@ -15,20 +15,27 @@ LABEL = st.none() | st.integers(0, 5)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 20), LABEL, LABEL), min_size=1, max_size=60))
-def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
+@given(
+    st.lists(st.tuples(st.integers(1, 20), LABEL, LABEL), min_size=1, max_size=60),
+    st.integers(1, 3),
+)
+def test_each_piece_goes_to_the_tightest_compatible_bin(pieces, per_source):
     bins, expected = [], []
     for size, source, cluster in pieces:
-        marks = {("source", source), ("cluster", cluster)} - {("source", None), ("cluster", None)}
         fitting = [
-            at for at, (used, has) in enumerate(bins) if used + size <= 20 and not has & marks
+            at
+            for at, (used, sources, clusters) in enumerate(bins)
+            if used + size <= 20
+            and (source is None or sources.count(source) < per_source)
+            and (cluster is None or cluster not in clusters)
         ]
         if not fitting:
-            bins.append((0, set()))
+            bins.append((0, [], []))
         best = max(fitting, key=lambda at: bins[at][0], default=len(bins) - 1)
-        expected.append((best, bins[best][0]))
-        bins[best] = bins[best][0] + size, bins[best][1] | marks
-    assert best_fit(*zip(*pieces), 20) == expected
+        used, sources, clusters = bins[best]
+        expected.append((best, used))
+        bins[best] = used + size, [*sources, source], [*clusters, cluster]
+    assert best_fit(*zip(*pieces), 20, per_source) == expected
 
 
 def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partitions):
