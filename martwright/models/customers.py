@@ -1,6 +1,5 @@
 """Which customers will come back, and which resemble each other."""
 
-import logging
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -10,13 +9,12 @@ from pyspark.sql import DataFrame
 
 from martwright.models import linear
 from martwright.models.linear import log_size
+from martwright.models.quality import save_quality
 from martwright.operators.frames import derive, project, summarize
 from martwright.plans.star import Star
 from martwright.reports.segments import RFM_MEASURES, rfm_metrics
 from martwright.storage import checkpoint
 
-log = logging.getLogger(__name__)
-
 _HABITS = {
     "log_frequency": log_size("frequency"),
     "log_recent_orders": log_size("recent_orders"),
@@ -48,7 +46,7 @@ def predict_repeat_purchase(star: Star, cutoff: date, folder: str, months: int =
     shown = ("customer_id", "recency_days", "frequency", "bought_again")
     scored = checkpoint(project(predicted, *shown, repeat_probability="prediction"))
     area = linear.area_under_roc(scored, "bought_again", "repeat_probability")
-    log.info("The area under the ROC curve for bought_again is %s.", area)
+    save_quality(scored.sparkSession, folder, "bought_again", area_under_roc=area)
     return scored
 
 
@@ -65,6 +63,9 @@ def cluster_customers(star: Star, folder: str, clusters: int = 5) -> DataFrame:
     ]
     model = Pipeline(stages=stages).fit(points)
     model.write().overwrite().save(f"{folder}/customer_cluster_model")
+    fit = model.stages[-1].summary
+    spread = fit.trainingCost / sum(fit.clusterSizes)
+    save_quality(points.sparkSession, folder, "customer_cluster", mean_squared_distance=spread)
     assigned = model.transform(points)
     return project(assigned, "customer_id", *RFM_MEASURES, cluster_id="prediction + 1")
 

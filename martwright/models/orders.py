@@ -5,7 +5,6 @@ its effect, the mean outcome of its earlier shipments relative to all, from a gr
 linear model weighs those effects against the order's own figures.
 """
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from martwright.functions.times import seconds_between, whole_days
 from martwright.models import linear
 from martwright.models.linear import clamp, log_size
+from martwright.models.quality import save_quality
 from martwright.operators.frames import derive, project, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.medians import double_literal, exact_medians
@@ -23,8 +23,6 @@ from martwright.reports.measures import VALID_SCORE
 from martwright.session import together
 from martwright.storage import checkpoint, save
 
-log = logging.getLogger(__name__)
-
 # An effect is pulled towards 0 as if this many average shipments had been seen as well.
 SHRINKAGE = 8
 
@@ -113,7 +111,7 @@ def predict_late_delivery(star: Star, cutoff: date, folder: str) -> DataFrame:
     """Learn lateness from the orders bought before ``cutoff``, and score the later ones."""
     earlier, later = _split(_timed_shipments(star), cutoff)
     LATE_DELIVERY.fit(earlier, folder)
-    return _judged(LATE_DELIVERY.score(later, folder), "is_late", "late_probability")
+    return _judged(LATE_DELIVERY.score(later, folder), "is_late", "late_probability", folder)
 
 
 def predict_low_review(star: Star, cutoff: date, folder: str) -> DataFrame:
@@ -122,7 +120,7 @@ def predict_low_review(star: Star, cutoff: date, folder: str) -> DataFrame:
     reviewed = derive(shipments, is_low=f"{VALID_SCORE} <= 2").where("is_low IS NOT NULL")
     earlier, later = _split(reviewed, cutoff)
     LOW_REVIEW.fit(earlier, folder)
-    return _judged(LOW_REVIEW.score(later, folder), "is_low", "low_probability")
+    return _judged(LOW_REVIEW.score(later, folder), "is_low", "low_probability", folder)
 
 
 def predict_delivery_days(star: Star, cutoff: date, folder: str) -> DataFrame:
@@ -144,10 +142,10 @@ def predict_delivery_days(star: Star, cutoff: date, folder: str) -> DataFrame:
     )
     errors = summarize(
         scored,
-        model="avg(abs(predicted_days - delivery_days))",
-        median="avg(abs(baseline_days - delivery_days))",
+        mean_error="avg(abs(predicted_days - delivery_days))",
+        baseline_error="avg(abs(baseline_days - delivery_days))",
     )
-    log.info("Delivery days are off by %s on average, and by %s with the median.", *errors.first())
+    save_quality(scored.sparkSession, folder, "delivery_days", **errors.first().asDict())
     return scored
 
 
@@ -173,7 +171,7 @@ def _split(shipments: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return kept.where(earlier), kept.where(f"NOT {earlier}")
 
 
-def _judged(scored: DataFrame, outcome: str, name: str) -> DataFrame:
+def _judged(scored: DataFrame, outcome: str, name: str, folder: str) -> DataFrame:
     area = linear.area_under_roc(scored, outcome, "prediction")
-    log.info("The area under the ROC curve for %s is %s.", outcome, area)
+    save_quality(scored.sparkSession, folder, outcome, area_under_roc=area)
     return scored.withColumnRenamed("prediction", name)

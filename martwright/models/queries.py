@@ -4,24 +4,20 @@ Predictions learn from the purchases before the calendar's last half year, and a
 half year. Models are saved in ``output_dir``, or else in the shared scratch space.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import customers, orders, recommend, regressions
-from martwright.plans.calendar import DEFAULT_YEARS
 from martwright.plans.star import star_of
 from martwright.storage import scratch_folder
 
-CUTOFF = date(DEFAULT_YEARS.last, 7, 1)
-
 
 def predict_late_delivery(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How likely each recent order was, at purchase, to arrive late."""
     folder = output_dir or scratch_folder(spark, "models")
-    return orders.predict_late_delivery(star_of(spark, source_dir), CUTOFF, folder)
+    star = star_of(spark, source_dir)
+    return orders.predict_late_delivery(star, star.years.last_half_year, folder)
 
 
 def predict_delivery_days(
@@ -29,7 +25,8 @@ def predict_delivery_days(
 ) -> DataFrame:
     """Each recent order's delivery days as predicted at purchase, beside the earlier median."""
     folder = output_dir or scratch_folder(spark, "models")
-    return orders.predict_delivery_days(star_of(spark, source_dir), CUTOFF, folder)
+    star = star_of(spark, source_dir)
+    return orders.predict_delivery_days(star, star.years.last_half_year, folder)
 
 
 def predict_low_review(
@@ -37,7 +34,8 @@ def predict_low_review(
 ) -> DataFrame:
     """How likely each recent order was, on delivery, to get one or two stars."""
     folder = output_dir or scratch_folder(spark, "models")
-    return orders.predict_low_review(star_of(spark, source_dir), CUTOFF, folder)
+    star = star_of(spark, source_dir)
+    return orders.predict_low_review(star, star.years.last_half_year, folder)
 
 
 def predict_repeat_purchase(
@@ -45,7 +43,8 @@ def predict_repeat_purchase(
 ) -> DataFrame:
     """How likely each earlier customer was to order again within six months."""
     folder = output_dir or scratch_folder(spark, "models")
-    return customers.predict_repeat_purchase(star_of(spark, source_dir), CUTOFF, folder)
+    star = star_of(spark, source_dir)
+    return customers.predict_repeat_purchase(star, star.years.last_half_year, folder)
 
 
 def cluster_customers(
@@ -61,7 +60,8 @@ def recommend_products(
 ) -> DataFrame:
     """Ten new products for each earlier customer."""
     folder = output_dir or scratch_folder(spark, "models")
-    return recommend.recommend_products(star_of(spark, source_dir), CUTOFF, folder)
+    star = star_of(spark, source_dir)
+    return recommend.recommend_products(star, star.years.last_half_year, folder)
 
 
 def forecast_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ A rule says how likely an order with one product is to hold another. A candidate
 rule from any product that the customer owns, or its plain popularity if that is higher.
 """
 
-import logging
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models.quality import save_quality
 from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.pairs import shared_pairs
@@ -18,8 +19,6 @@ from martwright.plans.star import Star
 from martwright.session import together
 from martwright.storage import checkpoint, save
 
-log = logging.getLogger(__name__)
-
 # A rule is weakened as if its product had been in this many more orders, all without the other.
 SHRINKAGE = 10
 
@@ -47,8 +46,8 @@ def recommend_products(star: Star, cutoff: date, folder: str, count: int = 10) -
         lambda: save(best_unowned(owned, learn_rules(history), count), folder, "recommendations"),
         lambda: count_hits(best_unowned(of_returning, most_bought(owned), count), later),
     )
-    hits = count_hits(stored, later)
-    log.info("%d customers bought a recommendation; the baseline has %d.", hits, baseline_hits)
+    figures = {"hits": count_hits(stored, later), "baseline_hits": baseline_hits}
+    save_quality(stored.sparkSession, folder, "recommendations", **figures)
     return stored
 
 
@@ -58,11 +57,13 @@ def learn_rules(history: DataFrame) -> DataFrame:
     popularity = summarize(contents, "item", orders="count(*)")
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, product_id)"
     linked = lookup(project(shared_pairs(contents), "baskets", both_ways), popularity, "item")
+    # If every order with the trigger held the product too, whoever could get the rule owns it.
+    useful = linked.where("baskets < orders")
     all_orders = summarize(contents, orders="count(DISTINCT basket)").scalar()
     popular = popularity.withColumn("score", F.col("orders") / all_orders)
     confidence = f"baskets / (orders + {SHRINKAGE})"
     return stack([
-        project(linked, "product_id", trigger=_trigger("item"), score=confidence),
+        project(useful, "product_id", trigger=_trigger("item"), score=confidence),
         project(popular, "score", product_id="item", trigger=_ANYONE),
     ])
 
@@ -75,24 +76,43 @@ def most_bought(owned: DataFrame) -> DataFrame:
 def best_unowned(owned: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     """Each customer's best-scoring products that it does not own; ties go to the smaller id.
 
-    A customer with k products can reject at most k of a trigger's rules, so its exact best lie
-    among the first ``count`` + k of each. Rules are fetched in tiers that double in size, which
-    keeps a popular product's buyers from meeting all its rules.
+    The exact best lie among the first ``count`` unowned products of each trigger. So a few rules
+    are fetched per trigger, and more only where the customer turned out to own too many of those.
     """
     ranked = number_within(rules, "trigger", F.desc("score"), "product_id")
-    depths = summarize(owned, "customer_id", depth=f"count(*) + {count}")
-    by_product = project(owned, "customer_id", trigger=_trigger("product_id"))
-    asking = stack([lookup(by_product, depths, "customer_id"), derive(depths, trigger=_ANYONE)])
-    offers = derive(asking, tier=f"explode(sequence(0, {_tier('depth', count)}))").join(
-        derive(ranked, tier=_tier("position", count)), ["trigger", "tier"]
-    )
-    best = summarize(offers.where("position <= depth"), _PURCHASE, score="max(score)")
+    offers = stack(fetch_offers(owned, ranked, count)).where("is_owned IS NULL")
+    best = summarize(offers, _PURCHASE, score="max(score)")
     position = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
-    new = best.join(owned, _PURCHASE, "left_anti")
-    placed = project(new, "customer_id", f"{position} AS position", "product_id", "score")
+    placed = project(best, "customer_id", f"{position} AS position", "product_id", "score")
     return placed.where(f"position <= {count}")
 
 
+def fetch_offers(owned: DataFrame, ranked: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Pass by pass, the rules that each customer meets, marked if the product ``is_owned``.
+
+    Rules are joined in tiers that double in size, which keeps a popular product's buyers from
+    meeting all its rules. A customer with k products can reject at most k of the popular ones, so
+    that one list is fetched deep enough at once.
+    """
+    tiered = derive(ranked, tier=_tier("position", count))
+    asking = stack([
+        project(owned, "customer_id", trigger=_trigger("product_id"), depth=f"{2 * count}L"),
+        summarize(owned, "customer_id", trigger=_ANYONE, depth=f"count(*) + {count}"),
+    ])
+    while True:
+        by_tier = derive(asking, tier=f"explode(sequence(0, {_tier('depth', count)}))")
+        met = by_tier.join(tiered, ["trigger", "tier"]).where("position <= depth")
+        marked = met.join(derive(owned, is_owned="true"), _PURCHASE, "left")
+        offers = checkpoint(marked.drop("tier", "position"))
+        yield offers
+        unfinished = offers.where("group_size > depth")
+        new = summarize(unfinished, asking.columns, found="count_if(is_owned IS NULL)")
+        short = new.where(f"found < {count}")
+        asking = checkpoint(project(short, "customer_id", "trigger", depth="depth * 4"))
+        if asking.isEmpty():
+            return
+
+
 def count_hits(recommendations: DataFrame, purchases: DataFrame) -> int:
     """How many customers bought at least one of their recommendations."""
     followed = recommendations.join(purchases, _PURCHASE, "left_semi")

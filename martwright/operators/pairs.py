@@ -1,15 +1,15 @@
 """Exact counts of the item pairs that share at least two baskets.
 
-Pairing everything in a basket takes the square of its size. That is done only for baskets of
-bounded size, which keeps the work linear in the input. A larger basket is first cut down to the
-items that it could still share with another basket, and is counted by probing for the candidate
-pairs, so no basket and no pair is left out.
+Items that occur only once are dropped first. Pairing everything in a basket takes the square of its
+size, so that is done only for baskets of bounded size, which keeps the work linear in the input. A
+larger basket is cut down to the items that it could still share with another large one, and is
+counted by probing for the candidate pairs, so no basket and no pair is left out.
 """
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.frames import derive, project, stack, summarize
-from martwright.operators.joins import broadcast_if_small, lookup
+from martwright.operators.joins import lookup
 from martwright.storage import checkpoint
 
 SMALL_BASKET = 256
@@ -21,17 +21,22 @@ def shared_pairs(contents: DataFrame, small_basket: int = SMALL_BASKET) -> DataF
 
     ``contents`` is read more than once, so it should be stored.
     """
-    sizes = summarize(contents, "basket", size="count(*)")
-    oversized = checkpoint(sizes.where(f"size > {small_basket}").select("basket"))
-    if not (count := oversized.count()):
-        return summarize(_pairs_in_row(contents), PAIR, baskets="count(*)").where("baskets >= 2")
-
-    oversized = broadcast_if_small(oversized, count)
-    in_small = _pairs_in_row(lookup(contents, oversized, "basket", "left_anti"))
-    large = checkpoint(lookup(contents, oversized, "basket"))
+    shareable = _shareable(contents)
+    in_small = _pairs_in_row(shareable.where(f"size <= {small_basket}"))
+    large = shareable.where(f"size > {small_basket}")
+    if large.isEmpty():
+        return summarize(in_small, PAIR, baskets="count(*)").where("baskets >= 2")
+
     # Small baskets both nominate and count their pairs; large ones only nominate here.
     nominated = stack([derive(in_small, seen="1"), *_nominate(large, small_basket)])
-    candidates = checkpoint(summarize(nominated, PAIR, baskets="count(seen)"))
+    pairs = summarize(nominated, PAIR, baskets="count(seen)")
+    in_large = summarize(large, "item", is_in_large="true")
+    for side in "ab":
+        pairs = lookup(
+            pairs, in_large.toDF(f"item_{side}", f"large_{side}"), f"item_{side}", "left"
+        )
+    promising = pairs.where("baskets >= 2 OR large_a AND large_b")
+    candidates = checkpoint(promising.select(*PAIR, "baskets"))
     counted = stack([candidates, derive(_probe(candidates, large), baskets="1L")])
     return summarize(counted, PAIR, baskets="sum(baskets)").where("baskets >= 2")
 

@@ -1,5 +1,6 @@
 """The models are judged on held-out orders, or against a plain version of their method."""
 
+import random
 from collections import defaultdict
 from datetime import date
 
@@ -9,13 +10,16 @@ import pytest
 
 from martwright.definitions import definition, self_contained
 from martwright.models import customers, linear, orders, queries, recommend
-from martwright.models.queries import CUTOFF
 from martwright.operators.frames import derive
+from martwright.operators.ranking import number_within
+from martwright.plans.calendar import DEFAULT_YEARS
 from martwright.plans.star import STAR_COLUMNS, ExportStar, star_of
 from martwright.reports.queries import copurchase_groups
 from martwright.storage import checkpoint
 from tests.support import assert_same_rows, components_of, duck, query, rows_of
 
+CUTOFF = DEFAULT_YEARS.last_half_year
+
 
 @pytest.fixture(scope="module")
 def star(spark, large_sample_dir):
@@ -83,19 +87,37 @@ def test_repeat_purchase(star, lines, folder):
     assert area_under_roc(scored.bought_again, scored.repeat_probability) > 0.75
 
 
-def test_held_out_outcomes_do_not_reach_the_predictions(spark, sample_dir, tmp_path):
-    honest = checkpoint(star_of(spark, sample_dir).select(*STAR_COLUMNS, "estimated_timestamp"))
+_LATER_DELIVERY = {
+    "is_late": "true", "delivered_timestamp": "delivered_timestamp + INTERVAL 50 DAY"
+}
+
+
+@pytest.fixture(scope="module")
+def small_star(spark, sample_dir):
+    return checkpoint(star_of(spark, sample_dir).select(*STAR_COLUMNS, "estimated_timestamp"))
+
+
+@pytest.mark.parametrize(
+    ("model", "outcome", "alterations"),
+    [
+        (orders.predict_late_delivery, "is_late", _LATER_DELIVERY),
+        (orders.predict_delivery_days, "delivery_days", _LATER_DELIVERY),
+        (orders.predict_low_review, "is_low", {"review_score": "6 - review_score"}),
+        (customers.predict_repeat_purchase, "bought_again", {"customer_id": "'someone new'"}),
+        (recommend.recommend_products, "recommendations", {"product_id": "'something new'"}),
+    ],
+)
+def test_held_out_outcomes_change_the_saved_quality_but_not_the_predictions(
+    spark, small_star, tmp_path, model, outcome, alterations
+):
     later = f"purchase_date >= DATE'{CUTOFF}'"
-    altered = derive(
-        honest,
-        is_late=f"is_late OR {later}",
-        delivered_timestamp=f"delivered_timestamp + make_dt_interval(if({later}, 50, 0))",
-    )
-    first, second = (
-        orders.predict_late_delivery(rows, CUTOFF, f"{tmp_path}/{name}").drop("is_late")
-        for name, rows in (("honest", honest), ("altered", altered))
-    )
-    assert_same_rows(rows_of(first), rows_of(second))
+    changed = {name: f"if({later}, {value}, {name})" for name, value in alterations.items()}
+    stars = {"honest": small_star, "altered": derive(small_star, **changed)}
+    first, second = (model(rows, CUTOFF, f"{tmp_path}/{name}") for name, rows in stars.items())
+    assert_same_rows(rows_of(first.drop(outcome)), rows_of(second.drop(outcome)))
+    assert len(
+        {spark.read.parquet(f"{tmp_path}/{name}/{outcome}_quality").first() for name in stars}
+    ) == 2
 
 
 def test_clusters_are_tight_and_converged(star, folder):
@@ -139,6 +161,37 @@ def test_recommendations_are_new_and_beat_the_most_bought_products(star, lines,
     assert hits > 1.3 * baseline_hits
 
 
+def test_a_customer_with_many_products_meets_few_of_their_dense_rules(spark):
+    owned = spark.range(1500).selectExpr("'big' AS customer_id", "string(id) AS product_id")
+    rules = spark.range(1500 * 300).selectExpr(
+        "'product ' || (id DIV 300) AS trigger",
+        "string(id * 7 % 6000) AS product_id",
+        "hash(id) AS score",
+    )
+    passes = recommend.fetch_offers(owned, number_within(rules, "trigger", "score"), 10)
+    assert 30_000 <= sum(offers.count() for offers in passes) < 60_000
+
+
+def test_the_best_unowned_products_are_those_that_all_rules_give(spark):
+    pick = random.Random(3)
+    owned = [(f"c{size}", f"p{n}") for size in (1, 5, 30, 57) for n in pick.sample(range(60), size)]
+    rules = [
+        (f"product p{a}", f"p{b}", float(pick.randrange(500))) for a in range(60) for b in range(60)
+    ]
+    expected = []
+    for customer in dict(owned):
+        theirs = {product for owner, product in owned if owner == customer}
+        offers = sorted((-score, b) for a, b, score in rules if a[8:] in theirs and b not in theirs)
+        best = list(dict.fromkeys(product for _, product in offers))[:2]
+        expected += [(customer, position, product) for position, product in enumerate(best, 1)]
+    found = recommend.best_unowned(
+        spark.createDataFrame(owned, "customer_id string, product_id string"),
+        spark.createDataFrame(rules, "trigger string, product_id string, score double"),
+        count=2,
+    )
+    assert_same_rows(rows_of(found.drop("score")), expected)
+
+
 def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
     rows = [("big", f"p{n:03}") for n in range(97)] + [("small", f"p{n:03}") for n in (97, 98, 99)]
     owned = spark.createDataFrame(rows, "customer_id string, product_id string")
