@@ -3,7 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -102,15 +102,15 @@ def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFra
 
 
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable], schema: str
 ) -> DataFrame:
-    """Run ``compute`` on batches of whole groups, sorted by a non-null integer ``key``.
+    """The batches that ``compute`` yields for batches of whole groups of a non-null integer key.
 
     Unlike ``applyInArrow``, one call serves thousands of small groups. Callers bound the groups.
     """
 
     def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(compute, _whole_groups(batches, key))
+        return chain.from_iterable(map(compute, _whole_groups(batches, key)))
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(each_batch, schema)
 

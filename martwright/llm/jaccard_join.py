@@ -9,6 +9,7 @@
 So no link is false, and one is missed only if every run misses it and no third text connects it.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -116,13 +117,13 @@ def _candidate_links(nodes: DataFrame, search: ChosenPaths, limit: int, store: S
         parents, paths = search.split(_sketches(batch), np.arange(len(batch)), paths)
         return pa.record_batch({"node": batch["node"].take(parents), "path": paths.view(np.int64)})
 
-    def connect(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def connect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         paths, depths = batch["tile"].to_numpy().view(np.uint64), batch["depth"].to_numpy()
         names, number = np.unique(batch["node"].to_numpy(), return_inverse=True)
         roots = np.arange(len(names))
         for left, right in search.candidates(_sketches(batch), paths, depths):
             roots = unite(roots, number[left], number[right])
-        return pa.record_batch({"a": names, "b": names[roots]}).filter(names != names[roots])
+        yield pa.record_batch({"a": names, "b": names[roots]}).filter(names != names[roots])
 
     members, settled = project(nodes, "node", path="explode(embedding.paths)"), []
     for depth in count(FIRST_DEPTH):
@@ -159,7 +160,7 @@ def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return members.join(summarize(wanted, "digest", text="first(text)"), "digest").drop("digest")
 
 
-def _verify(batch: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:
+def _verify(batch: pa.RecordBatch, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
     """Tally the pairs of each tile whose exact similarity reaches the threshold."""
     tally = Tally(batch)
     side = batch["block"].to_numpy() - batch["partner"].to_numpy()
@@ -170,7 +171,7 @@ def _verify(batch: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBat
         linked = similarity >= threshold
         rows, columns = np.nonzero(linked if sides.any() else np.triu(linked, 1))
         tally.add(start + left[rows], start + right[columns])
-    return tally.report()
+    yield tally.report()
 
 
 def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:

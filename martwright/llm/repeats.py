@@ -5,16 +5,14 @@
 3. The distinct segments of each anchor get a suffix array, whose interval tree yields the maximal
    repeats with all their occurrences. All but the earliest occurrence of each are removed.
 
-Hashes only route the segments; what is removed rests on comparing bytes. Repeats are maximal within
-their segments, so a long passage comes out as a chain of overlapping ones.
+Hashes only route the segments; what is removed rests on comparing bytes.
 
 Texts are UTF-8 bytes, with null as empty. "Earlier" goes by id, with null last, then by position.
 Different texts under one id are ordered by their hash. Rows with the same id and text are the same
-document and get the same result.
+document and get the same result. An empty table gives an empty result.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,13 +40,15 @@ from martwright.llm.frames import (
     with_fields,
     workspace,
 )
-from martwright.llm.suffix_arrays import Segments, cut_segments, maximal_repeats
-from martwright.operators.frames import derive, project, summarize
+from martwright.llm.suffix_arrays import Groups, Segments, cut_segments, maximal_repeats
+from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.joins import broadcast_if_small, lookup
 
 _DOCUMENT = "xxhash64(doc_id, text)"
-_OCCURRENCES = "repeat_id long, length int, document long, start int, shift int, is_first boolean"
-_CUT_TYPE = "struct<kept binary, removed array<struct<start int, end int>>>"
+_PLACE = ["document", "start"]
+_SEGMENTS = "anchor long, doc_id long, document long, start long, bytes binary"
+_OCCURRENCES = "repeat_id long, length long, document long, start long, shift long"
+_CUT_TYPE = "struct<kept binary, removed array<struct<start long, end long>>>"
 # The seed of Spark's xxhash64, so that tasks and SQL give a repeat the same id.
 _SQL_SEED = 42
 _HASHED_AT_ONCE = 1 << 15
@@ -56,14 +56,20 @@ _COPIED_AT_ONCE = 1 << 22
 
 
 class _Found(NamedTuple):
-    """Every recurring segment, the earliest of each kind, and the repeats within those."""
+    """The segments whose anchor recurs, as ``spans`` per document and as rows with their bytes.
 
+    The earliest of each kind is ``distinct``, and either ``sortable`` or under an anchor so common
+    that its ``windows`` are grouped one by one, which SQL can spread over many tasks.
+    """
+
+    spans: DataFrame
     segments: DataFrame
     distinct: DataFrame
-    occurrences: DataFrame
+    sortable: DataFrame
+    windows: DataFrame
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_rows: int = 10_000) -> DataFrame:
     """Add ``removed``, the maximal byte runs (start, end) that go, and ``kept``, the other bytes.
 
     A byte goes if it lies in ``min_length`` bytes that also start earlier in ``docs`` (doc_id,
@@ -72,12 +78,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30
     """
     with workspace(docs.sparkSession, "repeats") as store:
         found = _find(docs, min_length, anchor_rows, store)
-        place = ["document", "start"]
-        copies = found.segments.join(found.distinct.select(place), place, "left_anti")
-        later = derive(found.occurrences.where("NOT is_first"), start="start + shift")
-        spans = copies.select(*place, "length").union(later.select(*place, "length"))
-        packed = "sort_array(collect_set(shiftleft(bigint(start), 32) + start + length))"
-        cuts = stored(summarize(spans, "document", spans=packed), "repeated-spans")
+        marks = stack([
+            project(found.distinct, "document", first=_span("start", "length(bytes)")),
+            _scanned(found.sortable, min_length, _later_spans, "document long, later long"),
+            project(
+                found.windows.where("is_later"), "document", later=_span("start + shift", "length")
+            ),
+        ])
+        marked = summarize(
+            marks, "document", first="collect_set(first)", later="collect_set(later)"
+        )
+        # A segment goes whole unless it is the earliest of its kind; then only its repeats go.
+        going = "coalesce(concat(array_except(spans, first), later), spans)"
+        judged = found.spans.join(marked, "document", "left")
+        cuts = stored(project(judged, "document", spans=f"sort_array({going})"), "repeated-spans")
 
     cut = spare_name(docs)
     cuts = cuts.select(F.struct("*").alias(cut))
@@ -86,82 +100,86 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30
     return with_fields(joined, cut_out("text", F.col(cut)["spans"])).drop(cut)
 
 
-def repeat_groups(docs: DataFrame, min_length: int = 100, anchor_rows: int = 30_000) -> DataFrame:
-    """All occurrences of all maximal repeats: (repeat_id, length, doc_id, start), in bytes.
+def repeat_groups(docs: DataFrame, min_length: int = 100, anchor_rows: int = 10_000) -> DataFrame:
+    """All occurrences of all repeated passages: (repeat_id, length, doc_id, start), in bytes.
 
-    ``remove_repeats`` removes exactly the bytes of the occurrences that are not their group's
-    first.
+    A passage runs as far as all its occurrences agree. If it spans several segments, it is broken
+    where further copies of a part join in. ``remove_repeats`` removes exactly the bytes of the
+    occurrences that are not their group's first.
     """
     with workspace(docs.sparkSession, "repeats") as store:
         found = _find(docs, min_length, anchor_rows, store)
-        place = ["document", "start"]
-        inner = lookup(found.occurrences, found.distinct.select(*place, "bytes"), place)
-        whole = project(
-            found.distinct.where("copied"), "bytes", "xxhash64(bytes)", "length(bytes)", "0"
-        )
-        by_segment = inner.select("bytes", "repeat_id", "length", "shift").union(whole)
-        repeats = summarize(
-            by_segment, "bytes", repeats="collect_set(struct(repeat_id, length, shift))"
+        inner = stack(
+            [_scanned(found.sortable, min_length, _occurrences, _OCCURRENCES), found.windows]
         )
-        everywhere = lookup(found.segments.dropDuplicates(place), repeats, "bytes")
-        listed = project(everywhere, "inline(repeats)", "doc_id", "start")
-        result = derive(listed, doc_id=f"nullif(doc_id, {NO_ID})", start="start + shift")
-        return stored(result.drop("shift"), "repeat-groups")
+        whole = {"repeat_id": "xxhash64(bytes)", "length": "length(bytes)", "shift": "0"}
+        by_segment = stack([
+            lookup(inner, found.distinct.select(*_PLACE, "bytes"), _PLACE),
+            project(found.distinct.where("copied"), "bytes", **whole),
+        ])
+        repeats = summarize(by_segment, "bytes", repeats=f"collect_set(struct({', '.join(whole)}))")
+        everywhere = lookup(found.segments.dropDuplicates(_PLACE), repeats, "bytes")
+        pieces = project(everywhere, "inline(repeats)", "doc_id", *_PLACE)
+        passages = _joined_up(store(derive(pieces, start="start + shift")))
+        return stored(derive(passages, doc_id=f"nullif(doc_id, {NO_ID})"), "repeat-groups")
 
 
 def _find(docs: DataFrame, min_length: int, anchor_rows: int, store: Store) -> _Found:
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
-    segments = store(_recurring_segments(docs, min_length, store))
-    distinct = store(_earliest(segments, ["anchor", "bytes"]))
-    sizes = summarize(distinct, "anchor", size="count(*)")
-    crowded = store(sizes.where(f"size > {anchor_rows}").select("anchor"))
+    texts = project(docs, "text", document=_DOCUMENT, doc_id=f"coalesce(bigint(doc_id), {NO_ID})")
 
-    def scanned(rows: DataFrame) -> DataFrame:
-        return map_groups(rows, "anchor", lambda batch: _scan(batch, min_length), _OCCURRENCES)
+    def copy_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_chosen_segments(part, min_length) for part in _small_batches(batches))
 
-    if not (count := crowded.count()):
-        return _Found(segments, distinct, scanned(distinct))
-    crowded = broadcast_if_small(crowded, count)
-    ordinary = scanned(lookup(distinct, crowded, "anchor", "left_anti"))
-    spread = _window_by_window(lookup(distinct, crowded, "anchor"), min_length)
-    return _Found(segments, distinct, ordinary.unionByName(spread))
+    spans = _recurring_spans(texts, min_length, store)
+    segments = lookup(texts, spans, "document").mapInArrow(copy_out, _SEGMENTS)
+    distinct = store(_earliest(segments, ["anchor", "bytes"]))
+    sizes = summarize(distinct, "anchor", size="count(*)")
+    common = store(sizes.where(f"size > {anchor_rows}").select("anchor"))
+    sortable, crowded = distinct, distinct.where("false")
+    if count := common.count():
+        common = broadcast_if_small(common, count)
+        sortable, crowded = (lookup(distinct, common, "anchor", how) for how in ("anti", "semi"))
+    return _Found(spans, segments, distinct, sortable, _repeated_windows(crowded, min_length))
 
 
-def _recurring_segments(docs: DataFrame, min_length: int, store: Store) -> DataFrame:
-    texts = project(docs, "text", document=_DOCUMENT, doc_id=f"coalesce(bigint(doc_id), {NO_ID})")
+def _recurring_spans(texts: DataFrame, min_length: int, store: Store) -> DataFrame:
+    """Per document, the ``spans`` of the segments whose anchor occurs more than once anywhere."""
 
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _small_batches(batches):
             cut = _cut(part["text"], min_length)
-            columns = [cut.anchor, part["document"].take(cut.text), cut.start.astype(np.int32)]
-            yield pa.record_batch(columns, ["anchor", "document", "start"])
+            yield pa.record_batch({
+                "anchor": cut.anchor,
+                "document": part["document"].take(cut.text),
+                "span": (cut.start << 32) + cut.start + cut.length,
+            })
 
-    def copy_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chosen_segments(part, min_length) for part in _small_batches(batches))
+    with workspace(texts.sparkSession, "anchors") as keep:
+        anchors = keep(texts.mapInArrow(list_anchors, "anchor long, document long, span long"))
+        sizes = summarize(anchors, "anchor", size="count(*)")
+        chosen = lookup(anchors, keep(sizes.where("size > 1").select("anchor")), "anchor")
+        return store(summarize(chosen, "document", spans="collect_set(span)"))
 
-    anchors = store(texts.mapInArrow(list_anchors, "anchor long, document long, start int"))
-    recurring = store(summarize(anchors, "anchor", size="count(*)").where("size > 1").drop("size"))
-    chosen = store(
-        summarize(lookup(anchors, recurring, "anchor"), "document", starts="collect_set(start)")
-    )
-    schema = "anchor long, doc_id long, document long, start int, length int, bytes binary"
-    return lookup(texts, chosen, "document").mapInArrow(copy_out, schema)
+
+def _span(start: str, length: str) -> str:
+    """A start and an end, packed into one number that sorts by the start."""
+    return f"shiftleft({start}, 32) + {start} + {length}"
 
 
 def _earliest(rows: DataFrame, content: list[str]) -> DataFrame:
-    """Each content at its earliest place, and whether it was ``copied`` to any other."""
-    place = "struct(doc_id, document, start)"
-    folded = summarize(rows, content, place=f"min({place})", last=f"max({place})")
-    return project(folded, *content, "place.*", copied="place != last")
+    """Each content at its earliest place, and whether it was ``copied``."""
+    place = "min(struct(doc_id, document, start))"
+    folded = summarize(rows, content, place=place, copied="count(*) > 1")
+    return folded.select(*content, "place.*", "copied")
 
 
-def _window_by_window(distinct: DataFrame, min_length: int) -> DataFrame:
-    """The repeats under anchors too common for one task: each window is grouped on its own."""
-    shifted = derive(distinct, shift=f"explode(sequence(0, length(bytes) - {min_length}))")
-    windows = derive(
-        shifted, bytes=f"substring(bytes, shift + 1, {min_length})", start="start + shift"
-    )
+def _repeated_windows(segments: DataFrame, min_length: int) -> DataFrame:
+    """The ``_OCCURRENCES`` of the windows that recur among segments, and if each ``is_later``."""
+    shifted = derive(segments, shift=f"explode(sequence(0, length(bytes) - {min_length}))")
+    window = f"substring(bytes, shift + 1, {min_length})"
+    windows = derive(shifted, bytes=window, start="start + shift")
     firsts = _earliest(windows, ["bytes"]).where("copied")
     return project(
         lookup(windows, project(firsts, "bytes", first="struct(document, start)"), "bytes"),
@@ -169,11 +187,31 @@ def _window_by_window(distinct: DataFrame, min_length: int) -> DataFrame:
         "shift",
         repeat_id="xxhash64(bytes)",
         length="length(bytes)",
-        is_first="first = struct(document, start)",
+        is_later="first != struct(document, start)",
         start="start - shift",
     )
 
 
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Merge the repeats of neighbouring segments that continue each other in all occurrences."""
+    counted = {"first": "min(struct(document, start))", "size": "count(*)"}
+    firsts = summarize(pieces, ["repeat_id", "length"], **counted).where("size > 1")
+    placed = derive(lookup(pieces.drop("length"), firsts, "repeat_id"), lag="start - first.start")
+    shapes = summarize(placed, firsts.columns, shape="bit_xor(xxhash64(document, lag))")
+    along = "PARTITION BY first.document, shape ORDER BY first.start, length"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reach = f"max(first.start + length) OVER ({along} {earlier})"
+    opened = derive(shapes, opens=f"coalesce(first.start > {reach}, true)")
+    passages = summarize(
+        derive(opened, passage=f"count_if(opens) OVER ({along})"),
+        ["first.document", "shape", "passage"],
+        repeat_id="max(repeat_id) FILTER (WHERE opens)",
+        length="max(first.start + length) - min(first.start)",
+    )
+    opening = lookup(pieces.drop("length"), passages.select("repeat_id", "length"), "repeat_id")
+    return opening.select("repeat_id", "length", "doc_id", "start")
+
+
 def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -181,54 +219,81 @@ def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _cut(texts: pa.Array, min_length: int) -> Segments:
+    """The segments of some texts. A long text is taken in stretches that overlap by a window."""
     data, offsets = flat_bytes(as_bytes(texts))
     found = []
     for part in portions(np.diff(offsets), _HASHED_AT_ONCE):
         bounds = offsets[part.start : part.stop + 1]
-        cut = cut_segments(data[bounds[0] : bounds[-1]], bounds - bounds[0], min_length)
-        found.append(cut._replace(text=cut.text + part.start))
+        for start in range(bounds[0], max(bounds[-1], bounds[0] + 1), _HASHED_AT_ONCE):
+            end = min(start + _HASHED_AT_ONCE + min_length - 1, bounds[-1])
+            cut = cut_segments(data[start:end], bounds.clip(start, end) - start, min_length)
+            found.append(
+                cut._replace(text=cut.text + part.start, start=cut.start + start - bounds[0])
+            )
     return Segments(*map(np.concatenate, zip(*found)))
 
 
 def _chosen_segments(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """The bytes of the segments that each text lists in ``starts``."""
+    """The bytes of the segments that each text lists in ``spans``."""
     cut, texts = _cut(batch["text"], min_length), as_bytes(batch["text"]).to_pylist()
-    owner, starts = _flattened(batch["starts"])
-    chosen = np.sort(np.searchsorted((cut.text << 32) + cut.start, (owner << 32) + starts))
+    owner, spans = _flattened(batch["spans"])
+    chosen = np.sort(np.searchsorted((cut.text << 32) + cut.start, (owner << 32) + (spans >> 32)))
     text, start, length, anchor = (column[chosen] for column in cut)
     bounds = zip(text.tolist(), start.tolist(), (start + length).tolist())
     return pa.record_batch({
         "anchor": anchor,
         "doc_id": batch["doc_id"].take(text),
         "document": batch["document"].take(text),
-        "start": start.astype(np.int32),
-        "length": length.astype(np.int32),
+        "start": start,
         "bytes": pa.array([texts[row][begin:end] for row, begin, end in bounds], pa.binary()),
     })
 
 
-def _scan(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """A row for each occurrence of each maximal repeat among the segments of some anchors."""
-    sizes = runs(batch["anchor"].to_numpy())[1]
-    in_order = [(name, "ascending") for name in ("doc_id", "document", "start")]
-    batch = batch.filter(np.repeat(sizes > 1, sizes)).sort_by(in_order)
-    data, offsets = flat_bytes(as_bytes(batch["bytes"]))
-    groups = list(maximal_repeats(data, offsets, min_length))
-
-    counts = np.array([len(places) for _, places in groups], np.int64)
-    places = np.fromiter(chain.from_iterable(places for _, places in groups), np.int64)
-    ids = np.array([xxhash.xxh64_intdigest(repeat, _SQL_SEED) for repeat, _ in groups], np.uint64)
-    segment = np.searchsorted(offsets, places, "right") - 1
-    return pa.record_batch({
-        "repeat_id": np.repeat(ids.view(np.int64), counts),
-        "length": np.repeat(np.array([len(repeat) for repeat, _ in groups], np.int32), counts),
-        "document": batch["document"].take(segment),
-        "start": batch["start"].take(segment),
-        "shift": (places - offsets[segment]).astype(np.int32),
-        "is_first": places == np.repeat(
-            np.minimum.reduceat(places, offsets_of(counts)[:-1]), counts
-        ),
-    })
+def _scanned(segments: DataFrame, min_length: int, report: Callable, schema: str) -> DataFrame:
+    """What ``report`` makes of the maximal repeats among each anchor's segments."""
+
+    def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = runs(batch["anchor"].to_numpy())[1]
+        earliest_first = [(name, "ascending") for name in ("doc_id", *_PLACE)]
+        batch = batch.filter(np.repeat(sizes > 1, sizes)).sort_by(earliest_first)
+        data, offsets = flat_bytes(as_bytes(batch["bytes"]))
+        return report(batch, data, offsets, maximal_repeats(data, offsets, min_length))
+
+    return map_groups(segments, "anchor", scan, schema)
+
+
+def _occurrences(
+    batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, repeats: Iterable[Groups]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each occurrence of each repeat, by its segment and its ``shift`` in that."""
+    for length, earliest, group, place in repeats:
+        ids = [
+            xxhash.xxh64_intdigest(data[at : at + n], _SQL_SEED) for at, n in zip(earliest, length)
+        ]
+        segment = np.searchsorted(offsets, place, "right") - 1
+        yield pa.record_batch({
+            "repeat_id": np.array(ids, np.uint64).view(np.int64)[group],
+            "length": length[group],
+            "document": batch["document"].take(segment),
+            "start": batch["start"].take(segment),
+            "shift": place - offsets[segment],
+        })
+
+
+def _later_spans(
+    batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, repeats: Iterable[Groups]
+) -> Iterator[pa.RecordBatch]:
+    """What all but the earliest occurrences cover. As repeats nest, this is far fewer rows."""
+    longest = np.zeros(len(data), np.int64)
+    for length, earliest, group, place in repeats:
+        np.maximum.at(longest, place, length[group] * (place != earliest[group]))
+    place = np.flatnonzero(longest)
+    segment = np.searchsorted(offsets, place, "right") - 1
+    starts = place - offsets[segment] + batch["start"].to_numpy()[segment]
+    segment, starts, ends = _merged(segment, starts, starts + longest[place])
+    yield pa.record_batch(
+        {"document": batch["document"].take(segment), "later": (starts << 32) + ends}
+    )
 
 
 def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -237,20 +302,22 @@ def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy()
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's sorted spans, packed as start and end in one number, and cut them out."""
-    data, offsets = flat_bytes(as_bytes(texts))
-    owner, packed = _flattened(spans)
-    starts, ends = packed >> 32, packed & 0xFFFFFFFF
+def _merged(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted spans, with those of one owner that overlap or touch made one."""
     reach = np.maximum.accumulate((owner << 32) + ends)
     opens = np.flatnonzero((owner << 32) + starts > np.append(-1, reach)[:-1])
-    owner, starts, ends = owner[opens], starts[opens], np.maximum.reduceat(ends, opens)
+    return owner[opens], starts[opens], np.maximum.reduceat(ends, opens)
+
 
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(as_bytes(texts))
+    owner, packed = _flattened(spans)
+    owner, starts, ends = _merged(owner, packed >> 32, packed & 0xFFFFFFFF)
     edges = np.column_stack([starts, ends]) + offsets[owner, None]
     stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     lost = np.bincount(owner, ends - starts, len(texts)).astype(np.int64)
-    removed = pa.StructArray.from_arrays([starts.astype("i4"), ends.astype("i4")], ["start", "end"])
+    removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.StructArray.from_arrays(
         [binary_column(kept, offsets - offsets_of(lost)), list_column(removed, owner, len(texts))],
         ["kept", "removed"],

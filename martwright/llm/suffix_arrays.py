@@ -15,9 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from martwright.llm.arrays import GOLDEN, ranges, runs
+from martwright.llm.arrays import GOLDEN, offsets_of, portions, ranges, runs
 
 _LONGEST_ANCHOR = 32
+_OCCURRENCES_AT_ONCE = 1 << 16
 # In place of the byte before a suffix: there is none, or an interval's suffixes differ in it.
 _DIVERSE = -1
 
@@ -31,6 +32,15 @@ class Segments(NamedTuple):
     anchor: np.ndarray
 
 
+class Groups(NamedTuple):
+    """Repeats by ``length`` and ``earliest`` place; occurrences by ``group`` and ``place``."""
+
+    length: np.ndarray
+    earliest: np.ndarray
+    group: np.ndarray
+    place: np.ndarray
+
+
 def cut_segments(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Segments:
     """Cut texts wherever the anchor changes. No segment reaches twice ``min_length``."""
     anchor_length = min(max(min_length // 3, 8), _LONGEST_ANCHOR)
@@ -57,10 +67,8 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Segm
     return Segments(text[run], start - offsets[text[run]], length, anchors[start].view(np.int64))
 
 
-def maximal_repeats(
-    data: np.ndarray, offsets: np.ndarray, min_length: int
-) -> Iterator[tuple[bytes, list[int]]]:
-    """Each maximal repeat of ``min_length`` or more among some strings, with all its positions.
+def maximal_repeats(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Iterator[Groups]:
+    """The maximal repeats of ``min_length`` or more among some strings, a bounded lot at a time.
 
     A repeat is maximal if no byte to its left or right is shared by all its occurrences.
     """
@@ -74,13 +82,17 @@ def maximal_repeats(
     bounds = zip(starts[chosen].tolist(), offsets[string[chosen] + 1].tolist())
     suffixes = [content[start:end] for start, end in bounds]
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    suffix_array = starts[chosen[order]].tolist()
+    suffix_array, before = starts[chosen[order]], before[chosen[order]]
     common = _common_prefixes([suffixes[at] for at in order])
     common[common < min_length] = 0
-    for length, first, last in left_diverse_intervals(
-        common.tolist(), before[chosen[order]].tolist()
-    ):
-        yield suffixes[order[first]][:length], suffix_array[first : last + 1]
+
+    intervals = left_diverse_intervals(common.tolist(), before.tolist())
+    lengths, first, last = np.fromiter(intervals, np.dtype((np.int64, 3))).T
+    sizes = last - first + 1
+    for part in portions(sizes, _OCCURRENCES_AT_ONCE):
+        group, rank = ranges(first[part], sizes[part])
+        earliest = np.minimum.reduceat(suffix_array[rank], offsets_of(sizes[part])[:-1])
+        yield Groups(lengths[part], earliest, group, suffix_array[rank])
 
 
 def left_diverse_intervals(common: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:

@@ -55,8 +55,8 @@ def corpus():
     texts += [f"{prose(10 + at, at)} {passage} {prose(50 + at, 20 - at)}" for at in range(20)]
     texts += [edited(base, at, 1 + at) for at in range(12)]
     texts += [base.encode()[:size].decode(errors="ignore") for size in (99, 100, 101)]
-    texts += [passage[:60], passage[60:120], f"{prose(3, 20_000)} {prose(4, 30)} / {prose(4, 30)}"]
-    return [(None, passage), *enumerate(texts), (4, base)]
+    texts += [passage[:60], passage[60:120], f"{prose(3, 7000)} / {prose(3, 8000)}"]
+    return [(None, passage), *enumerate(texts), (4, base), *[(99, prose(99, 50))] * 2]
 
 
 @settings(deadline=None, database=None)
@@ -76,9 +76,12 @@ def test_the_interval_scan_yields_exactly_the_maximal_repeats(strings):
         for repeat, found in places.items()
         if all(len({each[side] for each in found}) > 1 for side in (1, 2))
     ]
-    assert sorted(
-        (repeat, sorted(at)) for repeat, at in maximal_repeats(data, offsets, 8)
-    ) == sorted(expected)
+    found = [
+        (data[start : start + length].tobytes(), sorted(groups.place[groups.group == number]))
+        for groups in maximal_repeats(data, offsets, 8)
+        for number, (length, start) in enumerate(zip(groups.length, groups.earliest))
+    ]
+    assert sorted(found) == sorted(expected)
 
 
 @settings(deadline=None, database=None)
@@ -104,7 +107,7 @@ def test_a_segment_that_repeats_a_window_shares_its_anchor_with_a_different_one(
         assert len({segment[at : at + 12] for at in range(len(segment) - 11)}) == len(segment) - 11
 
 
-@pytest.mark.parametrize("anchor_rows", [30_000, 3])
+@pytest.mark.parametrize("anchor_rows", [10_000, 3])
 def test_removal_matches_brute_force(spark, anchor_rows):
     rows = corpus()
     docs = with_clashes(frame(spark, rows), "document", "spans", "kept", "start")
@@ -114,7 +117,7 @@ def test_removal_matches_brute_force(spark, anchor_rows):
         assert (row.kept, list(map(tuple, row.removed))) == expected[row.doc_id], row.doc_id
 
 
-@pytest.mark.parametrize("anchor_rows", [30_000, 3])
+@pytest.mark.parametrize("anchor_rows", [10_000, 3])
 def test_groups_hold_equal_bytes_and_their_later_members_are_what_is_removed(spark, anchor_rows):
     rows = corpus()
     texts, groups = {doc_id: (text or "").encode() for doc_id, text in rows}, defaultdict(list)
@@ -133,5 +136,15 @@ def test_groups_hold_equal_bytes_and_their_later_members_are_what_is_removed(spa
         assert gone[doc_id] == {at for span in spans for at in range(*span)}
 
 
+def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
+    passage = prose(1, 500)
+    rows = [(at, f"{'<{['[at] * (at + 1)}{passage}{'>}]'[at]}") for at in range(3)]
+    groups = repeat_groups(frame(spark, rows)).collect()
+    assert sorted(row[1:] for row in groups) == [
+        (len(passage.encode()), at, at + 1) for at in range(3)
+    ]
+    assert len({row.repeat_id for row in groups}) == 1
+
+
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).isEmpty()
