@@ -2,9 +2,9 @@
 
 One Zstandard dictionary is trained on good text and one on bad. A text is compressed with each, and
 the difference in size per byte of text says which kind it resembles. A logistic curve, fitted on
-texts that the dictionaries have not seen, turns that margin into a probability. The curve also sees
-how well the text compresses at all, because both dictionaries do equally well on endless
-repetition.
+texts that the dictionaries have not seen, turns that margin into a probability. Both dictionaries
+do equally well on endless repetition, so the curve also sees how far the text shrinks with the
+better one, and with none.
 """
 
 from dataclasses import dataclass
@@ -30,10 +30,10 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The (bad, good) dictionaries, and the weights of (1, margin, compressibility)."""
+    """The (bad, good) dictionaries, and the curve's offset and weights for margin and ratios."""
 
     dictionaries: tuple[bytes, bytes]
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that ``text`` is good, and ``predicted``, 1 from 0.5 up.
@@ -75,14 +75,14 @@ def fit_quality_model(
     texts, good = _sample(docs, labels, sample_rows, sample_bytes)
     if good.all() or not good.any():
         odds = (good.sum() + 1) / ((~good).sum() + 1)
-        return QualityModel((b"", b""), (float(np.log(odds)), 0.0, 0.0))
+        return QualityModel((b"", b""), (float(np.log(odds)), 0.0, 0.0, 0.0))
 
     def train(chosen: np.ndarray) -> tuple[bytes, bytes]:
         bad_texts, good_texts = texts[chosen & ~good], texts[chosen & good]
         return _dictionary(bad_texts, dictionary_bytes), _dictionary(good_texts, dictionary_bytes)
 
     folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % _FOLDS
-    evidence = np.empty((len(texts), 3))
+    evidence = np.empty((len(texts), 4))
     for fold in np.unique(folds):
         evidence[folds == fold] = _evidence(train(folds != fold), texts[folds == fold])
     return QualityModel(train(folds >= 0), tuple(_calibrate(evidence, good).tolist()))
@@ -125,10 +125,10 @@ def _dictionary(texts: np.ndarray, size: int) -> bytes:
 
 
 def _evidence(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> np.ndarray:
-    """Per text: 1, the margin of the good dictionary, and the compression ratio less a half."""
+    """Per text: 1, the good dictionary's margin, and the two compression ratios less a half."""
     pieces = [_pieces(text) for text in texts]
     sizes = []
-    for content in dictionaries:
+    for content in (*dictionaries, b""):
         compress = zstandard.ZstdCompressor(
             level=_LEVEL,
             dict_data=zstandard.ZstdCompressionDict(content),
@@ -136,10 +136,11 @@ def _evidence(dictionaries: tuple[bytes, bytes], texts: list[bytes]) -> np.ndarr
             write_dict_id=False,
         ).compress
         sizes.append([sum(len(compress(p)) - _FRAME_BYTES for p in text) for text in pieces])
-    as_bad, as_good = np.array(sizes, float) + _DAMPING_BYTES / 2
     length = np.array([len(text) for text in texts]) + _DAMPING_BYTES
-    margin, ratio = (as_bad - as_good) / length, np.minimum(as_bad, as_good) / length
-    return np.column_stack([np.ones(len(texts)), margin, ratio - 0.5])
+    as_bad, as_good, alone = (np.array(sizes) + _DAMPING_BYTES / 2) / length - 0.5
+    return np.column_stack(
+        [np.ones(len(texts)), as_bad - as_good, np.minimum(as_bad, as_good), alone]
+    )
 
 
 def _calibrate(evidence: np.ndarray, good: np.ndarray) -> np.ndarray:
