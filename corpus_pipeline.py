@@ -5,16 +5,19 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder wi
 return the columns that they were given. An empty table passes through every stage as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import drop_contaminated, find_contamination
-from martwright.llm.frames import stored
 from martwright.llm.jaccard_join import keep_one_per_class, link_similar_texts
 from martwright.llm.packing import pack_documents
 from martwright.llm.quality import fit_quality_model
 from martwright.llm.queries import default_encoder, held_out, read_table
 from martwright.llm.secrets import redact_secrets
+from martwright.session import build_session
+from martwright.storage import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +58,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared folder for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the packing.
+
+    Each stage's result is written to a new Parquet folder of its name, in ``output_dir`` or else in
+    the shared scratch space, and read back for the next. The last but one holds the packed texts.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    output_dir = output_dir or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder that gets each stage's result")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.output)
