@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import Keys, as_list
 
 BROADCAST_ROWS = 1_000_000
-FILTER_KEYS = 10_000
+FILTER_KEYS = 500
 
+# Parquet checks a longer list of values only against its least and its greatest.
+_KEYS_PER_LIST = 10
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -29,15 +31,17 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose text key is in the one column of ``keys``.
 
     Few keys become a filter, with which a scan of sorted Parquet files skips the pages of all other
-    keys. More than ``FILTER_KEYS`` would touch most pages anyway, and are joined.
+    keys. More than ``FILTER_KEYS`` are joined.
     """
     (column,) = keys.columns
     keys = keys.dropna().distinct()
     listed = keys.limit(FILTER_KEYS + 1).selectExpr(f"hex({column})").collect()
     if len(listed) > FILTER_KEYS:
         return lookup(rows, keys, column)
-    literals = ", ".join(f"string(X'{key}')" for (key,) in listed)
-    return rows.where(f"{column} IN ({literals or 'NULL'})")
+    literals = [f"string(X'{key}')" for (key,) in listed] or ["NULL"]
+    lists = (literals[at : at + _KEYS_PER_LIST] for at in range(0, len(literals), _KEYS_PER_LIST))
+    for_rows, *for_pages = (f"{column} IN ({', '.join(each)})" for each in (literals, *lists))
+    return rows.where(for_rows).where(" OR ".join(for_pages))
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:

@@ -21,7 +21,8 @@ def ingest_files(spark: SparkSession, name: str, csv_dir: str, output_dir: str)
     """Land the named source's files, or else all CSV files, of a folder in ``output_dir``.
 
     ``raw_<name>.parquet`` gets the well-formed records, as every job on Parquet exports reads them,
-    ``<name>_quarantine`` the text of the others, and ``<name>_files`` the counts per file.
+    ``<name>_quarantine`` the text of the others, and ``<name>_files`` the counts per file. None of
+    them may exist yet, so an earlier landing is never replaced.
 
     Returns each record's place, values and ``status``: 'malformed', 'first', or 'duplicate' if a
     well-formed record with its business key comes earlier by file name and position.
@@ -48,9 +49,9 @@ def ingest_files(spark: SparkSession, name: str, csv_dir: str, output_dir: str)
     )
     stored, quarantined, counts = together(
         spark,
-        lambda: save(sound, output_dir, f"raw_{name}.parquet"),
-        lambda: save(damaged, output_dir, f"{name}_quarantine"),
-        lambda: save(counts, output_dir, f"{name}_files"),
+        lambda: save(sound, output_dir, f"raw_{name}.parquet", "error"),
+        lambda: save(damaged, output_dir, f"{name}_quarantine", "error"),
+        lambda: save(counts, output_dir, f"{name}_files", "error"),
     )
     for file in counts.toLocalIterator():
         level = logging.WARNING if file.quarantined else logging.INFO

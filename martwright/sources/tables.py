@@ -88,7 +88,7 @@ class Table:
         self.spec = spec
         self.path = f"{location}/{spec.name}"
         self._stream: str | None = None
-        self._own_loads: set[int] = set()
+        self._own_parts: set[Part] = set()
         self._own_replaced: dict[Part, float] = {}
 
     def state(self, before: int | None = None) -> State:
@@ -199,9 +199,8 @@ class Table:
         text = json.dumps(asdict(State(load_no, now, tuple(sorted(parts)), notes)))
         storage.write_note(self.spark, f"{self.path}/load_no={load_no}/_SUCCESS", text)
 
-        self._own_loads.add(load_no)
-        replaced = set(previous.parts).difference(parts)
-        self._own_replaced |= {part: now for part in replaced if part.load_no in self._own_loads}
+        self._own_replaced |= dict.fromkeys(self._own_parts.difference(parts), now)
+        self._own_parts = {p for p in parts if p.load_no == load_no or p in self._own_parts}
         for part, since in list(self._own_replaced.items()):
             if now - since > self.retention.total_seconds():
                 storage.remove_own(self.spark, self._folder(part))

@@ -36,9 +36,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write or replace the named Parquet table in a folder, and return it as stored."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+def save(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write the named Parquet table in a folder, by default in place of any, and return it."""
+    rows.write.mode(mode).parquet(f"{folder}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 

@@ -119,6 +119,16 @@ def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, bucketed, m
     assert rows_of(looked_up) == rows_of(bucketed.read(keys=key)) == [("7", 6, 1)]
 
 
+def test_a_few_keys_are_read_from_their_own_pages(spark, tmp_path):
+    rows = things(spark, (0, 100_000)).coalesce(1).sortWithinPartitions("id")
+    rows.write.option("parquet.page.row.count.limit", 100).parquet(f"{tmp_path}/sorted")
+    keys = things(spark, (0, 100_000, 1000)).select("id")
+    found = joins.restrict(spark.read.parquet(f"{tmp_path}/sorted"), keys)
+    assert len(found.collect()) == 100
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100 * 100
+
+
 def test_a_growing_table_gets_more_buckets(spark, bucketed):
     bucketed.merge(things(spark, (0, 1000)), 1)
     bucketed.bucket_bytes = sum(part.size for part in bucketed.state().parts) // 9
