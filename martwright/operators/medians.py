@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.numbers import nan_as_null
 from martwright.operators.frames import Keys, as_list, derive, project, summarize
@@ -54,22 +53,6 @@ def fill_with(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame
     return derive(rows, **filled)
 
 
-def discrete_median(rows: DataFrame, column: str, weight: str = "1") -> DataFrame:
-    """One lazy row with the ``median`` of a column of few distinct values, and if it ``exists``."""
-    middle = _middle_buckets(_one_row_per_value(rows, [column], weight=weight), {0: "value"})
-    return summarize(middle, median="avg(low)", exists="count(*) > 0")
-
-
-def fill_from(rows: DataFrame, column: str, median: DataFrame) -> DataFrame:
-    """Fill a column's nulls from a ``discrete_median``.
-
-    The rows with a gap look the median up in a join. Unlike a scalar subquery, that lets Spark
-    compute it at the same time as ``rows``.
-    """
-    joined = rows.join(F.broadcast(median), F.expr(f"isnull({column}) = `exists`"), "left")
-    return derive(joined, **{column: f"coalesce({column}, median)"}).drop(*median.columns)
-
-
 def group_medians(rows: DataFrame, group: Keys, columns: Sequence[str]) -> DataFrame:
     """One row per non-null group that has values, with the exact median of each column."""
     keys = as_list(group)

@@ -6,15 +6,19 @@ explode. Here each record gets the number of combinations it is part of as a ``w
 so no step has more rows than its source.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from martwright.operators.frames import derive, summarize
 from martwright.operators.joins import lookup
-from martwright.operators.medians import discrete_median
+from martwright.operators.medians import Medians, exact_medians, fill_with
 from martwright.plans.dimensions import describe_products
 from martwright.plans.lines import counted_ids
 from martwright.plans.orders import IS_DELIVERED, parse_order_times, with_delivery_measures
+from martwright.session import together
 from martwright.sources.exports import Exports
+from martwright.storage import checkpoint
 
 
 def item_weight() -> dict[str, str]:
@@ -22,22 +26,27 @@ def item_weight() -> dict[str, str]:
     return {"item_weight": f"sum({_times('product_records', 'seller_records')})"}
 
 
-def weighted_orders(exports: Exports, weighed_lines: DataFrame | None = None) -> DataFrame:
-    """The order records of any status that are in a combination, with measures and ``weight``.
+def weighted_orders(exports: Exports) -> DataFrame:
+    """The order records of any status that are in a combination, with measures and ``weight``."""
+    items = _with_repeats(exports, exports["order_items"], "product", "seller")
+    return _weighed(_order_records(exports), summarize(items, "order_id", **item_weight()))
+
+
+def with_filled_delivery_days(exports: Exports, store_lines: Callable[[], DataFrame]) -> DataFrame:
+    """Store the order lines of all years, and return them with the median for unknown days.
 
-    Order lines that carry their ``item_weight`` spare a second pass over the items. They give the
-    same delivered records.
+    The lines carry their ``item_weight``, so the median needs no second pass over the items.
     """
-    if weighed_lines is None:
-        items = _with_repeats(exports, exports["order_items"], "product", "seller")
-        per_order = summarize(items, "order_id", **item_weight())
-    else:
-        items = weighed_lines.where("item_weight > 0")
-        per_order = summarize(items, "order_id", item_weight="sum(item_weight)")
-    orders = lookup(_with_repeats(exports, exports["orders"], "customer"), per_order, "order_id")
-    measured = with_delivery_measures(parse_order_times(orders))
-    weight = _times("customer_records", "item_weight")
-    return derive(measured, is_delivered=IS_DELIVERED, weight=weight)
+
+    def store_records() -> DataFrame:
+        delivered = _order_records(exports).where("is_delivered")
+        return checkpoint(delivered.select("order_id", "delivery_days", "customer_records"))
+
+    lines, records = together(exports.spark, store_lines, store_records)
+    per_order = summarize(
+        lines.where("item_weight > 0"), "order_id", item_weight="sum(item_weight)"
+    )
+    return fill_with(lines, delivery_median(_weighed(records, per_order)))
 
 
 def weighted_products(exports: Exports) -> DataFrame:
@@ -52,9 +61,19 @@ def weighted_products(exports: Exports) -> DataFrame:
     return describe_products(sold, exports["category_translation"])
 
 
-def delivery_median(orders: DataFrame) -> DataFrame:
-    """The median ``delivery_days`` over the delivered combinations of the weighted orders."""
-    return discrete_median(orders.where("is_delivered"), "delivery_days", "weight")
+def delivery_median(delivered: DataFrame) -> Medians:
+    """The median ``delivery_days`` over the combinations of some weighted, delivered orders."""
+    return exact_medians(delivered, ["delivery_days"], "weight")
+
+
+def _order_records(exports: Exports) -> DataFrame:
+    orders = parse_order_times(_with_repeats(exports, exports["orders"], "customer"))
+    return derive(with_delivery_measures(orders), is_delivered=IS_DELIVERED)
+
+
+def _weighed(records: DataFrame, item_weights: DataFrame) -> DataFrame:
+    combined = lookup(records, item_weights, "order_id")
+    return derive(combined, weight=_times("customer_records", "item_weight"))
 
 
 def _with_repeats(exports: Exports, rows: DataFrame, *entities: str) -> DataFrame:

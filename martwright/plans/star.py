@@ -5,11 +5,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import derive
-from martwright.operators.medians import fill_from, fill_with
+from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_fields, session_years
-from martwright.plans.combinations import delivery_median, item_weight, weighted_orders
+from martwright.plans.combinations import item_weight, with_filled_delivery_days
 from martwright.plans.dimensions import (
     PRODUCT_MEASURES,
     clean_address,
@@ -72,15 +72,13 @@ class ExportStar:
 
     def select(self, *columns: str) -> DataFrame:
         """The given star view columns. Only those that medians fill start a job now."""
-        wanted, in_calendar = set(columns), self.years.contain("purchase_date")
+        wanted = set(columns)
         rows = lines.order_lines(self._items(wanted), self._orders(wanted))
         if "delivery_days" in wanted:
-            # The median spans all years. It and the result share one pass over the items.
-            needed = {*wanted, "order_id", "order_item_id", "purchase_date", "item_weight"}
-            rows = checkpoint(rows.select(*(name for name in rows.columns if name in needed)))
-            median = delivery_median(weighted_orders(self.exports, rows))
-            rows = fill_from(rows, "delivery_days", median)
-        rows = rows.where(in_calendar)
+            needed = {*wanted, *ITEM_KEY, "purchase_date", "item_weight"}
+            narrow = rows.selectExpr(*(name for name in rows.columns if name in needed))
+            rows = with_filled_delivery_days(self.exports, lambda: checkpoint(narrow))
+        rows = rows.where(self.years.contain("purchase_date"))
         if "order_item_key" in wanted:
             # The local sort makes a task that runs twice number its rows the same way.
             rows = rows.sortWithinPartitions(*ITEM_KEY)

@@ -20,9 +20,9 @@ from martwright.sources.schemas import ARRIVAL_COLUMNS, ITEM_KEY, SOURCES
 
 
 def stage_row_counts(
-    exports: Exports, years: Years = DEFAULT_YEARS, dimensions: Mapping[
-        str, DataFrame
-    ] | None = None
+    exports: Exports,
+    years: Years = DEFAULT_YEARS,
+    dimensions: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The rows before and after each cleaning stage and each of the four key lookups.
 

@@ -39,8 +39,8 @@ class Exports:
         return cls(apply_defaults(spark), SOURCES, read)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str) -> Self:
-        """The CSV sources in a folder. A missing one is reported and left out."""
+    def from_csv(cls, spark: SparkSession, folder: str, names: Collection[str] = SOURCES) -> Self:
+        """The named CSV sources in a folder. A missing one is reported and left out."""
 
         def read(name: str) -> DataFrame | None:
             if paths := locate_source(spark, folder, SOURCES[name]):
@@ -48,7 +48,7 @@ class Exports:
             log.warning("Source '%s' is missing from %s.", name, folder)
             return None
 
-        opened = zip(SOURCES, in_parallel(spark, read, SOURCES))
+        opened = zip(names, in_parallel(apply_defaults(spark), read, names))
         return cls.from_frames(spark, {name: rows for name, rows in opened if rows is not None})
 
     @classmethod

@@ -47,6 +47,11 @@ class TableSpec(Generic[Kind]):
         """The column names, in order."""
         return tuple(re.findall(r"(?:^|,\s)\s*(\w+) ", self.schema))
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The columns that hold integer keys, the table's own or a dimension's."""
+        return [name for name in self.columns if name.endswith("_key")]
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -110,9 +115,9 @@ class Table:
         """Whether this load is complete."""
         return self._state_after(load_no) is not None
 
-    def highest_key(self, before: int | None = None) -> int:
-        """The highest surrogate key ever handed out; 0 if there is none."""
-        return self.state(before).notes.get("highest_key", 0)
+    def highest(self, column: str, before: int | None = None) -> int:
+        """The highest value ever stored in a column named ``*_key``, without a scan; 0 if none."""
+        return self.state(before).notes.get(column, 0)
 
     def claim(self, stream: str, load_no: int) -> None:
         """Let a stream write from ``load_no`` on, if the table is just where that stream left it.
@@ -183,8 +188,8 @@ class Table:
 
     def _write(self, rows: DataFrame, load_no: int, **counts: str) -> tuple[list[Part], dict]:
         """Write arranged rows over whatever a failed try left of the load. Nothing shows yet."""
-        key = self.spec.surrogate or "0"
-        watched, seen = observed(rows, written="count(*)", highest_key=f"max({key})", **counts)
+        highest = {name: f"max({name})" for name in self.spec.key_columns}
+        watched, seen = observed(rows, written="count(*)", **highest, **counts)
         columns = dict.fromkeys([*self.spec.columns, *self._partition_by])
         writer = watched.selectExpr(*columns).write.partitionBy(*self._partition_by)
         writer = writer.options(**{_MARK_SUCCESS: False, "partitionOverwriteMode": "static"})
@@ -194,8 +199,8 @@ class Table:
     def _commit(self, previous: State, parts: Collection[Part], seen: dict, **notes) -> None:
         """Complete the load that follows ``previous``, after which the table is these parts."""
         load_no, now = previous.load_no + 1, time.time()
-        highest = max(previous.notes.get("highest_key", 0), seen["highest_key"] or 0)
-        notes = previous.notes | notes | {"highest_key": highest, "stream": self._stream}
+        notes = previous.notes | notes | {"stream": self._stream}
+        notes |= {name: max(notes.get(name, 0), seen[name] or 0) for name in self.spec.key_columns}
         text = json.dumps(asdict(State(load_no, now, tuple(sorted(parts)), notes)))
         storage.write_note(self.spark, f"{self.path}/load_no={load_no}/_SUCCESS", text)
 
@@ -286,7 +291,7 @@ class InsertOnlyTable(Table):
         if not surrogate:
             return rows
         given = surrogate if surrogate in rows.columns else "NULL"
-        new = f"monotonically_increasing_id() + {state.notes.get('highest_key', 0) + 1}"
+        new = f"monotonically_increasing_id() + {state.notes.get(surrogate, 0) + 1}"
         return derive(rows, **{surrogate: f"coalesce({given}, {new})"})
 
 

@@ -42,7 +42,8 @@ def stream_dimension(
         changes = table.changes(first, stored, "record_no < previous.record_no")
         # New customers sort first, so their keys follow the highest stored one without gaps.
         numbered = number_rows(changes, "previous.customer_key", "customer_id").rows
-        key = f"coalesce(previous.customer_key, position + {table.highest_key(load_no)})"
+        highest = table.highest("customer_key", before=load_no)
+        key = f"coalesce(previous.customer_key, position + {highest})"
         table.merge(derive(numbered, customer_key=key, **clean_address("customer")), load_no)
 
     return start(feed, warehouse, [table], load, every)

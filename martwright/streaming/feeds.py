@@ -52,9 +52,11 @@ def settle(warehouse: Warehouse, name: str, **sides: DataFrame) -> list[DataFram
 
 
 def start(
-    stream: DataFrame, warehouse: Warehouse, tables: Sequence[
-        Table
-    ], job: BatchJob, every: str | None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    tables: Sequence[Table],
+    job: BatchJob,
+    every: str | None,
 ) -> StreamingQuery:
     """Run ``job`` with each micro-batch and its load number, to write the given tables.
 

@@ -119,9 +119,8 @@ def restate_facts(
         name: last_per_key(latest[name], SOURCES[name].key) for name in ("orders", "order_items")
     }
     table, key = warehouse.table(FACT_ORDERS), FACT_ORDERS.surrogate
-    with loads.cleaned_lines(
-        Exports.from_frames(exports.spark, latest), warehouse, years
-    ) as cleaned:
+    corrected = Exports.from_frames(exports.spark, latest)
+    with loads.cleaned_lines(corrected, warehouse, years) as cleaned:
         target = project(loads.as_facts(cleaned), *ITEM_KEY, due="struct(*)")
         stored = project(table.read().drop("load_no"), *ITEM_KEY, before="struct(*)")
         compared = checkpoint(stored.join(target, list(ITEM_KEY), "full"))

@@ -8,6 +8,7 @@ key.
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_total
-from martwright.operators.frames import derive, summarize
+from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_days
-from martwright.plans.combinations import delivery_median, item_weight, weighted_orders
+from martwright.plans.combinations import item_weight, with_filled_delivery_days
 from martwright.plans.dimensions import clean_address, label_products, product_medians
 from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
@@ -121,25 +122,21 @@ def cleaned_lines(exports: Exports, warehouse: Warehouse, years: Years) -> Itera
     The items are read and joined once. The lines are kept until the block ends, and the delivery
     median, the counts and the facts are all drawn from them.
     """
-    load_dimensions(exports, warehouse, years)
-    products, sellers = (
-        stored_keys(warehouse, entity).join(
-            lines.counted_ids(exports, entity), f"{entity}_id", "full"
+
+    def store_lines() -> DataFrame:
+        load_dimensions(exports, warehouse, years)
+        ids_of = partial(_id_lookup, exports, warehouse)
+        customers, products, sellers = in_parallel(warehouse.spark, ids_of, ENTITY_DIMENSIONS)
+        items, orders = together(
+            warehouse.spark,
+            lambda: lines.usable_items(exports["order_items"], products, sellers, **item_weight()),
+            lambda: lines.with_calendar_day(_orders(exports, customers), warehouse.read(DIM_DATE)),
         )
-        for entity in ("product", "seller")
-    )
-    listed = lines.known_ids(exports, "customer")
-    orders = _orders(
-        exports, stored_keys(warehouse, "customer").join(listed, "customer_id", "full")
-    )
-    joined = lines.order_lines(
-        lines.usable_items(exports["order_items"], products, sellers, **item_weight()),
-        lines.with_calendar_day(orders, warehouse.read(DIM_DATE)),
-    )
+        needed = (*_GIVEN_COLUMNS, "purchase_year", "item_weight")
+        return save(lines.order_lines(items, orders).selectExpr(*needed), folder, "lines")
+
     with temporary_folder(warehouse.spark, "lines") as folder:
-        kept = save(joined.select(*_GIVEN_COLUMNS, "purchase_year", "item_weight"), folder, "lines")
-        median = delivery_median(weighted_orders(exports, kept)).first().median
-        yield fill_with(kept, {"delivery_days": median})
+        yield with_filled_delivery_days(exports, store_lines)
 
 
 def as_facts(cleaned: DataFrame) -> DataFrame:
@@ -177,6 +174,13 @@ def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lines.usable_items(items, products, sellers)
 
 
+def _id_lookup(exports: Exports, warehouse: Warehouse, entity: str) -> DataFrame:
+    """Every id that is delivered or stored, with its delivered records counted and any key."""
+    delivered = project(exports[f"{entity}s"], f"{entity}_id", is_delivered="true")
+    measures = {f"{entity}_key": f"max({entity}_key)", f"{entity}_records": "count(is_delivered)"}
+    return summarize(stack([delivered, stored_keys(warehouse, entity)]), f"{entity}_id", **measures)
+
+
 def _orders(exports: Exports, customers: DataFrame) -> DataFrame:
     orders = lines.delivered_orders(exports["orders"], customers)
     orders = lines.with_payment(lines.with_review(orders, exports["reviews"]), exports["payments"])
@@ -189,18 +193,9 @@ def _new_with_keys(rows: DataFrame, table: InsertOnlyTable, warehouse: Warehouse
     A dimension that was restored from an older copy has forgotten keys that facts still use, so
     the new keys start above those too.
     """
-    key = table.spec.surrogate
-
-    def highest_in_use() -> int:
-        facts = (warehouse.table(spec) for spec in (FACT_ORDERS, LIVE_FACTS))
-        used = (
-            summarize(each.read(), key=f"max({key})").first().key for each in facts if each.exists()
-        )
-        return max([table.highest_key(), *filter(None, used)])
-
-    (new, _), highest = together(
-        table.spark, lambda: number_rows(table.absent(rows), *table.spec.key), highest_in_use
-    )
+    key, facts = table.spec.surrogate, map(warehouse.table, (FACT_ORDERS, LIVE_FACTS))
+    highest = max(each.highest(key) for each in (table, *facts))
+    new = number_rows(table.absent(rows), *table.spec.key).rows
     return derive(new, **{key: f"position + {highest}"})
 
 

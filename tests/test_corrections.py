@@ -107,7 +107,6 @@ def test_a_restatement_applies_logs_and_settles(worked, make_exports, warehouse)
 
     assert refresh.refresh_stale_months(warehouse) == [201701, 201704, 201705]
     state = table.state()
-    assert {
-        row.change_type for row in corrections.restate_facts(later, warehouse).collect()
-    } == {"unchanged"}
+    again = corrections.restate_facts(later, warehouse)
+    assert {row.change_type for row in again.collect()} == {"unchanged"}
     assert table.state() == state

@@ -60,9 +60,8 @@ def test_no_split_size_or_line_ending_changes_the_records(spark, tmp_path, confi
     records = [f's{n},1,"{city}",x,{n}' for n, city in enumerate(quoted)]
     text = "\r\n".join(records[:50]) + "\r\n\r\n" + "\n".join(records[50:])
     (tmp_path / "sellers.csv").write_bytes(f"\n{SELLER_HEADER},record_no\n{text}".encode())
-    assert (
-        spark.read.text(f"{tmp_path}/sellers.csv").rdd.getNumPartitions() > 10
-    ) == (split_bytes == 190)
+    splits = spark.read.text(f"{tmp_path}/sellers.csv").rdd.getNumPartitions()
+    assert (splits > 10) == (split_bytes == 190)
     assert read_in_order(spark, tmp_path, "record_no", "seller_city") == list(enumerate(cities))
 
 

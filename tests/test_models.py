@@ -115,9 +115,8 @@ def test_held_out_outcomes_change_the_saved_quality_but_not_the_predictions(
     stars = {"honest": small_star, "altered": derive(small_star, **changed)}
     first, second = (model(rows, CUTOFF, f"{tmp_path}/{name}") for name, rows in stars.items())
     assert_same_rows(rows_of(first.drop(outcome)), rows_of(second.drop(outcome)))
-    assert len(
-        {spark.read.parquet(f"{tmp_path}/{name}/{outcome}_quality").first() for name in stars}
-    ) == 2
+    saved = {spark.read.parquet(f"{tmp_path}/{name}/{outcome}_quality").first() for name in stars}
+    assert len(saved) == 2
 
 
 def test_clusters_are_tight_and_converged(star, folder):

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from martwright.operators import ranking
 from martwright.operators.components import connected_components
 from martwright.operators.itemsets import frequent_sets
-from martwright.operators.medians import (
-    discrete_median,
-    exact_medians,
-    fill_from,
-    fill_with,
-    group_medians,
-)
+from martwright.operators.medians import exact_medians, fill_with, group_medians
 from martwright.operators.pairs import shared_pairs
 from martwright.operators.picks import first_per_key, last_per_key
 from tests.samples import INF, NAN
@@ -100,9 +94,9 @@ def test_gaps_are_filled_with_the_mean_of_the_middle_two(spark):
 
 
 @pytest.mark.parametrize(("values", "median"), [([1, 2, 3, 10], 2.5), ([7, 7, 9], 7), ([], None)])
-def test_a_lazy_median_fills_only_the_gaps(spark, values, median):
+def test_a_median_fills_only_the_gaps(spark, values, median):
     frame = spark.createDataFrame([(x,) for x in [*values, None]], "x int")
-    filled = fill_from(frame, "x", discrete_median(frame, "x"))
+    filled = fill_with(frame, exact_medians(frame, ["x"]))
     assert Counter(row.x for row in filled.collect()) == Counter([*values, median])
 
 

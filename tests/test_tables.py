@@ -148,9 +148,8 @@ def test_replaced_folders_expire_but_a_run_removes_only_its_own(spark, warehouse
 
     table.retention = timedelta(0)
     table.replace(things(spark, (6, 7)))
-    assert [
-        Path(folder).parent.name for folder in table.expired_folders()
-    ] == ["load_no=1", "load_no=3"]
+    left_behind = [Path(folder).parent.name for folder in table.expired_folders()]
+    assert left_behind == ["load_no=1", "load_no=3"]
     assert table.read().first().id == "6"
 
 
