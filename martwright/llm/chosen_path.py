@@ -99,7 +99,7 @@ class ChosenPaths:
             members, paths, depths = members[order], paths[order], depths[order]
             starts, sizes = runs(paths)
             first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-            close = self._agree(sketches, members, members[first])
+            close = self.agree(sketches[members], sketches[members[first]])
             yield members[close], members[first[close]]
 
             others = np.repeat(np.add.reduceat(~close, starts, dtype=np.int64), sizes)
@@ -108,12 +108,12 @@ class ChosenPaths:
             for part in portions(size[probes], _PAIRS_AT_ONCE):
                 probe, mate = ranges(first[probes[part]], size[probes[part]])
                 left, right = members[probes[part][probe]], members[mate]
-                similar = self._agree(sketches, left, right)
+                similar = self.agree(sketches.take(left, axis=0), sketches.take(right, axis=0))
                 yield left[similar], right[similar]
 
             parents, paths = self.split(sketches, members[~small], paths[~small])
             members, depths = members[~small][parents], depths[~small][parents] + 1
 
-    def _agree(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        equal = sketches.take(left, axis=0) == sketches.take(right, axis=0)
-        return equal.view(np.uint8).sum(axis=1, dtype=np.uint8) >= self.min_agreement
+    def agree(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether two lists of sketches are, row by row, alike enough to be candidates."""
+        return (left == right).view(np.uint8).sum(axis=1, dtype=np.uint8) >= self.min_agreement

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from martwright.llm.arrays import list_column
 from martwright.llm.frames import stored, workspace
 from martwright.llm.hnsw import BATCH, DEGREE, NONE, Graph, layer_sizes
-from martwright.llm.links import TALLY_SCHEMA, Tally, classes, fold_copies, tiles
-from martwright.operators.frames import derive, project, summarize
+from martwright.llm.links import TALLY_SCHEMA, Tally, classes, fold_copies, in_blocks, tiles
+from martwright.operators.frames import derive, project
 from martwright.operators.joins import lookup
 
 FIRST_BEAM = 16
@@ -49,18 +49,15 @@ def link_similar_vectors(
     comparable = rows.where(_COMPARABLE)
     with workspace(vectors.sparkSession, "vector-dedup") as store:
         nodes = store(fold_copies(comparable, [*_SPACE, "vector"], "vec_id"))
-        counted = lookup(
-            nodes, summarize(nodes, _SPACE, blocks=f"ceil(count(*) / {shard_rows})"), _SPACE
-        )
-        shards = derive(counted, draw="xxhash64(vector)", block="pmod(xxhash64(vector), blocks)")
+        drawn = derive(nodes, draw="xxhash64(vector)", is_core="false")
+        shards = in_blocks(drawn, _SPACE, shard_rows)
         indexed = derive(shards, neighbours="array(0)").schema.toNullable()
         graphs = store(shards.groupBy(*_SPACE, "block").applyInArrow(_index, indexed))
 
         def search(tile: pa.Table) -> pa.Table:
             return pa.table(_search(tile, threshold, recall))
 
-        tiled = tiles(graphs, ", ".join(_SPACE))
-        tallies = store(tiled.groupBy("tile").applyInArrow(search, TALLY_SCHEMA))
+        tallies = store(tiles(graphs, _SPACE).groupBy("tile").applyInArrow(search, TALLY_SCHEMA))
         classed = lookup(comparable, classes(nodes, tallies), [*_SPACE, "vector"])
         linked = project(classed, "vec_id", "n_links", component_id="class_id")
         others = rows.where(f"NOT {_COMPARABLE}")

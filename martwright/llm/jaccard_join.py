@@ -11,6 +11,7 @@ So no link is false, and one is missed only if every run misses it and no third
 
 from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,16 @@ from martwright.llm.frames import (
     text_digest,
     workspace,
 )
-from martwright.llm.links import TALLY_SCHEMA, Tally, classes, fold_copies, tiles, unite
+from martwright.llm.links import (
+    TALLY_SCHEMA,
+    Tally,
+    classes,
+    core_tallies,
+    fold_copies,
+    in_blocks,
+    tiles,
+    unite,
+)
 from martwright.llm.words import Words
 from martwright.operators.components import connected_components
 from martwright.operators.frames import derive, project, stack, summarize
@@ -39,6 +49,8 @@ from martwright.operators.joins import lookup
 # A shorter text counts as this long, which bounds the rows of a block as well as its bytes.
 _LEAST_BYTES = 4096
 _MATRIX_CELLS = 1 << 22
+# How many of a large cluster's texts vote on its consensus.
+_VOTERS = 7
 
 
 def link_similar_texts(
@@ -70,14 +82,10 @@ def link_similar_texts(
             fold_copies(rows, "digest", "doc_id", embedding="first(embedding)", bytes="max(bytes)")
         )
         clusters = connected_components(_candidate_links(nodes, search, bucket_rows, store))
-        members = store(_in_blocks(lookup(clusters, nodes.drop("embedding"), "node"), block_bytes))
-        tallies = map_groups(
-            tiles(_with_texts(members, texts), "component"),
-            "tile",
-            lambda batch: _verify(batch, shingle_words, threshold),
-            TALLY_SCHEMA,
-        )
-        classed = classes(nodes.drop("embedding", "bytes"), store(tallies))
+        nodes = nodes.drop("embedding")
+        check = _ExactCheck(shingle_words, threshold)
+        tallies = _tallies(lookup(clusters, nodes, "node"), texts, check, block_bytes, store)
+        classed = classes(nodes, store(tallies))
         result = project(
             lookup(rows.select("doc_id", "digest"), classed, "digest"),
             "doc_id",
@@ -99,9 +107,8 @@ def keep_one_per_class(docs: DataFrame, linked: DataFrame) -> DataFrame:
     leading = in_groups.where("kept").select(_row_key(F.col("digest"), "doc_id"))
     leaders = matching(docs, _row_key(text_digest(), "doc_id"), leading, "left_semi")
     digest = spare_name(docs)
-    return alone.union(
-        leaders.withColumn(digest, text_digest()).dropDuplicates([digest]).drop(digest)
-    )
+    once_each = leaders.withColumn(digest, text_digest()).dropDuplicates([digest])
+    return alone.union(once_each.drop(digest))
 
 
 def _row_key(digest: Column, row_id: str) -> Column:
@@ -114,82 +121,143 @@ def _candidate_links(nodes: DataFrame, search: ChosenPaths, limit: int, store: S
 
     def deeper(batch: pa.RecordBatch) -> pa.RecordBatch:
         paths = batch["path"].to_numpy().view(np.uint64)
-        parents, paths = search.split(_sketches(batch), np.arange(len(batch)), paths)
+        parents, paths = search.split(_as_matrix(batch["sketch"]), np.arange(len(batch)), paths)
         return pa.record_batch({"node": batch["node"].take(parents), "path": paths.view(np.int64)})
 
     def connect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         paths, depths = batch["tile"].to_numpy().view(np.uint64), batch["depth"].to_numpy()
         names, number = np.unique(batch["node"].to_numpy(), return_inverse=True)
         roots = np.arange(len(names))
-        for left, right in search.candidates(_sketches(batch), paths, depths):
+        for left, right in search.candidates(_as_matrix(batch["sketch"]), paths, depths):
             roots = unite(roots, number[left], number[right])
         yield pa.record_batch({"a": names, "b": names[roots]}).filter(names != names[roots])
 
-    members, settled = project(nodes, "node", path="explode(embedding.paths)"), []
+    @F.arrow_udf("boolean")
+    def agree(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(search.agree(_as_matrix(own), _as_matrix(other)))
+
+    members = project(nodes, "node", path="explode(embedding.paths)")
+    for_tasks, links = [], []
     for depth in count(FIRST_DEPTH):
         sizes = store(summarize(members, "path", size="count(*)").where("size > 1"))
-        shared = derive(lookup(members, sizes, "path"), depth=str(depth))
-        if depth == LAST_DEPTH or sizes.where(f"size > {limit}").isEmpty():
+        shared = derive(lookup(lookup(members, sizes, "path"), sketches, "node"), depth=str(depth))
+        for_tasks.append(derive(shared.where(f"size <= {limit}"), tile="path"))
+        if sizes.where(f"size > {limit}").isEmpty():
             break
-        shared = store(shared)
-        settled.append(shared.where(f"size <= {limit}"))
-        large = lookup(shared.where(f"size > {limit}"), sketches, "node")
-        members = large.mapInArrow(lambda batches: map(deeper, batches), "node long, path long")
-
-    buckets = derive(
-        lookup(stack([*settled, shared]), sketches, "node"), blocks=f"ceil(size / {limit})"
-    )
-    tiled = tiles(derive(buckets, block="pmod(xxhash64(node), blocks)"), "path")
-    return map_groups(
-        tiled.select("tile", "depth", "node", "sketch"), "tile", connect, "a long, b long"
-    ).distinct()
+        # As within a task, the rows that resemble a pivot are connected through it. No split would
+        # part them, so a bucket is done as soon as its other rows fit a task.
+        large = store(shared.where(f"size > {limit}"))
+        large = lookup(large, summarize(large, "path", pivot="min(struct(sketch, node))"), "path")
+        large = store(large.withColumn("is_core", agree("sketch", "pivot.sketch")))
+        links.append(project(large.where("is_core"), a="node", b="pivot.node"))
+        blocks = in_blocks(derive(large, draw="xxhash64(node)"), "path", limit)
+        is_done = f"open_blocks <= 1 OR depth = {LAST_DEPTH}"
+        for_tasks.append(tiles(blocks.where(is_done), "path"))
+        going_on = blocks.where(f"NOT ({is_done})").select("node", "path", "sketch")
+        members = store(going_on.mapInArrow(lambda each: map(deeper, each), "node long, path long"))
 
+    buckets = stack(part.select("tile", "depth", "node", "sketch") for part in for_tasks)
+    return stack([*links, map_groups(buckets, "tile", connect, "a long, b long")]).distinct()
 
-def _sketches(batch: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(as_bytes(batch["sketch"]))[0].reshape(-1, TOKENS)
 
+def _as_matrix(sketches: pa.Array) -> np.ndarray:
+    return flat_bytes(as_bytes(sketches))[0].reshape(-1, TOKENS)
 
-def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    needed = f"least(count(*), ceil(sum(greatest(bytes, {_LEAST_BYTES})) / {block_bytes}))"
-    counted = lookup(members, summarize(members, "component", blocks=needed), "component")
-    return derive(counted, block="pmod(xxhash64(digest), blocks)").drop("bytes")
 
+def _tallies(
+    members: DataFrame, texts: DataFrame, check: "_ExactCheck", block_bytes: int, store: Store
+) -> DataFrame:
+    """The exact links within each cluster.
 
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    In a cluster too large for one task, the texts close to its consensus form a core, whose links
+    follow without comparing. A tight group of near copies thus costs linear time at any size.
+    """
+    weight = f"greatest(bytes, {_LEAST_BYTES})"
+    fitting = summarize(members, "component", fits=f"sum({weight}) <= {block_bytes}")
+    members = store(derive(lookup(members, fitting, "component"), draw="xxhash64(digest)"))
     wanted = matching(texts, F.col("digest"), members.select("digest"), "left_semi")
-    return members.join(summarize(wanted, "digest", text="first(text)"), "digest").drop("digest")
-
-
-def _verify(batch: pa.RecordBatch, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Tally the pairs of each tile whose exact similarity reaches the threshold."""
-    tally = Tally(batch)
-    side = batch["block"].to_numpy() - batch["partner"].to_numpy()
-    for start, size in zip(*runs(batch["tile"].to_numpy())):
-        sides = side[start : start + size]
-        left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-        similarity = _similarities(batch["text"].slice(start, size), left, right, width)
-        linked = similarity >= threshold
-        rows, columns = np.nonzero(linked if sides.any() else np.triu(linked, 1))
-        tally.add(start + left[rows], start + right[columns])
-    yield tally.report()
-
-
-def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """Jaccard similarities between two lists of texts, as a product of incidence matrices."""
-    text, shingles = Words(texts).shingles_by_text(width)
-    number = np.unique(shingles, return_inverse=True)[1]
-    cells = np.sort(number * len(texts) + text)
-    number, text = np.divmod(cells[runs(cells)[0]], len(texts))
-    sizes = np.bincount(text, minlength=len(texts))
-
-    holders = runs(number)[1]
-    text, holders = text[np.repeat(holders > 1, holders)], holders[holders > 1]
-    column = np.repeat(np.arange(len(holders)), holders)
-    common = np.zeros((len(left), len(right)))
-    step = max(1, _MATRIX_CELLS // len(texts))
-    for first in range(0, len(holders), step):
-        part = slice(*np.searchsorted(column, [first, first + step]))
-        incidence = np.zeros((len(texts), min(step, len(holders) - first)), np.float32)
-        incidence[text[part], column[part] - first] = 1
-        common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
+    fetched = members.join(summarize(wanted, "digest", text="first(text)"), "digest")
+    whole = {"tile": "xxhash64(component)", "block": "0L", "partner": "0L", "blocks": "1L"}
+    if members.where("NOT fits").isEmpty():
+        return map_groups(derive(fetched, **whole), "tile", check.tally, TALLY_SCHEMA)
+
+    @F.arrow_udf("array<long>")
+    def consensus(samples: pa.Array) -> pa.Array:
+        return pa.array(
+            [check.consensus(sample.values) for sample in samples], pa.list_(pa.int64())
+        )
+
+    @F.arrow_udf("boolean")
+    def is_core(own: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array([check.is_core(own[at : at + 1], c.values) for at, c in enumerate(centres)])
+
+    fetched = store(fetched)
+    large = fetched.where("NOT fits")
+    sample = F.array(*(F.min_by("text", F.xxhash64("draw", F.lit(n))) for n in range(_VOTERS)))
+    centres = store(large.groupBy("component").agg(consensus(sample).alias("centre")))
+    judged = lookup(large, centres, "component").withColumn("is_core", is_core("text", "centre"))
+    judged = store(judged.drop("centre"))
+    tiled = tiles(in_blocks(judged, "component", block_bytes, weight), "component")
+    compared = stack([derive(fetched.where("fits"), **whole), tiled])
+    tallies = map_groups(compared, "tile", check.tally, TALLY_SCHEMA)
+    return tallies.unionByName(core_tallies(judged, "component"))
+
+
+class _ExactCheck(NamedTuple):
+    """Exact comparisons of texts by their sets of shingles of ``width`` words."""
+
+    width: int
+    threshold: float
+
+    def tally(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Tally the pairs of each tile whose similarity reaches the threshold."""
+        tally = Tally(batch)
+        side = batch["block"].to_numpy() - batch["partner"].to_numpy()
+        for start, size in zip(*runs(batch["tile"].to_numpy())):
+            sides = side[start : start + size]
+            left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+            similarity = self._similarities(batch["text"].slice(start, size), left, right)
+            linked = similarity >= self.threshold
+            rows, columns = np.nonzero(linked if sides.any() else np.triu(linked, 1))
+            tally.add(start + left[rows], start + right[columns])
+        yield tally.report()
+
+    def consensus(self, texts: pa.Array) -> np.ndarray:
+        """The shingles that most of the texts have."""
+        sets = [self._shingles(texts[at : at + 1]) for at in range(len(texts))]
+        shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+        return shingles[2 * votes > len(texts)]
+
+    def is_core(self, text: pa.Array, centre: pa.Array) -> bool:
+        """Whether a text is so close to a set of c shingles that it links with all that are too.
+
+        Two texts that lack d and add a shingles between them have a similarity of at least
+        (c - d) / (c + a). Each may use up half of what the threshold allows for that.
+        """
+        own = self._shingles(text)
+        shared = len(np.intersect1d(own, centre.to_numpy(), assume_unique=True))
+        deviation = len(centre) - shared + self.threshold * (len(own) - shared)
+        return 2 * deviation + 1e-6 < (1 - self.threshold) * len(centre)
+
+    def _shingles(self, text: pa.Array) -> np.ndarray:
+        return np.unique(Words(text).shingles_by_text(self.width)[1].view(np.int64))
+
+    def _similarities(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Jaccard similarities between two lists of texts, as a product of incidence matrices."""
+        text, shingles = Words(texts).shingles_by_text(self.width)
+        number = np.unique(shingles, return_inverse=True)[1]
+        cells = np.sort(number * len(texts) + text)
+        number, text = np.divmod(cells[runs(cells)[0]], len(texts))
+        sizes = np.bincount(text, minlength=len(texts))
+
+        holders = runs(number)[1]
+        text, holders = text[np.repeat(holders > 1, holders)], holders[holders > 1]
+        column = np.repeat(np.arange(len(holders)), holders)
+        common = np.zeros((len(left), len(right)))
+        step = max(1, _MATRIX_CELLS // len(texts))
+        for first in range(0, len(holders), step):
+            part = slice(*np.searchsorted(column, [first, first + step]))
+            incidence = np.zeros((len(texts), min(step, len(holders) - first)), np.float32)
+            incidence[text[part], column[part] - first] = 1
+            common += incidence[left] @ incidence[right].T
+        return common / (sizes[left, None] + sizes[right] - common)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from martwright.llm.frames import NO_ID
 from martwright.operators.components import connected_components
-from martwright.operators.frames import Keys, derive, project, summarize
+from martwright.operators.frames import Keys, as_list, derive, project, summarize
 from martwright.operators.joins import lookup
 
-TALLY_SCHEMA = "node long, n_links long, leader long, class_id long, blocks long"
+TALLY_SCHEMA = "node long, n_links long, leader long, class_id long, is_final boolean"
 
 
 def fold_copies(rows: DataFrame, content: Keys, row_id: str, **shared: str) -> DataFrame:
@@ -24,15 +24,42 @@ def fold_copies(rows: DataFrame, content: Keys, row_id: str, **shared: str) -> D
     return derive(folded, node="monotonically_increasing_id()")
 
 
-def tiles(members: DataFrame, group: str) -> DataFrame:
-    """Let every two blocks of a group meet in one ``tile``, and each block alone in another.
+def in_blocks(members: DataFrame, group: Keys, limit: int, weight: str = "1") -> DataFrame:
+    """Deal each group's members, by their hash ``draw``, into blocks that weigh about ``limit``.
 
-    ``members`` have a ``block`` below their group's number of ``blocks``. However large the group,
-    a tile holds two blocks at most; a row's ``partner`` names the other one.
+    Adds a row's ``block`` and its group's number of ``blocks``. Members marked ``is_core`` are
+    known to link with each other; they get blocks of their own, after the ``open_blocks`` of the
+    others.
     """
-    paired = derive(members, partner="explode(sequence(0L, blocks - 1))")
-    return derive(
-        paired, tile=f"xxhash64({group}, least(block, partner), greatest(block, partner))"
+    needed = f"least(count_if({{0}}), ceil(sum(if({{0}}, {weight}, 0)) / {limit}))".format
+    rim, core = needed("NOT is_core"), needed("is_core")
+    counts = summarize(members, group, open_blocks=rim, blocks=f"{rim} + {core}")
+    block = "if(is_core, open_blocks + pmod(draw, blocks - open_blocks), pmod(draw, open_blocks))"
+    return derive(lookup(members, counts, group), block=block)
+
+
+def tiles(members: DataFrame, group: Keys) -> DataFrame:
+    """Let each open block meet every other block of its group in a ``tile``, and itself in another.
+
+    However large the group, a tile holds two blocks at most; a row's ``partner`` is the other one.
+    """
+    partners = "explode(sequence(0L, if(is_core, open_blocks, blocks) - 1))"
+    paired = derive(members.where("open_blocks > 0"), partner=partners)
+    names = [*as_list(group), "least(block, partner)", "greatest(block, partner)"]
+    return derive(paired, tile=f"xxhash64({', '.join(names)})")
+
+
+def core_tallies(members: DataFrame, group: Keys) -> DataFrame:
+    """Rows of ``TALLY_SCHEMA`` for the links within each group's core, counted without a pair."""
+    core = members.where("is_core")
+    totals = summarize(core, group, everyone="sum(copies)", best="min(struct(first_id, node))")
+    return project(
+        lookup(core, totals, group),
+        "node",
+        n_links="everyone - copies",
+        leader="best.node",
+        class_id="best.first_id",
+        is_final="false",
     )
 
 
@@ -72,7 +99,7 @@ class Tally:
             "n_links": self._links,
             "leader": self._nodes[leaders],
             "class_id": self._ids[leaders],
-            "blocks": self._blocks,
+            "is_final": self._blocks == 1,
         }
         return pa.record_batch(columns).filter(self._links > 0)
 
@@ -80,8 +107,8 @@ class Tally:
 def classes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """From stored tallies: each node's ``class_id``, ``n_links`` and whether it ``leads``."""
     # A group of one block was seen whole by one task. Only the others need joining up.
-    linked = tallies.where("blocks = 1").drop("blocks")
-    partial = tallies.where("blocks > 1")
+    linked = tallies.where("is_final").drop("is_final")
+    partial = tallies.where("NOT is_final")
     if not partial.isEmpty():
         own = summarize(
             partial, "node", n_links="sum(n_links)", own="min(struct(class_id, leader))"

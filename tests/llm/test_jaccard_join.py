@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from martwright.llm import jaccard_join
 from martwright.llm.chosen_path import FIRST_DEPTH, TOKENS, ChosenPaths
 from martwright.llm.jaccard_join import keep_one_per_class, link_similar_texts
 from martwright.llm.links import unite
@@ -41,6 +42,14 @@ def test_links_and_classes_match_brute_force(spark, limits):
     assert_same_rows(rows_of(linked.drop("digest")), brute_force(texts))
 
 
+def test_a_large_tight_group_is_counted_without_comparing_any_pair(spark, monkeypatch):
+    # Each text has 200 words in common with the others, and one of its own.
+    copies = spark.range(5000).selectExpr("id AS doc_id", f"'{prose(0, 200)} ' || id AS text")
+    monkeypatch.setattr(jaccard_join, "Tally", lambda tile: pytest.fail("compared a tile"))
+    linked = link_similar_texts(copies, bucket_rows=500)
+    assert rows_of(linked.groupBy("class_id", "n_links").count()) == [(0, 4999, 5000)]
+
+
 def test_odd_rows_and_one_survivor_per_class(spark):
     long, text = prose(1, 60_000), prose(2, 200)
     expected = {
