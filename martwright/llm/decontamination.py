@@ -149,15 +149,13 @@ class _Windows:
         """(text, first word, window) for the prefix matches that leave the window room."""
         for width in self._widths:
             places, numbers = prefixes.shingles.find(words.shingles(width))
-            first, sizes = prefixes.first[numbers], prefixes.first[numbers + 1] - prefixes.first[
-                numbers
-            ]
+            first = prefixes.first[numbers]
+            sizes = prefixes.first[numbers + 1] - first
             for part in portions(sizes, _CANDIDATES_AT_ONCE):
                 match, entry = ranges(first[part], sizes[part])
                 place, window = places[part][match], prefixes.window[entry]
-                text, start, size = words.text_of(
-                    place
-                ), place - prefixes.offset[entry], self._size[window]
+                text, size = words.text_of(place), self._size[window]
+                start = place - prefixes.offset[entry]
                 long_enough = words.counts[text] >= size
                 in_bounds = (start >= words.first[text]) & (start + size <= words.first[text + 1])
                 if (possible := long_enough & in_bounds).any():
@@ -172,9 +170,8 @@ class _Windows:
         mismatches = np.append(0, np.cumsum(~equal.to_numpy(zero_copy_only=False)))
         shingle = np.flatnonzero(offset < self._n_shingles[window_of])
         intact = mismatches[shingle + self._width[window_of[shingle]]] == mismatches[shingle]
-        return np.bincount(
-            candidate[shingle[intact]], minlength=len(window)
-        ) >= self._needed[window]
+        found = np.bincount(candidate[shingle[intact]], minlength=len(window))
+        return found >= self._needed[window]
 
 
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple]]:

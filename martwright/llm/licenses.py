@@ -93,9 +93,8 @@ class _Bands:
         self.least_needed = min(template.needed for template in templates)
         self.shingles = HashIndex(np.concatenate([template.hashes for template in templates]))
         similarity = min(t.needed / (2 * stride + len(t.shingles) - t.needed) for t in templates)
-        self._multipliers = mix(
-            np.arange(ROWS_PER_BAND * bands_needed(similarity, probability))
-        ) | 1
+        hash_count = ROWS_PER_BAND * bands_needed(similarity, probability)
+        self._multipliers = mix(np.arange(hash_count)) | 1
         keys = np.array([self._band_keys(template.hashes) for template in templates])
         order = np.argsort(keys, axis=None)
         self._keys, self._owners = keys.ravel()[order], order // keys.shape[1]
@@ -115,9 +114,11 @@ class LicenseIndex:
     """License wordings, indexed for scanning."""
 
     def __init__(
-        self, templates: Mapping[
-            str, Sequence[str]
-        ], containment: float, width: int, probability: float
+        self,
+        templates: Mapping[str, Sequence[str]],
+        containment: float,
+        width: int,
+        probability: float,
     ):
         if not (0 < containment <= 1 and 0 < probability < 1):
             raise ValueError("containment must be in (0, 1], and the probability in (0, 1)")
@@ -131,9 +132,8 @@ class LicenseIndex:
                 raise ValueError(f"a template of {name} has fewer than {width} words")
             hashes = words.shingles_by_text(width)[1]
             shingles = frozenset(self._spelled(words, 0, len(hashes)))
-            template = _Template(
-                name, hashes, shingles, math.ceil(containment * len(shingles) - 1e-9)
-            )
+            needed = math.ceil(containment * len(shingles) - 1e-9)
+            template = _Template(name, hashes, shingles, needed)
             by_stride[1 << (len(hashes) - 1).bit_length()].append(template)
             every.append(hashes)
         self._groups = [_Bands(group, stride, probability) for stride, group in by_stride.items()]
@@ -154,8 +154,7 @@ class LicenseIndex:
     def _windows(self, words: Words, places: np.ndarray, group: _Bands) -> Iterator[tuple]:
         """(text, start, end) of a group's windows, except those that cannot pass verification.
 
-        Those have fewer shingles of the whole group than any one template needs, and are not
-        hashed.
+        Those have fewer of the whole group's shingles than any one template needs.
         """
         first = words.first[words.text_of(places)]
         later = places - (places - first) % group.stride

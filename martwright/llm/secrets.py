@@ -101,6 +101,8 @@ def peak_entropy(characters: Column, window: int) -> Column:
 
     def counted(state: Column, code: Column, change: int) -> Column:
         before = state["counts"][code]
+        # A character leaves only when the window is full, which is when its sum counts.
+        least = F.least(state["least"], state["total"]) if change < 0 else state["least"]
         return F.struct(
             F.concat(
                 F.slice(state["counts"], 1, code),
@@ -108,17 +110,13 @@ def peak_entropy(characters: Column, window: int) -> Column:
                 F.slice(state["counts"], code + 2, 128),
             ).alias("counts"),
             (state["total"] + term[before + change] - term[before]).alias("total"),
-            # A character leaves only when the window is full, which is when its sum counts.
-            (
-                F.least(state["least"], state["total"]) if change < 0 else state["least"]
-            ).alias("least"),
+            least.alias("least"),
         )
 
     def slide(codes: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
-            shortened = F.when(
-                at >= window, counted(state, codes[at - window], -1)
-            ).otherwise(state)
+            without_oldest = counted(state, codes[at - window], -1)
+            shortened = F.when(at >= window, without_oldest).otherwise(state)
             return _let(shortened, lambda rest: counted(rest, codes[at], 1))
 
         empty = F.struct(

@@ -66,9 +66,9 @@ def write_token_files(
     with workspace(spark, "token-ids") as store:
         ids = encoder.ids(spark, end_id).alias("ids")
         tokenized = docs.select(F.col("doc_id").cast("long"), ids)
-        tokenized = store(
-            derive(tokenized, content="xxhash64(ids)", repeat="monotonically_increasing_id()")
-        )
+        # The tie-breaks spread a much-repeated id or row over many tasks.
+        tie_breaks = {"content": "xxhash64(ids)", "repeat": "monotonically_increasing_id()"}
+        tokenized = store(derive(tokenized, **tie_breaks))
         counts = _count_ids(tokenized, id_type, encoder.vocabulary_size)
         table = counts.append_column("bits", [code_lengths(counts["count"].to_numpy(), max_bits)])
         spark.createDataFrame(table, _CODE).coalesce(1).write.parquet(f"{folder}/code")
@@ -77,10 +77,9 @@ def write_token_files(
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _encode_part(batches, code.value, id_type, block_tokens, interval)
 
-        ordered = tokenized.orderBy(F.asc_nulls_last("doc_id"), "content", "repeat")
-        blocks = project(
-            ordered, "doc_id", "ids", part="spark_partition_id()"
-        ).mapInArrow(encode, _BLOCKS)
+        ordered = tokenized.orderBy(F.asc_nulls_last("doc_id"), *tie_breaks)
+        parts = project(ordered, "doc_id", "ids", part="spark_partition_id()")
+        blocks = parts.mapInArrow(encode, _BLOCKS)
         blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
 
     sizes = summarize(_read(spark, folder, "blocks", _BLOCKS), "part", size="sum(n_tokens)")
@@ -121,9 +120,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            first, end = max(start - block["start"], 0), min(
-                stop - block["start"], block["n_tokens"]
-            )
+            first = max(start - block["start"], 0)
+            end = min(stop - block["start"], block["n_tokens"])
             ids = _decode(block, code.value, first, end).tobytes()
             yield pa.record_batch({"start": [block["start"] + first], "ids": [ids]})
 
@@ -150,9 +148,11 @@ def _as_code(table: pa.Table) -> HuffmanCode:
 
 
 def _encode_part(
-    batches: Iterable[
-        pa.RecordBatch
-    ], code: HuffmanCode, id_type: np.dtype, size: int, interval: int
+    batches: Iterable[pa.RecordBatch],
+    code: HuffmanCode,
+    id_type: np.dtype,
+    size: int,
+    interval: int,
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
     for batch in batches:

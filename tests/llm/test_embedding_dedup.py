@@ -30,13 +30,10 @@ def brute_force(vectors, labels):
 def test_links_and_components_match_brute_force(spark, shard_rows):
     random = np.random.default_rng(1)
     originals = unit(random.standard_normal((500, 32)))
-    around_threshold = originals[:200] + random.uniform(
-        0.02, 0.09, (200, 1)
-    ) * random.standard_normal((200, 32))
+    noise = random.uniform(0.02, 0.09, (200, 1)) * random.standard_normal((200, 32))
+    around_threshold = originals[:200] + noise
     crowd = originals[0] + 0.04 * random.standard_normal((120, 32))
-    vectors = np.vstack(
-        [originals, around_threshold, crowd, originals[:10], originals[:10]]
-    ).astype("f4")
+    vectors = np.vstack([originals, around_threshold, crowd, *[originals[:10]] * 2], dtype="f4")
     labels = (np.arange(len(vectors)) % 10 == 3).astype(int)
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     result = link_similar_vectors(frame(spark, rows, EMBEDDINGS), shard_rows=shard_rows)

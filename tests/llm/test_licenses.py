@@ -49,9 +49,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "All rights"), (4, "reserved"), (None, long), (None, long)]
     scanned = scan_licenses(with_clashes(frame(spark, rows), "licenses", "license_matches", "note"))
     both = ["LicenseRef-All-Rights-Reserved", "MIT"]
-    assert [
-        (row.licenses, row.note) for row in scanned.collect()
-    ] == [([], "extra")] * 4 + [(both, "extra")] * 2
+    found = [(row.licenses, row.note) for row in scanned.collect()]
+    assert found == [([], "extra")] * 4 + [(both, "extra")] * 2
     assert scan_licenses(frame(spark, [])).isEmpty()
 
 

@@ -52,9 +52,8 @@ def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partiti
 
     bins = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == sum(
-            other.n_tokens for other in bins[piece.bin_id]
-        ) <= 100 - piece.n_tokens
+        assert piece.offset == sum(other.n_tokens for other in bins[piece.bin_id])
+        assert piece.offset + piece.n_tokens <= 100
         for name in ("source", "cluster"):
             assert piece[name] is None or piece[name] not in [
                 other[name] for other in bins[piece.bin_id]
@@ -72,9 +71,8 @@ def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partiti
 def test_documents_are_measured_in_tokens_and_copies_kept_apart(spark, encoder, tokenizer):
     texts = {1: None, 2: "", 3: "A copy.", 4: "A copy.", 5: prose(1, 3000)}
     rows = [(doc_id, text, f"source {doc_id}") for doc_id, text in texts.items()]
-    pieces = pack_documents(
-        frame(spark, rows, "doc_id long, text string, source string"), encoder
-    ).collect()
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, encoder).collect()
     for doc_id, text in texts.items():
         expected = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
         assert sum(piece.n_tokens for piece in pieces if piece.doc_id == doc_id) == expected

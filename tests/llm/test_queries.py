@@ -57,9 +57,8 @@ def test_secret_findings_from_the_command_line(spark, sample_dir, docs, tmp_path
     expected = []
     for doc_id, text in docs:
         found = test_secrets.brute_force(text)
-        spans, kinds = ["{}:{}:{}".format(*span) for span in found], Counter(
-            span[0] for span in found
-        )
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in found]
+        kinds = Counter(kind for kind, _, _ in found)
         base = digest(span for span in spans if not span.startswith("entropy"))
         counts = kinds["assign"], kinds["access"], kinds["hex"]
         expected.append((doc_id, *counts, base, ",".join(spans), kinds["entropy"]))

@@ -18,9 +18,8 @@ STRINGS = st.lists(st.lists(PARTS, max_size=10).map(b"".join), max_size=4)
 
 
 def flat(strings):
-    return np.frombuffer(b"".join(strings), np.uint8), offsets_of(
-        np.array(list(map(len, strings)), int)
-    )
+    lengths = np.array([len(text) for text in strings], int)
+    return np.frombuffer(b"".join(strings), np.uint8), offsets_of(lengths)
 
 
 def brute_force(rows, length=100):
@@ -67,9 +66,8 @@ def test_the_interval_scan_yields_exactly_the_maximal_repeats(strings):
     for number, text in enumerate(strings):
         for start in range(len(text)):
             for end in range(start + 8, len(text) + 1):
-                before, after = text[
-                    start - 1 : start
-                ] if start else number, text[end : end + 1] or number
+                # A string's ends are unlike anything else.
+                before, after = text[:start][-1:] or number, text[end:][:1] or number
                 places[text[start:end]].append((offsets[number] + start, before, after))
     expected = [
         (repeat, [place for place, _, _ in found])
@@ -121,9 +119,8 @@ def test_removal_matches_brute_force(spark, anchor_rows):
 def test_groups_hold_equal_bytes_and_their_later_members_are_what_is_removed(spark, anchor_rows):
     rows = corpus()
     texts, groups = {doc_id: (text or "").encode() for doc_id, text in rows}, defaultdict(list)
-    for repeat_id, length, doc_id, start in repeat_groups(
-        frame(spark, rows), anchor_rows=anchor_rows
-    ).collect():
+    occurrences = repeat_groups(frame(spark, rows), anchor_rows=anchor_rows)
+    for repeat_id, length, doc_id, start in occurrences.collect():
         groups[repeat_id].append((nulls_last(doc_id), start, start + length, doc_id))
     gone = defaultdict(set)
     for members in groups.values():

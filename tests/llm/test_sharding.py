@@ -47,6 +47,5 @@ def test_hot_null_and_repeated_keys_stay_balanced(spark, tmp_path):
 
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, count):
-    assert [
-        row.slot for row in assign_shards(spark.range(count), "id", 40).collect()
-    ] == [0] * count
+    assigned = assign_shards(spark.range(count), "id", 40)
+    assert [row.slot for row in assigned.collect()] == [0] * count
