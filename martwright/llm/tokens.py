@@ -2,8 +2,9 @@
 
 import json
 import os
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain, filterfalse
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from martwright.llm.arrays import flat_bytes
+from martwright.llm.arrays import flat_bytes, mix, offsets_of, ranges
 from martwright.llm.frames import broadcast, per_text
 
-_CACHED_WORDS = 1_000_000
-_CACHED_BYTES = 32 << 20
+# A worker's cache takes 64 MiB at most.
+_CACHE_SLOTS = 1 << 20
+_KEY_BYTES = 24
+_ID_BYTES = 40
 _WORDS_AT_ONCE = 256
 _IS_LETTER = np.array([chr(code).isascii() and chr(code).isalpha() for code in range(256)])
 _PROBE = " One word,  two\twords.\n\nIt's 3.14, e.g. naïve... Straße (ok). "
@@ -25,25 +28,29 @@ class Encoder:
     """A tokenizer that gives each text's ids as packed little-endian integers of type ``id_type``.
 
     A BPE model that marks word ends spends nearly all its time on words that it has seen before.
-    For such a model each distinct word goes through the library once per worker and is remembered,
-    which gives the same ids. Any other model gets whole texts.
+    For such a model each worker remembers what the library made of the words that it met, which
+    gives the same ids. Any other model gets whole texts.
     """
 
     def __init__(self, path: str | os.PathLike):
         self._definition = Path(path).read_text(encoding="utf-8")
         self.vocabulary_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+
+    def __getstate__(self) -> dict:
+        """Workers get the definition alone, and build their own tokenizer and cache."""
+        return {name: vars(self)[name] for name in ("_definition", "vocabulary_size", "id_type")}
 
     def ids(self, spark: SparkSession, end_id: int) -> Column:
         """The packed ids of ``text``, with null as empty, and ``end_id`` after them."""
         if not 0 <= end_id < self.vocabulary_size:
             raise ValueError(f"end_id {end_id} is not in the vocabulary")
         shared, end = broadcast(spark, self), np.array(end_id, self.id_type).tobytes()
-        return per_text(
-            lambda texts: pa.array([i + end for i in shared.value.encode(texts)]), "binary"
-        )
+
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.array([ids + end for ids in shared.value.encode(texts)])
+
+        return per_text(encode, "binary")
 
     def lengths(self, spark: SparkSession) -> Column:
         """The number of ids of ``text``, with null as empty."""
@@ -73,18 +80,22 @@ class Encoder:
         settings = json.loads(self._definition)
         suffix = settings["model"].get("end_of_word_suffix")
         added = [token["content"] for token in settings["added_tokens"]]
-        probe = pa.array([" ".join([_PROBE, *added]).encode()], pa.large_binary())
-        apart = self._encode_whole(pa.array(_split_words(probe)[0], pa.large_binary()))
-        if not suffix or settings["model"].get("dropout") or [
-            b"".join(apart)
-        ] != self._encode_whole(probe):
+        text = " ".join([_PROBE, *added]).encode()
+        probe = pa.array([text], pa.large_binary())
+        words = [text[start:end] for start, end in zip(*_word_bounds(*flat_bytes(probe)))]
+        apart = self._encode_whole(pa.array(words, pa.large_binary()))
+        is_same = [b"".join(apart)] == self._encode_whole(probe)
+        if not (suffix and is_same) or settings["model"].get("dropout"):
             return None
         ends = np.zeros(self.vocabulary_size, bool)
-        ends[
-            [at for token, at in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
-        ] = True
+        for token, number in self._tokenizer.get_vocab().items():
+            ends[number] = token.endswith(suffix)
         return ends
 
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache(self.id_type)
+
     def _ids_of(self, text: str) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, self.id_type)
@@ -93,43 +104,97 @@ class Encoder:
         return [self._ids_of(text.decode(errors="replace")).tobytes() for text in texts.to_pylist()]
 
     def _encode_words(self, texts: pa.LargeBinaryArray) -> list[bytes]:
-        known, worded = self._known, _split_words(texts)
-        if len(known) > _CACHED_WORDS or self._known_bytes > _CACHED_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        new = set(filterfalse(known.__contains__, chain.from_iterable(worded)))
+        data, offsets = flat_bytes(texts)
+        starts, ends = _word_bounds(data, offsets)
+        ids, counts = self._cache.ids(data.tobytes(), starts, ends, self._tokenize)
+        bounds = offsets_of(counts)[np.searchsorted(starts, offsets)]
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds)]
+
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word, from the library."""
+        new, known = set(words), {}
         plain = {word for word in new if word.decode(errors="replace").isalpha()}
-        for words, learn in ((list(plain), self._learn_plain), (list(new - plain), self._learn)):
-            for start in range(0, len(words), _WORDS_AT_ONCE):
-                learn(words[start : start + _WORDS_AT_ONCE])
-        return [b"".join(map(known.__getitem__, words)) for words in worded]
-
-    def _learn_plain(self, words: list[bytes]) -> None:
+        for kind, split in ((plain, self._split_at_marks), (new - plain, self._split_by_word)):
+            remaining = iter(kind)
+            while batch := list(islice(remaining, _WORDS_AT_ONCE)):
+                ids, ends = split(batch)
+                packed, bounds = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+                known.update(zip(batch, [packed[start:end] for start, end in pairwise(bounds)]))
+        return [known[word] for word in words]
+
+    def _split_at_marks(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters alone have one end mark each, which spares tracking their offsets."""
         ids = self._ids_of(b" ".join(words).decode())
         ends = np.flatnonzero(self._word_ends[ids]) + 1
-        if len(ends) == len(words):
-            self._remember(words, ids, ends)
-        else:
-            self._learn(words)
+        return (ids, ends) if len(ends) == len(words) else self._split_by_word(words)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _split_by_word(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         spelled = [word.decode(errors="replace") for word in words]
         encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(encoded.word_ids, np.arange(len(words)), "right")
-        self._remember(words, np.array(encoded.ids, self.id_type), ends)
+        return np.array(encoded.ids, self.id_type), ends
 
-    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
-        packed, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
-        self._known.update(zip(words, (packed[start:end] for start, end in zip([0, *ends], ends))))
-        self._known_bytes += len(packed)
 
+class _WordCache:
+    """The ids of recent words, in a table of fixed size where a word's hash picks its slot.
+
+    A slot holds the word itself, so a hit is exact. Words that do not fit are never remembered.
+    """
 
-def _split_words(texts: pa.LargeBinaryArray) -> list[list[bytes]]:
-    """Cut texts at ASCII white space, and between an ASCII letter and a full stop or comma."""
-    data, offsets = flat_bytes(texts)
+    def __init__(self, id_type: np.dtype):
+        self._id_type, self._room = id_type, _ID_BYTES // id_type.itemsize
+        self._slots = np.zeros(_CACHE_SLOTS, f"V{_KEY_BYTES + _ID_BYTES}")
+        self._masks = (np.tri(_KEY_BYTES, k=-1, dtype=np.uint8) * 255).view(np.uint64)
+
+    def ids(
+        self, content: bytes, starts: np.ndarray, ends: np.ndarray, tokenize: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between these bounds, end to end, and how many each word has."""
+        fits = ends - starts < _KEY_BYTES
+        keys = self._keys(content, starts, (ends - starts) * fits)
+        slots = (mix(mix(keys[:, 0] + mix(keys[:, 1])) + keys[:, 2]) % _CACHE_SLOTS).view(np.int64)
+        rows = self._slots.take(slots)
+        held_keys, held_counts, held_ids = self._fields(rows)
+        differing = held_keys ^ keys
+        hit = fits & (differing[:, 0] | differing[:, 1] | differing[:, 2] == 0)
+
+        missed = np.flatnonzero(~hit)
+        bounds = zip(starts[missed].tolist(), ends[missed].tolist())
+        packed = tokenize([content[start:end] for start, end in bounds])
+        counts = held_counts * hit
+        remembered = held_ids[np.arange(self._room - 1, dtype=counts.dtype) < counts[:, None]]
+        counts = counts.astype(np.int64)
+        counts[missed] = [len(ids) // self._id_type.itemsize for ids in packed]
+        ids, from_cache = np.empty(counts.sum(), self._id_type), np.repeat(hit, counts)
+        ids[from_cache], ids[~from_cache] = remembered, np.frombuffer(b"".join(packed), ids.dtype)
+
+        new = missed[fits[missed] & (counts[missed] < self._room)]
+        held_keys[new], held_counts[new] = keys[new], counts[new]
+        word, place = ranges(np.zeros_like(new), counts[new])
+        held_ids[new[word], place] = ids[offsets_of(counts)[new[word]] + place]
+        self._slots[slots[new]] = rows[new]
+        return ids, counts
+
+    def _keys(self, content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each word's bytes, padded with zeros and ending in its length, as three numbers."""
+        padded = content + bytes(_KEY_BYTES)
+        from_each_byte = np.ndarray(len(content), f"V{_KEY_BYTES}", padded, strides=(1,))
+        keys = from_each_byte[starts].view(np.uint64).reshape(-1, 3) & self._masks.take(lengths, 0)
+        keys.view(np.uint8)[:, -1] = lengths
+        return keys
+
+    def _fields(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the key, the number of ids and the ids in some slots."""
+        matrix = rows.view(np.uint8).reshape(-1, rows.itemsize)
+        numbers = matrix[:, _KEY_BYTES:].view(self._id_type)
+        return matrix[:, :_KEY_BYTES].view(np.uint64), numbers[:, 0], numbers[:, 1:]
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts at spaces, tabs and line feeds, and before a stop or comma after a letter."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != ord(" ")) & (data != ord("\n")) & (data != ord("\t"))
+    cuts = inside[1:] != inside[:-1]
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    marks = marks[_IS_LETTER[data[marks - 1]]]
-    spaced = np.insert(data, marks, ord(" ")).tobytes()
-    bounds = (offsets + np.searchsorted(marks, offsets)).tolist()
-    return [spaced[start:end].split() for start, end in zip(bounds, bounds[1:])]
+    cuts[offsets] = cuts[marks[_IS_LETTER[data[marks - 1]]]] = True
+    return np.flatnonzero(cuts & inside[1:]), np.flatnonzero(cuts & inside[:-1])

@@ -15,9 +15,11 @@ from martwright.llm.huffman import HuffmanCode, code_lengths
 from martwright.llm.token_files import read_token_files, read_token_range, write_token_files
 from martwright.llm.tokens import Encoder
 from tests.llm.support import frame, nulls_last, prose, with_clashes
+from tests.support import rows_of
 
 ODD_PARTS = [
-    *"aZ.,!' \n\t\0\x1c7é😀İΣ漢ß", "\u0301", "\xa0", "\u2028", "'s", "<|endoftext|>", "the", "\r\n"
+    *"aZ.,!' \n\t\0\x1c7é😀İΣ漢ß", "\u0301", "\xa0", "\u2028", "'s", "<|endoftext|>",
+    "the", "7" * 11, "\r\n",
 ]
 
 
@@ -57,10 +59,9 @@ def test_decoding_starts_at_any_checkpoint(symbols, interval, limit):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_library(tokenizer_dir, name, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
-    encoder, plain = Encoder(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(
-        f"{tokenizer_dir}/{name}"
-    )
+    monkeypatch.setattr(tokens, "_CACHE_SLOTS", 50)
+    path = f"{tokenizer_dir}/{name}"
+    encoder, plain = Encoder(path), Tokenizer.from_file(path)
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(
@@ -87,13 +88,9 @@ def test_a_corpus_comes_back_in_id_order(spark, many_partitions, encoder, tokeni
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, len(stream), len(ids), np.array(ids, "<u4").tobytes()))
         stream += ids
-    assert list(
-        map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())
-    ) == expected
+    assert rows_of(read_token_files(spark, str(tmp_path)).orderBy("start")) == expected
     pieces = sorted(read_token_range(spark, str(tmp_path), 1234, 7777).collect())
-    assert np.frombuffer(
-        b"".join(piece.ids for piece in pieces), "<u4"
-    ).tolist() == stream[1234:7777]
+    assert b"".join(piece.ids for piece in pieces) == np.array(stream[1234:7777], "<u4").tobytes()
 
     blocks = spark.read.parquet(f"{tmp_path}/blocks")
     size, parts = blocks.selectExpr("sum(length(payload))", "count(DISTINCT part)").first()
@@ -105,6 +102,5 @@ def test_a_corpus_comes_back_in_id_order(spark, many_partitions, encoder, tokeni
 @pytest.mark.parametrize("rows", [[], [(4, "")]])
 def test_a_corpus_of_no_token_or_one(spark, encoder, tmp_path, rows):
     write_token_files(frame(spark, rows), str(tmp_path), encoder, end_id=1)
-    assert list(
-        map(tuple, read_token_files(spark, str(tmp_path)).collect())
-    ) == [(4, 0, 1, b"\1\0\0\0")] * len(rows)
+    read_back = rows_of(read_token_files(spark, str(tmp_path)))
+    assert read_back == [(4, 0, 1, b"\1\0\0\0")] * len(rows)
