@@ -4,11 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.frames import derive, no_rows, project, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.session import apply_defaults, together
 from martwright.sources.csv_files import locate_source, read_records
-from martwright.sources.exports import MissingSourceError
 from martwright.sources.schemas import ARRIVAL_COLUMNS, SOURCES
 from martwright.storage import checkpoint, find, save
 
@@ -22,7 +21,8 @@ def ingest_files(spark: SparkSession, name: str, csv_dir: str, output_dir: str)
 
     ``raw_<name>.parquet`` gets the well-formed records, as every job on Parquet exports reads them,
     ``<name>_quarantine`` the text of the others, and ``<name>_files`` the counts per file. None of
-    them may exist yet, so an earlier landing is never replaced.
+    them may exist yet, so an earlier landing is never replaced. A folder without files is warned
+    of, and nothing is written.
 
     Returns each record's place, values and ``status``: 'malformed', 'first', or 'duplicate' if a
     well-formed record with its business key comes earlier by file name and position.
@@ -30,7 +30,8 @@ def ingest_files(spark: SparkSession, name: str, csv_dir: str, output_dir: str)
     source = SOURCES[name]
     paths = locate_source(spark, csv_dir, source) or find(spark, csv_dir, "*.{csv,csv.*}")
     if not paths:
-        raise MissingSourceError(f"There are no files of source '{name}' in {csv_dir}.")
+        log.warning("There are no files of source '%s' in %s.", name, csv_dir)
+        return no_rows(spark, f"file_name string, position bigint, status string, {source.columns}")
     records = checkpoint(
         derive(
             read_records(apply_defaults(spark), paths, source),
