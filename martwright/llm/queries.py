@@ -29,9 +29,14 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARDS = 40
 
+# An executor and its Python workers hold several copies of each batch of texts that they exchange.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder. The session gets the jobs' settings where it has none."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     return apply_defaults(spark).read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
