@@ -20,6 +20,7 @@ from martwright.operators.joins import lookup
 
 FIRST_BEAM = 16
 AUDIT_QUERIES = 256
+_NEAR = 0.85
 
 _COMPARABLE = """coalesce(
     label IS NOT NULL
@@ -86,7 +87,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, recall: fl
     def passes(asked: np.ndarray, expected: np.ndarray, beam: int) -> bool:
         found = graph.search(asked, beam)
         hits = (np.take_along_axis(expected, found, axis=1) & (found != NONE)).sum(axis=1)
-        judged = ~_crowded(hits, beam)
+        judged = ~_crowded(graph.cosines(asked, found), threshold)
         return hits[judged].sum() >= recall * expected[judged].sum()
 
     beam = FIRST_BEAM
@@ -97,9 +98,13 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, recall: fl
     return beam
 
 
-def _crowded(hits: np.ndarray, beam: int) -> np.ndarray:
-    """Whether so much of a beam is links that more may lie beyond it, and a scan must decide."""
-    return 2 * hits >= beam
+def _crowded(cosines: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether half of a beam comes near the threshold.
+
+    The walk has then reached a tight group, in which it has little to go by and may have more links
+    than any beam holds. Such a query scans the shard instead, so a group's size caps nothing.
+    """
+    return (cosines >= _NEAR * threshold).mean(axis=1) >= 0.5
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
@@ -149,7 +154,7 @@ def _search(tile: pa.Table, threshold: float, recall: float) -> pa.RecordBatch:
             found = graph.search(vectors[asked], beam)
             cosines = np.einsum("qkd,qd->qk", vectors[found], vectors[asked])
             verified = (found != NONE) & (cosines >= threshold)
-            scanned[asked] = _crowded(verified.sum(axis=1), beam)
+            scanned[asked] = _crowded(cosines * (found != NONE), threshold)
             pairs.append(np.column_stack([asked[np.nonzero(verified)[0]], found[verified]]))
         low, high = np.unique(np.sort(np.vstack(pairs), axis=1), axis=0).T
         settled = (low != high) & ~scanned[low] & ~scanned[high]

@@ -49,7 +49,8 @@ class Graph:
             entries = self._walk(links, queries, entries, 1)[:, 0]
         return self._walk(self.layers[0], queries, entries, beam)
 
-    def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The approximate cosine of each query with each of its nodes, and -inf for ``NONE``."""
         cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
         return np.where(nodes == NONE, -np.inf, cosines)
 
@@ -59,7 +60,7 @@ class Graph:
         """Beam search in one layer: expand each beam's best open node until none is open."""
         nodes = np.full((len(queries), beam), NONE, np.int32)
         nodes[:, 0] = entries
-        scores, is_open = self._scores(queries, nodes), nodes != NONE
+        scores, is_open = self.cosines(queries, nodes), nodes != NONE
         seen = np.zeros((len(queries), len(links) + 1), bool)
         seen[np.arange(len(queries)), entries] = True
         while len(busy := np.flatnonzero(is_open.any(axis=1))):
@@ -68,7 +69,7 @@ class Graph:
             near = links[nodes[busy, best]]
             near[seen[busy[:, None], near]] = NONE
             seen[busy[:, None], near] = True
-            merged = np.hstack([scores[busy], self._scores(queries[busy], near)])
+            merged = np.hstack([scores[busy], self.cosines(queries[busy], near)])
             kept = np.argsort(-merged, axis=1)[:, :beam]
             kept += np.arange(len(busy))[:, None] * merged.shape[1]
             scores[busy] = merged.take(kept)
@@ -92,7 +93,7 @@ class Graph:
 
     def _diverse(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """The nearest candidates, those first that are nearer the query than any picked before."""
-        scores = self._scores(queries, candidates)
+        scores = self.cosines(queries, candidates)
         order = np.argsort(-scores, axis=1)
         candidates, scores = (np.take_along_axis(m, order, axis=1) for m in (candidates, scores))
         vectors = self.vectors[candidates]
