@@ -1,6 +1,6 @@
 """Vectorised building blocks for the work that tasks do on Arrow batches."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,15 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.La
     return (texts[part] for part in portions(pc.binary_length(texts).to_numpy(), limit))
 
 
+def small_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with at most ``limit`` bytes of ``text`` or a single row."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from (batch[part] for part in portions(lengths, limit))
+
+
 def flat_bytes(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the texts' offsets in them."""
     _, offsets, data = texts.buffers()

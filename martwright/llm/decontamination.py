@@ -6,26 +6,36 @@ in the corpus are indexed: the window's *prefix*. A document shingle that joins
 where the window would lie. Length and position must allow that, and then the words themselves are
 compared. See Xiao and others, "Efficient similarity joins for near duplicate detection" (2008).
 
-The benchmark is taken in blocks of bounded size. Each is broadcast and costs two passes over the
-corpus, one for rarity and one for the join, and the texts are never shuffled.
+A benchmark that measures small is broadcast, and the corpus is then read twice and never shuffled.
+A larger one stays distributed and is joined by shuffles, in four passes whatever its size. Both
+ways give the same result.
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from martwright.llm.arrays import HashIndex, list_column, portions, ranges, text_portions
-from martwright.llm.frames import broadcast, matching, per_text, stored, text_digest
+from pyspark.sql import functions as F
+
+from martwright.llm.arrays import small_batches
+from martwright.llm.frames import (
+    Store,
+    broadcast,
+    matching,
+    per_text,
+    stored,
+    text_digest,
+    workspace,
+)
+from martwright.llm.windows import HITS_TYPE, WINDOW_SCHEMA, WindowRule, Windows
 from martwright.llm.words import Words
-from martwright.operators.frames import derive, stack, summarize
+from martwright.operators.frames import derive, project, summarize
 from martwright.operators.joins import lookup
 
-_HITS_TYPE = "struct<n_words long, hit_words array<long>, item_ids array<string>>"
-_CANDIDATES_AT_ONCE = 1 << 16
+# The 64-bit cells, 16 MiB in all, of the bitmap that keeps most corpus shingles out of a shuffle.
+_SIEVE_CELLS = 1 << 21
+_WINDOW_ID = "unhex(md5(array_join(CAST(words AS array<string>), ' ')))"
 
 
 def find_contamination(
@@ -34,7 +44,7 @@ def find_contamination(
     window_words: int = 10,
     shingle_words: int = 3,
     containment: float = 1.0,
-    block_bytes: int = 8 << 20,
+    broadcast_bytes: int = 8 << 20,
 ) -> DataFrame:
     """What each row of ``docs`` (doc_id, text) holds of ``benchmark`` (item_id, text).
 
@@ -42,30 +52,21 @@ def find_contamination(
     occurs where a document has the share ``containment`` of its shingles in their places; at 1.0
     that means word for word. The result has ``doc_id``, the text's ``digest`` and ``n_words``,
     ``hit_words``, the positions from 0 of the words inside any occurrence, and ``item_ids``, the
-    distinct items that occur, as sorted strings.
+    distinct items that occur, as sorted strings. Up to ``broadcast_bytes`` of items are broadcast.
 
     A null or empty text has no words, on either side. An item with a null id marks words but is not
     listed. Null document ids and repeated rows are scanned like any others, and other columns are
-    ignored.
+    ignored. An empty benchmark hits nothing, and an empty corpus gives an empty result.
     """
     if not (0 < shingle_words <= window_words and 0 < containment <= 1):
         raise ValueError("a shingle must fit a window, and containment be in (0, 1]")
-    texts = docs.select("doc_id", "text")
-    blocks = _blocks(benchmark, block_bytes)
-    scans = (
-        _scan(texts, _Windows(block, window_words, shingle_words, containment)) for block in blocks
-    )
-    found = next(scans)
-    if further := [stored(scan.where("size(hit_words) > 0"), "benchmark-hits") for scan in scans]:
-        union = "array_distinct(flatten(collect_set({})))".format
-        more = summarize(
-            stack(further), "digest", words=union("hit_words"), items=union("item_ids")
-        )
-        found = derive(
-            lookup(found, more, "digest", "left"),
-            hit_words="sort_array(array_union(hit_words, coalesce(words, array())))",
-            item_ids="array_union(item_ids, coalesce(items, array()))",
-        ).select(found.columns)
+    rule = WindowRule(window_words, shingle_words, containment)
+    texts = docs.select("doc_id", "text", text_digest().alias("digest"))
+    items = project(benchmark, item_id="string(item_id)", text="binary(text)")
+    items = items.where("length(text) > 0")
+    (size,) = summarize(items, size="sum(length(text) + nvl(octet_length(item_id), 0))").first()
+    join = _broadcast_join if (size or 0) <= broadcast_bytes else _shuffle_join
+    found = join(texts, items, rule)
     return derive(found, item_ids="sort_array(array_distinct(array_compact(item_ids)))")
 
 
@@ -75,126 +76,14 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     return matching(docs, text_digest(), tainted, "left_anti")
 
 
-class _Prefixes(NamedTuple):
-    """The indexed shingles; entries ``first[s]`` to ``first[s + 1]`` say where shingle s lies."""
-
-    shingles: HashIndex
-    first: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
-
-
-class _Windows:
-    """The windows of a block of benchmark items."""
-
-    def __init__(self, items: list[tuple], size: int, width: int, containment: float):
-        self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = Words(pa.array([text for _, text in items], pa.large_binary()))
-        self._spelled = words.spelled(np.arange(len(words.hashes)))
-        sizes = np.minimum(words.counts, size)
-        self._item, self._start = ranges(words.first[:-1], (words.counts - sizes + 1) * (sizes > 0))
-        self._size = sizes[self._item]
-        self._width = np.minimum(self._size, width)
-        self._n_shingles = self._size - self._width + 1
-        self._needed = np.ceil(containment * self._n_shingles - 1e-9).astype(np.int64)
-
-        self._widths = np.unique(self._width).tolist()
-        width_at = np.repeat(np.minimum(sizes, width), words.counts)
-        self._shingle_at = np.zeros(len(words.hashes), np.uint64)
-        for each in self._widths:
-            self._shingle_at[width_at == each] = words.shingles(each)[width_at == each]
-        self.shingles = HashIndex(self._shingle_at)
-
-    def count(self, texts: pa.Array, counts: np.ndarray) -> None:
-        """Add how often the texts hold each of the block's shingles to ``counts``."""
-        words = Words(texts)
-        for width in self._widths:
-            places, numbers = self.shingles.find(words.shingles(width))
-            np.add.at(counts, numbers[places + width <= words.first[words.text_of(places) + 1]], 1)
-
-    def prefixes(self, counts: np.ndarray) -> _Prefixes:
-        """Index the rarest shingles of each window, one more than an occurrence may lack."""
-        rarity = counts[np.searchsorted(self.shingles.hashes, self._shingle_at)]
-        window, offset = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for part in portions(self._n_shingles, _CANDIDATES_AT_ONCE):
-            sizes = self._n_shingles[part]
-            owner, place = ranges(np.zeros_like(sizes), sizes)
-            owner += part.start
-            order = np.lexsort((rarity[self._start[owner] + place], owner))
-            in_prefix = place <= self._n_shingles[owner] - self._needed[owner]
-            window.append(owner[in_prefix])
-            offset.append(place[order][in_prefix])
-        window, offset = np.concatenate(window), np.concatenate(offset)
-        hashes = self._shingle_at[self._start[window] + offset]
-        order, index = np.argsort(hashes), HashIndex(hashes)
-        first = np.append(np.searchsorted(hashes[order], index.hashes), len(hashes))
-        return _Prefixes(index, first, window[order], offset[order])
-
-    def hits(self, texts: pa.Array, prefixes: _Prefixes) -> pa.StructArray:
-        """Each text's number of words, the words inside an occurrence, and the items that occur."""
-        words, n_items = Words(texts), max(len(self._item_ids), 1)
-        is_hit, pairs = np.zeros(len(words.hashes), bool), np.empty(0, np.int64)
-        for text, start, window in self._candidates(words, prefixes):
-            occurs = self._contained(words, start, window)
-            is_hit[ranges(start[occurs], self._size[window[occurs]])[1]] = True
-            pairs = np.union1d(pairs, text[occurs] * n_items + self._item[window[occurs]])
-        places = np.flatnonzero(is_hit)
-        owner = words.text_of(places)
-        hit_words = list_column(places - words.first[owner], owner, len(texts))
-        item_ids = list_column(self._item_ids.take(pairs % n_items), pairs // n_items, len(texts))
-        names = ["n_words", "hit_words", "item_ids"]
-        return pa.StructArray.from_arrays([words.counts, hit_words, item_ids], names)
-
-    def _candidates(self, words: Words, prefixes: _Prefixes) -> Iterator[tuple]:
-        """(text, first word, window) for the prefix matches that leave the window room."""
-        for width in self._widths:
-            places, numbers = prefixes.shingles.find(words.shingles(width))
-            first = prefixes.first[numbers]
-            sizes = prefixes.first[numbers + 1] - first
-            for part in portions(sizes, _CANDIDATES_AT_ONCE):
-                match, entry = ranges(first[part], sizes[part])
-                place, window = places[part][match], prefixes.window[entry]
-                text, size = words.text_of(place), self._size[window]
-                start = place - prefixes.offset[entry]
-                long_enough = words.counts[text] >= size
-                in_bounds = (start >= words.first[text]) & (start + size <= words.first[text + 1])
-                if (possible := long_enough & in_bounds).any():
-                    yield text[possible], start[possible], window[possible]
-
-    def _contained(self, words: Words, start: np.ndarray, window: np.ndarray) -> np.ndarray:
-        """Whether enough of each window's shingles are spelled out from ``start`` on."""
-        candidate, offset = ranges(np.zeros_like(start), self._size[window])
-        window_of = window[candidate]
-        expected = self._spelled.take(self._start[window_of] + offset)
-        equal = pc.equal(words.spelled(start[candidate] + offset), expected)
-        mismatches = np.append(0, np.cumsum(~equal.to_numpy(zero_copy_only=False)))
-        shingle = np.flatnonzero(offset < self._n_shingles[window_of])
-        intact = mismatches[shingle + self._width[window_of[shingle]]] == mismatches[shingle]
-        found = np.bincount(candidate[shingle[intact]], minlength=len(window))
-        return found >= self._needed[window]
-
-
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple]]:
-    """The items in at least one block, each of ``limit`` bytes at most or of a single item."""
-    items = benchmark.selectExpr("string(item_id)", "binary(text)").where("length(text) > 0")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > limit:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
-
-
-def _scan(texts: DataFrame, windows: _Windows) -> DataFrame:
+def _broadcast_join(texts: DataFrame, items: DataFrame, rule: WindowRule) -> DataFrame:
+    windows = Windows(items.toArrow(), rule)
     shared = broadcast(texts.sparkSession, windows)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(shared.value.shingles.hashes), np.int64)
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                shared.value.count(part, seen)
+        for part in small_batches(batches):
+            shared.value.count(part["text"], seen)
         yield pa.record_batch({"shingle": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
     per_task = texts.select("text").mapInArrow(count, "shingle long, seen long")
@@ -202,6 +91,95 @@ def _scan(texts: DataFrame, windows: _Windows) -> DataFrame:
     counts = np.zeros(len(windows.shingles.hashes), np.int64)
     counts[totals["shingle"].to_numpy()] = totals["seen"].to_numpy()
     prefixes = broadcast(texts.sparkSession, windows.prefixes(counts))
-    hits = per_text(lambda part: shared.value.hits(part, prefixes.value), _HITS_TYPE)
-    scanned = texts.select("doc_id", text_digest().alias("digest"), hits.alias("hits"))
-    return scanned.select("doc_id", "digest", "hits.*")
+    hits = per_text(lambda part: shared.value.hits(part, prefixes.value), HITS_TYPE)
+    return texts.select("doc_id", "digest", hits.alias("hits")).select("doc_id", "digest", "hits.*")
+
+
+def _shuffle_join(texts: DataFrame, items: DataFrame, rule: WindowRule) -> DataFrame:
+    def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (Windows(part, rule).rows() for part in small_batches(batches))
+
+    with workspace(texts.sparkSession, "benchmark-join") as store:
+        listed = store(derive(items.mapInArrow(list_windows, WINDOW_SCHEMA), window_id=_WINDOW_ID))
+        windows = store(listed.drop("item_id").distinct())
+        candidates = store(_candidates(texts, store(_prefixes(texts, windows))))
+        occurrences = store(_verified(candidates, texts, windows, rule.size, store))
+        words = project(occurrences, "digest", word="explode(sequence(start, start + size - 1))")
+        hit_words = summarize(words, "digest", hit_words="sort_array(collect_set(word))")
+        quoted = occurrences.select("digest", "window_id").distinct().join(listed, "window_id")
+        item_ids = summarize(quoted, "digest", item_ids="collect_set(item_id)")
+        hits = stored(hit_words.join(item_ids, "digest"), "benchmark-hits")
+
+    n_words = per_text(lambda part: pa.array(Words(part).counts), "long")
+    counted = texts.select("doc_id", "digest", n_words.alias("n_words"))
+    lists = {name: f"coalesce({name}, array())" for name in ("hit_words", "item_ids")}
+    return project(lookup(counted, hits, "digest", "left"), *counted.columns, **lists)
+
+
+def _prefixes(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The rarest shingles of each window, one more than an occurrence may lack, if they occur."""
+    shingles = project(
+        windows,
+        "window_id",
+        "width",
+        "posexplode(shingles) AS (offset, shingle)",
+        size="size(words)",
+        may_lack="size(shingles) - needed",
+    )
+    rarity = summarize(_sieved_shingles(texts, shingles), "shingle", seen="count(*)")
+    rank = "row_number() OVER (PARTITION BY window_id ORDER BY seen NULLS FIRST, offset)"
+    ranked = derive(lookup(shingles, rarity, "shingle", "left"), rank=rank)
+    return ranked.where("rank <= may_lack + 1 AND seen > 0")
+
+
+def _candidates(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(digest, start, window_id) for the prefix matches that leave the window room."""
+    met = _sieved_shingles(texts, prefixes).join(prefixes, "shingle").where("n_words >= size")
+    placed = derive(met, start="position - offset").where("start BETWEEN 0 AND n_words - size")
+    return placed.select("digest", "start", "window_id").distinct()
+
+
+def _verified(
+    candidates: DataFrame, texts: DataFrame, windows: DataFrame, size: int, store: Store
+) -> DataFrame:
+    """The candidates that spell out enough shingles. Each text is fetched once, however many."""
+    starts = store(summarize(candidates, "digest", starts="collect_set(start)"))
+    wanted = matching(texts, F.col("digest"), starts.select("digest"), "left_semi")
+    fetched = summarize(wanted, "digest", text="first(text)").join(starts, "digest")
+    words = per_text(lambda part: Words(part).spelled_by_text(), "array<binary>")
+    from_each = f"transform(starts, start -> struct(start, slice(words, int(start) + 1, {size})))"
+    stretches = project(
+        fetched.withColumn("words", words), "digest", f"inline({from_each}) AS (start, stretch)"
+    )
+    paired = lookup(lookup(candidates, stretches, ["digest", "start"]), windows, "window_id")
+    is_intact = "slice(words, at + 1, width) = slice(stretch, at + 1, width)"
+    occurring = paired.where(f"size(filter(shingles, (shingle, at) -> {is_intact})) >= needed")
+    return project(occurring, *candidates.columns, size="size(words)")
+
+
+def _sieved_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Where the texts hold any ``wanted`` (shingle, width), and a few other shingles besides."""
+    widths = [width for (width,) in wanted.select("width").distinct().collect()]
+    in_cells = derive(wanted, cell=f"pmod(shiftright(shingle, 6), {_SIEVE_CELLS})")
+    cells = summarize(in_cells, "cell", bits="bit_or(shiftleft(1L, int(shingle & 63)))").toArrow()
+    bitmap = np.zeros(_SIEVE_CELLS, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    sieve = broadcast(texts.sparkSession, bitmap)
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(batches):
+            words = Words(part["text"])
+            for width in widths:
+                shingles = words.shingles(width).view(np.int64)
+                bits = sieve.value[(shingles >> 6) % _SIEVE_CELLS]
+                places = np.flatnonzero((bits >> (shingles & 63)) & 1)
+                text = words.text_of(places)
+                yield pa.record_batch({
+                    "digest": part["digest"].take(text),
+                    "n_words": words.counts[text],
+                    "position": places - words.first[text],
+                    "shingle": shingles[places],
+                }).filter(places + width <= words.first[text + 1])
+
+    schema = "digest binary, n_words long, position long, shingle long"
+    return texts.select("digest", "text").mapInArrow(sift, schema)

@@ -30,6 +30,7 @@ from martwright.llm.arrays import (
     offsets_of,
     portions,
     runs,
+    small_batches,
 )
 from martwright.llm.frames import (
     NO_ID,
@@ -130,7 +131,8 @@ def _find(docs: DataFrame, min_length: int, anchor_rows: int, store: Store) -> _
     texts = project(docs, "text", document=_DOCUMENT, doc_id=f"coalesce(bigint(doc_id), {NO_ID})")
 
     def copy_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chosen_segments(part, min_length) for part in _small_batches(batches))
+        for part in small_batches(batches, _COPIED_AT_ONCE):
+            yield _chosen_segments(part, min_length)
 
     spans = _recurring_spans(texts, min_length, store)
     segments = lookup(texts, spans, "document").mapInArrow(copy_out, _SEGMENTS)
@@ -148,7 +150,7 @@ def _recurring_spans(texts: DataFrame, min_length: int, store: Store) -> DataFra
     """Per document, the ``spans`` of the segments whose anchor occurs more than once anywhere."""
 
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _small_batches(batches):
+        for part in small_batches(batches, _COPIED_AT_ONCE):
             cut = _cut(part["text"], min_length)
             yield pa.record_batch({
                 "anchor": cut.anchor,
@@ -212,12 +214,6 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     return opening.select("repeat_id", "length", "doc_id", "start")
 
 
-def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[part] for part in portions(lengths, _COPIED_AT_ONCE))
-
-
 def _cut(texts: pa.Array, min_length: int) -> Segments:
     """The segments of some texts. A long text is taken in stretches that overlap by a window."""
     data, offsets = flat_bytes(as_bytes(texts))

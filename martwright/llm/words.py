@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from martwright.llm.arrays import GOLDEN, as_bytes, flat_bytes, mix, ranges
+from martwright.llm.arrays import GOLDEN, as_bytes, flat_bytes, list_column, mix, ranges
 
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in range(256)).lower()
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -42,6 +42,12 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
         return words_and_gaps.take(2 * positions)
 
+    def spelled_by_text(self) -> pa.ListArray:
+        """The list of each text's words."""
+        every = np.arange(len(self.hashes))
+        spelled = self.spelled(every).cast(pa.binary())
+        return list_column(spelled, self.text_of(every), len(self.counts))
+
     def shingles(self, width: int) -> np.ndarray:
         """A hash of the ``width`` words from each word on, even where they run past its text."""
         combined = self.hashes.copy()

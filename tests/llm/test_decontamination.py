@@ -9,11 +9,12 @@ from tests.support import assert_same_rows, rows_of
 BENCHMARK = "item_id long, text string"
 ITEMS = [
     (2, prose(2, 30)), (10, prose(2, 12)), (3, prose(3, 10)), (4, "Rare Pair"), (5, "lonely"),
-    (6, None), (7, "?!"), (None, prose(8, 11)), (9, "ha " * 12), (3, prose(3, 10)), (
-        11, prose(11, 7)
-    ),
+    (6, None), (7, "?!"), (None, prose(8, 11)), (9, "ha " * 12), (3, prose(3, 10)),
+    (11, prose(11, 7)),
 ]
 
+both_ways = pytest.mark.parametrize("limit", [1 << 20, 0], ids=["broadcast", "shuffled"])
+
 
 def documents():
     item = prose(2, 30)
@@ -49,13 +50,12 @@ def brute_force(doc_id, text, containment):
     return doc_id, len(words), sorted(hit), sorted(map(str, found - {None}))
 
 
-@pytest.mark.parametrize(
-    ("containment", "block_bytes"), [(1.0, 1 << 20), (1.0, 250), (0.5, 1 << 20)]
-)
-def test_hits_match_brute_force(spark, containment, block_bytes):
+@both_ways
+@pytest.mark.parametrize("containment", [1.0, 0.5])
+def test_hits_match_brute_force(spark, containment, limit):
     docs = with_clashes(frame(spark, documents()), "hits", "digest", "n_words")
     found = find_contamination(
-        docs, frame(spark, ITEMS, BENCHMARK), containment=containment, block_bytes=block_bytes
+        docs, frame(spark, ITEMS, BENCHMARK), containment=containment, broadcast_bytes=limit
     )
     assert_same_rows(
         rows_of(found.drop("digest")), [brute_force(*row, containment) for row in documents()]
@@ -72,7 +72,14 @@ def test_only_contaminated_rows_are_dropped(spark):
     )
 
 
-def test_empty_tables(spark):
-    found = find_contamination(frame(spark, [(1, "two words")]), frame(spark, [], BENCHMARK))
+@pytest.mark.parametrize("items", [[], [(1, "?!")]])
+def test_a_benchmark_without_words_hits_nothing(spark, items):
+    docs, benchmark = frame(spark, [(1, "two words")]), frame(spark, items, BENCHMARK)
+    found = find_contamination(docs, benchmark, broadcast_bytes=0)
     assert rows_of(found.drop("digest")) == [(1, 2, [], [])]
-    assert find_contamination(frame(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
+
+
+@both_ways
+def test_empty_corpus(spark, limit):
+    benchmark = frame(spark, ITEMS, BENCHMARK)
+    assert find_contamination(frame(spark, []), benchmark, broadcast_bytes=limit).isEmpty()
