@@ -18,6 +18,7 @@ JOBS = {
         queries.license_findings,
         queries.token_stream,
         queries.packed_sequences,
+        queries.training_sequences,
         queries.document_shards,
     )
 }

@@ -11,13 +11,15 @@ from collections.abc import Hashable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martwright.llm.frames import workspace
+from martwright.llm.frames import stored, workspace
 from martwright.llm.tokens import Encoder
-from martwright.operators.frames import derive, project
+from martwright.operators.frames import derive, project, summarize
+from martwright.operators.joins import lookup
 from martwright.operators.ranking import number_rows
 
+_CLUSTER = "xxhash64(coalesce(text, ''))"
+
 
 def pack_documents(
     docs: DataFrame, encoder: Encoder, capacity: int = 2048, per_source: int = 1
@@ -28,9 +30,38 @@ def pack_documents(
     that of ``pack_sequences``.
     """
     tokens = encoder.lengths(docs.sparkSession) + 1
-    cluster = F.xxhash64(F.coalesce("text", F.lit("")))
-    items = docs.select("doc_id", "source", tokens.alias("n_tokens"), cluster.alias("cluster"))
-    return pack_sequences(items, capacity, per_source)
+    items = project(docs, "doc_id", "text", "source", cluster=_CLUSTER)
+    return pack_sequences(items.withColumn("n_tokens", tokens).drop("text"), capacity, per_source)
+
+
+def build_sequences(
+    docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = 2048, per_source: int = 1
+) -> DataFrame:
+    """The training sequences that ``pack_documents`` lays out, filled with their tokens.
+
+    A row has the ``bin_id``, its ``ids``, packed as the encoder's ``id_type`` and not padded, and
+    its pieces' ``doc_ids`` and ``lengths``, from which a trainer masks attention between them. Each
+    document ends in ``end_id``. Odd rows are treated as in ``pack_documents``.
+    """
+    spark, width = docs.sparkSession, encoder.id_type.itemsize
+    texts = project(docs, "doc_id", "text", "source", cluster=_CLUSTER)
+    # Structs with null fields are equal, so this key also serves rows without an id.
+    piece = "struct(doc_id, cluster, start)"
+    with workspace(spark, "sequence-tokens") as store:
+        tokenized = store(texts.withColumn("ids", encoder.ids(spark, end_id)).drop("text"))
+        items = derive(tokenized, n_tokens=f"length(ids) DIV {width}")
+        placed = derive(pack_sequences(items, capacity, per_source), piece=piece)
+        own_ids = f"substring(ids, int(start) * {width} + 1, {capacity * width})"
+        contents = project(_with_starts(items, capacity), piece=piece, ids=own_ids).distinct()
+        in_order = "sort_array(collect_list(struct(offset, doc_id, n_tokens, ids)))"
+        sequences = project(
+            summarize(lookup(placed, contents, "piece"), "bin_id", pieces=in_order),
+            "bin_id",
+            ids="aggregate(pieces.ids, binary(''), (head, tail) -> concat(head, tail))",
+            doc_ids="pieces.doc_id",
+            lengths="pieces.n_tokens",
+        )
+        return stored(sequences, "sequences")
 
 
 def pack_sequences(
@@ -50,7 +81,7 @@ def pack_sequences(
     if min(capacity, per_source, batch_rows) < 1:
         raise ValueError("capacity, per_source and batch_rows must be positive")
     sized = items.select("doc_id", "n_tokens", "source", "cluster").where("n_tokens > 0")
-    cut = derive(sized, start=f"explode(sequence(0L, n_tokens - 1L, {capacity}L))")
+    cut = _with_starts(sized, capacity)
     length = f"least(n_tokens - start, {capacity}) AS n_tokens"
     pieces = project(cut, "doc_id", "start", length, "source", "cluster")
     with workspace(items.sparkSession, "pieces") as store:
@@ -102,6 +133,11 @@ def best_fit(
     return places
 
 
+def _with_starts(items: DataFrame, capacity: int) -> DataFrame:
+    """A row for the ``start`` of each piece of each item."""
+    return derive(items, start=f"explode(sequence(0L, n_tokens - 1L, {capacity}L))")
+
+
 def _bits(values: Sequence[Hashable], width: int) -> list[int]:
     """``width`` bits of its own for each distinct value. Every null is distinct."""
     numbers, ones = {}, (1 << width) - 1

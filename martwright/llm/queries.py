@@ -14,7 +14,7 @@ from martwright.llm.decontamination import find_contamination
 from martwright.llm.embedding_dedup import link_similar_vectors
 from martwright.llm.jaccard_join import link_similar_texts
 from martwright.llm.licenses import scan_licenses
-from martwright.llm.packing import pack_documents
+from martwright.llm.packing import build_sequences, pack_documents
 from martwright.llm.quality import fit_quality_model
 from martwright.llm.repeats import remove_repeats
 from martwright.llm.secrets import find_secrets
@@ -131,6 +131,11 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, corpus_dir, "documents"), default_encoder())
 
 
+def training_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The sequences of ``packed_sequences`` with their token ids, ready for a trainer."""
+    return build_sequences(read_table(spark, corpus_dir, "documents"), default_encoder(), END_ID)
+
+
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's shard and slot. The balance ``law`` is ``rows``: counts at most one apart.
 

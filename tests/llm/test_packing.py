@@ -3,14 +3,16 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.packing import best_fit, pack_documents, pack_sequences
+from martwright.llm.packing import best_fit, build_sequences, pack_documents, pack_sequences
 from tests.llm.support import frame, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 ITEMS = "doc_id long, n_tokens long, source string, cluster long"
+SOURCED = "doc_id long, text string, source string"
 LABEL = st.none() | st.integers(0, 5)
 
 
@@ -71,7 +73,7 @@ def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partiti
 def test_documents_are_measured_in_tokens_and_copies_kept_apart(spark, encoder, tokenizer):
     texts = {1: None, 2: "", 3: "A copy.", 4: "A copy.", 5: prose(1, 3000)}
     rows = [(doc_id, text, f"source {doc_id}") for doc_id, text in texts.items()]
-    docs = frame(spark, rows, "doc_id long, text string, source string")
+    docs = frame(spark, rows, SOURCED)
     pieces = pack_documents(docs, encoder).collect()
     for doc_id, text in texts.items():
         expected = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
@@ -79,5 +81,24 @@ def test_documents_are_measured_in_tokens_and_copies_kept_apart(spark, encoder,
     assert len({piece.bin_id for piece in pieces if piece.doc_id in (3, 4)}) == 2
 
 
-def test_empty_table(spark):
+def test_sequences_hold_the_tokens_of_their_pieces(spark, encoder, tokenizer):
+    texts = {None: "No id.", 1: None, 2: "", 3: prose(3, 900), 4: prose(4, 9), 5: prose(4, 9)}
+    rows = [(doc_id, text, None) for doc_id, text in texts.items()] + [(4, texts[4], "again")] * 2
+    docs = with_clashes(frame(spark, rows, SOURCED), "ids", "cluster", "piece")
+    expected = defaultdict(lambda: ([], [], []))
+    for piece in pack_documents(docs, encoder, capacity=64).orderBy("offset").collect():
+        tokens = [*tokenizer.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 1]
+        ids, doc_ids, lengths = expected[piece.bin_id]
+        ids += tokens[piece.start : piece.start + piece.n_tokens]
+        doc_ids.append(piece.doc_id)
+        lengths.append(piece.n_tokens)
+    built = {
+        row.bin_id: (np.frombuffer(row.ids, encoder.id_type).tolist(), row.doc_ids, row.lengths)
+        for row in build_sequences(docs, encoder, end_id=1, capacity=64).collect()
+    }
+    assert built == expected
+
+
+def test_empty_table(spark, encoder):
     assert pack_sequences(frame(spark, [], ITEMS)).isEmpty()
+    assert build_sequences(frame(spark, [], SOURCED), encoder, end_id=1).isEmpty()
