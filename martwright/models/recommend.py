@@ -76,39 +76,37 @@ def most_bought(owned: DataFrame) -> DataFrame:
 def best_unowned(owned: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     """Each customer's best-scoring products that it does not own; ties go to the smaller id.
 
-    The exact best lie among the first ``count`` unowned products of each trigger. So a few rules
-    are fetched per trigger, and more only where the customer turned out to own too many of those.
+    A few rules are fetched per trigger, best first, and more only while they could still enter the
+    customer's list. The result is the one that all rules would give.
     """
     ranked = number_within(rules, "trigger", F.desc("score"), "product_id")
-    offers = stack(fetch_offers(owned, ranked, count)).where("is_owned IS NULL")
-    best = summarize(offers, _PURCHASE, score="max(score)")
-    position = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
-    placed = project(best, "customer_id", f"{position} AS position", "product_id", "score")
-    return placed.where(f"position <= {count}")
+    return _best(stack(fetch_offers(owned, ranked, count)), count)
 
 
 def fetch_offers(owned: DataFrame, ranked: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Pass by pass, the rules that each customer meets, marked if the product ``is_owned``.
+    """Pass by pass, the rules that each customer meets, once each, marked if it ``is_owned``.
 
     Rules are joined in tiers that double in size, which keeps a popular product's buyers from
     meeting all its rules. A customer with k products can reject at most k of the popular ones, so
     that one list is fetched deep enough at once.
     """
     tiered = derive(ranked, tier=_tier("position", count))
-    asking = stack([
+    tiers = f"explode(sequence({_tier('fetched + 1', count)}, {_tier('depth', count)}))"
+    triggers = stack([
         project(owned, "customer_id", trigger=_trigger("product_id"), depth=f"{2 * count}L"),
         summarize(owned, "customer_id", trigger=_ANYONE, depth=f"count(*) + {count}"),
     ])
+    asking, passes = derive(triggers, fetched="0L"), []
     while True:
-        by_tier = derive(asking, tier=f"explode(sequence(0, {_tier('depth', count)}))")
-        met = by_tier.join(tiered, ["trigger", "tier"]).where("position <= depth")
+        in_tiers = derive(asking, tier=tiers).join(tiered, ["trigger", "tier"])
+        met = in_tiers.where("position > fetched AND position <= depth")
         marked = met.join(derive(owned, is_owned="true"), _PURCHASE, "left")
-        offers = checkpoint(marked.drop("tier", "position"))
-        yield offers
-        unfinished = offers.where("group_size > depth")
-        new = summarize(unfinished, asking.columns, found="count_if(is_owned IS NULL)")
-        short = new.where(f"found < {count}")
-        asking = checkpoint(project(short, "customer_id", "trigger", depth="depth * 4"))
+        passes.append(checkpoint(marked.drop("tier", "fetched")))
+        yield passes[-1]
+        promising = _promising(passes, count)
+        asking = checkpoint(
+            project(promising, "customer_id", "trigger", fetched="depth", depth="depth * 4")
+        )
         if asking.isEmpty():
             return
 
@@ -119,9 +117,26 @@ def count_hits(recommendations: DataFrame, purchases: DataFrame) -> int:
     return followed.select("customer_id").distinct().count()
 
 
+def _promising(passes: list[DataFrame], count: int) -> DataFrame:
+    """The last rule met of each trigger whose further rules could enter the customer's list."""
+    unfinished = passes[-1].where("position = depth AND group_size > depth")
+    so_far = lookup(stack(passes), unfinished.select("customer_id").distinct(), "customer_id")
+    rank = "struct(-score AS cost, product_id)"
+    last = project(_best(so_far, count).where(f"position = {count}"), "customer_id", to_beat=rank)
+    compared = lookup(unfinished, last, "customer_id", "left")
+    return compared.where(f"to_beat IS NULL OR {rank} < to_beat")
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    best = summarize(offers.where("is_owned IS NULL"), _PURCHASE, score="max(score)")
+    position = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
+    placed = project(best, "customer_id", f"{position} AS position", "product_id", "score")
+    return placed.where(f"position <= {count}")
+
+
 def _trigger(product: str) -> str:
     return f"'product ' || {product}"
 
 
 def _tier(position: str, count: int) -> str:
-    return f"greatest(0, ceil(log2({position} / {2 * count})))"
+    return f"greatest(0, ceil(log2(({position}) / {2 * count})))"

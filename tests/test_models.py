@@ -171,6 +171,18 @@ def test_a_customer_with_many_products_meets_few_of_their_dense_rules(spark):
     assert 30_000 <= sum(offers.count() for offers in passes) < 60_000
 
 
+@pytest.mark.parametrize(("popularity", "met"), [(0.9, 20), (0.1, 200)])
+def test_rules_for_owned_products_are_met_once_and_only_if_they_could_count(spark, popularity, met):
+    owned = spark.range(200).selectExpr("'big' AS customer_id", "string(id) AS product_id")
+    among_owned = spark.range(200 * 200).selectExpr(
+        "'product ' || (id DIV 200) AS trigger", "string(id % 200) AS product_id", "0.5D AS score"
+    )
+    popular = spark.range(200, 210).selectExpr("'anyone'", "string(id)", f"{popularity}D")
+    ranked = number_within(among_owned.union(popular), "trigger", "product_id")
+    passes = recommend.fetch_offers(owned, ranked, 10)
+    assert sum(offers.count() for offers in passes) == 200 * met + 10
+
+
 def test_the_best_unowned_products_are_those_that_all_rules_give(spark):
     pick = random.Random(3)
     owned = [(f"c{size}", f"p{n}") for size in (1, 5, 30, 57) for n in pick.sample(range(60), size)]
