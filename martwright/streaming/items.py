@@ -14,13 +14,13 @@ from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, in_months
 from martwright.reports.gold import with_monthly_rates
 from martwright.reports.measures import REVENUE
-from martwright.session import together
+from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergedTable
 from martwright.storage import checkpoint
 from martwright.streaming.feeds import settle, start
 from martwright.warehouse.live_schema import COUNTED_LINES, LIVE_FACTS, LIVE_MONTHS
-from martwright.warehouse.loads import keyed_items, keyed_orders
+from martwright.warehouse.loads import keyed_orders, stored_keys
 from martwright.warehouse.schema import DIMENSIONS
 from martwright.warehouse.store import StoredStar, Warehouse
 
@@ -41,8 +41,8 @@ def stream_facts(
     (orders,) = settle(warehouse, LIVE_FACTS.name, orders=keyed.selectExpr(*stored_columns))
 
     def load(batch: DataFrame, load_no: int) -> None:
-        its_orders = restrict(orders, batch.select("order_id"))
-        arrived = checkpoint(lines.order_lines(keyed_items(batch, warehouse), its_orders))
+        products, sellers = stored_keys(warehouse, "product"), stored_keys(warehouse, "seller")
+        arrived = checkpoint(_lines_of(batch, orders, products, sellers))
         stored = _stored_lines(table, arrived, load_no)
         table.merge(table.changes(arrived, stored, _EARLIER_RECORD), load_no)
 
@@ -75,8 +75,7 @@ def stream_monthly_revenue(
     )
 
     def update(batch: DataFrame, load_no: int) -> None:
-        its_orders = restrict(orders, batch.select("order_id"))
-        every_column = lines.order_lines(lines.usable_items(batch, products, sellers), its_orders)
+        every_column = _lines_of(batch, orders, products, sellers)
         arrived = checkpoint(every_column.select(*COUNTED_LINES.columns, "review_score", "is_late"))
         stored = _stored_lines(counted, arrived, load_no)
         changes = counted.changes(arrived, stored, _EARLIER_RECORD)
@@ -95,6 +94,17 @@ def live_monthly_revenue(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(LIVE_MONTHS).read().drop("total_stars")
 
 
+def _lines_of(
+    batch: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """The order lines of a batch of items, for which each side is cut down to the ids in it."""
+    sides = {"order_id": orders, "product_id": products, "seller_id": sellers}
+    orders, products, sellers = in_parallel(
+        orders.sparkSession, lambda key: restrict(sides[key], batch.select(key)), sides
+    )
+    return lines.order_lines(lines.usable_items(batch, products, sellers), orders)
+
+
 def _stored_lines(table: MergedTable, arrived: DataFrame, load_no: int) -> DataFrame:
     """The lines stored earlier for the orders that the arrived lines belong to."""
     if load_no == 1:

@@ -71,9 +71,8 @@ def test_a_load_warns_of_other_years_and_a_backfill_adds_them(make_exports, ware
 def test_a_restatement_applies_logs_and_settles(worked, make_exports, warehouse):
     loads.load_facts(worked, warehouse)
     refresh.refresh_stale_months(warehouse)
-    table, keyed = warehouse.table(schema.FACT_ORDERS), [
-        "order_id", "order_item_id", "order_item_key"
-    ]
+    table = warehouse.table(schema.FACT_ORDERS)
+    keyed = ["order_id", "order_item_id", "order_item_key"]
     surviving_keys = set(rows_of(table.read().where("order_id != 'o4'").select(keyed)))
     cancelled = order("o4", "c3", "2017-04-10 08:00:00", status="canceled")
     items = [("o2", 1, "p2", "s1", None, 60, 5), ("o6", 1, "p1", "s1", None, 5, 1)]
