@@ -42,9 +42,8 @@ class HuffmanCode:
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
         order = np.lexsort((symbols, lengths))
-        self._symbols, self._lengths = symbols[order].astype(np.int64), lengths[order].astype(
-            np.int64
-        )
+        self._symbols = symbols[order].astype(np.int64)
+        self._lengths = lengths[order].astype(np.int64)
         self._width = int(lengths.max(initial=1))
 
     @cached_property

@@ -46,9 +46,8 @@ def test_bins_are_full_valid_and_independent_of_partitioning(spark, many_partiti
         (at, draw.randint(1, 180), draw.choice(["hot"] * 5 + list("abcdefghij")), at // 3)
         for at in range(1500)
     ]
-    rows += [(None, 5, None, None)] * 4 + [
-        (-1, 2550, "a", -1), (-2, 0, "a", 1), (-3, None, "a", 1), rows[0]
-    ]
+    rows += [(None, 5, None, None)] * 4
+    rows += [(-1, 2550, "a", -1), (-2, 0, "a", 1), (-3, None, "a", 1), rows[0]]
     items = with_clashes(frame(spark, rows, ITEMS), "start", "position", "bin_id")
     pieces = pack_sequences(items, capacity=100, batch_rows=800).collect()
 

@@ -28,9 +28,8 @@ def outputs(spark, tmp_path_factory):
     junk = [(at, prose(at, 150).replace(" ", "### ")) for at in range(200, 240)]
     planted = [
         (300, clean[0][1]), (301, edited(clean[1][1], 0, 1)), clean[2], (None, prose(302, 150)),
-        (303, f"{prose(303, 150)} {prose(999, 12)}"), (
-            304, f"{prose(304, 150)} password=hunter2hunter2"
-        ),
+        (303, f"{prose(303, 150)} {prose(999, 12)}"),
+        (304, f"{prose(304, 150)} password=hunter2hunter2"),
         (305, prose(305, 30_000)),
     ]
     labels = [(at, 1) for at in range(100)] + [(at, 0) for at in range(200, 230)]

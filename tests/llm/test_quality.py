@@ -29,9 +29,8 @@ def model(spark):
 
 def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     sizes = {1000: 60, 1001: 150, 1002: 150, 1003: 2000, 1004: 60_000}
-    rows = [(1, prose(*size)) for size in sizes.items()] + [
-        (0, junk(*size)) for size in sizes.items()
-    ]
+    rows = [(1, prose(*size)) for size in sizes.items()]
+    rows += [(0, junk(*size)) for size in sizes.items()]
     assert all(row.predicted == row.doc_id for row in model.score(frame(spark, rows)).collect())
 
 
