@@ -35,7 +35,8 @@ def weighted_orders(exports: Exports) -> DataFrame:
 def with_filled_delivery_days(exports: Exports, store_lines: Callable[[], DataFrame]) -> DataFrame:
     """Store the order lines of all years, and return them with the median for unknown days.
 
-    The lines carry their ``item_weight``, so the median needs no second pass over the items.
+    The lines carry their ``item_weight``, so the median needs no second pass over the items. Their
+    ids must be packed if those of the ``exports`` are.
     """
 
     def store_records() -> DataFrame:
@@ -67,8 +68,8 @@ def delivery_median(delivered: DataFrame) -> Medians:
 
 
 def _order_records(exports: Exports) -> DataFrame:
-    orders = parse_order_times(_with_repeats(exports, exports["orders"], "customer"))
-    return derive(with_delivery_measures(orders), is_delivered=IS_DELIVERED)
+    orders = with_delivery_measures(parse_order_times(exports["orders"]))
+    return _with_repeats(exports, derive(orders, is_delivered=IS_DELIVERED), "customer")
 
 
 def _weighed(records: DataFrame, item_weights: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import UNKNOWN
 from martwright.functions.times import date_key
-from martwright.operators.frames import derive, project, summarize
+from martwright.operators.frames import Keys, derive, project, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.picks import first_per_key
 from martwright.plans.orders import (
@@ -84,6 +84,11 @@ def in_fact_terms(orders: DataFrame) -> DataFrame:
     return derive(orders, **columns)
 
 
+def known_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The item records with a known product and seller."""
+    return lookup(lookup(items.drop("export_date"), products, "product_id"), sellers, "seller_id")
+
+
 def usable_items(
     items: DataFrame, products: DataFrame, sellers: DataFrame, **measures: str
 ) -> DataFrame:
@@ -91,14 +96,25 @@ def usable_items(
 
     Any ``measures`` are taken over all such records of the item.
     """
-    known = lookup(lookup(items, products, "product_id"), sellers, "seller_id")
-    priced = derive(known, total_revenue="price + freight_value")
-    return first_per_key(priced.drop("export_date"), ITEM_KEY, **measures)
+    return _priced(first_per_key(known_items(items, products, sellers), ITEM_KEY, **measures))
 
 
-def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The usable items under their delivered orders; ``record_no`` is the item's."""
-    return lookup(items, orders.drop("record_no"), "order_id")
+def order_lines(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """The items under their delivered orders; ``record_no`` is the item's."""
+    return lookup(items, orders.drop("record_no"), "order_id", how)
+
+
+def first_lines(
+    items: DataFrame, orders: DataFrame, key: Keys = ITEM_KEY, how: str = "inner", **measures: str
+) -> DataFrame:
+    """The ``order_lines`` of each key's first known item record, with ``measures`` over them all.
+
+    The join brings an order's records together, so choosing among them afterwards needs no shuffle
+    of its own, unless a hot order had to be split.
+    """
+    own = (name for name in orders.columns if name not in ("order_id", "record_no"))
+    of_order = {name: f"any_value({name})" for name in own}
+    return _priced(first_per_key(order_lines(items, orders, how), key, **of_order | measures))
 
 
 def with_calendar_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -118,3 +134,7 @@ def lookup_counts() -> dict[str, str]:
     return {"cleaned": "count(*)"} | {
         f"with_{stem}": f"count_if({has_keys(n)})" for n, stem in stages
     }
+
+
+def _priced(items: DataFrame) -> DataFrame:
+    return derive(items, total_revenue="price + freight_value")

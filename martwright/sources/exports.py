@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.ids import pack_ids
 from martwright.session import apply_defaults, in_parallel
 from martwright.sources.csv_files import locate_source, read_source
 from martwright.sources.schemas import SOURCES
@@ -78,6 +79,10 @@ class Exports:
             lambda name: " AND ".join(f"{key} IS NOT NULL" for key in SOURCES[name].key) or "true"
         )
 
+    def packed(self) -> Self:
+        """The same records with packed ids, which join only with other packed ids."""
+        return type(self)(self.spark, self.names, lambda name: pack_ids(self._open(name)))
+
     def staged(self, folder: str, names: Collection[str]) -> Self:
         """These sources copied to Parquet, so that text is parsed once and later scans prune."""
 

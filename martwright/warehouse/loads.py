@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import money_total
 from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
@@ -26,8 +27,9 @@ from martwright.plans.combinations import item_weight, with_filled_delivery_days
 from martwright.plans.dimensions import clean_address, label_products, product_medians
 from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
+from martwright.sources.schemas import ITEM_KEY
 from martwright.sources.tables import InsertOnlyTable
-from martwright.storage import checkpoint, save, temporary_folder
+from martwright.storage import COMPACT, checkpoint, save, temporary_folder
 from martwright.warehouse.live_schema import LIVE_FACTS
 from martwright.warehouse.schema import DIM_DATE, DIMENSIONS, ENTITY_DIMENSIONS, FACT_ORDERS
 from martwright.warehouse.store import Warehouse
@@ -60,7 +62,8 @@ def load_dimension(exports: Exports, warehouse: Warehouse, entity: str) -> int:
     Only the new rows are cleaned, but their gaps take the medians of all products delivered.
     """
     table = warehouse.table(ENTITY_DIMENSIONS[entity])
-    first = first_per_key(exports[f"{entity}s"], table.spec.key)
+    records = exports[f"{entity}s"].drop("customer_unique_id", "export_date")
+    first = first_per_key(records, table.spec.key)
     if entity != "product":
         new = _new_with_keys(first, table, warehouse)
         return _append(table, derive(new, **clean_address(entity)))
@@ -108,7 +111,7 @@ def load_facts_in_portions(
         with cleaned_lines(exports, warehouse, years) as cleaned:
             _count_lookups(cleaned)
             in_turn = f"monotonically_increasing_id() % {portions}"
-            new = derive(table.absent(as_facts(cleaned)), portion=in_turn)
+            new = derive(_new_facts(cleaned, table), portion=in_turn)
             new.write.partitionBy("portion").parquet(staging)
         staged = spark.read.schema(new.schema).parquet(staging)
         for portion in range(portions):
@@ -120,28 +123,40 @@ def cleaned_lines(exports: Exports, warehouse: Warehouse, years: Years) -> Itera
     """Load the dimensions, then clean the order lines of all years and look up their four keys.
 
     The items are read and joined once. The lines are kept until the block ends, and the delivery
-    median, the counts and the facts are all drawn from them.
+    median, the counts and the facts are all drawn from them. Their ``order_id`` is packed.
+
+    The keys of the stored facts go through the last join beside the items, so that each line learns
+    whether it ``is_stored`` without being shuffled once more.
     """
+    packed = exports.packed()
 
     def store_lines() -> DataFrame:
         load_dimensions(exports, warehouse, years)
         ids_of = partial(_id_lookup, exports, warehouse)
         customers, products, sellers = in_parallel(warehouse.spark, ids_of, ENTITY_DIMENSIONS)
-        items, orders = together(
+        items, stored, orders = together(
             warehouse.spark,
-            lambda: lines.usable_items(exports["order_items"], products, sellers, **item_weight()),
-            lambda: lines.with_calendar_day(_orders(exports, customers), warehouse.read(DIM_DATE)),
+            lambda: lines.known_items(packed["order_items"], products, sellers),
+            lambda: project(warehouse.table(FACT_ORDERS).read(), *ITEM_KEY, is_fact="true"),
+            lambda: lines.with_calendar_day(_orders(packed, customers), warehouse.read(DIM_DATE)),
+        )
+        marked = lines.first_lines(
+            stack([items, pack_ids(stored)]),
+            orders,
+            **item_weight(),
+            is_stored="bool_or(is_fact IS NOT NULL)",
+            is_exported="bool_or(is_fact IS NULL)",
         )
-        needed = (*_GIVEN_COLUMNS, "purchase_year", "item_weight")
-        return save(lines.order_lines(items, orders).selectExpr(*needed), folder, "lines")
+        needed = (*_GIVEN_COLUMNS, "purchase_year", "item_weight", "is_stored")
+        return save(marked.where("is_exported").selectExpr(*needed), folder, "lines", **COMPACT)
 
     with temporary_folder(warehouse.spark, "lines") as folder:
-        yield with_filled_delivery_days(exports, store_lines)
+        yield with_filled_delivery_days(packed, store_lines)
 
 
 def as_facts(cleaned: DataFrame) -> DataFrame:
     """The fact columns of the cleaned lines that have all their keys."""
-    return cleaned.where(lines.has_keys()).select(*_GIVEN_COLUMNS)
+    return unpack_ids(cleaned.where(lines.has_keys()).select(*_GIVEN_COLUMNS))
 
 
 def insert_facts(cleaned: DataFrame, warehouse: Warehouse) -> FactLoad:
@@ -150,7 +165,7 @@ def insert_facts(cleaned: DataFrame, warehouse: Warehouse) -> FactLoad:
     load_no = table.next_load()
     inserted, by_year = together(
         warehouse.spark,
-        lambda: _append(table, table.absent(as_facts(cleaned))),
+        lambda: _append(table, _new_facts(cleaned, table)),
         lambda: _count_lookups(cleaned),
     )
     return FactLoad(load_no, inserted, by_year)
@@ -175,10 +190,17 @@ def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _id_lookup(exports: Exports, warehouse: Warehouse, entity: str) -> DataFrame:
-    """Every id that is delivered or stored, with its delivered records counted and any key."""
+    """Every delivered or stored id, packed, with its delivered records counted and any key."""
     delivered = project(exports[f"{entity}s"], f"{entity}_id", is_delivered="true")
     measures = {f"{entity}_key": f"max({entity}_key)", f"{entity}_records": "count(is_delivered)"}
-    return summarize(stack([delivered, stored_keys(warehouse, entity)]), f"{entity}_id", **measures)
+    every_id = pack_ids(stack([delivered, stored_keys(warehouse, entity)]))
+    return summarize(every_id, f"{entity}_id", **measures)
+
+
+def _new_facts(cleaned: DataFrame, table: InsertOnlyTable) -> DataFrame:
+    if "is_stored" in cleaned.columns:
+        return as_facts(cleaned.where("NOT is_stored"))
+    return table.absent(as_facts(cleaned))
 
 
 def _orders(exports: Exports, customers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import project
+from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.plans.star import ATTRIBUTES, CALENDAR_COLUMNS
 from martwright.session import apply_defaults
 from martwright.sources.tables import Kind, TableSpec
@@ -41,8 +42,9 @@ class StoredStar:
         for entity, attributes in ATTRIBUTES.items():
             if wanted := [name for name in (f"{entity}_id", *attributes) if name in columns]:
                 key = f"{entity}_key"
-                rows = rows.join(self.dimensions[entity].selectExpr(key, *wanted), key)
-        return rows.selectExpr(*columns)
+                dimension = self.dimensions[entity].selectExpr(key, *wanted)
+                rows = pack_ids(rows).join(pack_ids(dimension), key)
+        return unpack_ids(rows).selectExpr(*columns)
 
     def where(self, condition: str) -> Self:
         """The star view of only the facts that meet a condition on the fact table's columns."""

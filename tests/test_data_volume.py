@@ -5,9 +5,15 @@ from typing import NamedTuple
 
 import pytest
 
+from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.sources.exports import Exports
+from martwright.warehouse import loads
+from martwright.warehouse.store import Warehouse
+from tests.samples import order, write_exports
+from tests.support import rows_of
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
+ORDERS, ITEMS = 2000, 20_000
 
 
 class Shuffled(NamedTuple):
@@ -19,6 +25,31 @@ def hex_id(*parts):
     return md5(repr(parts).encode()).hexdigest()
 
 
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    """Exports in which the items far outnumber all other records."""
+    bought, received = "2017-01-01 00:00:00", "2017-01-09 00:00:00"
+    folder = write_exports(
+        tmp_path_factory.mktemp("shop"),
+        orders=[order(hex_id(n), hex_id("c", n % 200), bought, received) for n in range(ORDERS)],
+        order_items=[
+            (hex_id(n % ORDERS), n, hex_id("p", n % 97), hex_id("s", n % 53), None, 1, 1)
+            for n in range(ITEMS)
+        ],
+        customers=[(hex_id("c", n), None, None, None, None) for n in range(200)],
+        products=[(hex_id("p", n), None, 1, 1, 1, 1) for n in range(97)],
+        sellers=[(hex_id("s", n), None, None, None) for n in range(53)],
+    )
+    return Exports.from_parquet(spark, folder)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, shop, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+    assert loads.load_facts(shop, warehouse) == ITEMS
+    return warehouse
+
+
 @pytest.fixture
 def shuffled(spark, configure):
     """Run a job without automatic broadcasts, and tell the rows and bytes that it shuffled."""
@@ -48,3 +79,16 @@ def test_csv_lines_do_not_move_to_meet_their_header(spark, tmp_path, shuffled):
     (tmp_path / "sellers.csv").write_text("\n".join([SELLER_HEADER, *records]))
     moved = shuffled(lambda: Exports.from_csv(spark, str(tmp_path))["sellers"].collect())
     assert 0 < moved.rows < 2100
+
+
+def test_any_id_survives_packing_and_stays_apart_from_all_others(spark):
+    texts = [None, "", "a", "0a", "0A", "61", "6100", "6101", "a\x00", "\x01", " ab", "é😀", "ab\n"]
+    ids = [(text,) for text in (*texts, hex_id())]
+    short = pack_ids(spark.createDataFrame(ids, "order_id string"))
+    assert rows_of(unpack_ids(short)) == ids
+    assert short.distinct().count() == len(ids) and len(short.collect()[-1].order_id) == 17
+
+
+def test_a_reload_moves_the_items_once_per_join_and_the_stored_keys_once(shop, loaded, shuffled):
+    assert shuffled(lambda: loads.load_facts(shop, loaded)).rows < 5 * ITEMS
+    assert loaded.star().facts.count() == ITEMS
