@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from martwright.functions.numbers import money, money_total, round_quotient
 from martwright.functions.times import whole_days
 from martwright.operators.frames import derive
+from martwright.operators.ids import packed
 from martwright.plans.star import Star
 
 # The analyses and gold tables show 0 where no amount is known; the SQL reports show null.
 REVENUE = money_total("total_revenue")
 REVENUE_OR_NULL = money("sum(total_revenue)")
 
-ORDERS = "count(DISTINCT order_id)"
+ORDERS = f"count(DISTINCT {packed('order_id')})"
 ITEMS = "count(*)"
 LATE_ITEMS = "count_if(is_late)"
 MEAN_REVIEW = "avg(review_score)"

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pytest
 
 from martwright.operators.ids import pack_ids, unpack_ids
+from martwright.reports import gold
 from martwright.sources.exports import Exports
 from martwright.warehouse import loads
 from martwright.warehouse.store import Warehouse
@@ -92,3 +93,7 @@ def test_any_id_survives_packing_and_stays_apart_from_all_others(spark):
 def test_a_reload_moves_the_items_once_per_join_and_the_stored_keys_once(shop, loaded, shuffled):
     assert shuffled(lambda: loads.load_facts(shop, loaded)).rows < 5 * ITEMS
     assert loaded.star().facts.count() == ITEMS
+
+
+def test_orders_are_counted_by_less_than_their_ids(loaded, shuffled):
+    assert shuffled(gold.monthly_revenue(loaded.star()).collect).size < 32 * ORDERS
