@@ -5,14 +5,15 @@ when it is run again.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from martwright.functions.numbers import money_total
 from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.operators.joins import lookup
 from martwright.operators.picks import last_per_key
-from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import ITEM_KEY, SOURCES, WAREHOUSE_SOURCES
@@ -76,23 +77,27 @@ def recover_dimensions(exports: Exports, warehouse: Warehouse) -> DataFrame:
     by the key of the id that the exports give that fact. Returns the repaired facts with their
     number of ``repaired_keys``. Fails if orphans remain, as when the exports lack their items.
     """
-    checked = with_key_checks(warehouse.star())
-    lost = " + ".join(f"int(has_{entity} IS NULL)" for entity in ENTITY_DIMENSIONS)
-    orphans = derive(checked, repaired_keys=lost).where("repaired_keys > 0")
+    star = warehouse.star()
+    facts = pack_ids(star.facts)
+    keys = {f"{entity}_key": f"has_{entity}" for entity in ENTITY_DIMENSIONS}
+    lost = " + ".join(f"int({found} IS NULL)" for found in keys.values())
+    # Only keys go through the checks; the facts' other columns move once, to meet the result.
+    checked = with_key_checks(replace(star, facts=facts))
+    orphans = project(checked, *ITEM_KEY, *keys.values(), repaired_keys=lost)
     for entity, spec in ENTITY_DIMENSIONS.items():
         if not warehouse.table(spec).absent(exports[f"{entity}s"]).isEmpty():
             loads.load_dimension(exports, warehouse, entity)
 
-    orders = lines.delivered_orders(exports["orders"], loads.stored_keys(warehouse, "customer"))
-    due = lines.order_lines(loads.keyed_items(exports["order_items"], warehouse), orders)
-    keys = {f"{entity}_key": f"has_{entity}" for entity in ENTITY_DIMENSIONS}
+    keyed = loads.keyed_lines(exports, warehouse)
+    due = project(keyed, *ITEM_KEY, due=f"struct({', '.join(keys)})")
+    damaged = facts.join(orphans.where("repaired_keys > 0"), list(ITEM_KEY))
     repaired = (
         f"if({keys[name]}, {name}, due.{name}) AS {name}" if name in keys else name
         for name in FACT_ORDERS.columns
     )
     changes = checkpoint(
         project(
-            lookup(orphans, project(due, *ITEM_KEY, due=f"struct({', '.join(keys)})"), ITEM_KEY),
+            unpack_ids(lookup(damaged, due, ITEM_KEY)),
             *ITEM_KEY,
             "repaired_keys",
             before=f"struct({', '.join(FACT_ORDERS.columns)})",

@@ -183,10 +183,14 @@ def keyed_orders(exports: Exports, warehouse: Warehouse) -> DataFrame:
     return _orders(exports, stored_keys(warehouse, "customer")).join(calendar, "date_key", "semi")
 
 
-def keyed_items(items: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The item columns of the facts, for items whose product and seller are stored."""
-    products, sellers = stored_keys(warehouse, "product"), stored_keys(warehouse, "seller")
-    return lines.usable_items(items, products, sellers)
+def keyed_lines(exports: Exports, warehouse: Warehouse) -> DataFrame:
+    """The lines whose customer, product and seller are stored, with their keys and packed ids."""
+    packed = exports.packed()
+    customers, products, sellers = (
+        pack_ids(stored_keys(warehouse, entity)) for entity in ENTITY_DIMENSIONS
+    )
+    items = lines.known_items(packed["order_items"], products, sellers)
+    return lines.first_lines(items, lines.delivered_orders(packed["orders"], customers))
 
 
 def _id_lookup(exports: Exports, warehouse: Warehouse, entity: str) -> DataFrame:

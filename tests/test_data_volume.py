@@ -8,7 +8,7 @@ import pytest
 from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.reports import gold
 from martwright.sources.exports import Exports
-from martwright.warehouse import loads
+from martwright.warehouse import corrections, loads, schema
 from martwright.warehouse.store import Warehouse
 from tests.samples import order, write_exports
 from tests.support import rows_of
@@ -97,3 +97,11 @@ def test_a_reload_moves_the_items_once_per_join_and_the_stored_keys_once(shop, l
 
 def test_orders_are_counted_by_less_than_their_ids(loaded, shuffled):
     assert shuffled(gold.monthly_revenue(loaded.star()).collect).size < 32 * ORDERS
+
+
+def test_a_recovery_checks_keys_without_moving_whole_facts(shop, loaded, warehouse, shuffled):
+    for spec in schema.STAR_TABLES:
+        survivors = "seller_key > 1" if spec == schema.DIM_SELLERS else "true"
+        warehouse.table(spec).append(loaded.table(spec).read().where(survivors))
+    assert shuffled(lambda: corrections.recover_dimensions(shop, warehouse)).size < 440 * ITEMS
+    assert warehouse.star().select("seller_id").count() == ITEMS
