@@ -8,6 +8,7 @@ import pytest
 from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.reports import gold
 from martwright.sources.exports import Exports
+from martwright.sources.schemas import WAREHOUSE_SOURCES
 from martwright.warehouse import corrections, loads, schema
 from martwright.warehouse.store import Warehouse
 from tests.samples import order, write_exports
@@ -105,3 +106,10 @@ def test_a_recovery_checks_keys_without_moving_whole_facts(shop, loaded, warehou
         warehouse.table(spec).append(loaded.table(spec).read().where(survivors))
     assert shuffled(lambda: corrections.recover_dimensions(shop, warehouse)).size < 440 * ITEMS
     assert warehouse.star().select("seller_id").count() == ITEMS
+
+
+def test_items_that_were_packed_for_an_earlier_join_load_as_they_are(spark, worked, warehouse):
+    sources = {name: worked[name] for name in WAREHOUSE_SOURCES}
+    sources["order_items"] = pack_ids(sources["order_items"].where("order_id = 'o3'"))
+    assert loads.load_facts(Exports.from_frames(spark, sources), warehouse) == 2
+    assert rows_of(warehouse.star().select("order_id")) == [("o3",)] * 2
