@@ -41,6 +41,10 @@ DIMENSION_SOURCES = ("customers", "products", "sellers", "category_translation")
 # Nothing refers to a fact's own key, so the table may hand it out with gaps, without a sort.
 _GIVEN_COLUMNS = tuple(name for name in FACT_ORDERS.columns if name != FACT_ORDERS.surrogate)
 
+# Facts are dealt to portions in runs, as an order's lines compress well only side by side.
+_LONGEST_RUN = 256
+_RUNS_PER_PORTION = 128
+
 
 class FactLoad(NamedTuple):
     """A finished load. ``by_year`` has the ``lines.lookup_counts`` and the ``left_out_revenue``."""
@@ -110,9 +114,10 @@ def load_facts_in_portions(
     with temporary_folder(spark, "facts") as staging:
         with cleaned_lines(exports, warehouse, years) as cleaned:
             _count_lookups(cleaned)
-            in_turn = f"monotonically_increasing_id() % {portions}"
-            new = derive(_new_facts(cleaned, table), portion=in_turn)
-            new.write.partitionBy("portion").parquet(staging)
+            new = _new_facts(cleaned, table)
+            run = min(_LONGEST_RUN, 1 + new.count() // (portions * _RUNS_PER_PORTION))
+            new = derive(new, portion=f"(monotonically_increasing_id() DIV {run}) % {portions}")
+            new.write.partitionBy("portion").parquet(staging, **COMPACT)
         staged = spark.read.schema(new.schema).parquet(staging)
         for portion in range(portions):
             yield _append(table, staged.where(f"portion = {portion}"))

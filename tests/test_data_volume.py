@@ -113,3 +113,9 @@ def test_items_that_were_packed_for_an_earlier_join_load_as_they_are(spark, work
     sources["order_items"] = pack_ids(sources["order_items"].where("order_id = 'o3'"))
     assert loads.load_facts(Exports.from_frames(spark, sources), warehouse) == 2
     assert rows_of(warehouse.star().select("order_id")) == [("o3",)] * 2
+
+
+def test_a_portion_keeps_the_lines_of_most_orders_together(shop, warehouse):
+    committed = next(loads.load_facts_in_portions(shop, warehouse, portions=3))
+    assert ITEMS / 4 < committed < ITEMS / 2
+    assert warehouse.star().select("order_id").distinct().count() < ORDERS / 2
