@@ -121,19 +121,20 @@ def restate_facts(
     """
     latest = {name: exports[name] for name in WAREHOUSE_SOURCES}
     latest |= {
-        name: last_per_key(latest[name], SOURCES[name].key) for name in ("orders", "order_items")
+        name: last_per_key(pack_ids(latest[name]), SOURCES[name].key)
+        for name in ("orders", "order_items")
     }
-    table, key = warehouse.table(FACT_ORDERS), FACT_ORDERS.surrogate
+    table = warehouse.table(FACT_ORDERS)
     corrected = Exports.from_frames(exports.spark, latest)
     with loads.cleaned_lines(corrected, warehouse, years) as cleaned:
-        target = project(loads.as_facts(cleaned), *ITEM_KEY, due="struct(*)")
-        stored = project(table.read().drop("load_no"), *ITEM_KEY, before="struct(*)")
-        compared = checkpoint(stored.join(target, list(ITEM_KEY), "full"))
+        target = _by_item(loads.as_facts(cleaned), "due")
+        stored = _by_item(table.read().drop("load_no"), "was")
+        compared = unpack_ids(checkpoint(stored.join(target, list(ITEM_KEY), "full")))
 
     shown = sorted(set(FACT_ORDERS.columns).difference(WORKING_COLUMNS))
     differing = ", ".join(f"if(before.{name} <=> after.{name}, NULL, '{name}')" for name in shown)
-    compared = derive(compared, after=f"if(due IS NULL, NULL, struct(before.{key}, due.*))")
-    compared = derive(compared.drop("due"), changed_columns=f"concat_ws(',', {differing})")
+    compared = project(compared, *ITEM_KEY, before=_whole_fact("was"), after=_whole_fact("due"))
+    compared = derive(compared, changed_columns=f"concat_ws(',', {differing})")
     change_type = """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted'
         WHEN changed_columns = '' THEN 'unchanged' ELSE 'updated' END"""
     judged = derive(
@@ -155,3 +156,17 @@ def restate_facts(
         review_score="after.review_score",
         delivery_days="after.delivery_days",
     )
+
+
+def _by_item(facts: DataFrame, side: str) -> DataFrame:
+    """Each fact's packed business key, and its other columns as the struct ``side``."""
+    others = ", ".join(name for name in facts.columns if name not in ITEM_KEY)
+    return project(pack_ids(facts), *ITEM_KEY, **{side: f"struct({others})"})
+
+
+def _whole_fact(side: str) -> str:
+    """One side of a comparison as a fact again, under the surrogate key that it ``was`` given."""
+    surrogate = FACT_ORDERS.surrogate
+    keys = {name: name for name in ITEM_KEY} | {surrogate: f"was.{surrogate}"}
+    fields = (f"{keys.get(name, f'{side}.{name}')} AS {name}" for name in FACT_ORDERS.columns)
+    return f"if({side} IS NULL, NULL, struct({', '.join(fields)}))"

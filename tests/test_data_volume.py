@@ -119,3 +119,8 @@ def test_a_portion_keeps_the_lines_of_most_orders_together(shop, warehouse):
     committed = next(loads.load_facts_in_portions(shop, warehouse, portions=3))
     assert ITEMS / 4 < committed < ITEMS / 2
     assert warehouse.star().select("order_id").distinct().count() < ORDERS / 2
+
+
+def test_a_restatement_compares_facts_under_one_packed_key(shop, loaded, shuffled):
+    assert shuffled(lambda: corrections.restate_facts(shop, loaded)).size < 360 * ITEMS
+    assert not loaded.table(schema.FACT_ORDERS).corrections()
