@@ -7,6 +7,7 @@ from martwright.plans.calendar import session_years
 from martwright.plans.master import Cleaning
 from martwright.quality import audits, profile
 from martwright.sources.exports import Exports
+from martwright.storage import temporary_folder
 from martwright.storage import save, scratch_folder
 
 
@@ -22,7 +23,8 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many values the master cleaning fills in each column, and the medians it uses."""
-    fills = Cleaning(Exports.from_parquet(spark, source_dir)).null_fills()
+    with temporary_folder(spark, "lines") as folder:
+        fills = Cleaning(Exports.from_parquet(spark, source_dir), folder).null_fills()
     return derive(fills, row_count="bigint(row_count)", null_count="bigint(null_count)")
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import pytest
 
 from martwright.operators.ids import pack_ids, unpack_ids
+from martwright.plans.master import save_master
 from martwright.reports import gold
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import WAREHOUSE_SOURCES
@@ -124,3 +125,7 @@ def test_a_portion_keeps_the_lines_of_most_orders_together(shop, warehouse):
 def test_a_restatement_compares_facts_under_one_packed_key(shop, loaded, shuffled):
     assert shuffled(lambda: corrections.restate_facts(shop, loaded)).size < 360 * ITEMS
     assert not loaded.table(schema.FACT_ORDERS).corrections()
+
+
+def test_the_master_table_and_its_figures_share_one_join(shop, tmp_path, shuffled):
+    assert shuffled(lambda: save_master(shop, str(tmp_path))).rows < 4 * ITEMS
