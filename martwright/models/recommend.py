@@ -6,18 +6,20 @@ rule from any product that the customer owns, or its plain popularity if that is
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.quality import save_quality
 from martwright.operators.frames import derive, project, stack, summarize
+from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.operators.joins import lookup
 from martwright.operators.pairs import shared_pairs
-from martwright.operators.ranking import number_within
+from martwright.operators.ranking import number_rows, number_within
 from martwright.plans.star import Star
-from martwright.session import together
-from martwright.storage import checkpoint, save
+from martwright.session import in_parallel, together
+from martwright.storage import COMPACT, checkpoint, save
 
 # A rule is weakened as if its product had been in this many more orders, all without the other.
 SHRINKAGE = 10
@@ -32,22 +34,31 @@ def recommend_products(star: Star, cutoff: date, folder: str, count: int = 10) -
     """Store and return new products for each customer known at ``cutoff``, best first.
 
     Purchases from the cutoff on serve only to report the hits, beside those of recommending the
-    products with the most buyers.
+    products with the most buyers. Customers and products go by numbers until the lists are final,
+    as the offers far outnumber the purchases.
     """
     lines = star.select("order_id", *_PURCHASE, "purchase_date")
     marked = project(lines, "order_id", *_PURCHASE, known=f"purchase_date < DATE'{cutoff}'")
-    purchases = checkpoint(marked.distinct())
+    purchases = checkpoint(pack_ids(marked).distinct())
+    spark = purchases.sparkSession
+    numbers = dict(zip(_PURCHASE, in_parallel(spark, partial(_numbers, purchases), _PURCHASE)))
+    for column, table in numbers.items():
+        purchases = _translate(purchases, column, table.select("id", "number"))
+    purchases = checkpoint(purchases)
     history, later = purchases.where("known"), purchases.where("NOT known")
     owned = checkpoint(history.select(*_PURCHASE).distinct())
     of_returning = lookup(owned, later.select("customer_id").distinct(), "customer_id")
 
-    stored, baseline_hits = together(
-        history.sparkSession,
-        lambda: save(best_unowned(owned, learn_rules(history), count), folder, "recommendations"),
+    lists, baseline_hits = together(
+        spark,
+        lambda: checkpoint(best_unowned(owned, learn_rules(history), count)),
         lambda: count_hits(best_unowned(of_returning, most_bought(owned), count), later),
     )
-    figures = {"hits": count_hits(stored, later), "baseline_hits": baseline_hits}
-    save_quality(stored.sparkSession, folder, "recommendations", **figures)
+    figures = {"hits": count_hits(lists, later), "baseline_hits": baseline_hits}
+    for column, table in reversed(numbers.items()):
+        lists = _translate(lists, column, table.select("number", "id"))
+    stored = save(unpack_ids(lists), folder, "recommendations", **COMPACT)
+    save_quality(spark, folder, "recommendations", **figures)
     return stored
 
 
@@ -117,6 +128,18 @@ def count_hits(recommendations: DataFrame, purchases: DataFrame) -> int:
     return followed.select("customer_id").distinct().count()
 
 
+def _numbers(purchases: DataFrame, column: str) -> DataFrame:
+    """Each packed ``id`` of a column with a ``number`` that sorts as its text does."""
+    ids = unpack_ids(purchases.select(column).distinct())
+    return project(pack_ids(number_rows(ids, column).rows), id=column, number="position")
+
+
+def _translate(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+    """Replace each value of a column, found in the first column of ``pairs``, by the second."""
+    paired = lookup(rows, pairs.toDF(column, "translated"), column)
+    return derive(paired, **{column: "translated"}).select(*rows.columns)
+
+
 def _promising(passes: list[DataFrame], count: int) -> DataFrame:
     """The last rule met of each trigger whose further rules could enter the customer's list."""
     unfinished = passes[-1].where("position = depth AND group_size > depth")

@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import derive
+from martwright.operators.ids import unpack_ids
 from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
@@ -68,34 +69,35 @@ class ExportStar:
 
     def __init__(self, exports: Exports, years: Years = DEFAULT_YEARS):
         self.exports = exports
+        self._packed = exports.packed()
         self.years = years
 
     def select(self, *columns: str) -> DataFrame:
         """The given star view columns. Only those that medians fill start a job now."""
         wanted = set(columns)
-        rows = lines.order_lines(self._items(wanted), self._orders(wanted))
+        weight = item_weight() if "delivery_days" in wanted else {}
+        rows = lines.first_lines(self._items(wanted), self._orders(wanted), **weight)
         if "delivery_days" in wanted:
             needed = {*wanted, *ITEM_KEY, "purchase_date", "item_weight"}
             narrow = rows.selectExpr(*(name for name in rows.columns if name in needed))
-            rows = with_filled_delivery_days(self.exports, lambda: checkpoint(narrow))
+            rows = with_filled_delivery_days(self._packed, lambda: checkpoint(narrow))
         rows = rows.where(self.years.contain("purchase_date"))
         if "order_item_key" in wanted:
             # The local sort makes a task that runs twice number its rows the same way.
             rows = rows.sortWithinPartitions(*ITEM_KEY)
             rows = derive(rows, order_item_key="monotonically_increasing_id() + 1")
-        return rows.selectExpr(*columns)
+        return unpack_ids(rows).selectExpr(*columns)
 
     def _items(self, wanted: set[str]) -> DataFrame:
         products, sellers = self._lookup("product", wanted), self._lookup("seller", wanted)
-        weight = item_weight() if "delivery_days" in wanted else {}
-        return lines.usable_items(self.exports["order_items"], products, sellers, **weight)
+        return lines.known_items(self._packed["order_items"], products, sellers)
 
     def _orders(self, wanted: set[str]) -> DataFrame:
-        orders = lines.delivered_orders(self.exports["orders"], self._lookup("customer", wanted))
+        orders = lines.delivered_orders(self._packed["orders"], self._lookup("customer", wanted))
         if "review_score" in wanted:
-            orders = lines.with_review(orders, self.exports["reviews"])
+            orders = lines.with_review(orders, self._packed["reviews"])
         if wanted.intersection(PAYMENT_COLUMNS):
-            orders = lines.with_payment(orders, self.exports["payments"])
+            orders = lines.with_payment(orders, self._packed["payments"])
         fields = calendar_fields("purchase_date")
         calendar = {name: fields[field] for name, field in CALENDAR_COLUMNS.items()}
         return derive(lines.in_fact_terms(orders), **calendar)
@@ -105,12 +107,12 @@ class ExportStar:
         is_weighed = "delivery_days" in wanted and entity != "customer"
         count = lines.record_count(entity) if is_weighed else {}
         if not attributes:
-            return (lines.counted_ids if is_weighed else lines.known_ids)(self.exports, entity)
-        first = first_per_key(self.exports[f"{entity}s"], f"{entity}_id", **count)
+            return (lines.counted_ids if is_weighed else lines.known_ids)(self._packed, entity)
+        first = first_per_key(self._packed[f"{entity}s"], f"{entity}_id", **count)
         if entity != "product":
             cleaned = derive(first, **clean_address(entity))
         else:
-            cleaned = label_products(first, self.exports["category_translation"])
+            cleaned = label_products(first, self._packed["category_translation"])
             if wanted.intersection(PRODUCT_MEASURES):
                 cleaned = fill_with(cleaned, product_medians(first))
         return cleaned.selectExpr(f"{entity}_id", *attributes, *count)

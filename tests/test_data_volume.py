@@ -1,12 +1,15 @@
 """How much the jobs shuffle and store. All ids and records are made up for the tests."""
 
+from datetime import date
 from hashlib import md5
 from typing import NamedTuple
 
 import pytest
 
+from martwright.models.recommend import recommend_products
 from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.plans.master import save_master
+from martwright.plans.star import ExportStar
 from martwright.reports import gold
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import WAREHOUSE_SOURCES
@@ -129,3 +132,8 @@ def test_a_restatement_compares_facts_under_one_packed_key(shop, loaded, shuffle
 
 def test_the_master_table_and_its_figures_share_one_join(shop, tmp_path, shuffled):
     assert shuffled(lambda: save_master(shop, str(tmp_path))).rows < 4 * ITEMS
+
+
+def test_offers_travel_without_their_ids(shop, tmp_path, shuffled):
+    moved = shuffled(lambda: recommend_products(ExportStar(shop), date(2018, 1, 1), str(tmp_path)))
+    assert moved.size < 700 * ITEMS
