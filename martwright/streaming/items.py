@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.frames import derive, project, stack, summarize
-from martwright.operators.joins import restrict
+from martwright.operators.ids import pack_ids, unpack_ids
+from martwright.operators.joins import FILTER_KEYS, restrict
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, in_months
 from martwright.reports.gold import with_monthly_rates
@@ -42,7 +43,8 @@ def stream_facts(
 
     def load(batch: DataFrame, load_no: int) -> None:
         products, sellers = stored_keys(warehouse, "product"), stored_keys(warehouse, "seller")
-        arrived = checkpoint(_lines_of(batch, orders, products, sellers))
+        every_column = _lines_of(batch, orders, products, sellers)
+        arrived = checkpoint(every_column.select(*LIVE_FACTS.columns))
         stored = _stored_lines(table, arrived, load_no)
         table.merge(table.changes(arrived, stored, _EARLIER_RECORD), load_no)
 
@@ -97,12 +99,17 @@ def live_monthly_revenue(warehouse: Warehouse) -> DataFrame:
 def _lines_of(
     batch: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """The order lines of a batch of items, for which each side is cut down to the ids in it."""
+    """The order lines of a batch of items. A side of which it needs few ids is cut down first."""
     sides = {"order_id": orders, "product_id": products, "seller_id": sellers}
-    orders, products, sellers = in_parallel(
-        orders.sparkSession, lambda key: restrict(sides[key], batch.select(key)), sides
-    )
-    return lines.order_lines(lines.usable_items(batch, products, sellers), orders)
+    ids = summarize(batch, **{key: f"approx_count_distinct({key})" for key in sides}).first()
+
+    def needed(key: str) -> DataFrame:
+        are_few = ids[key] <= 2 * FILTER_KEYS
+        return pack_ids(restrict(sides[key], batch.select(key)) if are_few else sides[key])
+
+    orders, products, sellers = in_parallel(orders.sparkSession, needed, sides)
+    items = lines.known_items(pack_ids(batch), products, sellers)
+    return unpack_ids(lines.first_lines(items, orders))
 
 
 def _stored_lines(table: MergedTable, arrived: DataFrame, load_no: int) -> DataFrame:

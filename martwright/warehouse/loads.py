@@ -185,7 +185,8 @@ def stored_keys(warehouse: Warehouse, entity: str) -> DataFrame:
 def keyed_orders(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """The order columns of the facts, for delivered orders bought on a stored calendar day."""
     calendar = F.broadcast(warehouse.table(DIM_DATE).read())
-    return _orders(exports, stored_keys(warehouse, "customer")).join(calendar, "date_key", "semi")
+    orders = _orders(exports.packed(), pack_ids(stored_keys(warehouse, "customer")))
+    return unpack_ids(orders.join(calendar, "date_key", "semi"))
 
 
 def keyed_lines(exports: Exports, warehouse: Warehouse) -> DataFrame:

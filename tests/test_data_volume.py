@@ -13,6 +13,8 @@ from martwright.plans.star import ExportStar
 from martwright.reports import gold
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import WAREHOUSE_SOURCES
+from martwright.streaming.feeds import read_feed
+from martwright.streaming.items import live_star, stream_facts
 from martwright.warehouse import corrections, loads, schema
 from martwright.warehouse.store import Warehouse
 from tests.samples import order, write_exports
@@ -137,3 +139,10 @@ def test_the_master_table_and_its_figures_share_one_join(shop, tmp_path, shuffle
 def test_offers_travel_without_their_ids(shop, tmp_path, shuffled):
     moved = shuffled(lambda: recommend_products(ExportStar(shop), date(2018, 1, 1), str(tmp_path)))
     assert moved.size < 700 * ITEMS
+
+
+def test_a_large_batch_moves_once_per_join_and_once_to_its_month(shop, loaded, tmp_path, shuffled):
+    shop["order_items"].write.parquet(f"{tmp_path}/inbox")
+    feed = read_feed(shop.spark, f"{tmp_path}/inbox", "order_items")
+    assert shuffled(lambda: stream_facts(feed, shop, loaded).awaitTermination()).rows < 5 * ITEMS
+    assert live_star(loaded).facts.count() == ITEMS
