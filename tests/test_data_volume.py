@@ -146,3 +146,7 @@ def test_a_large_batch_moves_once_per_join_and_once_to_its_month(shop, loaded, t
     feed = read_feed(shop.spark, f"{tmp_path}/inbox", "order_items")
     assert shuffled(lambda: stream_facts(feed, shop, loaded).awaitTermination()).rows < 5 * ITEMS
     assert live_star(loaded).facts.count() == ITEMS
+
+
+def test_the_seller_table_groups_by_packed_ids(loaded, shuffled):
+    assert shuffled(gold.seller_performance(loaded.star()).collect).size < 85 * ITEMS
