@@ -87,13 +87,8 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
         is_blank=r"value IN ('', '\r')",
     )
-    # A split does not know yet if it starts inside quotes, so it counts its records both ways.
-    so_far = "OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
-    lines = derive(lines, parity=f"(sum(quotes) {so_far} - quotes) % 2")
-    counts = {f"starts_{n}": f"count_if(parity = {n} AND NOT is_blank) {so_far}" for n in (0, 1)}
-    lines = checkpoint(derive(lines, **counts))
-
-    totals = {name: f"max({name})" for name in counts}
+    lines = _counted_in_splits(checkpoint(lines))
+    totals = {name: f"max({name})" for name in ("starts_0", "starts_1")}
     splits = summarize(lines, ["file", "split"], quotes="sum(quotes)", **totals)
     in_file, starts = "OVER (PARTITION BY file ORDER BY split)", "if(carry = 0, starts_0, starts_1)"
     splits = derive(splits, carry=f"(sum(quotes) {in_file} - quotes) % 2")
@@ -108,6 +103,24 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return placed.where("NOT (is_whole AND is_blank)")
 
 
+def _counted_in_splits(lines: DataFrame) -> DataFrame:
+    """Add the ``parity`` of the quotes before each line in its split, and the records started.
+
+    A split does not know yet if it starts inside quotes, so it counts its records both ways. Where
+    no line is blank or has an odd number of quotes, line numbers tell both, and nothing is sorted.
+    """
+    uneven = "bool_or(is_blank OR quotes % 2 = 1)"
+    splits = summarize(lines, ["file", "split"], first_line="min(line)", is_uneven=uneven)
+    marked = lines.join(F.broadcast(checkpoint(splits)), ["file", "split"])
+    even = derive(
+        marked.where("NOT is_uneven"), parity="0L", starts_0="line - first_line + 1", starts_1="0L"
+    )
+    so_far = "OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
+    others = derive(marked.where("is_uneven"), parity=f"(sum(quotes) {so_far} - quotes) % 2")
+    counts = {f"starts_{n}": f"count_if(parity = {n} AND NOT is_blank) {so_far}" for n in (0, 1)}
+    return stack([even, checkpoint(derive(others, **counts))])
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """The ``record`` at each position of each file, without its line ending."""
     record = ["file", "position"]

@@ -150,3 +150,15 @@ def test_a_large_batch_moves_once_per_join_and_once_to_its_month(shop, loaded, t
 
 def test_the_seller_table_groups_by_packed_ids(loaded, shuffled):
     assert shuffled(gold.seller_performance(loaded.star()).collect).size < 85 * ITEMS
+
+
+def test_csv_with_one_record_per_line_is_read_in_place(spark, tmp_path, configure, shuffled):
+    configure({"spark.sql.files.maxPartitionBytes": "9000"})
+    records = [f's{n},1,"a, b",x' for n in range(2000)]
+    (tmp_path / "sellers.csv").write_text("\n".join([SELLER_HEADER, *records]))
+
+    def read():
+        sellers = Exports.from_csv(spark, str(tmp_path))["sellers"].select("seller_id", "record_no")
+        assert dict(sellers.collect()) == {f"s{n}": n + 1 for n in range(2000)}
+
+    assert shuffled(read).rows < 100
