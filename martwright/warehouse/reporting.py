@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from martwright.plans.star import Star
 from martwright.reports import customers, delivery, reviews, sales, sellers, trends
 from martwright.session import in_parallel, together
-from martwright.storage import checkpoint, save
+from martwright.storage import COMPACT, checkpoint, save
 from martwright.warehouse.schema import DIMENSIONS, FACT_ORDERS, STAR_TABLES
 from martwright.warehouse.store import StoredStar, Warehouse
 
@@ -70,6 +70,6 @@ def run_sql_analytics(warehouse: Warehouse, output_dir: str) -> dict[str, DataFr
 
 def _save_reports(star: StoredStar, reports: Reports, output_dir: str) -> dict[str, DataFrame]:
     def run(name: str) -> tuple[str, DataFrame]:
-        return name, save(reports[name](star), output_dir, name)
+        return name, save(reports[name](star), output_dir, name, **COMPACT)
 
     return dict(in_parallel(star.facts.sparkSession, run, reports))
