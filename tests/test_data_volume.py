@@ -15,7 +15,7 @@ from martwright.sources.exports import Exports
 from martwright.sources.schemas import WAREHOUSE_SOURCES
 from martwright.streaming.feeds import read_feed
 from martwright.streaming.items import live_star, stream_facts
-from martwright.warehouse import corrections, loads, reporting, schema
+from martwright.warehouse import corrections, loads, reporting, schema, verify
 from martwright.warehouse.store import Warehouse
 from tests.samples import order, write_exports
 from tests.support import rows_of
@@ -167,3 +167,8 @@ def test_csv_with_one_record_per_line_is_read_in_place(spark, tmp_path, configur
 def test_the_facts_and_the_reports_on_them_are_stored_compactly(loaded, tmp_path):
     stored = [loaded.star().facts, *reporting.run_sql_analytics(loaded, str(tmp_path)).values()]
     assert {file.split(".")[-2] for rows in stored for file in rows.inputFiles()} == {"zstd"}
+
+
+def test_the_health_check_counts_orders_by_less_than_their_ids(loaded, warehouse, shuffled):
+    warehouse.table(schema.FACT_ORDERS).append(loaded.star().facts)
+    assert shuffled(lambda: verify.verify_warehouse(warehouse)).size < 32 * ORDERS
