@@ -10,7 +10,7 @@ from martwright.models.recommend import recommend_products
 from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.plans.master import save_master
 from martwright.plans.star import ExportStar
-from martwright.reports import gold
+from martwright.reports import gold, sales
 from martwright.sources.exports import Exports
 from martwright.sources.schemas import WAREHOUSE_SOURCES
 from martwright.streaming.feeds import read_feed
@@ -172,3 +172,8 @@ def test_the_facts_and_the_reports_on_them_are_stored_compactly(loaded, tmp_path
 def test_the_health_check_counts_orders_by_less_than_their_ids(loaded, warehouse, shuffled):
     warehouse.table(schema.FACT_ORDERS).append(loaded.star().facts)
     assert shuffled(lambda: verify.verify_warehouse(warehouse)).size < 32 * ORDERS
+
+
+@pytest.mark.parametrize("report", [sales.orders_by_hour, sales.revenue_by_payment])
+def test_an_analysis_moves_less_than_the_ids_of_its_orders(loaded, shuffled, report):
+    assert shuffled(lambda: report(loaded.star()).collect()).size < 32 * ORDERS
