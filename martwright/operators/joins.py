@@ -7,24 +7,36 @@ from martwright.operators.frames import Keys, as_list
 
 BROADCAST_ROWS = 1_000_000
 FILTER_KEYS = 500
+HOT_KEY_ROWS = 500_000
 
 # Parquet checks a longer list of values only against its least and its greatest.
 _KEYS_PER_LIST = 10
 _ALL_PARTITIONS = 2**31 - 1
+_HOT_KEY_SIGHTINGS = 200
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Keys, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Keys, how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, however skewed ``rows`` is.
 
     Spark broadcasts the table if it measures small. Otherwise adaptive execution splits a hot
     key's rows over many tasks, but only if both sides come straight from a shuffle. A table that
     was just grouped by the key would be joined in place and rule that out. A ``coalesce`` that
     merges nothing makes Spark forget that grouping, at the cost of moving the smaller side again.
+    Rows that are known not to be ``skewed`` spare it that move.
     """
     keys = as_list(key)
     if how == "inner" and len(table.columns) == len(keys):
         how = "left_semi"
-    return rows.join(table.coalesce(_ALL_PARTITIONS), keys, how)
+    return rows.join(table.coalesce(_ALL_PARTITIONS) if skewed else table, keys, how)
+
+
+def has_hot_key(rows: DataFrame, key: Keys) -> bool:
+    """Whether a key has about ``HOT_KEY_ROWS`` rows or more: an estimate, to choose a plan by."""
+    sightings = min(_HOT_KEY_SIGHTINGS, HOT_KEY_ROWS)
+    seen = rows.select(*as_list(key)).sample(sightings / HOT_KEY_ROWS, seed=0)
+    return not seen.groupBy(*seen.columns).count().where(f"count >= {sightings}").isEmpty()
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:

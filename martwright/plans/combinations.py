@@ -6,20 +6,27 @@ explode. Here each record gets the number of combinations it is part of as a ``w
 so no step has more rows than its source.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from martwright.operators.frames import derive, summarize
+from martwright.functions.times import whole_days
+from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.joins import lookup
 from martwright.operators.medians import Medians, exact_medians, fill_with
 from martwright.plans.dimensions import describe_products
 from martwright.plans.lines import counted_ids
-from martwright.plans.orders import IS_DELIVERED, parse_order_times, with_delivery_measures
-from martwright.session import together
+from martwright.plans.orders import (
+    DELIVERED,
+    IS_DELIVERED,
+    PURCHASED,
+    parse_order_times,
+    with_delivery_measures,
+)
 from martwright.sources.exports import Exports
 from martwright.storage import checkpoint
 
+# Holds for the lines of an order whose records disagree on its delivery days.
+IS_DISPUTED = "fewest_days < most_days"
+
 
 def item_weight() -> dict[str, str]:
     """The measure that counts the combinations of item, product and seller records."""
@@ -36,6 +43,16 @@ def sale_weight() -> dict[str, str]:
     return {"sale_weight": f"sum({_times('order_weight', 'seller_records')})"}
 
 
+def delivery_range() -> dict[str, str]:
+    """Measures of an order's combinations with known delivery days: their range and number."""
+    days = f"if(customer_records > 0, {whole_days(PURCHASED, DELIVERED)}, NULL)"
+    return {
+        "fewest_days": f"min({days})",
+        "most_days": f"max({days})",
+        "timed_weight": f"sum(if({days} IS NULL, 0, customer_records))",
+    }
+
+
 def weighted_orders(exports: Exports) -> DataFrame:
     """The order records of any status that are in a combination, with measures and ``weight``."""
     items = _with_repeats(exports, exports["order_items"], "product", "seller")
@@ -47,22 +64,24 @@ def weigh_orders(exports: Exports, item_weights: DataFrame) -> DataFrame:
     return _weighed(_order_records(exports), item_weights)
 
 
-def with_filled_delivery_days(exports: Exports, store_lines: Callable[[], DataFrame]) -> DataFrame:
-    """Store the order lines of all years, and return them with the median for unknown days.
+def with_filled_delivery_days(exports: Exports, lines: DataFrame) -> DataFrame:
+    """The stored order lines of all years, with the median for unknown days.
 
-    The lines carry their ``item_weight``, so the median needs no second pass over the items. Their
-    ids must be packed if those of the ``exports`` are.
+    The lines carry their ``item_weight`` and their order's ``delivery_range``. The median lies
+    between those of the fewest and of the most days, which mostly agree. Only if they do not are
+    the disputed orders' records read again; their ids must be packed if the ``exports``' are.
     """
-
-    def store_records() -> DataFrame:
-        delivered = _order_records(exports).where("is_delivered")
-        return checkpoint(delivered.select("order_id", "delivery_days", "customer_records"))
-
-    lines, records = together(exports.spark, store_lines, store_records)
-    per_order = summarize(
-        lines.where("item_weight > 0"), "order_id", item_weight="sum(item_weight)"
-    )
-    return fill_with(lines, delivery_median(_weighed(records, per_order)))
+    timed = lines.where("item_weight > 0 AND timed_weight > 0")
+    weight = _times("timed_weight", "item_weight")
+    low, high = exact_medians(timed, ["fewest_days", "most_days"], weight).values()
+    if low == high:
+        return fill_with(lines, {"delivery_days": low})
+
+    agreed = project(timed.where(f"NOT {IS_DISPUTED}"), delivery_days="most_days", weight=weight)
+    per_order = summarize(timed.where(IS_DISPUTED), "order_id", item_weight="sum(item_weight)")
+    records = _weighed(_order_records(exports).where("is_delivered"), per_order)
+    disputed = checkpoint(records.select("delivery_days", "weight"))
+    return fill_with(lines, delivery_median(stack([agreed, disputed])))
 
 
 def weighted_products(exports: Exports, sales: DataFrame) -> DataFrame:

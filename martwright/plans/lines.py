@@ -106,13 +106,20 @@ def usable_items(
     return _priced(first_per_key(known_items(items, products, sellers), ITEM_KEY, **measures))
 
 
-def order_lines(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+def order_lines(
+    items: DataFrame, orders: DataFrame, how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """The items under their delivered orders; ``record_no`` is the item's."""
-    return lookup(items, orders.drop("record_no"), "order_id", how)
+    return lookup(items, orders.drop("record_no"), "order_id", how, skewed)
 
 
 def first_lines(
-    items: DataFrame, orders: DataFrame, key: Keys = ITEM_KEY, how: str = "inner", **measures: str
+    items: DataFrame,
+    orders: DataFrame,
+    key: Keys = ITEM_KEY,
+    how: str = "inner",
+    skewed: bool = True,
+    **measures: str,
 ) -> DataFrame:
     """The ``order_lines`` of each key's first known item record, with ``measures`` over them all.
 
@@ -121,7 +128,8 @@ def first_lines(
     """
     own = (name for name in orders.columns if name not in ("order_id", "record_no"))
     of_order = {name: f"any_value({name})" for name in own}
-    return _priced(first_per_key(order_lines(items, orders, how), key, **of_order | measures))
+    records = order_lines(items, orders, how, skewed)
+    return _priced(first_per_key(records, key, **of_order | measures))
 
 
 def with_calendar_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_fields, session_years
-from martwright.plans.combinations import item_weight, with_filled_delivery_days
+from martwright.plans.combinations import delivery_range, item_weight, with_filled_delivery_days
 from martwright.plans.dimensions import (
     PRODUCT_MEASURES,
     clean_address,
@@ -78,9 +78,9 @@ class ExportStar:
         weight = item_weight() if "delivery_days" in wanted else {}
         rows = lines.first_lines(self._items(wanted), self._orders(wanted), **weight)
         if "delivery_days" in wanted:
-            needed = {*wanted, *ITEM_KEY, "purchase_date", "item_weight"}
+            needed = {*wanted, *ITEM_KEY, "purchase_date", *weight, *delivery_range()}
             narrow = rows.selectExpr(*(name for name in rows.columns if name in needed))
-            rows = with_filled_delivery_days(self._packed, lambda: checkpoint(narrow))
+            rows = with_filled_delivery_days(self._packed, checkpoint(narrow))
         rows = rows.where(self.years.contain("purchase_date"))
         if "order_item_key" in wanted:
             # The local sort makes a task that runs twice number its rows the same way.
@@ -93,7 +93,9 @@ class ExportStar:
         return lines.known_items(self._packed["order_items"], products, sellers)
 
     def _orders(self, wanted: set[str]) -> DataFrame:
-        orders = lines.delivered_orders(self._packed["orders"], self._lookup("customer", wanted))
+        customers = self._lookup("customer", wanted)
+        days = delivery_range() if "delivery_days" in wanted else {}
+        orders = lines.delivered_orders(self._packed["orders"], customers, **days)
         if "review_score" in wanted:
             orders = lines.with_review(orders, self._packed["reviews"])
         if wanted.intersection(PAYMENT_COLUMNS):
@@ -104,7 +106,7 @@ class ExportStar:
 
     def _lookup(self, entity: str, wanted: set[str]) -> DataFrame:
         attributes = [name for name in ATTRIBUTES[entity] if name in wanted]
-        is_weighed = "delivery_days" in wanted and entity != "customer"
+        is_weighed = "delivery_days" in wanted
         count = lines.record_count(entity) if is_weighed else {}
         if not attributes:
             return (lines.counted_ids if is_weighed else lines.known_ids)(self._packed, entity)

@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import money_total
 from martwright.operators.frames import derive, project, stack, summarize
 from martwright.operators.ids import pack_ids, unpack_ids
+from martwright.operators.joins import broadcast_if_small, has_hot_key
 from martwright.operators.medians import fill_with
 from martwright.operators.picks import first_per_key
 from martwright.operators.ranking import number_rows
 from martwright.plans import lines
 from martwright.plans.calendar import DEFAULT_YEARS, Years, calendar_days
-from martwright.plans.combinations import item_weight, with_filled_delivery_days
+from martwright.plans.combinations import (
+    IS_DISPUTED,
+    delivery_range,
+    item_weight,
+    with_filled_delivery_days,
+)
 from martwright.plans.dimensions import clean_address, label_products, product_medians
 from martwright.session import in_parallel, together
 from martwright.sources.exports import Exports
@@ -41,6 +47,9 @@ DIMENSION_SOURCES = ("customers", "products", "sellers", "category_translation")
 # Nothing refers to a fact's own key, so the table may hand it out with gaps, without a sort.
 _GIVEN_COLUMNS = tuple(name for name in FACT_ORDERS.columns if name != FACT_ORDERS.surrogate)
 
+# What the counts of a load need of a line.
+_COUNTED_COLUMNS = (*FACT_ORDERS.key_columns, "total_revenue")
+
 # Facts are dealt to portions in runs, as an order's lines compress well only side by side.
 _LONGEST_RUN = 256
 _RUNS_PER_PORTION = 128
@@ -67,7 +76,7 @@ def load_dimension(exports: Exports, warehouse: Warehouse, entity: str) -> int:
     """
     table = warehouse.table(ENTITY_DIMENSIONS[entity])
     records = exports[f"{entity}s"].drop("customer_unique_id", "export_date")
-    first = first_per_key(records, table.spec.key)
+    first = first_per_key(pack_ids(records), table.spec.key)
     if entity != "product":
         new = _new_with_keys(first, table, warehouse)
         return _append(table, derive(new, **clean_address(entity)))
@@ -99,7 +108,7 @@ def load_facts(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YE
 
 def run_fact_load(exports: Exports, warehouse: Warehouse, years: Years = DEFAULT_YEARS) -> FactLoad:
     """Do ``load_facts``, and also tell what it left out."""
-    with cleaned_lines(exports, warehouse, years) as cleaned:
+    with cleaned_lines(exports, warehouse, years, stored_in_full=False) as cleaned:
         return insert_facts(cleaned, warehouse)
 
 
@@ -112,7 +121,7 @@ def load_facts_in_portions(
     """
     spark, table = warehouse.spark, warehouse.table(FACT_ORDERS)
     with temporary_folder(spark, "facts") as staging:
-        with cleaned_lines(exports, warehouse, years) as cleaned:
+        with cleaned_lines(exports, warehouse, years, stored_in_full=False) as cleaned:
             _count_lookups(cleaned)
             new = _new_facts(cleaned, table)
             run = min(_LONGEST_RUN, 1 + new.count() // (portions * _RUNS_PER_PORTION))
@@ -124,39 +133,24 @@ def load_facts_in_portions(
 
 
 @contextmanager
-def cleaned_lines(exports: Exports, warehouse: Warehouse, years: Years) -> Iterator[DataFrame]:
+def cleaned_lines(
+    exports: Exports, warehouse: Warehouse, years: Years, stored_in_full: bool = True
+) -> Iterator[DataFrame]:
     """Load the dimensions, then clean the order lines of all years and look up their four keys.
 
-    The items are read and joined once. The lines are kept until the block ends, and the delivery
-    median, the counts and the facts are all drawn from them. Their ``order_id`` is packed.
-
-    The keys of the stored facts go through the last join beside the items, so that each line learns
-    whether it ``is_stored`` without being shuffled once more.
+    The items are joined once. The lines are kept until the block ends, and the delivery median, the
+    counts and the facts are all drawn from them. Their ``order_id`` is packed. Without
+    ``stored_in_full``, a line that ``is_stored`` keeps only what the median and the counts need.
     """
-    packed = exports.packed()
-
-    def store_lines() -> DataFrame:
-        load_dimensions(exports, warehouse, years)
-        ids_of = partial(_id_lookup, exports, warehouse)
-        customers, products, sellers = in_parallel(warehouse.spark, ids_of, ENTITY_DIMENSIONS)
-        items, stored, orders = together(
-            warehouse.spark,
-            lambda: lines.known_items(packed["order_items"], products, sellers),
-            lambda: project(warehouse.table(FACT_ORDERS).read(), *ITEM_KEY, is_fact="true"),
-            lambda: lines.with_calendar_day(_orders(packed, customers), warehouse.read(DIM_DATE)),
-        )
-        marked = lines.first_lines(
-            stack([items, pack_ids(stored)]),
-            orders,
-            **item_weight(),
-            is_stored="bool_or(is_fact IS NOT NULL)",
-            is_exported="bool_or(is_fact IS NULL)",
-        )
-        needed = (*_GIVEN_COLUMNS, "purchase_year", "item_weight", "is_stored")
-        return save(marked.where("is_exported").selectExpr(*needed), folder, "lines", **COMPACT)
-
+    load_dimensions(exports, warehouse, years)
+    marked = _marked_lines(exports, warehouse)
+    if not stored_in_full:
+        details = (name for name in _GIVEN_COLUMNS if name not in _COUNTED_COLUMNS)
+        blanked = {name: f"if(is_stored, NULL, {name})" for name in details}
+        blanked["order_id"] = f"if(NOT is_stored OR {IS_DISPUTED}, order_id, NULL)"
+        marked = derive(marked, **blanked)
     with temporary_folder(warehouse.spark, "lines") as folder:
-        yield with_filled_delivery_days(packed, store_lines)
+        yield with_filled_delivery_days(exports.packed(), save(marked, folder, "lines", **COMPACT))
 
 
 def as_facts(cleaned: DataFrame) -> DataFrame:
@@ -199,6 +193,37 @@ def keyed_lines(exports: Exports, warehouse: Warehouse) -> DataFrame:
     return lines.first_lines(items, lines.delivered_orders(packed["orders"], customers))
 
 
+def _marked_lines(exports: Exports, warehouse: Warehouse) -> DataFrame:
+    """The keyed lines with their weights, their unknown delivery days not yet filled.
+
+    The keys of the stored facts go through the last join beside the items, so that each line learns
+    whether it ``is_stored`` without being shuffled once more.
+    """
+    spark, packed, days = warehouse.spark, exports.packed(), delivery_range()
+    ids_of = partial(_id_lookup, exports, warehouse)
+    customers, products, sellers = in_parallel(spark, ids_of, ENTITY_DIMENSIONS)
+    # Spark takes packed ids for far longer than they are. The highest key bounds the sellers.
+    most_sellers = warehouse.table(ENTITY_DIMENSIONS["seller"]).highest("seller_key")
+    records, calendar = packed["order_items"], warehouse.read(DIM_DATE)
+    stored = pack_ids(project(warehouse.table(FACT_ORDERS).read(), *ITEM_KEY, is_fact="true"))
+    items, orders, skewed = together(
+        spark,
+        lambda: lines.known_items(records, products, broadcast_if_small(sellers, most_sellers)),
+        lambda: lines.with_calendar_day(_orders(packed, customers, **days), calendar),
+        lambda: has_hot_key(stack([records, stored]), "order_id"),
+    )
+    marked = lines.first_lines(
+        stack([items, stored]),
+        orders,
+        skewed=skewed,
+        **item_weight(),
+        is_stored="bool_or(is_fact IS NOT NULL)",
+        is_exported="bool_or(is_fact IS NULL)",
+    )
+    needed = (*_GIVEN_COLUMNS, "purchase_year", "item_weight", *days, "is_stored")
+    return marked.where("is_exported").selectExpr(*needed)
+
+
 def _id_lookup(exports: Exports, warehouse: Warehouse, entity: str) -> DataFrame:
     """Every delivered or stored id, packed, with its delivered records counted and any key."""
     delivered = project(exports[f"{entity}s"], f"{entity}_id", is_delivered="true")
@@ -213,8 +238,8 @@ def _new_facts(cleaned: DataFrame, table: InsertOnlyTable) -> DataFrame:
     return table.absent(as_facts(cleaned))
 
 
-def _orders(exports: Exports, customers: DataFrame) -> DataFrame:
-    orders = lines.delivered_orders(exports["orders"], customers)
+def _orders(exports: Exports, customers: DataFrame, **measures: str) -> DataFrame:
+    orders = lines.delivered_orders(exports["orders"], customers, **measures)
     orders = lines.with_payment(lines.with_review(orders, exports["reviews"]), exports["payments"])
     return lines.in_fact_terms(orders)
 
@@ -223,11 +248,12 @@ def _new_with_keys(rows: DataFrame, table: InsertOnlyTable, warehouse: Warehouse
     """Number the absent rows in id order, so the same deliveries give the same keys anywhere.
 
     A dimension that was restored from an older copy has forgotten keys that facts still use, so
-    the new keys start above those too.
+    the new keys start above those too. The ids come packed, and are sorted and returned as text.
     """
     key, facts = table.spec.surrogate, map(warehouse.table, (FACT_ORDERS, LIVE_FACTS))
     highest = max(each.highest(key) for each in (table, *facts))
-    new = number_rows(table.absent(rows), *table.spec.key).rows
+    absent = rows.join(pack_ids(table.read()), list(table.spec.key), "left_anti")
+    new = number_rows(unpack_ids(absent), *table.spec.key).rows
     return derive(new, **{key: f"position + {highest}"})
 
 

@@ -7,7 +7,9 @@ from typing import NamedTuple
 import pytest
 
 from martwright.models.recommend import recommend_products
+from martwright.operators import joins
 from martwright.operators.ids import pack_ids, unpack_ids
+from martwright.plans.calendar import DEFAULT_YEARS
 from martwright.plans.master import save_master
 from martwright.plans.star import ExportStar
 from martwright.reports import gold, sales
@@ -177,3 +179,19 @@ def test_the_health_check_counts_orders_by_less_than_their_ids(loaded, warehouse
 @pytest.mark.parametrize("report", [sales.orders_by_hour, sales.revenue_by_payment])
 def test_an_analysis_moves_less_than_the_ids_of_its_orders(loaded, shuffled, report):
     assert shuffled(lambda: report(loaded.star()).collect()).size < 32 * ORDERS
+
+
+@pytest.mark.parametrize(("broadcast_rows", "item_moves"), [(0, 3), (joins.BROADCAST_ROWS, 2)])
+def test_a_reload_moves_the_orders_only_to_their_customers_and_their_items(
+    shop, loaded, shuffled, monkeypatch, broadcast_rows, item_moves
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    moved = shuffled(lambda: loads.load_facts(shop, loaded)).rows
+    items_and_stored_keys, due_and_stored_days = (item_moves + 1) * ITEMS, 2 * 1096
+    assert 2 * ORDERS < moved - items_and_stored_keys - due_and_stored_days < 3.5 * ORDERS
+
+
+def test_a_reload_keeps_no_second_copy_of_the_stored_facts(shop, loaded):
+    with loads.cleaned_lines(shop, loaded, DEFAULT_YEARS, stored_in_full=False) as cleaned:
+        kept = cleaned.groupBy("order_id", "purchase_timestamp", "price", "purchase_year").count()
+        assert rows_of(kept) == [(None, None, None, 2017, ITEMS)]

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from martwright.definitions import definition
-from martwright.operators.joins import lookup
+from martwright.operators import joins
+from martwright.operators.joins import has_hot_key, lookup
 from martwright.operators.picks import first_per_key
 from martwright.plans.history import address_history
 from martwright.plans.star import ExportStar
@@ -72,6 +73,22 @@ def test_a_hot_seller_is_split_in_a_report(spark, tmp_path, configure, plan_of):
     assert totals.collect()[0].monthly_revenue == 90_000
 
 
+def test_a_hot_key_is_told_from_many_busy_ones(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 99 AS even", "if(id % 3 = 0, 0, id) AS skewed")
+    assert has_hot_key(rows, "skewed") and not has_hot_key(rows, "even")
+
+
+def test_a_load_with_a_hot_order_stores_the_same_facts(
+    spark, awkward_dir, warehouse, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    load_facts(Exports.from_parquet(spark, awkward_dir), warehouse)
+    columns = ("order_id", "order_item_id", "seller_id", "total_revenue", "delivery_days")
+    expected = f"SELECT {', '.join(columns)} FROM ({definition('star_view')})"
+    assert_matches(warehouse.star().select(*columns), expected, awkward_dir)
+
+
 def test_the_median_and_the_lines_share_one_scan_of_the_items(worked, warehouse, monkeypatch):
     opened, open_source = Counter(), Exports.__getitem__
     monkeypatch.setattr(

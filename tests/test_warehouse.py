@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from martwright.definitions import definition
 from martwright.plans.calendar import Years
+from martwright.plans.star import ExportStar
 from martwright.sources.database import URL_VARIABLE, Database
 from martwright.sources.exports import Exports
 from martwright.sources.tables import MergeCounts
@@ -59,6 +60,32 @@ def test_late_items_are_added_and_stored_facts_never_change(worked, make_exports
     assert sorted(row[3:6] for row in gold.collect()) == [(165, 2, 2), (374, 2, 4)]
 
 
+@pytest.mark.parametrize(("reported_days", "median"), [((2, 4, 20), 4), ((2, 4, 6, 20, None), 6)])
+def test_every_record_of_a_stored_order_counts_towards_the_median(
+    make_exports, warehouse, reported_days, median
+):
+    def delivered(order_id, days):
+        received = days and f"2017-01-{days + 1:02} 00:00:00"
+        return order(order_id, "c", "2017-01-01 00:00:00", received)
+
+    def delivery(*sold):
+        reports = [delivered("disputed", days) for days in reported_days]
+        return make_exports(
+            orders=[*reports, delivered("agreed", 9), delivered("untimed", None)],
+            order_items=[(order_id, n, "p", "s", None, 1, 1) for n, order_id in enumerate(sold)],
+            customers=[("c", None, None, None, None)],
+            products=[("p", None, 1, 1, 1, 1)],
+            sellers=[("s", None, None, None)],
+        )
+
+    assert loads.load_facts(delivery("disputed", "disputed", "agreed"), warehouse) == 3
+    grown = delivery("disputed", "disputed", "agreed", "untimed")
+    assert loads.load_facts(grown, warehouse) == 1
+    for star in (warehouse.star(), ExportStar(grown)):
+        days = dict(star.select("order_id", "delivery_days").collect())
+        assert days == {"disputed": 2, "agreed": 9, "untimed": median}
+
+
 def test_a_stopped_load_resumes_with_its_committed_rows(worked, warehouse):
     committed = next(loads.load_facts_in_portions(worked, warehouse, portions=3))
     kept = set(rows_of(warehouse.read(schema.FACT_ORDERS)))
