@@ -8,6 +8,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.frames import project
+from martwright.operators.ids import pack_ids, unpack_ids
 from martwright.plans.star import Star
 from martwright.reports import customers, delivery, reviews, sales, sellers, trends
 from martwright.session import in_parallel, together
@@ -45,7 +47,7 @@ def run_business_analyses(warehouse: Warehouse, output_dir: str) -> dict[str, Da
     saved, order_counts = together(
         spark,
         lambda: _save_reports(star, BUSINESS_ANALYSES, output_dir),
-        lambda: checkpoint(customers.orders_per_customer(star)),
+        lambda: _order_counts(star),
     )
     by_category, by_state = saved["category_summary"], saved["delivery_by_state"]
     drawn = {
@@ -68,6 +70,14 @@ def run_sql_analytics(warehouse: Warehouse, output_dir: str) -> dict[str, DataFr
     return _save_reports(star, SQL_ANALYTICS, output_dir)
 
 
+def _order_counts(star: StoredStar) -> DataFrame:
+    """The ``orders_per_customer``, counted by key so that an id is fetched once, not per line."""
+    by_key = project(star.facts, "order_id", customer_id="customer_key")
+    counts = customers.orders_per_customer(by_key).withColumnRenamed("customer_id", "customer_key")
+    ids = pack_ids(star.dimensions["customer"].select("customer_key", "customer_id"))
+    return unpack_ids(checkpoint(ids.join(counts, "customer_key").drop("customer_key")))
+
+
 def _save_reports(star: StoredStar, reports: Reports, output_dir: str) -> dict[str, DataFrame]:
     def run(name: str) -> tuple[str, DataFrame]:
         return name, save(reports[name](star), output_dir, name, **COMPACT)

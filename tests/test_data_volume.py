@@ -195,3 +195,10 @@ def test_a_reload_keeps_no_second_copy_of_the_stored_facts(shop, loaded):
     with loads.cleaned_lines(shop, loaded, DEFAULT_YEARS, stored_in_full=False) as cleaned:
         kept = cleaned.groupBy("order_id", "purchase_timestamp", "price", "purchase_year").count()
         assert rows_of(kept) == [(None, None, None, 2017, ITEMS)]
+
+
+def test_the_analyses_fetch_a_customers_id_once_and_not_per_line(loaded, tmp_path, shuffled):
+    assert shuffled(lambda: reporting.run_business_analyses(loaded, str(tmp_path))).rows < 3 * ITEMS
+    loyal = loaded.spark.read.parquet(f"{tmp_path}/top_repeat_customers")
+    first_ids = sorted(hex_id("c", n) for n in range(200))[:10]
+    assert sorted(rows_of(loyal)) == [(n, id_, 10) for n, id_ in enumerate(first_ids, 1)]
